@@ -4,6 +4,8 @@
 zone, which shifts those in a daylight-saving gap. These expressions give the same result in any zone.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,5 @@ def clock_hour(clock: Column) -> Column:
     A null clock is hour 0 and anything but digits is null. There is no range check, so an unpadded
     ``830`` shows up as hour 83 instead of hiding in a real hour.
     """
-    hour = F.substring(clock, 1, 2)
-    all_digits = F.substring(hour, 1, 1).between("0", "9") & F.substring(hour, -1, 1).between("0", "9")
-    return F.when(clock.isNull(), 0).when(all_digits, hour.try_cast("int"))
+    all_digits = (clock >= "0") & (clock < ":") & F.substring(clock, 2, 1).isin("", *string.digits)
+    return F.when(clock.isNull(), 0).when(all_digits, F.substring(clock, 1, 2).cast("int"))

@@ -31,11 +31,6 @@ def parse_number(text: Column) -> Column:
     return F.when(_is_exactly(text, _NUMBER), text).try_cast("double")
 
 
-def parse_whole_minutes(text: Column) -> Column:
-    """A decimal number truncated toward zero."""
-    return parse_number(text).try_cast("int")
-
-
 def parse_wall_clock(text: Column) -> Column:
     """An ISO 8601 date and time as written. Its UTC offset, if any, is ignored."""
     wall_clock = F.regexp_extract(text, rf"\A({_DATE}T{_TIME})(?:{_UTC_OFFSET})?\z", 1)

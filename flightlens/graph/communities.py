@@ -14,7 +14,7 @@ from flightlens.storage.scratch import materialize
 
 
 def airport_communities(
-    flights: DataFrame, airports: DataFrame, resolution: float = 1.0, sweeps_per_level: int = 8
+    flights: DataFrame, airports: DataFrame, resolution: float = 1.0, sweeps_per_level: int = 4
 ) -> DataFrame:
     """Each airport with its ``community``, named after its busiest member.
 
@@ -47,15 +47,16 @@ def _group_nodes(links: DataFrame, chance: float, sweeps: int) -> DataFrame | No
     """Each node's community after some sweeps of moves, or None if no nodes came together."""
     nodes = links.groupBy("node").agg(F.col("node").alias("community"), F.sum("flights").alias("traffic"))
     for sweep in range(sweeps):
-        nodes = materialize(_move_some(_best_communities(links, nodes, chance), sweep))
-        if nodes.where("moved").isEmpty():
+        # Within a sweep all moves lead the same way, so two nodes never just trade places.
+        nodes = materialize(_move(_best_communities(links, nodes, chance), to_busier=sweep % 3 != 2))
+        if nodes.where("restless").isEmpty():
             break
     merged = nodes.agg(F.count_distinct("community") < F.count("*")).first()[0]
     return nodes.select("node", "community") if merged else None
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
-    """Add each node's ``best`` community: where its flights most exceed those expected by chance."""
+    """Each node's ``own`` community, and the ``best``: where its flights most exceed what chance gives."""
     size = F.sum("traffic").over(Window.partitionBy("community"))
     homes = nodes.select("node", F.col("community").alias("candidate"), size.alias("candidate_traffic"))
     ties = links.where("node != neighbour").join(homes.withColumnRenamed("node", "neighbour"), "neighbour")
@@ -66,19 +67,16 @@ def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> Data
     at_home = F.col("candidate") == F.col("community")
     others = F.col("candidate_traffic") - F.when(at_home, F.col("traffic")).otherwise(0)
     surplus = F.col("flights") - chance * F.col("traffic") * others
-    best = F.max_by("candidate", F.struct(surplus, at_home, "candidate"))
-    return options.join(nodes, "node").groupBy("node", "community", "traffic").agg(best.alias("best"))
+    option = F.struct("candidate_traffic", "candidate")
+    best = F.max_by(option, F.struct(surplus, at_home, "candidate")).alias("best")
+    return options.join(nodes, "node").groupBy("node", "traffic").agg(F.max(F.when(at_home, option)).alias("own"), best)
 
 
-def _move_some(choices: DataFrame, sweep: int) -> DataFrame:
-    """Let nodes move only up an order of the communities, so that two never just trade places.
-
-    Each order is followed by its reverse, which gives every wish its turn.
-    """
-    own, best = (F.struct(F.xxhash64(F.lit(sweep // 2), name).alias("lot"), F.col(name).alias("name")) for name in ("community", "best"))
-    may_move = best > own if sweep % 2 else best < own
-    community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
-    return choices.select("node", community.alias("community"), "traffic", (best != own).alias("moved"))
+def _move(choices: DataFrame, to_busier: bool) -> DataFrame:
+    """Move the nodes whose best community is busier than their own, or else those whose is quieter."""
+    own, best = F.col("own"), F.col("best")
+    chosen = F.when((best > own) == to_busier, best).otherwise(own)
+    return choices.select("node", chosen["candidate"].alias("community"), "traffic", (best != own).alias("restless"))
 
 
 def _describe(network: DataFrame, members: DataFrame) -> DataFrame:

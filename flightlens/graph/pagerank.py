@@ -24,7 +24,7 @@ _EXTRAPOLATED_CYCLES = 10
 
 
 def airport_pagerank(
-    flights: DataFrame, airports: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    flights: DataFrame, airports: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each airport's traffic and score. The errors of all scores add up to at most ``tolerance``."""
     routes = materialize(flown_routes(flights, airports).select("origin", "dest", "flights"))

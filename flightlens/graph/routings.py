@@ -1,12 +1,13 @@
 """Getting from one airport to another: by the route map, and by the flights as they were flown."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import add_minutes, scheduled_arrival
-from flightlens.functions.geo import has_coordinates, route_distance_km
+from flightlens.functions.geo import EARTH_RADIUS_KM, has_coordinates, route_distance_km
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_completed
 from flightlens.graph.network import flown_routes
@@ -16,24 +17,30 @@ from flightlens.storage.scratch import materialize
 def fewest_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """For each pair of connected airports, the fewest legs and the shortest routing with that many.
 
-    A breadth-first search from all airports at once. Each pass extends only the pairs that the
-    last one found, so every pair is extended once.
+    A breadth-first search from all airports at once, in which each pass extends only the farthest pairs
+    found so far. Once those are few, they are extended by whole known routings instead of single legs,
+    which doubles the reach per pass and makes short work of long chains of small airports.
     """
     routes = flown_routes(flights, airports.where(has_coordinates()))
     direct = routes.select("origin", "dest", F.lit(1).alias("legs"), route_distance_km().alias("distance_km"))
-    found = [materialize(direct)]
-    onward = found[0].select(F.col("origin").alias("via"), "dest", F.col("distance_km").alias("leg_km"))
-
-    while True:
-        known = reduce(DataFrame.unionByName, found)
-        extended = found[-1].withColumnRenamed("dest", "via").join(onward, "via").where("origin != dest")
-        shortest = extended.groupBy("origin", "dest").agg(
-            F.min(F.col("legs") + 1).alias("legs"),
-            F.min(F.col("distance_km") + F.col("leg_km")).alias("distance_km"),
-        )
-        found.append(materialize(shortest.join(known, ["origin", "dest"], "anti")))
-        if found[-1].isEmpty():
-            return known
+    known = farthest = direct = materialize(direct)
+    direct_pairs, reach = direct.count(), 1
+
+    while pairs := farthest.count():
+        onward, reach = (known, 2 * reach) if pairs <= direct_pairs else (direct, reach + 1)
+        found = materialize(_best_extensions(farthest, onward).join(known, ["origin", "dest"], "anti"))
+        known, farthest = known.unionByName(found), found.where(F.col("legs") == reach)
+    return known
+
+
+def _best_extensions(routings: DataFrame, onward: DataFrame) -> DataFrame:
+    """Per pair of airports, the best way to follow one of the routings by an onward one."""
+    extended = routings.withColumnRenamed("dest", "via").join(onward.toDF("via", "dest", "more", "km"), "via")
+    legs, distance = F.col("legs") + F.col("more"), F.col("distance_km") + F.col("km")
+    # No leg goes all the way around the earth, so the distance only breaks ties between equal legs.
+    order = legs + distance / (legs * 2 * math.pi * EARTH_RADIUS_KM)
+    pairs = extended.where("origin != dest").groupBy("origin", "dest")
+    return pairs.agg(F.min(legs).alias("legs"), F.min_by(distance, order).alias("distance_km"))
 
 
 def earliest_arrivals(flights: DataFrame, hub: str | None = None, transfer_mins: int = 45) -> DataFrame:

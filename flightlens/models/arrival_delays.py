@@ -1,19 +1,17 @@
 """A flight's arrival delay, predicted as it leaves the gate.
 
-The departure delay carries over; a ridge regression learns the minutes won or lost after it, which
+The departure delay carries over; the model learns the minutes won or lost after it, which
 mostly reflect how generously each route is scheduled.
 """
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_completed
-from flightlens.models.features import feature_columns, fit_cells, schedule_features
+from flightlens.models.additive import AdditiveModel, fit
 
 # In training, a larger change in the air counts as this many minutes, so that a freak value has little pull.
 _MAX_CHANGE_MINS = 60
@@ -25,18 +23,17 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return known.where(F.col("flight_date") < cutoff), known.where(F.col("flight_date") >= cutoff)
 
 
-def train(flights: DataFrame, shrinkage: float = 15) -> PipelineModel:
-    """Learn from flights that have both delays."""
+def train(flights: DataFrame, model_path: str, shrinkage: float = 3) -> None:
+    """Learn from flights that have both delays, and store the model."""
     change = F.col("arr_delay").cast("double") - F.col("dep_delay")
     tamed = F.least(F.greatest(change, F.lit(-_MAX_CHANGE_MINS)), F.lit(_MAX_CHANGE_MINS))
-    cells = flights.groupBy(*_features()).agg(F.avg(tamed).alias("label"), F.count("*").alias("weight"))
-    return fit_cells(cells, LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4), shrinkage, labels=(0.0,))
+    fit(flights, ("carrier", "route"), {"change": tamed}, model_path, logistic=False, shrinkage=shrinkage)
 
 
-def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
+def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """Add ``predicted_arr_delay`` in minutes to flights whose ``dep_delay`` is known."""
-    scored = model.transform(flights.select("*", *_features()))
-    return scored.select(*flights.columns, (F.col("dep_delay") + F.col("prediction")).alias("predicted_arr_delay"))
+    predicted = F.col("dep_delay") + F.col("change")
+    return model.predict(flights).withColumn("predicted_arr_delay", predicted).drop("change")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -47,7 +44,3 @@ def evaluate(scored: DataFrame) -> DataFrame:
         F.avg(F.abs(actual - F.col("predicted_arr_delay"))).alias("model_error_mins"),
         F.avg(F.abs(actual - F.col("dep_delay"))).alias("baseline_error_mins"),
     )
-
-
-def _features() -> list[Column]:
-    return feature_columns(schedule_features("carrier", "origin", "dest", "route", "hour"))

@@ -1,21 +1,14 @@
-"""How a late arrival's minutes divide among the five causes, learned from flights that report them.
-
-A multinomial logistic regression, in which each flight votes for every cause with that cause's
-fraction of its delay. Its five probabilities are the estimated shares and always sum to 1.
-"""
+"""How a late arrival's minutes divide among the five causes, learned from flights that report them."""
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.causes import FIXED_SHARES, cause_column, cause_minutes
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_late
-from flightlens.models.features import feature_columns, fit_cells, schedule_features
+from flightlens.models.additive import AdditiveModel, fit
 from flightlens.schemas import CAUSES
 
 
@@ -30,20 +23,17 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return late.where(teaches), late.where(~teaches)
 
 
-def train(flights: DataFrame, shrinkage: float = 10) -> PipelineModel:
-    """Learn from late arrivals whose causes are observed."""
-    votes = flights.groupBy(*_features()).agg(F.array(*(F.sum(_fraction(cause)) for cause in CAUSES)).alias("votes"))
-    cells = votes.select("*", F.posexplode("votes").alias("label", "weight")).drop("votes").where("weight > 0")
-    learner = LogisticRegression(family="multinomial", maxIter=50, tol=1e-4)
-    return fit_cells(cells, learner, shrinkage, labels=map(float, range(len(CAUSES))))
+def train(flights: DataFrame, model_path: str, shrinkage: float = 5) -> None:
+    """Learn from late arrivals whose causes are observed, and store the model."""
+    features = ("hour", "lost_at_gate", "carrier", "origin", "service")
+    fractions = {cause_column(cause, "share"): _fraction(cause) for cause in CAUSES}
+    fit(flights, features, fractions, model_path, logistic=True, shrinkage=shrinkage)
 
 
-def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
-    """Add a ``_share`` column per cause to late arrivals. Their stored causes play no part."""
-    shares = vector_to_array("probability")
-    return model.transform(flights.select("*", *_features())).select(
-        *flights.columns, *(shares[index].alias(cause_column(cause, "share")) for index, cause in enumerate(CAUSES))
-    )
+def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:
+    """Add a ``_share`` per cause to late arrivals, scaled to sum to 1. Their stored causes play no part."""
+    shares = {name: F.col(name) for name in model.baselines}
+    return model.predict(flights).withColumns({name: shares[name] / sum(shares.values()) for name in shares})
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -57,13 +47,3 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def _fraction(cause: str) -> Column:
     return F.col(cause) / F.col("arr_delay")
-
-
-def _features() -> list[Column]:
-    lost_at_gate = F.try_divide("dep_delay", "arr_delay")
-    delay_features = {
-        "delay_size": F.floor(F.log2("arr_delay")),
-        "lost_at_gate": F.width_bucket(lost_at_gate, F.lit(0.0), F.lit(1.5), 6),
-        "left_late": is_late("dep_delay"),
-    }
-    return feature_columns({**schedule_features("carrier", "origin", "service", "hour"), **delay_features})

@@ -1,72 +1,23 @@
-"""What the linear models share: categorical features, hashed into a vector of fixed size.
+"""The categorical features from which the flight models learn."""
 
-Since all features are categories, training rows are first merged into weighted *cells* of equal
-features. The flights are then read once, and the solver's passes run over about the size of the
-timetable. Hashing needs no vocabulary, so unseen and null values simply have no effect.
-"""
+from collections.abc import Callable
 
-from collections.abc import Iterable, Mapping
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlens.storage.scratch import materialize
-
-_SLOTS_PER_VALUE = 8
-_MIN_SLOTS, _MAX_SLOTS = 2**10, 2**22
-
-
-def schedule_features(*names: str) -> dict[str, Column]:
-    """The named ones among the features that are known from the timetable alone."""
-    hour = F.coalesce(F.hour("dep_timestamp"), F.substring(F.lpad("dep_time", 4, "0"), 1, 2).try_cast("int"))
-    features = {
-        "carrier": F.col("carrier"),
-        "origin": F.col("origin"),
-        "dest": F.col("dest"),
-        "route": F.concat("origin", F.lit("-"), "dest"),
-        "service": F.concat_ws("-", "carrier", "flight_num", "origin"),
-        "hour": hour,
-        "weekday": F.dayofweek("flight_date"),
-    }
-    return {name: features[name] for name in names}
-
-
-def feature_columns(features: Mapping[str, Column]) -> list[Column]:
-    """The features as text columns under the names that a fitted model looks for."""
-    return [value.cast("string").alias(f"feature_{name}") for name, value in features.items()]
-
-
-def fit_cells(
-    cells: DataFrame, learner: LogisticRegression | LinearRegression, shrinkage: float, labels: Iterable[float]
-) -> PipelineModel:
-    """Fit a linear learner to cells with feature columns, a ``label`` and a ``weight``.
-
-    ``shrinkage`` is the strength of the pull of every effect towards 0. It stays the same as data
-    grows, so rare values are tamed and common ones speak for themselves. One featureless cell for each
-    of the ``labels`` acts as a prior, which gives outcomes that were never seen a small chance.
-    """
-    inputs = [name for name in cells.columns if name.startswith("feature_")]
-    prior = cells.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(labels))).alias("label"), F.lit(1.0).alias("weight")
-    )
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
-    total_weight, values = cells.agg(F.sum("weight"), sum(map(F.approx_count_distinct, inputs))).first()
-
-    slots = min(max(1 << (values * _SLOTS_PER_VALUE).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=slots)
-    learner.setParams(weightCol="weight", regParam=shrinkage / total_weight, standardization=False)
-    return Pipeline(stages=[hasher, learner]).fit(cells)
-
 
-def load_model(model_path: str) -> PipelineModel:
-    """The model that a training job stored below ``model_path``."""
-    return PipelineModel.load(f"{model_path}/model")
+def _departure_hour() -> Column:
+    return F.coalesce(F.hour("dep_timestamp"), F.substring(F.lpad("dep_time", 4, "0"), 1, 2).try_cast("int"))
 
 
-def store_model(model: PipelineModel, model_path: str) -> None:
-    """Store a model below ``model_path``. An earlier model there is an error, not replaced."""
-    model.save(f"{model_path}/model")
+FEATURES: dict[str, Callable[[], Column]] = {
+    # Known from the timetable.
+    "hour": _departure_hour,
+    "weekday": lambda: F.dayofweek("flight_date"),
+    "carrier": lambda: F.col("carrier"),
+    "origin": lambda: F.col("origin"),
+    "route": lambda: F.concat("origin", F.lit("-"), "dest"),
+    "service": lambda: F.concat("carrier", F.lit("-"), "flight_num", F.lit("-"), "origin"),
+    # Known after landing: how many quarters of the arrival delay were already there at departure.
+    "lost_at_gate": lambda: F.width_bucket(F.try_divide("dep_delay", "arr_delay"), F.lit(0.0), F.lit(1.5), 6),
+}

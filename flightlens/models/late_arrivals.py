@@ -1,16 +1,13 @@
-"""How likely a flight is to arrive late, from its schedule alone: a logistic regression."""
+"""How likely a flight is to arrive late, from its schedule alone."""
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_completed, is_late
-from flightlens.models.features import feature_columns, fit_cells, schedule_features
+from flightlens.models.additive import AdditiveModel, fit
 
 
 def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -19,17 +16,15 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return known.where(F.col("flight_date") < cutoff), known.where(F.col("flight_date") >= cutoff)
 
 
-def train(flights: DataFrame, shrinkage: float = 20) -> PipelineModel:
-    """Learn from flights that have ``is_late``."""
-    label = F.col("is_late").cast("double").alias("label")
-    cells = flights.groupBy(*_features(), label).agg(F.count("*").alias("weight"))
-    return fit_cells(cells, LogisticRegression(maxIter=50, tol=1e-4), shrinkage, labels=(0.0, 1.0))
+def train(flights: DataFrame, model_path: str, shrinkage: float = 10) -> None:
+    """Learn from flights that have ``is_late``, and store the model."""
+    features = ("hour", "weekday", "carrier", "origin", "route", "service")
+    fit(flights, features, {"late_probability": F.col("is_late")}, model_path, logistic=True, shrinkage=shrinkage)
 
 
-def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
-    """Add ``late_probability``, which is never null."""
-    scored = model.transform(flights.select("*", *_features()))
-    return scored.select(*flights.columns, vector_to_array("probability")[1].alias("late_probability"))
+def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:
+    """Add ``late_probability``."""
+    return model.predict(flights)
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -51,7 +46,3 @@ def evaluate(scored: DataFrame) -> DataFrame:
         (F.sum("predicted") / flights).alias("mean_probability"),
         (F.sum(late) / flights).alias("fraction_late"),
     )
-
-
-def _features() -> list[Column]:
-    return feature_columns(schedule_features("carrier", "origin", "dest", "route", "service", "hour", "weekday"))

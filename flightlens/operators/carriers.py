@@ -1,6 +1,4 @@
-"""Comparing carriers. Windows run over totals per route or per delay value, never over flights."""
-
-from collections.abc import Iterable
+"""Comparing carriers. Windows run over totals per route, never over flights."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,20 +52,3 @@ def carrier_peer_benchmark(flights: DataFrame) -> DataFrame:
         or_zero(F.sum(F.col("flown") * F.col("peer_rate"))).alias("expected_late"),
     )
     return carriers.withColumn("late_ratio", F.try_divide("late_flights", "expected_late"))
-
-
-def carrier_delay_percentiles(flights: DataFrame, percents: Iterable[int] = (50, 90, 95, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of each carrier's arrival delay, over completed flights.
-
-    Delays are whole minutes, so a histogram of a few thousand rows stands for any number of flights.
-    """
-    histogram = flights.where(all_known("arr_delay") & is_completed()).groupBy("carrier", "arr_delay").count()
-    carrier = Window.partitionBy("carrier")
-    cumulative = histogram.withColumns(
-        {"at_or_below": F.sum("count").over(carrier.orderBy("arr_delay")), "flights": F.sum("count").over(carrier)}
-    )
-    delay, reached = F.col("arr_delay"), 100 * F.col("at_or_below")
-    return cumulative.groupBy("carrier", "flights").agg(
-        *(F.min(F.when(reached >= p * F.col("flights"), delay)).alias(f"p{p}") for p in percents),
-        F.max(delay).alias("max_delay"),
-    )

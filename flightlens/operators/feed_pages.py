@@ -9,30 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.sources.feed import parse_pages
+from flightlens.storage.scratch import materialize
 
 _PAGE_KEY = ["fetch_id", "page_no"]
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """One slim row per distinct page: its ``kind``, ``error_message`` and number of ``records``."""
-    kind = (
-        F.when(F.col("body").isNull(), "no_answer")
-        .when(F.col("page").isNull(), "unreadable")
-        .when(F.col("page.error").isNotNull(), "error")
-        .when(F.array_size("page.data") > 0, "good")
-        .otherwise("empty")
-    )
-    classified = parse_pages(pages).select(
-        *_PAGE_KEY,
-        kind.alias("kind"),
-        F.try_variant_get("page.error", "$.message", "string").alias("error_message"),
-        F.array_size("page.data").alias("records"),
-    )
-    return classified.distinct()
-
-
-def judge_pages(classified: DataFrame) -> DataFrame:
-    """Add where the page's fetch stopped, whether it is ``accepted``, and whether the page is ``kept``."""
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """One slim row per distinct page: where its fetch stopped, if that is ``accepted`` and the page ``kept``."""
+    classified = materialize(_classify(pages))
     stop = F.struct(F.col("page_no").alias("stop_page"), F.col("kind").alias("stop_reason"), "error_message")
     stops = classified.where(F.col("kind") != "good").groupBy("fetch_id").agg(F.min(stop).alias("stop"))
     accepted = F.col("stop_reason").isNull() | (F.col("stop_reason") == "empty")
@@ -58,3 +42,21 @@ def accepted_records(pages: DataFrame, judged: DataFrame) -> DataFrame:
     kept = pages.dropDuplicates(_PAGE_KEY).join(judged.where("kept").select(*_PAGE_KEY), _PAGE_KEY)
     records = F.posexplode("page.data").alias("position", "record_json")
     return parse_pages(kept).select(*_PAGE_KEY, "fetched_at", records)
+
+
+def _classify(pages: DataFrame) -> DataFrame:
+    """One slim row per distinct page: its ``kind``, ``error_message`` and number of ``records``."""
+    kind = (
+        F.when(F.col("body").isNull(), "no_answer")
+        .when(F.col("page").isNull(), "unreadable")
+        .when(F.col("page.error").isNotNull(), "error")
+        .when(F.array_size("page.data") > 0, "good")
+        .otherwise("empty")
+    )
+    classified = parse_pages(pages).select(
+        *_PAGE_KEY,
+        kind.alias("kind"),
+        F.try_variant_get("page.error", "$.message", "string").alias("error_message"),
+        F.array_size("page.data").alias("records"),
+    )
+    return classified.distinct()

@@ -1,5 +1,6 @@
-"""From parsed feed records, in the column ``record``, to flat rows and fact rows."""
+"""From feed records, as text in the column ``record_json``, to flat rows and fact rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from flightlens.functions.causes import estimated_causes
 from flightlens.functions.nulls import non_empty
 from flightlens.functions.numbers import or_zero
-from flightlens.functions.parsing import parse_date, parse_number, parse_wall_clock, parse_whole_minutes
+from flightlens.functions.parsing import parse_date, parse_number, parse_wall_clock
 from flightlens.schemas import FLIGHTS
+from flightlens.sources.feed import LEG_KEYS, parse_records
 
-_LEGS = {"dep": "record.departure", "arr": "record.arrival"}
+# The column of ``stated_values`` that gives each identifier of a flight.
+IDENTIFIERS = {"carrier": "airline_iata", "flight_num": "flight_number", "origin": "dep_iata", "dest": "arr_iata"}
+
+_LEGS = {"dep": "departure", "arr": "arrival"}
 
 
 @dataclass(frozen=True)
@@ -27,33 +32,33 @@ class FeedDefaults:
     clock: str = "0000"
 
 
-def is_readable() -> Column:
-    """Whether the record's text was one complete JSON object."""
-    return F.col("record").isNotNull()
-
+def stated_values(records: DataFrame, leg_keys: Sequence[str] = LEG_KEYS, variants: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_valid`` and what each record states, under flat names such as ``dep_iata``.
 
-def stated_values() -> dict[str, Column]:
-    """Every value that a record states, under a flat name. Text is unchanged and delays are numbers."""
-    values = {name: F.col(f"record.{name}") for name in ("flight_date", "flight_status")}
-    for path in ("airline.name", "airline.iata", "flight.number", "flight.iata"):
-        values[path.replace(".", "_")] = F.col(f"record.{path}")
+    Text is unchanged and delays are numbers. Whatever is absent, null or of the wrong shape is null,
+    and spoils nothing else. Asking for fewer ``leg_keys`` makes parsing faster.
+    """
+    values = {name: F.col("record")[name] for name in ("flight_date", "flight_status")}
+    for part, key in (("airline", "name"), ("airline", "iata"), ("flight", "number"), ("flight", "iata")):
+        values[f"{part}_{key}"] = F.col("record")[part][key]
     for end, leg in _LEGS.items():
-        for key in ("airport", "iata", "delay", "scheduled", "estimated", "actual"):
-            values[f"{end}_{key}"] = parse_number(F.col(leg)[key]) if key == "delay" else F.col(leg)[key]
-    return values
-
-
-def stated_flight() -> dict[str, Column]:
-    """A record's flight key, status and delays under the fact table's names, without any default."""
-    return {
-        "flight_date": parse_date(F.col("record.flight_date")),
-        "carrier": non_empty(F.col("record.airline.iata")),
-        "flight_num": non_empty(F.col("record.flight.number")),
-        "origin": non_empty(F.col(_LEGS["dep"])["iata"]),
-        "dest": non_empty(F.col(_LEGS["arr"])["iata"]),
-        "flight_status": F.col("record.flight_status"),
-        **{f"{end}_delay": parse_whole_minutes(F.col(leg)["delay"]) for end, leg in _LEGS.items()},
-    }
+        for key in (*leg_keys, *variants):
+            value = F.col("record")[leg][key]
+            values[f"{end}_{key}"] = parse_number(value) if key == "delay" else value
+    parsed = parse_records(records, leg_keys, variants)
+    return parsed.withColumns({"is_valid": F.col("record").isNotNull(), **values}).drop("record")
+
+
+def stated_flights(records: DataFrame) -> DataFrame:
+    """Add each record's flight key, status and whole-minute delays as in the fact table, but no defaults."""
+    stated = stated_values(records, ("iata", "delay"))
+    return stated.select(
+        *records.columns,
+        parse_date(F.col("flight_date")).alias("flight_date"),
+        *(F.col(source).alias(name) for name, source in IDENTIFIERS.items()),
+        "flight_status",
+        *(F.col(f"{end}_delay").try_cast("int") for end in _LEGS),
+    )
 
 
 def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDefaults()) -> DataFrame:
@@ -62,52 +67,59 @@ def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDe
     Missing identifiers take the ``defaults``, unknown delays are 0 and causes are estimated. The
     timestamps are the scheduled local times.
     """
-    stated = stated_flight()
-    carrier = F.coalesce(stated["carrier"], non_empty(F.col("record.airline.name")), F.lit(defaults.carrier))
+    readable = stated_values(records, ("iata", "delay", "scheduled"), variants=("airport",)).where("is_valid")
+    status = F.col("flight_status")
+    carrier = _first_given("airline_iata", "airline_name", default=defaults.carrier)
     columns = {
-        "flight_date": stated["flight_date"],
+        "flight_date": parse_date(F.col("flight_date")),
         "carrier": F.upper(F.substring(carrier, 1, 2)),
-        "flight_num": F.coalesce(stated["flight_num"], F.lit(defaults.flight_num)),
-        "origin": F.coalesce(stated["origin"], F.lit(defaults.origin)),
-        "dest": F.coalesce(stated["dest"], F.lit(defaults.dest)),
-        "cancelled": stated["flight_status"].eqNullSafe("cancelled").cast("int"),
-        "diverted": stated["flight_status"].eqNullSafe("diverted").cast("int"),
+        "flight_num": _first_given("flight_number", default=defaults.flight_num),
+        "origin": _first_given("dep_iata", default=defaults.origin),
+        "dest": _first_given("arr_iata", default=defaults.dest),
+        "cancelled": status.eqNullSafe("cancelled").cast("int"),
+        "diverted": status.eqNullSafe("diverted").cast("int"),
     }
-    columns["origin_city"] = _city(_LEGS["dep"], columns["origin"], defaults.origin_city_suffix)
-    columns["dest_city"] = _city(_LEGS["arr"], columns["dest"], defaults.dest_city_suffix)
-    for end, leg in _LEGS.items():
-        columns[f"{end}_time"] = F.coalesce(_scheduled_clock(leg), F.lit(defaults.clock))
-        columns[f"{end}_timestamp"] = parse_wall_clock(F.col(leg)["scheduled"])
-        columns[f"{end}_delay"] = or_zero(stated[f"{end}_delay"])
-    flat = records.where(is_readable()).withColumns(columns)
-    return flat.withColumns(estimated_causes()).select(*keep, *FLIGHTS)
+    for end in _LEGS:
+        columns[f"{end}_time"] = F.coalesce(_scheduled_clock(end), F.lit(defaults.clock))
+        columns[f"{end}_timestamp"] = parse_wall_clock(F.col(f"{end}_scheduled"))
+        columns[f"{end}_delay"] = or_zero(F.col(f"{end}_delay").try_cast("int"))
+    cities = {
+        "origin_city": _city("dep_airport", "origin", defaults.origin_city_suffix),
+        "dest_city": _city("arr_airport", "dest", defaults.dest_city_suffix),
+    }
+    return readable.withColumns(columns).withColumns(cities | estimated_causes()).select(*keep, *FLIGHTS)
 
 
 def feed_default_audit(records: DataFrame) -> DataFrame:
     """Per day of fetching, how many records are unreadable and how many need each default."""
-    stated = stated_flight()
-    has_name = non_empty(F.col("record.airline.name")).isNotNull()
+    missing = {name: non_empty(F.col(source)).isNull() for name, source in IDENTIFIERS.items()}
+    has_name = non_empty(F.col("airline_name")).isNotNull()
     gaps = {
-        "carrier_from_name": stated["carrier"].isNull() & has_name,
-        "default_carrier": stated["carrier"].isNull() & ~has_name,
-        **{f"default_{name}": stated[name].isNull() for name in ("flight_num", "origin", "dest")},
-        **{f"default_{end}_time": _scheduled_clock(leg).isNull() for end, leg in _LEGS.items()},
-        **{f"default_{end}_delay": parse_number(F.col(leg)["delay"]).isNull() for end, leg in _LEGS.items()},
+        "carrier_from_name": missing["carrier"] & has_name,
+        "default_carrier": missing["carrier"] & ~has_name,
+        **{f"default_{name}": missing[name] for name in ("flight_num", "origin", "dest")},
+        **{f"default_{end}_time": _scheduled_clock(end).isNull() for end in _LEGS},
+        **{f"default_{end}_delay": F.isnull(f"{end}_delay") for end in _LEGS},
     }
-    return records.groupBy(F.col("fetched_at").cast("date").alias("fetch_date")).agg(
+    stated, readable = stated_values(records, ("iata", "delay", "scheduled")), F.col("is_valid")
+    return stated.groupBy(F.col("fetched_at").cast("date").alias("fetch_date")).agg(
         F.count("*").alias("records"),
-        F.count_if(~is_readable()).alias("unreadable"),
-        *(F.count_if(is_readable() & gap).alias(name) for name, gap in gaps.items()),
+        F.count_if(~readable).alias("unreadable"),
+        *(F.count_if(readable & gap).alias(name) for name, gap in gaps.items()),
     )
 
 
-def _city(leg: str, code: Column, suffix: str) -> Column:
+def _first_given(*columns: str, default: str) -> Column:
+    return F.coalesce(*(non_empty(F.col(column)) for column in columns), F.lit(default))
+
+
+def _city(airport: str, code: str, suffix: str) -> Column:
     """The leg's airport name, even if null. Only an absent key is replaced by a label made of the code."""
-    label = F.concat(code, F.lit(suffix))
-    return F.when(F.map_contains_key(leg, "airport"), F.col(leg)["airport"]).otherwise(label)
+    return F.when(F.isnull(airport), F.concat(code, F.lit(suffix))).otherwise(F.col(airport).cast("string"))
 
 
-def _scheduled_clock(leg: str) -> Column:
+def _scheduled_clock(end: str) -> Column:
     """The hours and minutes written after the ``T`` of the scheduled time; null without a ``T``."""
-    after_t = F.get(F.split(F.col(leg)["scheduled"], "T", 2), 1)
-    return F.replace(F.substring(after_t, 1, 5), F.lit(":"))
+    scheduled = F.col(f"{end}_scheduled")
+    after_t = F.substring(scheduled, F.instr(scheduled, "T") + 1, 5)
+    return F.when(scheduled.contains("T"), F.replace(after_t, F.lit(":")))

@@ -26,13 +26,16 @@ def delay_propagation(flights: DataFrame, crowded_above: int = 50_000) -> DataFr
     """
     flown = flights.where(~is_cancelled() & all_known(*_ROTATION, *_LEG_ORDER))
     flown = flown.select(*_ROTATION, *_LEG_ORDER, "dep_delay", "arr_delay")
-    crowded = materialize(flown.groupBy(*_ROTATION).count().where(F.col("count") > crowded_above))
+    rotations = flown.groupBy(*_ROTATION).agg(
+        F.count("*").alias("rows"), F.max("dep_delay").alias("dep_delay"), F.max("arr_delay").alias("arr_delay")
+    )
+    # Few rotations have both a late arrival and a late departure, and only they need to be sorted.
+    suspects = materialize(rotations.where((F.col("rows") > 1) & is_late("dep_delay") & is_late("arr_delay")))
+    is_crowded = F.col("rows") > crowded_above
 
-    if crowded.isEmpty():
-        chains = _link_whole(flown)
-    else:
-        ordinary = _link_whole(flown.join(crowded, _ROTATION, "anti"))
-        chains = ordinary.unionByName(_link_piecewise(flown.join(crowded, _ROTATION, "semi")))
+    chains = _link_whole(flown.join(suspects.where(~is_crowded), _ROTATION, "semi"))
+    if not suspects.where(is_crowded).isEmpty():
+        chains = chains.unionByName(_link_piecewise(flown.join(suspects.where(is_crowded), _ROTATION, "semi")))
     return chains.select(
         *_ROTATION,
         (F.col("last_leg") - F.col("legs") + 1).cast("int").alias("first_leg"),

@@ -23,13 +23,16 @@ NOT_NULL_CHECKS = {
 def quality_report(
     relations: Mapping[str, DataFrame], checks: Mapping[str, Sequence[str]] = NOT_NULL_CHECKS
 ) -> DataFrame:
-    """One row per check, passed ones too. Each relation is scanned once for all of its checks."""
-    results = [
-        relations[name]
-        .agg(F.lit(name).alias("table_name"), *(F.count_if(F.isnull(column)).alias(column) for column in columns))
-        .unpivot("table_name", list(columns), "column_name", "failures")
-        for name, columns in checks.items()
-    ]
+    """One row per check, passed ones too.
+
+    Each relation is scanned once for all of its checks, and only for rows with a null. Parquet's
+    null counts then let Spark skip the clean parts of a table unread.
+    """
+    results = []
+    for name, columns in checks.items():
+        nulls = [F.count_if(F.isnull(column)).alias(column) for column in columns]
+        counts = relations[name].where(~all_known(*columns)).agg(F.lit(name).alias("table_name"), *nulls)
+        results.append(counts.unpivot("table_name", list(columns), "column_name", "failures"))
     failed = F.col("failures") != 0
     return reduce(DataFrame.unionByName, results).withColumns({"should_warn": failed, "should_error": failed})
 

@@ -3,42 +3,53 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.functions.numbers import or_zero
+from flightlens.storage.scratch import materialize
+
 # A row with more copies than this has them numbered by several tasks.
 COPIES_PER_TASK = 100_000
 
 
 def stratified_sample(
-    rows: DataFrame, stratum: str, seed: int, percent: float = 1, at_least: int = 100
+    rows: DataFrame, stratum: str, seed: int, percent: float = 1, at_least: int = 100, margin: float = 2
 ) -> DataFrame:
     """Draw ``percent`` of each stratum, rounded up, but ``at_least`` rows where it has that many.
 
     Adds ``stratum_rows`` and a ``weight`` that scales the sample back to the table. Each row holds a
-    lottery ticket, a hash of its values and the seed, and the lowest tickets win. Nobody sorts a
-    whole stratum: tickets fall into about √n buckets, whose counts tell how many winners each has.
+    lottery ticket, a hash of its values and the seed, and the lowest tickets win. Only about ``margin``
+    times the needed rows are ranked; should chance leave a stratum short, the margin is doubled.
     """
     size = F.col("stratum_rows")
     quota = F.least(size, F.greatest(F.ceil(size * percent / 100), F.lit(at_least)))
     # As a struct, a null stratum joins like any other.
     key = F.struct(stratum).alias("stratum_key")
-    strata = rows.groupBy(key).agg(F.count("*").alias("stratum_rows")).withColumn("quota", quota)
-
-    # Tickets far too high to win share the last bucket, which keeps the counts few.
-    fraction = F.least(F.col("ticket") / 2.0**64 + 0.5, (2 * F.col("quota") + 50) / size)
+    strata = materialize(rows.groupBy(key).agg(F.count("*").alias("stratum_rows")).withColumn("quota", quota))
     tickets = _with_tickets(rows, seed).select("*", key).join(strata, "stratum_key")
-    tickets = tickets.withColumn("bucket", F.floor(fraction * F.sqrt(size)))
 
+    needed = strata.agg(or_zero(F.sum("quota"))).first()[0]
+    while True:
+        contenders = materialize(tickets.where(F.col("ticket") <= margin * F.col("quota") / size))
+        winners = materialize(_lowest_tickets(contenders, rows.columns))
+        if winners.count() == needed:
+            return winners.select(*rows.columns, size, (size / F.col("quota")).alias("weight"))
+        margin *= 2
+
+
+def _lowest_tickets(contenders: DataFrame, tie_breakers: list[str]) -> DataFrame:
+    """The ``quota`` lowest tickets of each stratum, without sorting any stratum in one task.
+
+    Tickets fall into buckets of about √n, whose counts tell how many winners each bucket holds.
+    """
     bucket = ["stratum_key", "bucket"]
+    contenders = contenders.withColumn("bucket", F.floor(F.col("ticket") * F.sqrt("stratum_rows")))
     ahead = F.sum("count").over(Window.partitionBy("stratum_key").orderBy("bucket")) - F.col("count")
-    places = tickets.groupBy(*bucket, "quota").count().select(*bucket, (F.col("quota") - ahead).alias("places"))
-
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("ticket", *rows.columns))
-    contenders = tickets.join(places.where(F.col("places") > 0), bucket).withColumn("place", place)
-    winners = contenders.where(F.col("place") <= F.col("places"))
-    return winners.select(*rows.columns, size, (size / F.col("quota")).alias("weight"))
+    offsets = contenders.groupBy(*bucket).count().select(*bucket, ahead.alias("ahead"))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy("ticket", *tie_breakers))
+    return contenders.join(offsets, bucket).withColumn("place", place).where("place <= quota")
 
 
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """All rows with a ``ticket`` each. Identical rows are numbered, so that they draw independently."""
+    """All rows with a ``ticket`` from 0 to 1. Identical rows are numbered, so that they draw independently."""
     copies, first = F.col("copies"), F.col("first_copy")
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     few = distinct.where(copies <= COPIES_PER_TASK).withColumn("first_copy", F.lit(1).cast("bigint"))
@@ -49,4 +60,5 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     )
     numbers = F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))
     numbered = few.unionByName(many).withColumn("copy", F.explode(numbers))
-    return numbered.select(*rows.columns, F.xxhash64(F.lit(seed), *rows.columns, "copy").alias("ticket"))
+    ticket = F.xxhash64(F.lit(seed), *rows.columns, "copy") / 2.0**64 + 0.5
+    return numbered.select(*rows.columns, ticket.alias("ticket"))

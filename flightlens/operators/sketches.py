@@ -1,6 +1,8 @@
-"""Estimates with known error bounds, from summaries whose size does not grow with the flights."""
+"""Percentiles, distinct counts and heavy routes, from summaries whose size does not grow with the flights."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.nulls import all_known
@@ -9,15 +11,19 @@ from flightlens.schemas import FLIGHT_KEY
 
 WHOLE_PERIOD = "ALL"
 
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+def delay_percentiles(flights: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Nearest-rank percentiles and the maximum of the arrival delay per group of completed flights.
 
-def route_delay_quantiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Median and tail arrival delays of each route, within ``rank_error`` of the true rank."""
-    estimates = F.percentile_approx("arr_delay", list(_QUANTILES.values()), round(1 / rank_error))
-    routes = flights.where(is_completed() & all_known("origin", "dest", "arr_delay")).groupBy("origin", "dest")
-    return routes.agg(
-        F.count("*").alias("flights"), *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES))
+    Delays are whole minutes, so a histogram of a few thousand rows stands for any number of flights.
+    It is smaller and faster to merge than a quantile sketch, and its rank error is 0.
+    """
+    histogram = flights.where(all_known("arr_delay") & is_completed()).groupBy(*keys, "arr_delay").count()
+    group, count, delay = Window.partitionBy(*keys), F.sum("count"), F.col("arr_delay")
+    cumulative = histogram.withColumns({"reached": count.over(group.orderBy(delay)), "flights": count.over(group)})
+    return cumulative.groupBy(*keys, "flights").agg(
+        *(F.min(F.when(100 * F.col("reached") >= p * F.col("flights"), delay)).alias(f"p{p}") for p in percents),
+        F.max(delay).alias("max_delay"),
     )
 
 

@@ -69,11 +69,14 @@ def read_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 
 def register_views(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Make staging and the marts available to ``spark.sql`` under their names, and return them."""
-    relations = read_relations(snapshot)
-    for name, rows in relations.items():
+    """Make the staging view and every stored table available to ``spark.sql`` by name, and return them."""
+    views = {name: snapshot.table(name) for name in snapshot.table_names()}
+    views |= {mart.name: views[mart.name].select(*mart.columns) for mart in MARTS if mart.name in views}
+    if FACTS in views:
+        views[STAGING_VIEW] = stage_flights(views[FACTS])
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return relations
+    return views
 
 
 def _store(update: Update, mart: Mart, totals: DataFrame) -> None:

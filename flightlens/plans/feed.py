@@ -5,15 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators.feed_pages import accepted_records, audit_fetches, classify_pages, judge_pages
-from flightlens.operators.feed_records import flatten_feed, is_readable, stated_values
+from flightlens.operators.feed_pages import accepted_records, audit_fetches, judge_pages
+from flightlens.operators.feed_records import flatten_feed, stated_values
 from flightlens.operators.repairs import repair_flights
 from flightlens.plans.build import FACTS
 from flightlens.session import run_together
-from flightlens.sources.archive import read_as
-from flightlens.sources.feed import parse_records, read_feed_files
-from flightlens.storage import files
-from flightlens.storage.scratch import materialize
+from flightlens.sources.archive import read_as, read_for_parsing
+from flightlens.sources.feed import read_feed_files
 from flightlens.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,9 +27,8 @@ def ingest_feed_pages(spark: SparkSession, pages_path: str, landing_path: str) -
     Both go below ``landing_path`` as JSON lines and replace those of an earlier run. A landed record
     is complete, unknown keys included, and keeps absent keys apart from null ones.
     """
-    files.require(spark, pages_path, "feed pages")
-    pages = read_as(spark, pages_path, "feed_pages")
-    judged = judge_pages(materialize(classify_pages(pages)))
+    pages = read_for_parsing(spark, pages_path, "feed_pages")
+    judged = judge_pages(pages)
     outputs = {LANDED: accepted_records(pages, judged), REJECTED: audit_fetches(judged).where("NOT accepted")}
     run_together(spark, lambda name: outputs[name].write.json(f"{landing_path}/{name}", "overwrite"), outputs)
     return read_feed_files(spark, f"{landing_path}/{LANDED}", layout="landed")
@@ -43,12 +40,8 @@ def scan_feed_records(records: DataFrame, output_path: str) -> DataFrame:
     The folder ``is_valid=false`` below ``output_path`` keeps the unreadable ones aside, with their
     text in ``unreadable_text``. Columns other than ``record_json`` pass through.
     """
-    scanned = parse_records(records).select(
-        *(column for column in records.columns if column != "record_json"),
-        is_readable().alias("is_valid"),
-        *(value.alias(name) for name, value in stated_values().items()),
-        F.when(~is_readable(), F.col("record_json")).alias("unreadable_text"),
-    )
+    unreadable_text = F.when(~F.col("is_valid"), F.col("record_json"))
+    scanned = stated_values(records).withColumn("unreadable_text", unreadable_text).drop("record_json")
     scanned.write.partitionBy("is_valid").parquet(output_path, mode="overwrite")
     stored = records.sparkSession.read.schema(scanned.schema).parquet(output_path)
     return stored.select(*scanned.columns).drop("unreadable_text")
@@ -65,7 +58,7 @@ def load_feed(
 
     Nothing is deduplicated, so the job is a single pass without a shuffle.
     """
-    flights = flatten_feed(parse_records(read_feed_files(spark, feed_path, layout)))
+    flights = flatten_feed(read_feed_files(spark, feed_path, layout))
     if history_path:
         flights = flights.unionByName(read_as(spark, history_path, "flight_history"))
     with Warehouse(spark, warehouse_path).update() as update:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from flightlens.models import airport_profiles, arrival_delays, cause_shares, late_arrivals, traffic_forecast
-from flightlens.models.features import load_model, store_model
+from flightlens.models.additive import AdditiveModel
 from flightlens.operators.sketches import service_sketches
 from flightlens.storage import files
 from flightlens.storage.scratch import materialize
@@ -28,8 +28,8 @@ def train_flight_model(flights: DataFrame, kind: str, cutoff: date, model_path:
     """
     recipe = FLIGHT_MODELS[kind]
     training, held_out = recipe.split(flights, cutoff)
-    store_model(recipe.train(training), model_path)
-    scored = recipe.predict(load_model(model_path), held_out)
+    recipe.train(training, model_path)
+    scored = recipe.predict(AdditiveModel.load(flights.sparkSession, model_path), held_out)
     _report(recipe.evaluate(scored), model_path)
     return scored
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import carriers, connections, geography, propagation, traffic, trends
+from flightlens.operators import carriers, connections, geography, propagation, sketches, traffic, trends
 from flightlens.queries.inputs import history, history_with
 
 
@@ -33,7 +33,7 @@ def carrier_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail arrival delays per carrier."""
-    return carriers.carrier_delay_percentiles(history(spark, data_dir))
+    return sketches.delay_percentiles(history(spark, data_dir), ["carrier"], (50, 90, 95, 99))
 
 
 def geographic_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:

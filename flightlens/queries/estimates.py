@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.causes import cause_column
+from flightlens.functions.nulls import all_known
 from flightlens.models.anomalies import delay_anomalies
 from flightlens.operators import sketches
 from flightlens.operators.sampling import stratified_sample
@@ -19,8 +20,9 @@ FORECAST_FROM = date(2024, 3, 18)
 
 
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail arrival delays of every route."""
-    return sketches.route_delay_quantiles(history(spark, data_dir))
+    """Median and tail arrival delays of every route."""
+    routed = history(spark, data_dir).where(all_known("origin", "dest"))
+    return sketches.delay_percentiles(routed, ["origin", "dest"], (50, 90, 99)).drop("max_delay")
 
 
 def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:

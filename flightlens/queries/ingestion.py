@@ -7,9 +7,8 @@ from flightlens.operators import feed_pages, feed_records
 from flightlens.plans.dimensions import load_dimensions
 from flightlens.plans.feed import ingest_feed_pages, scan_feed_records
 from flightlens.plans.logs import process_flight_logs, quarantine_log_lines
-from flightlens.queries import inputs
-from flightlens.sources.archive import read_table, table_path
-from flightlens.sources.feed import parse_records
+from flightlens.queries.inputs import empty_warehouse, unparsed
+from flightlens.sources.archive import table_path
 from flightlens.sources.replay import replay_dimension_files, replay_log_files
 from flightlens.storage.scratch import scratch_folder
 
@@ -21,39 +20,36 @@ def flight_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the log's lines into accepted and quarantined, and return the latter with their first fault."""
-    return quarantine_log_lines(read_table(spark, data_dir, "flight_log"), scratch_folder(spark, "lines"))
+    return quarantine_log_lines(unparsed(spark, data_dir, "flight_log"), scratch_folder(spark, "lines"))
 
 
 def json_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record as flat, typed columns, with unreadable ones marked and kept aside."""
-    records = read_table(spark, data_dir, "feed_records").select("record_id", "record_json")
+    records = unparsed(spark, data_dir, "feed_records").select("record_id", "record_json")
     return scan_feed_records(records, scratch_folder(spark, "records"))
 
 
 def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable feed record as a fact row."""
-    return feed_records.flatten_feed(inputs.feed_records(spark, data_dir), "record_id")
+    return feed_records.flatten_feed(unparsed(spark, data_dir, "feed_records"), "record_id")
 
 
 def feed_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fetch of the feed: whether it is accepted, where and why it stopped, and what it gave."""
-    pages = feed_pages.classify_pages(read_table(spark, data_dir, "feed_pages"))
-    return feed_pages.audit_fetches(feed_pages.judge_pages(pages))
+    return feed_pages.audit_fetches(feed_pages.judge_pages(unparsed(spark, data_dir, "feed_pages")))
 
 
 def feed_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records of accepted fetches, and return where each came from and which flight it names."""
     landed = ingest_feed_pages(spark, table_path(data_dir, "feed_pages"), scratch_folder(spark, "landing"))
-    values = feed_records.stated_values()
-    shown = ("flight_date", "flight_status", "airline_iata", "flight_number", "dep_iata", "arr_iata")
-    return parse_records(landed).select(
-        "fetch_id", "page_no", "position", *(values[name].alias(name) for name in shown)
+    return feed_records.stated_values(landed, leg_keys=("iata",)).select(
+        "fetch_id", "page_no", "position", "flight_date", "flight_status", *feed_records.IDENTIFIERS.values()
     )
 
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load airlines and airports from CSV files, and return the rows of both stored tables."""
-    paths, warehouse = replay_dimension_files(spark, data_dir), inputs.empty_warehouse(spark)
+    paths, warehouse = replay_dimension_files(spark, data_dir), empty_warehouse(spark)
     load_dimensions(spark, paths["airlines"], paths["airports"], warehouse.path)
 
     def listing(dimension: str) -> DataFrame:

@@ -8,8 +8,7 @@ from flightlens.operators.log_cleaning import clean_flight_log
 from flightlens.operators.marts import Mart
 from flightlens.plans.build import FACTS, rebuild_marts
 from flightlens.schemas import FLIGHTS
-from flightlens.sources.archive import ARCHIVE_TABLES, read_table, table_path
-from flightlens.sources.feed import parse_records
+from flightlens.sources.archive import ARCHIVE_TABLES, read_for_parsing, read_table, table_path
 from flightlens.sources.flight_log import split_log_lines
 from flightlens.storage.scratch import scratch_folder
 from flightlens.storage.warehouse import Warehouse
@@ -25,14 +24,14 @@ def history_with(spark: SparkSession, data_dir: str, *tables: str) -> list[DataF
     return [read_table(spark, data_dir, name) for name in ("flight_history", *tables)]
 
 
-def log_flights(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The archived log lines as cleaned fact rows, after the line's columns named in ``keep``."""
-    return clean_flight_log(split_log_lines(read_table(spark, data_dir, "flight_log"))).select(*keep, *FLIGHTS)
+def unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The archived log lines, feed records or feed pages."""
+    return read_for_parsing(spark, table_path(data_dir, name), name)
 
 
-def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived feed records, parsed."""
-    return parse_records(read_table(spark, data_dir, "feed_records"))
+def log_flights(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The archived log lines as cleaned fact rows, after the line's columns named in ``keep``."""
+    return clean_flight_log(split_log_lines(unparsed(spark, data_dir, "flight_log"))).select(*keep, *FLIGHTS)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -154,6 +154,7 @@ FROM (
 """
 
 ACCEPTED_RECORDS_SQL = f"""
-SELECT fetch_id, page_no, (generate_subscripts(records, 1) - 1)::INT AS position, unnest(records)::VARCHAR AS record_json
+SELECT fetch_id, page_no, (generate_subscripts(records, 1) - 1)::INT AS position,
+       unnest(records)::VARCHAR AS record_json
 FROM (SELECT *, json_extract(doc, '$.data[*]') AS records FROM ({JUDGED_PAGES_SQL}) WHERE kept)
 """

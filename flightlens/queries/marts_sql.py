@@ -11,7 +11,9 @@ FROM flight_history AS staged (
     {each("@_mins", CAUSES)}, {each("actual_@_timestamp", ["dep", "arr"])})
 """
 
-_FLIGHT_COUNTS = f"""count(*) AS total_flights, {each("count(*) FILTER (@ = 1) AS @_flights", ["cancelled", "diverted"])}"""
+_FLIGHT_COUNTS = f"""
+count(*) AS total_flights, {each("count(*) FILTER (@ = 1) AS @_flights", ["cancelled", "diverted"])}
+"""
 
 
 def carrier_days_over(flights: str) -> str:

@@ -49,10 +49,10 @@ def cause_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how often the feed is unreadable or leaves the loader to fill in defaults."""
-    return feed_records.feed_default_audit(inputs.feed_records(spark, data_dir))
+    return feed_records.feed_default_audit(inputs.unparsed(spark, data_dir, "feed_records"))
 
 
 def feed_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight in the feed or the logs, and whether their latest reports agree."""
-    feed = feed_records.flatten_feed(inputs.feed_records(spark, data_dir), *FEED_ORDER)
+    feed = feed_records.flatten_feed(inputs.unparsed(spark, data_dir, "feed_records"), *FEED_ORDER)
     return reconcile_feed_with_log(feed, inputs.log_flights(spark, data_dir, *LOG_ORDER))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.models import late_arrivals
-from flightlens.models.features import store_model
 from flightlens.operators.marts import CARRIER_DAYS, CONGESTION, MARTS, ROUTES, Mart
 from flightlens.plans.build import FACTS, read_mart
 from flightlens.queries.inputs import empty_warehouse, history, warehouse_of
@@ -74,8 +73,8 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live event's chance of a late arrival, by a model of the history before the stream began."""
     model_path = scratch_folder(spark, "model")
     training, _ = late_arrivals.split(history(spark, data_dir), LIVE_FROM)
-    store_model(late_arrivals.train(training), model_path)
-    return _follow(spark, data_dir, late_arrival_scorer(model_path)).table(SCORES)
+    late_arrivals.train(training, model_path)
+    return _follow(spark, data_dir, late_arrival_scorer(spark, model_path)).table(SCORES)
 
 
 def stream_feed_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

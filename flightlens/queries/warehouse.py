@@ -16,7 +16,7 @@ from flightlens.plans.export import export_csv
 from flightlens.plans.feed import load_feed
 from flightlens.plans.logs import load_external_table
 from flightlens.plans.refresh import refresh_from_logs, sync_from_feed
-from flightlens.queries.inputs import empty_warehouse, feed_records, history, log_flights, warehouse_of
+from flightlens.queries.inputs import empty_warehouse, history, log_flights, unparsed, warehouse_of
 from flightlens.schemas import DIMENSIONS
 from flightlens.sources.archive import read_table, table_path
 from flightlens.sources.replay import replay_dimension_files, replay_feed_files, replay_log_files
@@ -101,7 +101,7 @@ def all_source_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
         "history": history(spark, data_dir),
         "log": log_flights(spark, data_dir),
-        "feed": flatten_feed(feed_records(spark, data_dir)),
+        "feed": flatten_feed(unparsed(spark, data_dir, "feed_records")),
         "live": events_to_flights(read_table(spark, data_dir, "live_flights")),
     }
     facts.append_deliveries(warehouse, sources)

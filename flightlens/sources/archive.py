@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens import schemas
+from flightlens.storage import files
 
 ARCHIVE_TABLES = {
     "flight_history": schemas.FLIGHTS,
@@ -15,6 +16,8 @@ ARCHIVE_TABLES = {
     "region_airports": schemas.REGION_AIRPORTS,
 }
 
+_BYTES_PER_TASK = 32 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an archive keeps a table."""
@@ -23,9 +26,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files at any path with the declared schema of an archive table."""
+    files.require(spark, path, f"{name} table")
     return spark.read.schema(schemas.ddl(ARCHIVE_TABLES[name])).parquet(path)
 
 
+def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table of log lines, feed records or pages so that every core has some to parse.
+
+    Such text packs more than tenfold, so a table of a few files can hold minutes of work for as few
+    tasks. Only then are the rows dealt out first; a large table is not shuffled.
+    """
+    rows, cores = read_as(spark, path, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < cores and files.size_of(spark, path) < cores * _BYTES_PER_TASK:
+        return rows.repartition(cores)
+    return rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of an archive."""
     return read_as(spark, table_path(data_dir, name), name)

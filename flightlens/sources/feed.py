@@ -1,21 +1,15 @@
 """The flight status feed: its files, and the JSON of its records and pages."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schemas import LANDED_RECORDS, ddl
 from flightlens.storage import files
 
-# Every value is read as text, since the feed mixes numbers and text freely. The two legs are maps
-# because a struct cannot tell an absent key from a null one.
-RECORD_FIELDS = {
-    "flight_date": "string",
-    "flight_status": "string",
-    "departure": "map<string, string>",
-    "arrival": "map<string, string>",
-    "airline": "struct<name: string, iata: string>",
-    "flight": "struct<number: string, iata: string>",
-}
+# The keys of a record's departure and arrival.
+LEG_KEYS = ("airport", "iata", "delay", "scheduled", "estimated", "actual")
 
 # As a variant, ``error`` is null only where the key is absent.
 PAGE_FIELDS = {"data": "array<string>", "error": "variant"}
@@ -43,9 +37,22 @@ def read_feed_files(spark: SparkSession, path: str, layout: str = "lines") -> Da
     raise ValueError(f"Unknown feed layout '{layout}'; expected one of {LAYOUTS}")
 
 
-def parse_records(rows: DataFrame) -> DataFrame:
-    """Add ``record``: the parsed ``record_json``, or null unless that is one complete JSON object."""
-    return _with_json_object(rows, "record_json", "record", RECORD_FIELDS)
+def parse_records(rows: DataFrame, leg_keys: Iterable[str] = LEG_KEYS, variants: Iterable[str] = ()) -> DataFrame:
+    """Add ``record``: the parsed ``record_json``, or null unless that is one complete JSON object.
+
+    Values are read as text, since the feed mixes numbers and text freely. Of the two legs only
+    ``leg_keys`` are decoded, and the keys in ``variants``, whose JSON null stays apart from absence.
+    """
+    leg = f"struct<{ddl(dict.fromkeys(leg_keys, 'string') | dict.fromkeys(variants, 'variant'))}>"
+    fields = {
+        "flight_date": "string",
+        "flight_status": "string",
+        "departure": leg,
+        "arrival": leg,
+        "airline": "struct<name string, iata string>",
+        "flight": "struct<number string, iata string>",
+    }
+    return _with_json_object(rows, "record_json", "record", fields)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -32,9 +32,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or below a folder."""
+    """The bytes in or below what a path or pattern names."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in file_system.globStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -9,7 +9,7 @@ was applied. They are published with the data, so a retried job can tell what is
 import json
 import threading
 import time
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -39,10 +39,14 @@ class ConcurrentUpdateError(RuntimeError):
 @dataclass
 class _Folder:
     path: str
-    day: str | None = None
-    small: bool = False
+    # The days on which its rows fall, where that is known.
+    days: list[str] | None = None
     # A folder that mixes days is not rewritten when some are replaced; readers filter those out.
     replaced_days: list[str] = field(default_factory=list)
+    small: bool = False
+
+    def may_hold(self, days: set[str]) -> bool:
+        return self.days is None or not days.isdisjoint(self.days)
 
 
 @dataclass
@@ -88,9 +92,9 @@ class Snapshot:
         return self._tables[name].version if self.has(name) else 0
 
     def stored_days(self, name: str) -> list[date]:
-        """The days for which the table has folders of their own."""
+        """The days that were written to the table by day."""
         folders = self._tables[name].folders if self.has(name) else []
-        return sorted({date.fromisoformat(folder.day) for folder in folders if folder.day})
+        return sorted({date.fromisoformat(day) for folder in folders for day in folder.days or ()})
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
@@ -100,8 +104,8 @@ class Snapshot:
     def table_days(self, name: str, day_column: str, days: Collection[date]) -> DataFrame:
         """The rows of some days. Folders of other days are not even listed."""
         table = self._described(name)
-        wanted = {None, *(day.isoformat() for day in days)}
-        rows = self._read(table, [folder for folder in table.folders if folder.day in wanted])
+        wanted = set(map(date.isoformat, days))
+        rows = self._read(table, [folder for folder in table.folders if folder.may_hold(wanted)])
         return rows.where(F.col(day_column).cast("date").isin(*days))
 
     def _described(self, name: str) -> _Table:
@@ -146,34 +150,35 @@ class Update(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table, or replace all of its rows."""
-        table = _Table(dict(rows.dtypes), self.version, folders=self._write(name, rows))
+        table = _Table(dict(rows.dtypes), self.version, folders=[self._write(name, rows)])
         self._tables[name] = table
         return self._read(table, table.folders)
 
-    def append(
-        self, name: str, rows: DataFrame, day_column: str | None = None, small: bool = False
-    ) -> DataFrame:
-        """Add rows, in a folder per day if ``day_column`` is given. Streams pass ``small``."""
+    def append(self, name: str, rows: DataFrame, small: bool = False) -> DataFrame:
+        """Add rows. Streams pass ``small``, so that their many little folders get merged now and then."""
+        table = self._accepting(name, rows)
+        added = self._write(name, rows)
+        added.small = small
+        return self._add(table, added, lambda piled_up: [self._write(name, piled_up.hint("rebalance"))])
+
+    def append_days(self, name: str, day_column: str, days: Collection[date], rows: DataFrame) -> DataFrame:
+        """Add a small batch of rows that all fall on the given days, to be found again by day."""
         table = self._accepting(name, rows, day_column)
-        added = self._write(name, rows, day_column, small)
-        with self._lock:
-            piled_up = [folder for folder in table.folders if folder.small]
-            if len(piled_up) >= MAX_SMALL_FOLDERS:
-                merged = self._write(name, self._read(table, piled_up), day_column)
-                table.folders = [folder for folder in table.folders if not folder.small] + merged
-            table.folders += added
-        return self._read(table, added)
+        added = self._write(name, rows)
+        added.small, added.days = True, sorted(map(date.isoformat, days))
+        return self._add(table, added, lambda piled_up: self._write_by_day(name, piled_up, day_column))
 
     def replace_days(self, name: str, day_column: str, days: Collection[date], rows: DataFrame) -> DataFrame:
         """Replace what the table holds for some days by ``rows``. Other days are not rewritten."""
         table = self._accepting(name, rows, day_column)
-        added = self._write(name, rows, day_column)
-        replaced = {day.isoformat() for day in days}
+        added = self._write_by_day(name, rows, day_column)
+        replaced = set(map(date.isoformat, days))
         with self._lock:
-            for folder in table.folders:
-                if folder.day is None:
+            kept = [folder for folder in table.folders if folder.days is None or set(folder.days) - replaced]
+            for folder in kept:
+                if folder.may_hold(replaced):
                     folder.replaced_days = sorted(replaced.union(folder.replaced_days))
-            table.folders = [folder for folder in table.folders if folder.day not in replaced] + added
+            table.folders = kept + added
         return self._read(table, added)
 
     def manifest(self) -> str:
@@ -186,7 +191,7 @@ class Update(Snapshot):
         paths = (self._absolute(folder) for table in self._tables.values() for folder in table.folders)
         return {path.partition(f"/{_DAY_PARTITION}=")[0] for path in paths}
 
-    def _accepting(self, name: str, rows: DataFrame, day_column: str | None) -> _Table:
+    def _accepting(self, name: str, rows: DataFrame, day_column: str | None = None) -> _Table:
         table = self._tables.setdefault(name, _Table(dict(rows.dtypes), self.version))
         if sorted(rows.dtypes) != sorted(table.columns.items()):
             raise ValueError(f"Table '{name}' has the columns {table.columns}, not {dict(rows.dtypes)}")
@@ -196,23 +201,34 @@ class Update(Snapshot):
         table.version = self.version
         return table
 
-    def _write(
-        self, name: str, rows: DataFrame, day_column: str | None = None, small: bool = False
-    ) -> list[_Folder]:
-        target = files.OwnFolder(self.spark, f"{self._root}/{name}", f"v{self.version}")
-        self.made.append(target)
-        relative = target.path.removeprefix(f"{self._root}/")
-        if day_column is None:
-            rows.write.mode("append").parquet(target.path)
-            return [_Folder(relative, small=small)]
+    def _add(self, table: _Table, added: _Folder, merge: Callable[[DataFrame], list[_Folder]]) -> DataFrame:
+        with self._lock:
+            piled_up = [folder for folder in table.folders if folder.small]
+            if len(piled_up) >= MAX_SMALL_FOLDERS:
+                merged = merge(self._read(table, piled_up))
+                table.folders = [folder for folder in table.folders if not folder.small] + merged
+            table.folders.append(added)
+        return self._read(table, [added])
 
-        # Rebalancing gives each day few files, and spreads a very large day over many tasks.
+    def _new_folder(self, name: str) -> str:
+        folder = files.OwnFolder(self.spark, f"{self._root}/{name}", f"v{self.version}")
+        self.made.append(folder)
+        return folder.path.removeprefix(f"{self._root}/")
+
+    def _write(self, name: str, rows: DataFrame) -> _Folder:
+        folder = _Folder(self._new_folder(name))
+        rows.write.parquet(self._absolute(folder), mode="append")
+        return folder
+
+    def _write_by_day(self, name: str, rows: DataFrame, day_column: str) -> list[_Folder]:
+        parent = self._new_folder(name)
         day = F.coalesce(F.col(day_column).cast("date"), F.raise_error(f"{name}.{day_column} is null"))
+        # Rebalancing gives each day few files, and spreads a very large day over many tasks.
         by_day = rows.withColumn(_DAY_PARTITION, day).hint("rebalance", _DAY_PARTITION)
-        by_day.write.mode("append").partitionBy(_DAY_PARTITION).parquet(target.path)
+        by_day.write.parquet(f"{self._root}/{parent}", mode="append", partitionBy=_DAY_PARTITION)
         return [
-            _Folder(f"{relative}/{child}", child.partition("=")[2], small)
-            for child in files.names_in(self.spark, target.path)
+            _Folder(f"{parent}/{child}", days=[child.partition("=")[2]])
+            for child in files.names_in(self.spark, f"{self._root}/{parent}")
             if child.startswith(_DAY_PARTITION)
         ]
 

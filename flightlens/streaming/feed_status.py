@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions.nulls import all_known
-from flightlens.operators.feed_records import stated_flight
+from flightlens.operators.feed_records import IDENTIFIERS, stated_flights
 from flightlens.schemas import FEED_RECORDS, FLIGHT_KEY
-from flightlens.sources.feed import parse_records
 from flightlens.storage.warehouse import Update, Warehouse
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, cached, merge_by_day, start_stream
 
@@ -24,9 +23,8 @@ def start_status_stream(
 
     Records that are unreadable or lack part of the flight key go to ``skipped_feed_records``.
     """
-    has_key = all_known(*FLIGHT_KEY)
-    stated = parse_records(records).withColumns(stated_flight()).drop("record")
-    stated = stated.withColumn("record_json", F.when(~has_key, F.col("record_json")))
+    has_key = all_known(*FLIGHT_KEY) & ~F.array_contains(F.array(*IDENTIFIERS), "")
+    stated = stated_flights(records).withColumn("record_json", F.when(~has_key, F.col("record_json")))
 
     def apply(update: Update, batch: DataFrame) -> None:
         with cached(batch):

@@ -1,25 +1,24 @@
 """Matching live departures with the feed records that confirm their landing."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.functions.clock import MINUTES_PER_DAY, add_minutes, start_of_minute
+from flightlens.functions.clock import MINUTES_PER_DAY, add_minutes
 from flightlens.functions.nulls import all_known
-from flightlens.operators.feed_records import stated_flight, stated_values
+from flightlens.operators.confirmations import CONFIRM_WITHIN_MINS, LANDING, confirm_departures
+from flightlens.operators.feed_records import stated_flights
 from flightlens.schemas import FLIGHT_KEY
-from flightlens.sources.feed import parse_records
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse, days_of
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, cached, merge_by_day, start_stream
 
 LANDINGS = "reported_landings"
 MATCHES = "departure_matches"
 
-CONFIRM_WITHIN_MINS = 24 * 60
-
 _KEY = list(FLIGHT_KEY)
 _DEPARTURE = ("event_id", "event_time", "live_arr_delay")
-_LANDING = ("confirmed_at", "record_id", "feed_arr_delay")
 
 
 def start_landing_match(
@@ -38,13 +37,11 @@ def start_landing_match(
     def apply(update: Update, batch: DataFrame) -> None:
         with cached(batch):
             days = days_of(batch, "flight_date")
-            reported = batch.where(all_known("record_id")).select(*_KEY, *_LANDING)
-            update.append(LANDINGS, reported, "flight_date", small=True)
+            reported = batch.where(all_known("record_id")).select(*_KEY, *LANDING)
+            update.append_days(LANDINGS, "flight_date", days, reported)
             landings = update.table_days(LANDINGS, "flight_date", days)
             departed = batch.where(all_known("event_id")).select(*_KEY, *_DEPARTURE)
-            merge_by_day(
-                update, MATCHES, "flight_date", departed, lambda rows: _confirm(rows.distinct(), landings), days
-            )
+            merge_by_day(update, MATCHES, "flight_date", departed, partial(confirm_departures, landings=landings), days)
 
     return start_stream(both, warehouse, MATCHES, apply, interval_seconds)
 
@@ -61,48 +58,8 @@ def _departures(events: DataFrame) -> DataFrame:
 
 def _landings(records: DataFrame) -> DataFrame:
     """The records that report a landing in time to confirm some departure of their flight date."""
-    flight, text = stated_flight(), stated_values()
-    landed = parse_records(records).where(flight["flight_status"] == "landed")
-    landings = landed.select(
-        flight["flight_date"].alias("flight_date"),
-        text["airline_iata"].alias("carrier"),
-        text["flight_number"].alias("flight_num"),
-        text["dep_iata"].alias("origin"),
-        text["arr_iata"].alias("dest"),
-        F.col("fetched_at").alias("confirmed_at"),
-        "record_id",
-        flight["arr_delay"].alias("feed_arr_delay"),
-    )
+    landed = stated_flights(records).where(F.col("flight_status") == "landed")
+    landings = landed.withColumnsRenamed({"fetched_at": "confirmed_at", "arr_delay": "feed_arr_delay"})
     midnight = F.col("flight_date").cast("timestamp_ntz")
     in_time = F.col("confirmed_at").between(midnight, add_minutes(midnight, MINUTES_PER_DAY + CONFIRM_WITHIN_MINS))
-    return landings.where(all_known(*_KEY) & in_time)
-
-
-def _confirm(departures: DataFrame, landings: DataFrame) -> DataFrame:
-    """Give each departure the first landing reported for its flight from the time it left.
-
-    This as-of join pairs nothing up. Both sides shrink to distinct moments, and each moment looks
-    first within its own minute and then along one row per minute, so even a flight key that holds
-    most of the rows is spread over many tasks.
-    """
-    asked = departures.select(*_KEY, F.col("event_time").alias("moment"))
-    reported = landings.select(*_KEY, F.col("confirmed_at").alias("moment"), F.struct(*_LANDING).alias("landing"))
-    first = F.min("landing")
-    moments = (
-        asked.unionByName(reported, allowMissingColumns=True)
-        .groupBy(*_KEY, "moment")
-        .agg(first.alias("landing"))
-        .withColumn("minute", start_of_minute(F.col("moment")))
-    )
-
-    later_minutes = Window.partitionBy(*_KEY).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
-    minutes = moments.groupBy(*_KEY, "minute").agg(F.min(first).over(later_minutes).alias("later_landing"))
-    rest_of_minute = Window.partitionBy(*_KEY, "minute").orderBy(F.desc("moment"))
-    upcoming = moments.join(minutes, [*_KEY, "minute"]).select(
-        *_KEY,
-        F.col("moment").alias("event_time"),
-        F.coalesce(first.over(rest_of_minute), "later_landing").alias("landing"),
-    )
-    in_time = F.col("landing.confirmed_at") <= add_minutes(F.col("event_time"), CONFIRM_WITHIN_MINS)
-    matched = departures.join(upcoming.where(in_time), [*_KEY, "event_time"], "left")
-    return matched.select(*_KEY, *_DEPARTURE, "landing.*")
+    return landings.where(all_known(*_KEY) & in_time).select(*_KEY, *LANDING)

@@ -1,10 +1,10 @@
 """Scoring live events with a stored late-arrival model."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.punctuality import is_completed, is_late
-from flightlens.models import late_arrivals
-from flightlens.models.features import load_model
+from flightlens.models.additive import AdditiveModel
 from flightlens.operators.live_events import events_to_flights
 from flightlens.storage.warehouse import Update
 from flightlens.streaming.events import EventBatch, Follower
@@ -12,15 +12,15 @@ from flightlens.streaming.events import EventBatch, Follower
 SCORES = "late_arrival_scores"
 
 
-def late_arrival_scorer(model_path: str) -> Follower:
+def late_arrival_scorer(spark: SparkSession, model_path: str) -> Follower:
     """A follower of the event stream that appends each new event's probability of arriving late.
 
     ``is_late`` is the outcome, kept for watching the model; it is null unless the flight was completed.
     """
-    model = load_model(model_path)
+    model = AdditiveModel.load(spark, model_path)
 
     def score(update: Update, batch: EventBatch) -> None:
-        scored = late_arrivals.predict(model, events_to_flights(batch.new, "event_id"))
+        scored = model.predict(events_to_flights(batch.new, "event_id"))
         outcome = F.when(is_completed(), is_late("arr_delay")).alias("is_late")
         update.append(SCORES, scored.select("event_id", outcome, "late_probability"), small=True)
 
