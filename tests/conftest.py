@@ -2,7 +2,12 @@ import os
 
 import pytest
 
+from flightlens.plans.build import FACTS
+from flightlens.schemas import DIMENSIONS, FLIGHTS
 from flightlens.session import build_session
+from flightlens.sources.archive import table_path
+from flightlens.storage.warehouse import Warehouse
+from tests.builders import airport, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +32,28 @@ def archives():
 @pytest.fixture(scope="session")
 def data_dir(archives):
     return f"{archives}/sf0.01"
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stocked(spark, warehouse, tmp_path):
+    """Fill the warehouse with lookup tables and the given flights, and return it."""
+
+    def stock(*history):
+        archive = write_archive(
+            tmp_path / "archive",
+            flight_history=history,
+            airlines=[{"carrier_code": "AA", "airline_name": "Alpha"}],
+            airports=[airport("JFK"), airport("LHR")],
+        )
+        with warehouse.update() as update:
+            update.adopt(FACTS, table_path(archive, "flight_history"), FLIGHTS)
+            for name, columns in DIMENSIONS.items():
+                update.adopt(name, table_path(archive, name), columns)
+        return warehouse
+
+    return stock
