@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators.log_cleaning import clean_flight_log
+from flightlens.operators.marts import MARTS
+from flightlens.operators.quality import control_totals
 from flightlens.plans import build, checks, dashboard, dimensions, export, facts, feed, logs, refresh, training
 from flightlens.queries import named_queries
 from flightlens.session import build_session
@@ -17,6 +19,7 @@ from flightlens.sources.feed import LAYOUTS, read_feed_files
 from flightlens.sources.flight_log import read_log_files, split_log_lines
 from flightlens.sources.streams import FILES_PER_BATCH, read_stream
 from flightlens.storage.external import ExternalTable
+from flightlens.storage.manifest import ConcurrentUpdateError
 from flightlens.storage.warehouse import MissingTableError, Warehouse
 from flightlens.streaming import events, feed_status, landings, live_marts, monitors, scoring
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS
@@ -40,9 +43,16 @@ _PATHS = {
     "warehouse": "the warehouse folder",
 }
 
-# Failures that are the input's fault, and are reported without a stack trace.
+
+class IncompleteExportError(RuntimeError):
+    """Some tables could not be exported."""
+
+
+# Failures that explain themselves, and are reported without a stack trace.
 _EXPECTED_ERRORS = (
     FileNotFoundError,
+    ConcurrentUpdateError,
+    IncompleteExportError,
     MissingTableError,
     checks.FailedChecksError,
     dimensions.BadKeyError,
@@ -123,8 +133,9 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild the marts from the fact table."""
-    return build.build_warehouse(spark, args.warehouse)
+    """Rebuild the marts from the fact table, and show their control totals."""
+    build.build_warehouse(spark, args.warehouse)
+    return control_totals(build.read_relations(Warehouse(spark, args.warehouse).snapshot()))
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,9 +143,17 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     return checks.check_warehouse(spark, args.warehouse, args.strict)
 
 
-def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Export staging, marts and lookup tables as CSV."""
-    return export.export_csv(spark, args.warehouse, args.output)
+    exports = export.export_csv(spark, args.warehouse, args.output)
+    if failed := [one.table_name for one in exports if one.status != "ok"]:
+        raise IncompleteExportError(f"Not exported: {', '.join(failed)}")
+
+
+def _list_unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses, which may be cleared while no job is running."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
 
 
 def _publish_dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +175,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Append live events to the fact table and keep the marts current."""
     stream, warehouse = _stream(spark, args, args.events, "live_flights"), Warehouse(spark, args.warehouse)
-    live_marts.start_live_refresh(stream, warehouse, interval_seconds=args.interval).awaitTermination()
+    live_marts.start_live_refresh(stream, warehouse, MARTS, args.interval, args.dashboard).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -247,6 +266,7 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
     check.add_argument("--strict", action="store_true", help="fail instead of warning")
     command("export", _export, "warehouse", "output")
     command("publish-dashboard", _publish_dashboard, "warehouse", "output")
+    command("list-unused", _list_unused, "warehouse")
 
     sync = command("sync", _sync, "pages", "airlines", "airports", "landing", "warehouse", "output")
     sync.add_argument("--history", help=_PATHS["history"])
@@ -266,6 +286,7 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
 
 def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     live = command("live", _live, "events", "warehouse")
+    live.add_argument("--dashboard", help="folder in which to republish the dashboard after each batch")
     monitor = command("monitor", _monitor, "events", "warehouse")
     monitor.add_argument("--model", help="folder of a late_arrivals model to score events with")
     status = command("track-status", _track_status, "records", "warehouse")

@@ -1,12 +1,13 @@
 """Airports grouped by the shape of their day, with k-means on their departures per hour."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_cancelled
+from flightlens.session import run_together
 
 _HOURS = range(24)
 
@@ -26,18 +27,22 @@ def departure_profiles(flights: DataFrame, airports: DataFrame, min_departures:
     return profiles.where(F.col("departures") >= min_departures)
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 1, attempts: int = 10) -> DataFrame:
-    """Add ``cluster``. There are fewer groups than asked for only if there are fewer distinct profiles."""
+def assign_clusters(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
+    """Add ``cluster``. There are fewer groups than asked for only if there are fewer distinct profiles.
+
+    K-means can settle on a poor grouping, so it runs from several seeded starts and the tightest wins.
+    """
     possible = min(clusters, profiles.select("profile").distinct().count())
     if possible < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    # An unlucky start can leave a group empty; the next seed starts elsewhere.
-    for attempt in range(attempts):
-        model = KMeans(k=possible, predictionCol="cluster", maxIter=300, tol=0, seed=seed + attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            return model.transform(points).drop("features")
-    raise RuntimeError(f"k-means found no {possible} non-empty groups in {attempts} attempts")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=possible, predictionCol="cluster", maxIter=300, tol=0, seed=seed).fit(points)
+
+    models = run_together(profiles.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    return best.transform(points).drop("features")
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:

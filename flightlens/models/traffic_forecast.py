@@ -16,6 +16,10 @@ from flightlens.functions.punctuality import is_cancelled
 # Candidate weights of a week relative to the week after it. At 0, only the latest week counts.
 DECAYS = (0.0, 0.2, 0.4, 0.6, 0.75, 0.9)
 
+# A day beyond this multiple of its series' median, such as one that was loaded many times over,
+# is not expected to repeat.
+_FREAK_FACTOR = 3
+
 
 def daily_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The flights that were not cancelled, per listed airport and day with any."""
@@ -26,8 +30,7 @@ def daily_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def fit_decay(daily: DataFrame, cutoff: date) -> float:
     """The decay that would have best predicted the week before the cutoff from the weeks before that."""
-    last_week = F.sum(F.when(F.col("weeks_back") == 0, F.col("departures")).otherwise(0))
-    errors = [F.abs(_smoothed(decay, skip_weeks=1) - last_week) for decay in DECAYS]
+    errors = [F.abs(_smoothed(decay, skip_weeks=1) - _last_week()) for decay in DECAYS]
     series = _weeks_before(daily, cutoff).groupBy("airport", "weekday").agg(F.array(*errors).alias("errors"))
     totals = series.agg(*(or_zero(F.sum(F.col("errors")[index])) for index in range(len(DECAYS)))).first()
     return min(zip(totals, DECAYS))[1]
@@ -39,7 +42,7 @@ def forecast(daily: DataFrame, cutoff: date, days: int, decay: float) -> DataFra
     Beside them stand what was really flown, and the baseline: the same weekday of the last week.
     """
     series = _weeks_before(daily, cutoff).groupBy("airport", "weekday").agg(
-        _smoothed(0.0).cast("bigint").alias("baseline"), _smoothed(decay).alias("predicted")
+        _last_week().alias("baseline"), _smoothed(decay).alias("predicted")
     )
     dates = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1))))
     ahead = series.select("airport").distinct().withColumn("flight_date", dates)
@@ -68,18 +71,24 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 
 def _weeks_before(daily: DataFrame, cutoff: date) -> DataFrame:
     """The training days, with their age in weeks and the number of ``weeks`` since the airport's first."""
+    airport, series = Window.partitionBy("airport"), Window.partitionBy("airport", "weekday")
     weeks_back = F.floor((F.datediff(F.lit(cutoff), "flight_date") - 1) / 7)
-    return daily.where(F.col("flight_date") < cutoff).withColumns(
+    before = daily.where(F.col("flight_date") < cutoff).withColumn("weekday", F.dayofweek("flight_date"))
+    return before.withColumns(
         {
-            "weekday": F.dayofweek("flight_date"),
             "weeks_back": weeks_back,
-            "weeks": F.max(weeks_back).over(Window.partitionBy("airport")) + 1,
+            "weeks": F.max(weeks_back).over(airport) + 1,
+            "credible": F.least("departures", _FREAK_FACTOR * F.median("departures").over(series)),
         }
     )
 
 
+def _last_week() -> Column:
+    return F.sum(F.when(F.col("weeks_back") == 0, F.col("departures")).otherwise(0))
+
+
 def _smoothed(decay: float, skip_weeks: int = 0) -> Column:
     """The weighted mean of a series. Weeks without flights have no row, but count through the divisor."""
     age = F.col("weeks_back") - skip_weeks
-    weighted = F.sum(F.when(age >= 0, F.col("departures") * F.pow(decay, age)).otherwise(0))
+    weighted = F.sum(F.when(age >= 0, F.col("credible") * F.pow(decay, age)).otherwise(0))
     return F.try_divide(weighted * (1 - decay), 1 - F.pow(decay, F.max("weeks") - skip_weeks))

@@ -20,7 +20,7 @@ from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import percent
 from flightlens.functions.punctuality import is_completed
 
-_SLICE_MICROS = 12 * 60 * MICROS_PER_MINUTE
+_SLICE_MICROS = 3 * 60 * MICROS_PER_MINUTE
 _SLICE = ("hub", "carrier", "slice")
 
 

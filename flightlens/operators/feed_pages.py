@@ -39,7 +39,7 @@ def audit_fetches(judged: DataFrame) -> DataFrame:
 def accepted_records(pages: DataFrame, judged: DataFrame) -> DataFrame:
     """One row per record on a kept page, with its ``position`` there and its text in ``record_json``."""
     # Copies are dropped on the join's key, so the bodies cross the network only once.
-    kept = pages.dropDuplicates(_PAGE_KEY).join(judged.where("kept").select(*_PAGE_KEY), _PAGE_KEY)
+    kept = pages.dropDuplicates(_PAGE_KEY).join(judged.where("kept"), _PAGE_KEY, "semi")
     records = F.posexplode("page.data").alias("position", "record_json")
     return parse_pages(kept).select(*_PAGE_KEY, "fetched_at", records)
 

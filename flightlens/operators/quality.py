@@ -43,15 +43,6 @@ def not_null_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(~all_known(*columns)).select(F.explode(failing).alias("column_name"), "*")
 
 
-def row_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows of each relation."""
-    counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in relations.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
-
-
 def control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
     """For staging and each mart: its rows, and the flights and cancellations that it accounts for."""
     from_counts = (F.sum("total_flights"), F.sum("cancelled_flights"))

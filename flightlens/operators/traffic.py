@@ -8,7 +8,7 @@ from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import delay_totals, is_cancelled, is_late
 
-_SLICE_MICROS = 12 * 60 * MICROS_PER_MINUTE
+_SLICE_MICROS = 6 * 60 * MICROS_PER_MINUTE
 
 
 def airport_peak_hour(flights: DataFrame, span_mins: int = 60) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators.marts import MARTS, Mart
-from flightlens.operators.quality import control_totals
 from flightlens.operators.staging import STAGING_VIEW, stage_flights
 from flightlens.session import run_together
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
@@ -17,15 +16,15 @@ from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 FACTS = "raw_flights"
 
 
-def build_warehouse(spark: SparkSession, warehouse_path: str) -> DataFrame:
-    """Rebuild all three marts, register them and staging as views, and return their control totals.
+def build_warehouse(spark: SparkSession, warehouse_path: str) -> None:
+    """Rebuild all three marts, and register them and the staging view for ``spark.sql``.
 
     The marts are published together: after a failure, readers still see all the earlier ones.
     """
     warehouse = Warehouse(spark, warehouse_path)
     with warehouse.update() as update:
         rebuild_marts(update, MARTS)
-    return control_totals(register_views(warehouse.snapshot()))
+    register_views(warehouse.snapshot())
 
 
 def rebuild_marts(update: Update, marts: Iterable[Mart]) -> None:
@@ -54,7 +53,7 @@ def add_flights(update: Update, flights: DataFrame, marts: Sequence[Mart], small
 
 def is_current(snapshot: Snapshot, mart: Mart) -> bool:
     """Whether the mart is stored and the fact table has not changed since."""
-    return snapshot.has(mart.name) and snapshot.changed_in(mart.name) >= snapshot.changed_in(FACTS)
+    return snapshot.has(FACTS) and snapshot.marks.get(f"covers:{mart.name}") == snapshot.revision(FACTS)
 
 
 def read_mart(snapshot: Snapshot, mart: Mart) -> DataFrame:
@@ -68,16 +67,16 @@ def read_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
     return {STAGING_VIEW: stage_flights(snapshot.table(FACTS)), **marts}
 
 
-def register_views(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Make the staging view and every stored table available to ``spark.sql`` by name, and return them."""
+def register_views(snapshot: Snapshot) -> None:
+    """Make the staging view and every stored table available to ``spark.sql`` by name."""
     views = {name: snapshot.table(name) for name in snapshot.table_names()}
     views |= {mart.name: views[mart.name].select(*mart.columns) for mart in MARTS if mart.name in views}
     if FACTS in views:
         views[STAGING_VIEW] = stage_flights(views[FACTS])
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return views
 
 
 def _store(update: Update, mart: Mart, totals: DataFrame) -> None:
     update.replace(mart.name, mart.finish(totals, *map(update.table, mart.lookups)))
+    update.marks[f"covers:{mart.name}"] = update.revision(FACTS)

@@ -12,20 +12,27 @@ from flightlens.operators.routes import top_routes
 from flightlens.plans.build import read_mart
 from flightlens.schemas import CAUSES
 from flightlens.storage.warehouse import Snapshot, Warehouse
-from flightlens.streaming.live_marts import streamed_count
+
+# The warehouse mark under which the live stream counts its rows.
+STREAMED_COUNT = "live_streamed_count"
+
+
+def streamed_count(snapshot: Snapshot) -> int:
+    """How many rows the live stream has appended, over all restarts."""
+    return snapshot.marks.get(STREAMED_COUNT, 0)
 
 
 def publish_dashboard(spark: SparkSession, warehouse_path: str, output_path: str) -> None:
-    """Replace ``output_path`` by one JSON file per document, in folders named ``document=<name>``.
+    """Write one JSON file per document, replacing the folders ``document=<name>`` below ``output_path``.
 
     Each holds its ``entries`` in display order, the ``live_streamed_count``, and the
     ``warehouse_version`` that all four were read from, so that a client can tell they belong together.
     """
     snapshot = Warehouse(spark, warehouse_path).snapshot()
     documents = [_as_document(name, entries) for name, entries in _entries(snapshot).items()]
-    state = {"warehouse_version": F.lit(snapshot.version), "live_streamed_count": F.lit(streamed_count(snapshot))}
+    state = {"warehouse_version": F.lit(snapshot.version), STREAMED_COUNT: F.lit(streamed_count(snapshot))}
     published = reduce(DataFrame.unionByName, documents).withColumns(state)
-    published.write.partitionBy("document").json(output_path, mode="overwrite")
+    published.write.partitionBy("document").option("partitionOverwriteMode", "dynamic").json(output_path, "overwrite")
 
 
 def read_dashboard(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +14,27 @@ from flightlens.plans.build import FACTS, read_mart
 from flightlens.schemas import DIMENSIONS
 from flightlens.session import run_together
 from flightlens.sources.csv_tables import read_csv_text, write_csv_table
+from flightlens.storage import files
 from flightlens.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_OUTCOME = {
-    "table_name": "string",
-    "status": "string",
-    "row_count": "bigint",
-    "column_count": "int",
-    "filled_cells": "bigint",
-}
 
+@dataclass(frozen=True)
+class Export:
+    """One table's export, ``ok`` or ``failed``. The counts are those of the files as read back."""
 
-def export_csv(spark: SparkSession, warehouse_path: str, export_path: str) -> DataFrame:
+    table_name: str
+    status: str
+    row_count: int | None = None
+    column_count: int | None = None
+    filled_cells: int | None = None
+
+
+def export_csv(spark: SparkSession, warehouse_path: str, export_path: str) -> list[Export]:
     """Write staging, the marts and the lookup tables to one CSV folder each below ``export_path``.
 
-    Returns a row per table, measured on the files read back: its rows, columns and non-empty cells.
-    A table that cannot be exported gets the status ``failed`` and does not stop the others.
+    All come from one state of the warehouse. A table that cannot be exported does not stop the others.
     """
     snapshot = Warehouse(spark, warehouse_path).snapshot()
     if not snapshot.version:
@@ -40,21 +44,22 @@ def export_csv(spark: SparkSession, warehouse_path: str, export_path: str) -> Da
         **{mart.name: partial(read_mart, snapshot, mart) for mart in MARTS},
         **{name: partial(snapshot.table, name) for name in DIMENSIONS},
     }
+    for name in readers:
+        files.require_outside(spark, f"{warehouse_path}/{name}", replaced=f"{export_path}/{name}")
 
-    def export(name: str) -> DataFrame:
+    def export(name: str) -> Export:
         try:
-            outcome = (name, "ok", *_write_and_measure(readers[name](), f"{export_path}/{name}"))
+            return _write_and_measure(name, readers[name](), f"{export_path}/{name}")
         except Exception:
             logger.exception("Could not export %s", name)
-            outcome = (name, "failed", None, None, None)
-        columns = (F.lit(value).cast(_OUTCOME[column]).alias(column) for column, value in zip(_OUTCOME, outcome))
-        return spark.range(0, 1, 1, 1).select(*columns)
+            return Export(name, "failed")
 
-    return reduce(DataFrame.unionByName, run_together(spark, export, readers))
+    return run_together(spark, export, readers)
 
 
-def _write_and_measure(rows: DataFrame, path: str) -> tuple[int, int, int]:
+def _write_and_measure(name: str, rows: DataFrame, path: str) -> Export:
     write_csv_table(rows, path)
     exported = read_csv_text(rows.sparkSession, path, rows.columns)
     row_count, *filled = exported.agg(F.count("*"), *map(F.count, exported.columns)).first()
-    return row_count, len(filled), sum(filled)
+    logger.info("Exported %d rows to %s", row_count, path)
+    return Export(name, "ok", row_count, len(filled), sum(filled))

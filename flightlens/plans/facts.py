@@ -112,5 +112,5 @@ def _claim_delivery(update: Update, name: str, flights: DataFrame) -> bool:
     if f"delivery:{name}" in update.marks:
         logger.info("Delivery '%s' was applied before and is skipped", name)
         return False
-    update.marks[f"delivery:{name}"] = update.version
+    update.marks[f"delivery:{name}"] = True
     return True

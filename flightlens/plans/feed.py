@@ -12,6 +12,7 @@ from flightlens.plans.build import FACTS
 from flightlens.session import run_together
 from flightlens.sources.archive import read_as, read_for_parsing
 from flightlens.sources.feed import read_feed_files
+from flightlens.storage import files
 from flightlens.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ def ingest_feed_pages(spark: SparkSession, pages_path: str, landing_path: str) -
     is complete, unknown keys included, and keeps absent keys apart from null ones.
     """
     pages = read_for_parsing(spark, pages_path, "feed_pages")
+    for name in (LANDED, REJECTED):
+        files.require_outside(spark, pages_path, replaced=f"{landing_path}/{name}")
     judged = judge_pages(pages)
     outputs = {LANDED: accepted_records(pages, judged), REJECTED: audit_fetches(judged).where("NOT accepted")}
     run_together(spark, lambda name: outputs[name].write.json(f"{landing_path}/{name}", "overwrite"), outputs)
@@ -35,14 +38,14 @@ def ingest_feed_pages(spark: SparkSession, pages_path: str, landing_path: str) -
 
 
 def scan_feed_records(records: DataFrame, output_path: str) -> DataFrame:
-    """Store feed records as flat, typed Parquet rows, and return these.
+    """Store feed records as flat, typed Parquet rows in a new folder, and return these.
 
     The folder ``is_valid=false`` below ``output_path`` keeps the unreadable ones aside, with their
     text in ``unreadable_text``. Columns other than ``record_json`` pass through.
     """
     unreadable_text = F.when(~F.col("is_valid"), F.col("record_json"))
     scanned = stated_values(records).withColumn("unreadable_text", unreadable_text).drop("record_json")
-    scanned.write.partitionBy("is_valid").parquet(output_path, mode="overwrite")
+    scanned.write.partitionBy("is_valid").parquet(output_path)
     stored = records.sparkSession.read.schema(scanned.schema).parquet(output_path)
     return stored.select(*scanned.columns).drop("unreadable_text")
 

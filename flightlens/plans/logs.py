@@ -10,6 +10,7 @@ from flightlens.functions.punctuality import is_cancelled
 from flightlens.operators.log_cleaning import clean_flight_log, line_fault
 from flightlens.schemas import FLIGHTS, LOG_LINES, ddl
 from flightlens.sources.flight_log import read_log_files, split_log_lines
+from flightlens.storage import files
 from flightlens.storage.external import ExternalTable
 from flightlens.storage.scratch import materialize
 
@@ -24,18 +25,19 @@ def process_flight_logs(
     spark: SparkSession, input_path: str, output_path: str, roll_overnight: bool = False
 ) -> DataFrame:
     """Clean the CSV logs at ``input_path``, replace ``output_path`` by them as Parquet, and read it back."""
+    files.require_outside(spark, input_path, replaced=output_path)
     return _write_flights(clean_flight_log(read_log_files(spark, input_path), roll_overnight), output_path)
 
 
 def quarantine_log_lines(lines: DataFrame, output_path: str) -> DataFrame:
-    """Sort archived log lines into two folders below ``output_path``, and return the bad ones.
+    """Sort archived log lines into two folders below the new folder ``output_path``, and return the bad ones.
 
     ``verdict=quarantined`` gets each bad line with its first fault and ``verdict=accepted`` the rest.
     One write fills both, so every data line lands in exactly one.
     """
     judged = split_log_lines(lines).select(*LOG_LINES, line_fault().alias("reason"))
     judged = judged.withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
-    judged.write.partitionBy("verdict").parquet(output_path, mode="overwrite")
+    judged.write.partitionBy("verdict").parquet(output_path)
     stored = lines.sparkSession.read.schema(judged.schema).parquet(output_path)
     return stored.where(F.col("verdict") == "quarantined").select("file_id", "line_no", "reason", "line")
 

@@ -1,5 +1,7 @@
 """The two end-to-end jobs: from the status feed to exports, and from the daily logs to checked marts."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from flightlens.operators.log_cleaning import clean_flight_log
@@ -29,13 +31,27 @@ def sync_from_feed(
     Failed checks only warn. Every stage replaces its output, so running again doubles nothing; under
     the same ``run_id`` it also skips the stages that are done.
     """
+
+    def ingest_pages() -> None:
+        ingest_feed_pages(spark, pages_path, landing_path)
+
+    def load_facts() -> str:
+        return f"{load_feed(spark, f'{landing_path}/{LANDED}', warehouse_path, history_path, 'landed')} flights"
+
+    def check() -> str:
+        return f"{check_warehouse(spark, warehouse_path).where('should_warn').count()} checks failed"
+
+    def export() -> str:
+        exports = export_csv(spark, warehouse_path, export_path)
+        return ", ".join(f"{one.table_name} {one.status}" for one in exports)
+
     stages = {
-        "ingest_pages": lambda: ingest_feed_pages(spark, pages_path, landing_path),
-        "load_facts": lambda: load_feed(spark, f"{landing_path}/{LANDED}", warehouse_path, history_path, "landed"),
-        "load_dimensions": lambda: load_dimensions(spark, airlines_path, airports_path, warehouse_path),
-        "build_marts": lambda: build_warehouse(spark, warehouse_path),
-        "check": lambda: check_warehouse(spark, warehouse_path),
-        "export": lambda: export_csv(spark, warehouse_path, export_path),
+        "ingest_pages": ingest_pages,
+        "load_facts": load_facts,
+        "load_dimensions": partial(load_dimensions, spark, airlines_path, airports_path, warehouse_path),
+        "build_marts": partial(build_warehouse, spark, warehouse_path),
+        "check": check,
+        "export": export,
     }
     return run_stages(stages, Warehouse(spark, warehouse_path), "sync_from_feed", run_id)
 
@@ -60,9 +76,8 @@ def refresh_from_logs(
         with warehouse.update() as update:
             update.replace(FACTS, clean_flight_log(read_log_files(spark, logs_path)))
 
-    stages = {
-        "load_facts": load_facts,
-        "build_marts": lambda: build_warehouse(spark, warehouse_path),
-        "check": lambda: check_warehouse(spark, warehouse_path, strict=True),
-    }
+    def check() -> None:
+        check_warehouse(spark, warehouse_path, strict=True)
+
+    stages = {"load_facts": load_facts, "build_marts": partial(build_warehouse, spark, warehouse_path), "check": check}
     return run_stages(stages, warehouse, "refresh_from_logs", run_id, retries, retry_wait_seconds)

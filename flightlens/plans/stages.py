@@ -19,17 +19,18 @@ class StageOutcome:
     status: str
     attempts: int = 0
     seconds: float = 0.0
+    note: str | None = None
 
 
 def run_stages(
-    stages: Mapping[str, Callable[[], object]],
+    stages: Mapping[str, Callable[[], str | None]],
     warehouse: Warehouse,
     job: str,
     run_id: str | None = None,
     retries: int = 0,
     retry_wait_seconds: float = 0,
 ) -> list[StageOutcome]:
-    """Run the stages; the first that keeps failing raises and ends the run.
+    """Run the stages, which may return a note on what they did. The first that keeps failing raises.
 
     With a ``run_id``, progress is noted in the warehouse and a restart under the same id goes on
     where the run stopped. Stages must be safe to repeat, as a stop can fall just before the note.
@@ -52,13 +53,13 @@ def run_stages(
     return outcomes
 
 
-def _attempt(name: str, stage: Callable[[], object], retries: int, wait_seconds: float) -> StageOutcome:
+def _attempt(name: str, stage: Callable[[], str | None], retries: int, wait_seconds: float) -> StageOutcome:
     started, attempts = time.monotonic(), 0
     while True:
         attempts += 1
         try:
-            stage()
-            return StageOutcome(name, "succeeded", attempts, round(time.monotonic() - started, 2))
+            note = stage()
+            return StageOutcome(name, "succeeded", attempts, round(time.monotonic() - started, 2), note)
         except Exception as error:
             logger.error("Stage '%s' failed on attempt %d: %s", name, attempts, error)
             # Failed checks are a verdict on the data, which another attempt would only repeat.

@@ -20,13 +20,13 @@ def flight_log_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the log's lines into accepted and quarantined, and return the latter with their first fault."""
-    return quarantine_log_lines(unparsed(spark, data_dir, "flight_log"), scratch_folder(spark, "lines"))
+    return quarantine_log_lines(unparsed(spark, data_dir, "flight_log"), f"{scratch_folder(spark, 'log')}/lines")
 
 
 def json_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record as flat, typed columns, with unreadable ones marked and kept aside."""
     records = unparsed(spark, data_dir, "feed_records").select("record_id", "record_json")
-    return scan_feed_records(records, scratch_folder(spark, "records"))
+    return scan_feed_records(records, f"{scratch_folder(spark, 'feed')}/records")
 
 
 def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:

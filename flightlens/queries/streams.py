@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.models import late_arrivals
 from flightlens.operators.marts import CARRIER_DAYS, CONGESTION, MARTS, ROUTES, Mart
 from flightlens.plans.build import FACTS, read_mart
+from flightlens.plans.dashboard import read_dashboard
 from flightlens.queries.inputs import empty_warehouse, history, warehouse_of
 from flightlens.sources.replay import replay_stream
 from flightlens.storage.scratch import scratch_folder
@@ -49,6 +50,13 @@ def live_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_summary(_refresh(spark, data_dir, *MARTS))
 
 
+def live_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the dashboard after every live batch, and return every field of its final documents."""
+    published = scratch_folder(spark, "dashboard")
+    _refresh(spark, data_dir, *MARTS, dashboard_path=published)
+    return read_dashboard(spark, published)
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live event once, although some are redelivered."""
     return _follow(spark, data_dir).table(EVENTS)
@@ -95,10 +103,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_stream(spark, data_dir, "live_flights")
 
 
-def _refresh(spark: SparkSession, data_dir: str, *marts: Mart) -> Snapshot:
+def _refresh(spark: SparkSession, data_dir: str, *marts: Mart, dashboard_path: str | None = None) -> Snapshot:
     lookups = [name for mart in marts for name in mart.lookups]
     warehouse = warehouse_of(spark, data_dir, "flight_history", *lookups)
-    start_live_refresh(_events(spark, data_dir), warehouse, marts, interval_seconds=None).awaitTermination()
+    start_live_refresh(
+        _events(spark, data_dir), warehouse, marts, interval_seconds=None, dashboard_path=dashboard_path
+    ).awaitTermination()
     return warehouse.snapshot()
 
 

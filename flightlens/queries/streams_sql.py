@@ -3,6 +3,7 @@
 from flightlens.queries.dashboard_sql import summary_of
 from flightlens.queries.inputs_sql import KEY, LIVE_FLIGHTS_SQL, NOT_CANCELLED, each, known, scanned, to_date
 from flightlens.queries.marts_sql import carrier_days_over, congestion_over, routes_over
+from flightlens.queries.warehouse_sql import DASHBOARD_SNAPSHOT_SQL
 
 _ALL_FLIGHTS = f"(FROM flight_history UNION ALL {LIVE_FLIGHTS_SQL})"
 
@@ -18,6 +19,8 @@ LIVE_WAREHOUSE_REFRESH_SQL = f"""
 SELECT *, (SELECT count(*) FROM live_flights) AS live_streamed_count FROM ({summary_of(STREAM_FCT_DELAYS_SQL)})
 """
 
+LIVE_DASHBOARD_SNAPSHOT_SQL = DASHBOARD_SNAPSHOT_SQL.replace("FROM flight_history", f"FROM {_ALL_FLIGHTS}")
+
 STREAM_DEDUP_EVENTS_SQL = "SELECT DISTINCT * FROM live_flights"
 
 STREAM_AIRPORT_DELAY_WINDOWS_SQL = f"""

@@ -1,5 +1,7 @@
 """Runs of the warehouse jobs on an archive. Each returns what the job stored."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from flightlens.operators.corrections import LOG_ORDER
 from flightlens.operators.feed_records import flatten_feed
 from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import CARRIER_DAYS, MARTS, ROUTES
+from flightlens.operators.quality import control_totals
 from flightlens.plans import facts
-from flightlens.plans.build import FACTS, build_warehouse, read_mart
+from flightlens.plans.build import FACTS, build_warehouse, read_mart, read_relations
 from flightlens.plans.checks import FailedChecksError
 from flightlens.plans.dashboard import publish_dashboard, read_dashboard
 from flightlens.plans.export import export_csv
@@ -23,6 +26,8 @@ from flightlens.sources.replay import replay_dimension_files, replay_feed_files,
 from flightlens.storage.external import ExternalTable
 from flightlens.storage.scratch import scratch_folder
 
+_EXPORT_COLUMNS = "table_name string, status string, row_count bigint, column_count int, filled_cells bigint"
+
 
 def feed_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed files and history, repaired, and return the fact table."""
@@ -33,13 +38,17 @@ def feed_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging and the marts from history, and return their control totals."""
-    return build_warehouse(spark, warehouse_of(spark, data_dir, "flight_history", *DIMENSIONS).path)
+    warehouse = warehouse_of(spark, data_dir, "flight_history", *DIMENSIONS)
+    build_warehouse(spark, warehouse.path)
+    return control_totals(read_relations(warehouse.snapshot()))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six reporting tables as CSV, and return what each export holds."""
     warehouse = warehouse_of(spark, data_dir, "flight_history", *DIMENSIONS, marts=MARTS)
-    return export_csv(spark, warehouse.path, scratch_folder(spark, "export"))
+    exports = export_csv(spark, warehouse.path, scratch_folder(spark, "export"))
+    rows = [F.struct(*map(F.lit, astuple(export))).cast(f"struct<{_EXPORT_COLUMNS}>") for export in exports]
+    return spark.tvf.inline(F.array(*rows))
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,9 @@ _QUOTED_EMPTY = "\x00empty\x00"
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by CSV files of the rows. Null is an empty, unquoted field."""
-    rows.write.options(
-        **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-    ).csv(path, mode="overwrite")
+    # As text, a timestamp has a blank for the "T" and no fraction unless it needs one.
+    timestamps = {name: F.col(name).cast("string") for name, data_type in rows.dtypes if data_type == "timestamp_ntz"}
+    rows.withColumns(timestamps).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, "overwrite")
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Iterable[str], quoted_empty: str = "") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlens.schemas import DIMENSIONS, LOG_FIELDS
 from flightlens.session import run_together
-from flightlens.sources.archive import read_table, table_path
+from flightlens.sources.archive import read_for_parsing, read_table, table_path
 from flightlens.sources.csv_tables import write_csv_table
 from flightlens.sources.flight_log import is_data_line
 from flightlens.sources.streams import read_stream
@@ -20,7 +20,7 @@ from flightlens.storage.scratch import scratch_folder
 def replay_log_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived log lines as headered CSV files, one per task, and return their folder."""
     folder = scratch_folder(spark, "logs")
-    lines = read_table(spark, data_dir, "flight_log").where(is_data_line())
+    lines = read_for_parsing(spark, table_path(data_dir, "flight_log"), "flight_log").where(is_data_line())
     # The lines are CSV already: they go out untouched, as one column whose name is the header line.
     verbatim = {"sep": "\n", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     writer = lines.select(F.col("line").alias(",".join(LOG_FIELDS))).write.options(**verbatim)

@@ -23,6 +23,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} at {path}")
 
 
+def require_outside(spark: SparkSession, kept: str, replaced: str) -> None:
+    """Raise ``ValueError`` if replacing one folder would wipe out a path that must be kept."""
+    if f"{qualified(spark, kept)}/".startswith(f"{qualified(spark, replaced).rstrip('/')}/"):
+        raise ValueError(f"The output {replaced} would replace the input {kept}")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,0 +1,87 @@
+"""The small numbered JSON files that say what a warehouse holds. The highest number is the current one."""
+
+import json
+import threading
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import SparkSession
+
+from flightlens.storage import files
+
+_PUBLISHING = threading.Lock()
+
+
+class ConcurrentUpdateError(RuntimeError):
+    """Another job changed the same table first. Nothing of the losing update is visible."""
+
+
+@dataclass
+class Folder:
+    """Parquet files that hold part of a table."""
+
+    path: str
+    # The days on which its rows fall, where that is known.
+    days: list[str] | None = None
+    # A folder that mixes days is not rewritten when some are replaced; readers filter those out.
+    replaced_days: list[str] = field(default_factory=list)
+    small: bool = False
+
+    def may_hold(self, days: set[str]) -> bool:
+        """Whether rows of any of these days can be in the folder."""
+        return self.days is None or not days.isdisjoint(self.days)
+
+
+@dataclass
+class Table:
+    """A table's columns and folders. Every change gives it a new ``revision``."""
+
+    columns: dict[str, str]
+    revision: str = ""
+    day_column: str | None = None
+    folders: list[Folder] = field(default_factory=list)
+
+
+@dataclass
+class Manifest:
+    """One state of a warehouse: its tables, and the marks that jobs have left."""
+
+    version: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    marks: dict = field(default_factory=dict)
+
+
+def read_manifest(spark: SparkSession, root: str) -> Manifest:
+    """The current manifest; version 0 if none was published yet."""
+    for thousand in reversed(files.names_in(spark, f"{root}/_manifests")):
+        folder = f"{root}/_manifests/{thousand}"
+        if published := [name for name in files.names_in(spark, folder) if name.endswith(".json")]:
+            content = json.loads(files.read_text(spark, f"{folder}/{published[-1]}"))
+            for name, table in content["tables"].items():
+                content["tables"][name] = Table(**table | {"folders": [Folder(**one) for one in table["folders"]]})
+            return Manifest(**content)
+    return Manifest()
+
+
+def publish_changes(spark: SparkSession, root: str, before: Manifest, after: Manifest) -> Manifest:
+    """Publish what differs between ``before`` and ``after``, on top of what others published meanwhile."""
+    with _PUBLISHING:
+        while True:
+            latest = read_manifest(spark, root)
+            merged = Manifest(
+                latest.version + 1,
+                _with_changes(latest.tables, before.tables, after.tables),
+                _with_changes(latest.marks, before.marks, after.marks),
+            )
+            path = f"{root}/_manifests/{merged.version // 1000:07d}/{merged.version:010d}.json"
+            try:
+                files.publish_text(spark, path, json.dumps(asdict(merged)))
+            except FileExistsError:
+                continue
+            return merged
+
+
+def _with_changes(latest: dict, before: dict, after: dict) -> dict:
+    changes = {name: value for name, value in after.items() if value != before.get(name)}
+    if clashes := [name for name in changes if latest.get(name) != before.get(name)]:
+        raise ConcurrentUpdateError(f"Another job has changed {', '.join(clashes)} meanwhile")
+    return latest | changes

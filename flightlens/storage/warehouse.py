@@ -1,17 +1,17 @@
 """A warehouse: named Parquet tables below one folder, changed all at once or not at all.
 
 Overwriting a Parquet folder exposes half-written data, and loses the old rows if the job stops.
-So every write goes to a new folder, and a small numbered manifest, published last, says which
-folders make up each table. The manifest also carries *marks*, such as the last stream batch that
-was applied. They are published with the data, so a retried job can tell what is already done.
+So Spark writes every change to a new folder, and a small manifest, published last, says which folders
+make up each table. The manifest also carries *marks*, such as the last stream batch that was applied.
+They appear together with the data, so a retried job can tell what is already done.
 """
 
-import json
 import threading
 import time
+import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from copy import deepcopy
 from datetime import date
 from functools import reduce
 from itertools import groupby
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from flightlens.schemas import ddl
 from flightlens.storage import files
+from flightlens.storage.manifest import ConcurrentUpdateError, Folder, Manifest, Table, publish_changes, read_manifest
 
-# Folders of small appends are rewritten as one when this many have piled up.
+# Folders of small appends are merged when this many have piled up.
 MAX_SMALL_FOLDERS = 256
 
 _DAY_PARTITION = "stored_day"
@@ -32,31 +33,6 @@ class MissingTableError(LookupError):
     """The warehouse does not hold a table that a job needs."""
 
 
-class ConcurrentUpdateError(RuntimeError):
-    """Another writer published first. Nothing of the losing update is visible."""
-
-
-@dataclass
-class _Folder:
-    path: str
-    # The days on which its rows fall, where that is known.
-    days: list[str] | None = None
-    # A folder that mixes days is not rewritten when some are replaced; readers filter those out.
-    replaced_days: list[str] = field(default_factory=list)
-    small: bool = False
-
-    def may_hold(self, days: set[str]) -> bool:
-        return self.days is None or not days.isdisjoint(self.days)
-
-
-@dataclass
-class _Table:
-    columns: dict[str, str]
-    version: int
-    day_column: str | None = None
-    folders: list[_Folder] = field(default_factory=list)
-
-
 def days_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates of a date or timestamp column. The calendar bounds their number."""
     days = rows.select(F.col(column).cast("date")).dropna().distinct()
@@ -66,18 +42,13 @@ def days_of(rows: DataFrame, column: str) -> list[date]:
 class Snapshot:
     """The warehouse as one manifest describes it. Later updates do not change what it reads."""
 
-    def __init__(self, warehouse: "Warehouse"):
-        self.spark = warehouse.spark
-        self.version = warehouse.latest_version()
-        self.marks: dict = {}
-        self._root = warehouse.path
-        self._tables: dict[str, _Table] = {}
-        if self.version:
-            manifest = json.loads(files.read_text(self.spark, warehouse.manifest_path(self.version)))
-            self.marks = manifest["marks"]
-            for name, table in manifest["tables"].items():
-                folders = [_Folder(**folder) for folder in table.pop("folders")]
-                self._tables[name] = _Table(**table, folders=folders)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.manifest = read_manifest(spark, root)
+        self.version = self.manifest.version
+        self.marks = self.manifest.marks
+        self._tables = self.manifest.tables
+        self._root = root
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
@@ -87,9 +58,9 @@ class Snapshot:
         """The names of all tables."""
         return sorted(self._tables)
 
-    def changed_in(self, name: str) -> int:
-        """The version of the warehouse in which the table last changed; 0 if it does not exist."""
-        return self._tables[name].version if self.has(name) else 0
+    def revision(self, name: str) -> str:
+        """A token that changes whenever the table does."""
+        return self._described(name).revision
 
     def stored_days(self, name: str) -> list[date]:
         """The days that were written to the table by day."""
@@ -103,25 +74,21 @@ class Snapshot:
 
     def table_days(self, name: str, day_column: str, days: Collection[date]) -> DataFrame:
         """The rows of some days. Folders of other days are not even listed."""
-        table = self._described(name)
-        wanted = set(map(date.isoformat, days))
+        table, wanted = self._described(name), set(map(date.isoformat, days))
         rows = self._read(table, [folder for folder in table.folders if folder.may_hold(wanted)])
         return rows.where(F.col(day_column).cast("date").isin(*days))
 
-    def _described(self, name: str) -> _Table:
+    def _described(self, name: str) -> Table:
         if not self.has(name):
             raise MissingTableError(f"The warehouse at {self._root} has no table '{name}'")
         return self._tables[name]
 
-    def _absolute(self, folder: _Folder) -> str:
-        return folder.path if ":/" in folder.path else f"{self._root}/{folder.path}"
-
-    def _read(self, table: _Table, folders: list[_Folder]) -> DataFrame:
+    def _read(self, table: Table, folders: list[Folder]) -> DataFrame:
         reader = self.spark.read.schema(ddl(table.columns))
         scans = []
         ordered = sorted(folders, key=lambda folder: folder.replaced_days)
         for replaced_days, alike in groupby(ordered, key=lambda folder: folder.replaced_days):
-            rows = reader.parquet(*map(self._absolute, alike))
+            rows = reader.parquet(*(_absolute(self._root, folder) for folder in alike))
             if replaced_days:
                 day = F.col(table.day_column).cast("date")
                 rows = rows.where(day.isNull() | ~day.isin(*map(date.fromisoformat, replaced_days)))
@@ -136,41 +103,36 @@ class Update(Snapshot):
     compute them again. Writes may run in parallel threads.
     """
 
-    def __init__(self, warehouse: "Warehouse"):
-        super().__init__(warehouse)
-        self.version += 1
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         self.made: list[files.OwnFolder] = []
         self._lock = threading.Lock()
 
     def adopt(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Let existing Parquet files be the table's content. They are neither copied nor ever changed."""
         files.require(self.spark, path, f"data for table '{name}'")
-        folder = _Folder(files.qualified(self.spark, path))
-        self._tables[name] = _Table(dict(columns), self.version, folders=[folder])
+        self._start_anew(name, columns, Folder(files.qualified(self.spark, path)))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table, or replace all of its rows."""
-        table = _Table(dict(rows.dtypes), self.version, folders=[self._write(name, rows)])
-        self._tables[name] = table
-        return self._read(table, table.folders)
+        self._start_anew(name, dict(rows.dtypes), self._write(name, rows))
+        return self.table(name)
 
     def append(self, name: str, rows: DataFrame, small: bool = False) -> DataFrame:
         """Add rows. Streams pass ``small``, so that their many little folders get merged now and then."""
-        table = self._accepting(name, rows)
-        added = self._write(name, rows)
-        added.small = small
+        table = self._changing(name, rows)
+        added = self._write(name, rows, small=small)
         return self._add(table, added, lambda piled_up: [self._write(name, piled_up.hint("rebalance"))])
 
     def append_days(self, name: str, day_column: str, days: Collection[date], rows: DataFrame) -> DataFrame:
         """Add a small batch of rows that all fall on the given days, to be found again by day."""
-        table = self._accepting(name, rows, day_column)
-        added = self._write(name, rows)
-        added.small, added.days = True, sorted(map(date.isoformat, days))
+        table = self._changing(name, rows, day_column)
+        added = self._write(name, rows, small=True, days=sorted(map(date.isoformat, days)))
         return self._add(table, added, lambda piled_up: self._write_by_day(name, piled_up, day_column))
 
     def replace_days(self, name: str, day_column: str, days: Collection[date], rows: DataFrame) -> DataFrame:
         """Replace what the table holds for some days by ``rows``. Other days are not rewritten."""
-        table = self._accepting(name, rows, day_column)
+        table = self._changing(name, rows, day_column)
         added = self._write_by_day(name, rows, day_column)
         replaced = set(map(date.isoformat, days))
         with self._lock:
@@ -181,27 +143,25 @@ class Update(Snapshot):
             table.folders = kept + added
         return self._read(table, added)
 
-    def manifest(self) -> str:
-        """The state after the changes so far, as JSON."""
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        return json.dumps({"tables": tables, "marks": self.marks})
+    def discard(self) -> None:
+        """Remove the folders that this update wrote, as it will not be published."""
+        for folder in self.made:
+            folder.remove()
 
-    def folders_in_use(self) -> set[str]:
-        """The written folders that hold rows of some table."""
-        paths = (self._absolute(folder) for table in self._tables.values() for folder in table.folders)
-        return {path.partition(f"/{_DAY_PARTITION}=")[0] for path in paths}
+    def _start_anew(self, name: str, columns: Mapping[str, str], folder: Folder) -> None:
+        self._tables[name] = Table(dict(columns), uuid.uuid4().hex, folders=[folder])
 
-    def _accepting(self, name: str, rows: DataFrame, day_column: str | None = None) -> _Table:
-        table = self._tables.setdefault(name, _Table(dict(rows.dtypes), self.version))
+    def _changing(self, name: str, rows: DataFrame, day_column: str | None = None) -> Table:
+        table = self._tables.setdefault(name, Table(dict(rows.dtypes)))
         if sorted(rows.dtypes) != sorted(table.columns.items()):
             raise ValueError(f"Table '{name}' has the columns {table.columns}, not {dict(rows.dtypes)}")
         if day_column and table.day_column not in (None, day_column):
             raise ValueError(f"Table '{name}' is kept by the day of {table.day_column}, not {day_column}")
         table.day_column = table.day_column or day_column
-        table.version = self.version
+        table.revision = uuid.uuid4().hex
         return table
 
-    def _add(self, table: _Table, added: _Folder, merge: Callable[[DataFrame], list[_Folder]]) -> DataFrame:
+    def _add(self, table: Table, added: Folder, merge: Callable[[DataFrame], list[Folder]]) -> DataFrame:
         with self._lock:
             piled_up = [folder for folder in table.folders if folder.small]
             if len(piled_up) >= MAX_SMALL_FOLDERS:
@@ -211,30 +171,30 @@ class Update(Snapshot):
         return self._read(table, [added])
 
     def _new_folder(self, name: str) -> str:
-        folder = files.OwnFolder(self.spark, f"{self._root}/{name}", f"v{self.version}")
+        folder = files.OwnFolder(self.spark, f"{self._root}/{name}", f"after-v{self.version}")
         self.made.append(folder)
         return folder.path.removeprefix(f"{self._root}/")
 
-    def _write(self, name: str, rows: DataFrame) -> _Folder:
-        folder = _Folder(self._new_folder(name))
-        rows.write.parquet(self._absolute(folder), mode="append")
+    def _write(self, name: str, rows: DataFrame, small: bool = False, days: list[str] | None = None) -> Folder:
+        folder = Folder(self._new_folder(name), days, small=small)
+        rows.write.parquet(_absolute(self._root, folder), mode="append")
         return folder
 
-    def _write_by_day(self, name: str, rows: DataFrame, day_column: str) -> list[_Folder]:
+    def _write_by_day(self, name: str, rows: DataFrame, day_column: str) -> list[Folder]:
         parent = self._new_folder(name)
         day = F.coalesce(F.col(day_column).cast("date"), F.raise_error(f"{name}.{day_column} is null"))
         # Rebalancing gives each day few files, and spreads a very large day over many tasks.
         by_day = rows.withColumn(_DAY_PARTITION, day).hint("rebalance", _DAY_PARTITION)
         by_day.write.parquet(f"{self._root}/{parent}", mode="append", partitionBy=_DAY_PARTITION)
         return [
-            _Folder(f"{parent}/{child}", days=[child.partition("=")[2]])
+            Folder(f"{parent}/{child}", days=[child.partition("=")[2]])
             for child in files.names_in(self.spark, f"{self._root}/{parent}")
             if child.startswith(_DAY_PARTITION)
         ]
 
 
 class Warehouse:
-    """The tables below ``path``, for any number of readers and one writer at a time.
+    """The tables below ``path``. Jobs may run at the same time as long as they change different tables.
 
     A folder that this object wrote and has since replaced is removed ``retention_seconds`` later,
     which keeps a long stream's storage flat. Folders written by other runs are never removed.
@@ -247,22 +207,9 @@ class Warehouse:
         self._in_use: list[files.OwnFolder] = []
         self._replaced_at: dict[files.OwnFolder, float] = {}
 
-    def manifest_path(self, version: int) -> str:
-        """Where the manifest of a version lies."""
-        return f"{self.path}/_manifests/{version // 1000:07d}/{version:010d}.json"
-
-    def latest_version(self) -> int:
-        """The number of updates published so far."""
-        for thousand in reversed(files.names_in(self.spark, f"{self.path}/_manifests")):
-            names = files.names_in(self.spark, f"{self.path}/_manifests/{thousand}")
-            published = [name for name in names if name.endswith(".json")]
-            if published:
-                return int(published[-1].removesuffix(".json"))
-        return 0
-
     def snapshot(self) -> Snapshot:
         """The current state, for reading several tables that belong together."""
-        return Snapshot(self)
+        return Snapshot(self.spark, self.path)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one table."""
@@ -271,28 +218,42 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them on leaving the block. After an error nothing has changed."""
-        update = Update(self)
-        before = update.manifest()
+        update = Update(self.spark, self.path)
+        before = deepcopy(update.manifest)
         try:
             yield update
-            after = update.manifest()
-            if after == before:
-                return
-            if self.latest_version() >= update.version:
-                raise ConcurrentUpdateError(f"Another job changed the warehouse at {self.path}")
         except Exception:
-            for folder in update.made:
-                folder.remove()
+            update.discard()
             raise
-        files.publish_text(self.spark, self.manifest_path(update.version), after)
-        self._retire_replaced(update)
+        if update.manifest != before:
+            self._publish(update, before)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses any more, or not yet, for an operator to clear while no job runs."""
+        manifest = read_manifest(self.spark, self.path)
+        parents = [f"{self.path}/{name}" for name in manifest.tables]
+        present = {f"{parent}/{child}" for parent in parents for child in files.names_in(self.spark, parent)}
+        return sorted(present - self._folders_in_use(manifest))
+
+    def _folders_in_use(self, manifest: Manifest) -> set[str]:
+        paths = (_absolute(self.path, folder) for table in manifest.tables.values() for folder in table.folders)
+        return {path.partition(f"/{_DAY_PARTITION}=")[0] for path in paths}
 
-    def _retire_replaced(self, update: Update) -> None:
-        now, needed = time.monotonic(), update.folders_in_use()
-        own = self._in_use + update.made
+    def _publish(self, update: Update, before: Manifest) -> None:
+        try:
+            published = publish_changes(self.spark, self.path, before, update.manifest)
+        except ConcurrentUpdateError:
+            update.discard()
+            raise
+        now, needed, own = time.monotonic(), self._folders_in_use(published), self._in_use + update.made
         self._in_use = [folder for folder in own if folder.path in needed]
-        self._replaced_at.update({folder: now for folder in own if folder.path not in needed})
+        self._replaced_at |= {folder: now for folder in own if folder.path not in needed}
         for folder, since in list(self._replaced_at.items()):
             if now - since >= self._retention_seconds:
                 folder.remove()
                 del self._replaced_at[folder]
+
+
+def _absolute(root: str, folder: Folder) -> str:
+    """Written folders are listed relative to the warehouse, so that it can be moved; adopted ones are not."""
+    return folder.path if ":/" in folder.path else f"{root}/{folder.path}"

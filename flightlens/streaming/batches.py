@@ -18,11 +18,13 @@ def start_stream(
     name: str,
     apply: Callable[[Update, DataFrame], None],
     interval_seconds: float | None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` on every batch, resuming from the checkpoint that the warehouse keeps for ``name``.
 
     With ``interval_seconds`` None, the stream works off what has arrived and then ends. After a stop
     Spark offers the last batch again; it is skipped if its changes were already published.
+    ``after_batch`` runs once they are visible, and runs again for such a batch, so it must be repeatable.
     """
     mark = f"stream:{name}"
 
@@ -31,6 +33,8 @@ def start_stream(
             if batch_id > update.marks.get(mark, -1):
                 apply(update, batch)
                 update.marks[mark] = batch_id
+        if after_batch:
+            after_batch()
 
     writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.functions.clock import MINUTES_PER_DAY, add_minutes
 from flightlens.functions.nulls import all_known
 from flightlens.operators.confirmations import CONFIRM_WITHIN_MINS, LANDING, confirm_departures
-from flightlens.operators.feed_records import stated_flights
+from flightlens.operators.feed_records import IDENTIFIERS, stated_flights
 from flightlens.schemas import FLIGHT_KEY
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse, days_of
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, cached, merge_by_day, start_stream
@@ -57,9 +56,8 @@ def _departures(events: DataFrame) -> DataFrame:
 
 
 def _landings(records: DataFrame) -> DataFrame:
-    """The records that report a landing in time to confirm some departure of their flight date."""
+    """The records that report a landing on the flight date or the next. Others can confirm no departure."""
     landed = stated_flights(records).where(F.col("flight_status") == "landed")
     landings = landed.withColumnsRenamed({"fetched_at": "confirmed_at", "arr_delay": "feed_arr_delay"})
-    midnight = F.col("flight_date").cast("timestamp_ntz")
-    in_time = F.col("confirmed_at").between(midnight, add_minutes(midnight, MINUTES_PER_DAY + CONFIRM_WITHIN_MINS))
-    return landings.where(all_known(*_KEY) & in_time).select(*_KEY, *LANDING)
+    in_time = F.datediff(F.col("confirmed_at").cast("date"), "flight_date").isin(0, 1)
+    return landings.where(all_known(*IDENTIFIERS) & in_time).select(*_KEY, *LANDING)

@@ -1,6 +1,7 @@
 """Appending live flights to the fact table and keeping the marts current."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +11,22 @@ from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import CARRIER_DAYS, MARTS, Mart
 from flightlens.operators.reports import network_summary
 from flightlens.plans.build import FACTS, add_flights, is_current, read_mart, rebuild_marts
+from flightlens.plans.dashboard import STREAMED_COUNT, publish_dashboard, streamed_count
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, start_stream
 
-_STREAMED_COUNT = "live_streamed_count"
-
 
 def start_live_refresh(
     events: DataFrame,
     warehouse: Warehouse,
     marts: Sequence[Mart] = MARTS,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
+    dashboard_path: str | None = None,
 ) -> StreamingQuery:
     """Append every event to the fact table, redelivered ones too, and fold it into the marts.
 
     After each batch the marts equal a full build, at a cost that depends on the batch and the size
-    of the marts but not on the fact table.
+    of the marts but not on the fact table. With ``dashboard_path``, the dashboard follows each batch.
     """
     with warehouse.update() as update:
         if update.has(FACTS):
@@ -33,17 +34,13 @@ def start_live_refresh(
 
     def apply(update: Update, flights: DataFrame) -> None:
         added = add_flights(update, flights, marts, small=True)
-        update.marks[_STREAMED_COUNT] = streamed_count(update) + added.count()
-
-    return start_stream(events_to_flights(events), warehouse, "live_refresh", apply, interval_seconds)
-
+        update.marks[STREAMED_COUNT] = streamed_count(update) + added.count()
 
-def streamed_count(snapshot: Snapshot) -> int:
-    """How many rows the live stream has appended, over all restarts."""
-    return snapshot.marks.get(_STREAMED_COUNT, 0)
+    publish = partial(publish_dashboard, warehouse.spark, warehouse.path, dashboard_path) if dashboard_path else None
+    return start_stream(events_to_flights(events), warehouse, "live_refresh", apply, interval_seconds, publish)
 
 
 def live_summary(snapshot: Snapshot) -> DataFrame:
     """The network's headline figures together with the count of streamed rows."""
     summary = network_summary(read_mart(snapshot, CARRIER_DAYS))
-    return summary.withColumn(_STREAMED_COUNT, F.lit(streamed_count(snapshot)).cast("bigint"))
+    return summary.withColumn(STREAMED_COUNT, F.lit(streamed_count(snapshot)).cast("bigint"))

@@ -106,10 +106,11 @@ def test_missing_or_broken_feed_files_are_errors(spark, tmp_path):
 
 
 def test_the_text_of_unreadable_records_is_kept_aside(spark, tmp_path):
-    scanned = scan_feed_records(feed(spark, record(), '{"cut": '), str(tmp_path))
+    scanned = scan_feed_records(feed(spark, record(), '{"cut": '), f"{tmp_path}/scan")
 
     assert rows(scanned, "record_id", "is_valid", "dep_iata") == [(0, True, "JFK"), (1, False, None)]
-    assert rows(spark.read.parquet(f"{tmp_path}/is_valid=false"), "record_id", "unreadable_text") == [(1, '{"cut": ')]
+    aside = spark.read.parquet(f"{tmp_path}/scan/is_valid=false")
+    assert rows(aside, "record_id", "unreadable_text") == [(1, '{"cut": ')]
 
 
 def test_the_first_page_without_records_decides_a_fetch(spark):

@@ -68,9 +68,16 @@ def test_missing_logs_are_an_error(spark, tmp_path):
         process_flight_logs(spark, str(tmp_path / "*.csv"), str(tmp_path / "processed"))
 
 
+def test_the_output_may_not_replace_the_logs(spark, tmp_path):
+    with pytest.raises(ValueError, match="would replace"):
+        process_flight_logs(spark, write_log_file(tmp_path / "log.csv", log_line()), str(tmp_path))
+    assert (tmp_path / "log.csv").exists()
+
+
 def test_each_line_is_accepted_or_quarantined_with_its_first_fault(spark, tmp_path):
     faults = {
         log_line(flight_date="soon") + ",": "shape",
+        log_line() + "," * 30_000: "shape",
         log_line(flight_date="soon", carrier=""): "date",
         log_line(dest='""', dep_delay="NA"): "missing_key",
         log_line(security_delay="1.5", cancelled="2"): "number",
@@ -80,7 +87,7 @@ def test_each_line_is_accepted_or_quarantined_with_its_first_fault(spark, tmp_pa
     }
     good = [log_line(), log_line(), log_line(dep_time="5", arr_time="", arr_delay="")]
 
-    quarantined = quarantine_log_lines(log_lines(spark, *faults, "", *good), str(tmp_path))
+    quarantined = quarantine_log_lines(log_lines(spark, *faults, "", *good), f"{tmp_path}/lines")
 
     assert dict(rows(quarantined, "line", "reason")) == faults
-    assert rows(spark.read.parquet(f"{tmp_path}/verdict=accepted"), "line") == sorted((line,) for line in good)
+    assert rows(spark.read.parquet(f"{tmp_path}/lines/verdict=accepted"), "line") == sorted((line,) for line in good)

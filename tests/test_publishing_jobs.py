@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from flightlens.operators.marts import MARTS
-from flightlens.plans.build import build_warehouse
+from flightlens.operators.quality import control_totals
+from flightlens.plans.build import build_warehouse, read_relations
 from flightlens.plans.checks import QUALITY_REPORT, FailedChecksError, check_warehouse
 from flightlens.plans.dashboard import publish_dashboard
 from flightlens.plans.dimensions import BadKeyError, load_dimensions
-from flightlens.plans.export import export_csv
+from flightlens.plans.export import Export, export_csv
 from flightlens.plans.facts import append_deliveries
 from flightlens.plans.logs import ReconciliationError, load_external_table
 from flightlens.schemas import AIRPORTS
@@ -53,9 +54,11 @@ def test_lookup_values_survive_the_trip_through_csv(spark, tmp_path):
 
 
 def test_built_relations_can_be_queried_by_name(spark, stocked):
-    totals = build_warehouse(spark, stocked(flight(), flight(cancelled=1), {}).path)
+    warehouse = stocked(flight(), flight(cancelled=1), {})
 
-    assert rows(totals) == [
+    build_warehouse(spark, warehouse.path)
+
+    assert rows(control_totals(read_relations(warehouse.snapshot()))) == [
         ("fct_delays", 2, 3, 1),
         ("mart_congestion", 2, 2, 0),
         ("mart_route_performance", 2, 3, 1),
@@ -88,16 +91,16 @@ def test_failed_checks_raise_only_when_strict_and_are_stored_either_way(spark, s
 def test_exports_are_plain_csv_and_one_failure_stops_no_other(spark, stocked, tmp_path):
     without_marts = stocked(*(flight(origin_city=text) for text in HARD_TEXTS))
 
-    outcome = rows(export_csv(spark, without_marts.path, str(tmp_path / "export")))
+    exports = export_csv(spark, without_marts.path, str(tmp_path / "export"))
 
-    assert ("stg_flights", "ok", len(HARD_TEXTS), 20, 19 * len(HARD_TEXTS)) in outcome
-    assert [row for row in outcome if row[1] != "ok"] == sorted((mart.name, "failed", *[None] * 3) for mart in MARTS)
+    assert Export("stg_flights", "ok", len(HARD_TEXTS), 20, 19 * len(HARD_TEXTS)) in exports
+    assert [one for one in exports if one.status != "ok"] == [Export(mart.name, "failed") for mart in MARTS]
     exported = []
     for path in (tmp_path / "export" / "stg_flights").glob("*.csv"):
         with path.open(newline="") as file:
             exported += csv.DictReader(file)
     assert sorted(row["origin_city"] for row in exported) == sorted(HARD_TEXTS)
-    assert exported[0]["actual_dep_timestamp"].startswith("2024-01-07 08:30:00")
+    assert exported[0]["actual_dep_timestamp"] == "2024-01-07 08:30:00"
 
 
 def test_publishing_needs_a_warehouse_with_marts(spark, warehouse, stocked, tmp_path):
@@ -107,6 +110,12 @@ def test_publishing_needs_a_warehouse_with_marts(spark, warehouse, stocked, tmp_
         publish_dashboard(spark, stocked(flight()).path, str(tmp_path / "dashboard"))
 
 
+def test_an_export_may_not_replace_the_warehouse_s_own_folders(spark, stocked):
+    warehouse = stocked(flight())
+    with pytest.raises(ValueError, match="would replace"):
+        export_csv(spark, warehouse.path, f"{warehouse.path}/")
+
+
 def test_the_dashboard_is_four_json_files_of_one_state(spark, stocked, tmp_path):
     warehouse = stocked(flight(), flight(), flight("XXX-LHR", carrier=None, flight_date=MONDAY))
     build_warehouse(spark, warehouse.path)
@@ -115,7 +124,7 @@ def test_the_dashboard_is_four_json_files_of_one_state(spark, stocked, tmp_path)
 
     published = sorted(Path(tmp_path / "dashboard").glob("*/*.json"))
     congestion, carriers, routes, summary = documents = [json.loads(path.read_text()) for path in published]
-    assert {document["warehouse_version"] for document in documents} == {warehouse.latest_version()}
+    assert {document["warehouse_version"] for document in documents} == {warehouse.snapshot().version}
     assert summary["entries"][0]["total_flights"] == 3
     assert [entry["carrier"] for entry in carriers["entries"]] == ["Alpha", "Unknown Airline"]
     assert [(entry["route"], entry["origin_city"]) for entry in routes["entries"]] == [

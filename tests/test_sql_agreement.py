@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import write_awkward_archive
@@ -9,17 +11,21 @@ STATED = stated_in_sql()
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_archive(tmp_path_factory.mktemp("awkward"), seed=1)
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
+    folders = {"sample": data_dir, "awkward": write_awkward_archive(tmp_path_factory.mktemp("awkward"), seed=1)}
 
+    def compare(name, archive):
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, folders[archive]), sql, folders[archive])
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["archive"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_archive(spark, data_dir, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("archive", ["awkward", "sample"])
+def test_the_query_agrees_with_its_sql(comparisons, name, archive):
+    comparisons[name, archive].result()

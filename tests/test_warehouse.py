@@ -8,8 +8,9 @@ import pytest
 
 from flightlens.schemas import FLIGHTS
 from flightlens.storage import warehouse as warehouse_module
+from flightlens.storage.manifest import ConcurrentUpdateError
 from flightlens.storage.scratch import scratch_folder, shared_root
-from flightlens.storage.warehouse import ConcurrentUpdateError, MissingTableError, Warehouse
+from flightlens.storage.warehouse import MissingTableError, Warehouse
 from tests.builders import MONDAY, SUNDAY, flight, flights, write_parquet
 from tests.compare import rows
 
@@ -50,7 +51,14 @@ def test_a_failed_update_leaves_no_trace(spark, warehouse):
     assert len(folders(warehouse, "numbers")) == 1
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse):
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, warehouse):
+    with warehouse.update() as update:
+        update.replace("others", spark.range(5))
+        replace(Warehouse(spark, warehouse.path), 2)
+    assert (warehouse.table("numbers").count(), warehouse.table("others").count()) == (2, 5)
+
+
+def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
     with pytest.raises(ConcurrentUpdateError), warehouse.update() as update:
         update.replace("numbers", spark.range(5))
         replace(Warehouse(spark, warehouse.path), 2)
@@ -100,7 +108,7 @@ def test_only_a_run_s_own_replaced_folders_are_removed(spark, warehouse):
     for count in (2, 3, 4):
         replace(later_run, count)
 
-    assert from_earlier_run.exists()
+    assert warehouse.unused_folders() == [str(from_earlier_run)]
     assert len(folders(warehouse, "numbers")) == 2
     assert warehouse.table("numbers").count() == 4
 
