@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.operators.log_cleaning import clean_flight_log
 from flightlens.operators.marts import MARTS
 from flightlens.operators.quality import control_totals
+from flightlens.operators.regions import WHOLE_NETWORK
 from flightlens.plans import build, checks, dashboard, dimensions, export, facts, feed, logs, refresh, training
+from flightlens.plans.reporting import REPORTS, Selection
 from flightlens.queries import named_queries
 from flightlens.session import build_session
 from flightlens.sources.archive import read_as, read_for_parsing
 from flightlens.sources.feed import LAYOUTS, read_feed_files
 from flightlens.sources.flight_log import read_log_files, split_log_lines
+from flightlens.sources.regions import read_regions
 from flightlens.sources.streams import FILES_PER_BATCH, read_stream
 from flightlens.storage.external import ExternalTable
 from flightlens.storage.manifest import ConcurrentUpdateError
@@ -115,6 +118,11 @@ def _load_dimensions(spark: SparkSession, args: Namespace) -> None:
     dimensions.load_dimensions(spark, args.airlines, args.airports, args.warehouse)
 
 
+def _adopt_history(spark: SparkSession, args: Namespace) -> None:
+    """Let existing Parquet history be the fact table, without copying it."""
+    facts.adopt_history(Warehouse(spark, args.warehouse), args.history)
+
+
 def _add_logs(spark: SparkSession, args: Namespace) -> None:
     """Append a delivery of logs and fold it into the marts, once per delivery name."""
     flights = clean_flight_log(read_log_files(spark, args.logs))
@@ -163,8 +171,17 @@ def _publish_dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Run the whole feed job, from pages to CSV exports."""
-    paths = (args.pages, args.airlines, args.airports, args.landing, args.warehouse, args.output)
-    refresh.sync_from_feed(spark, *paths, args.history, args.run_id)
+    refresh.sync_from_feed(
+        spark,
+        pages_path=args.pages,
+        airlines_path=args.airlines,
+        airports_path=args.airports,
+        landing_path=args.landing,
+        warehouse_path=args.warehouse,
+        export_path=args.output,
+        history_path=args.history,
+        run_id=args.run_id,
+    )
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -202,6 +219,12 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     training.train_flight_model(read_as(spark, args.history, "flight_history"), args.kind, args.cutoff, args.output)
 
 
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one of the dashboard's or the workbook's views of a warehouse."""
+    snapshot, region_airports = Warehouse(spark, args.warehouse).snapshot(), read_regions(spark, args.regions)
+    return REPORTS[args.name](Selection(snapshot, region_airports, args.region, args.search, args.top, args.hub))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement on the tables of a warehouse."""
     build.register_views(Warehouse(spark, args.warehouse).snapshot())
@@ -234,6 +257,7 @@ def _build_parser() -> argparse.ArgumentParser:
     _add_load_commands(command)
     _add_warehouse_commands(command)
     _add_stream_commands(command)
+    _add_analysis_commands(command)
     return parser
 
 
@@ -254,6 +278,7 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     for options in (scan, load):
         options.add_argument("--layout", choices=LAYOUTS, default="lines", help="how the files hold records")
     command("load-dimensions", _load_dimensions, "airlines", "airports", "warehouse")
+    command("adopt-history", _adopt_history, "history", "warehouse")
 
 
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -276,6 +301,16 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
     for options in (sync, daily):
         options.add_argument("--run-id", help="a restart under the same id skips finished stages")
 
+
+def _add_analysis_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    report = command("report", _report, "warehouse")
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
+    report.add_argument("--top", type=int, help="only this many of the network's busiest routes")
+    report.add_argument("--region", default=WHOLE_NETWORK, help="only routes with an end in this region")
+    report.add_argument("--regions", help="CSV file of region_code,iata_code to use instead of the default regions")
+    report.add_argument("--search", default="", help="only routes whose airport codes or cities hold this text")
+    report.add_argument("--hub", help="only flights from this airport")
+
     train = command("train", _train, "history", "output")
     train.add_argument("kind", choices=training.FLIGHT_MODELS)
     train.add_argument("--cutoff", required=True, type=date.fromisoformat, help="the first held-out day")

@@ -1,7 +1,6 @@
 """Getting from one airport to another: by the route map, and by the flights as they were flown."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -72,7 +72,9 @@ def _departures_and_probes(movements: DataFrame, min_layover: int, max_layover:
         _record(scheduled=time + opens - 1, actual=ready, departures=zero, arrivals=-count),
     )
     points = F.inline(F.when(F.col("leaves"), departure).otherwise(probes))
-    return movements.withColumn("slice", F.explode(slices)).select(*_SLICE, "leaves", "delay", points)
+    # The shuffle comes before the rows multiply, and serves all the windows that follow.
+    sliced = movements.withColumn("slice", F.explode(slices)).repartition(*_SLICE)
+    return sliced.select(*_SLICE, "leaves", "delay", points)
 
 
 def _in_schedule_order(points: DataFrame, spare_mins: int) -> DataFrame:

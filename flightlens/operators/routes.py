@@ -39,10 +39,14 @@ def route_status(poor_below: float = 75, warning_below: float = 85) -> Column:
     return F.when(on_time < poor_below, "poor").when(on_time < warning_below, "warning").otherwise("good")
 
 
+def busiest_first() -> list[Column]:
+    """The order of routes by traffic. Ties go by the airport codes."""
+    return [F.desc("total_flights"), *map(F.asc_nulls_last, _ROUTE)]
+
+
 def top_routes(routes: DataFrame, count: int = 25) -> DataFrame:
-    """The busiest routes, ranked and in display form. Ties go by the airport codes."""
-    order = [F.desc("total_flights"), *map(F.asc_nulls_last, _ROUTE)]
-    return numbered(route_display(routes).orderBy(*order).limit(count), "rank", *order)
+    """The busiest routes, ranked and in display form."""
+    return numbered(route_display(routes).orderBy(*busiest_first()).limit(count), "rank", *busiest_first())
 
 
 def route_edges(

@@ -22,6 +22,12 @@ def streamed_count(snapshot: Snapshot) -> int:
     return snapshot.marks.get(STREAMED_COUNT, 0)
 
 
+def live_summary(snapshot: Snapshot) -> DataFrame:
+    """The network's headline figures together with the count of streamed rows."""
+    summary = reports.network_summary(read_mart(snapshot, CARRIER_DAYS))
+    return summary.withColumn(STREAMED_COUNT, F.lit(streamed_count(snapshot)).cast("bigint"))
+
+
 def publish_dashboard(spark: SparkSession, warehouse_path: str, output_path: str) -> None:
     """Write one JSON file per document, replacing the folders ``document=<name>`` below ``output_path``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.causes import cause_minutes
+from flightlens.functions.days import days_of, falls_outside
 from flightlens.functions.nulls import all_known, same_keys
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import is_cancelled, is_late
@@ -21,7 +22,7 @@ from flightlens.plans.build import FACTS, add_flights
 from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 from flightlens.session import run_together
 from flightlens.storage.scratch import materialize
-from flightlens.storage.warehouse import Snapshot, Update, Warehouse, days_of
+from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +32,12 @@ LAST_CORRECTIONS = "last_corrections"
 UNKEYED_CORRECTIONS = "unkeyed_corrections"
 
 
+def adopt_history(warehouse: Warehouse, history_path: str) -> None:
+    """Let Parquet history be the fact table as it is. Later changes never touch those files."""
+    with warehouse.update() as update:
+        update.adopt(FACTS, history_path, FLIGHTS)
+
+
 def append_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> list[str]:
     """Append each named delivery to the fact table, once ever, and record its totals per day.
 
@@ -99,7 +106,7 @@ def merge_corrections(warehouse: Warehouse, log: DataFrame) -> DataFrame:
         corrections = update.replace(LAST_CORRECTIONS, label_corrections(latest_reports(reports, LOG_ORDER), stored))
         merged = update.replace_days(FACTS, "flight_date", days, apply_corrections(stored, corrections))
 
-    other_days = update.table(FACTS).where(F.isnull("flight_date") | ~F.col("flight_date").isin(days))
+    other_days = update.table(FACTS).where(falls_outside("flight_date", days))
     labelled = merged.join(corrections.select(*FLIGHT_KEY, "change"), list(FLIGHT_KEY), "left")
     return other_days.unionByName(labelled, allowMissingColumns=True).fillna("unchanged", subset=["change"])
 

@@ -17,6 +17,7 @@ from flightlens.storage.warehouse import Warehouse
 
 def sync_from_feed(
     spark: SparkSession,
+    *,
     pages_path: str,
     airlines_path: str,
     airports_path: str,
@@ -36,10 +37,12 @@ def sync_from_feed(
         ingest_feed_pages(spark, pages_path, landing_path)
 
     def load_facts() -> str:
-        return f"{load_feed(spark, f'{landing_path}/{LANDED}', warehouse_path, history_path, 'landed')} flights"
+        stored = load_feed(spark, f"{landing_path}/{LANDED}", warehouse_path, history_path, layout="landed")
+        return f"{stored} flights"
 
     def check() -> str:
-        return f"{check_warehouse(spark, warehouse_path).where('should_warn').count()} checks failed"
+        failed = check_warehouse(spark, warehouse_path).where("should_warn").count()
+        return f"{failed} checks failed"
 
     def export() -> str:
         exports = export_csv(spark, warehouse_path, export_path)

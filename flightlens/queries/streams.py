@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.models import late_arrivals
 from flightlens.operators.marts import CARRIER_DAYS, CONGESTION, MARTS, ROUTES, Mart
 from flightlens.plans.build import FACTS, read_mart
-from flightlens.plans.dashboard import read_dashboard
+from flightlens.plans.dashboard import live_summary, read_dashboard
 from flightlens.queries.inputs import empty_warehouse, history, warehouse_of
 from flightlens.sources.replay import replay_stream
 from flightlens.storage.scratch import scratch_folder
@@ -16,7 +16,7 @@ from flightlens.streaming import monitors
 from flightlens.streaming.events import EVENTS, Follower, start_event_stream
 from flightlens.streaming.feed_status import FLIGHT_STATUS, start_status_stream
 from flightlens.streaming.landings import read_matches, start_landing_match
-from flightlens.streaming.live_marts import live_summary, start_live_refresh
+from flightlens.streaming.live_marts import start_live_refresh
 from flightlens.streaming.scoring import SCORES, late_arrival_scorer
 
 # The first day of the live events; the scoring model learns only from earlier flights.

@@ -19,6 +19,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.days import falls_on, falls_outside
 from flightlens.schemas import ddl
 from flightlens.storage import files
 from flightlens.storage.manifest import ConcurrentUpdateError, Folder, Manifest, Table, publish_changes, read_manifest
@@ -33,12 +34,6 @@ class MissingTableError(LookupError):
     """The warehouse does not hold a table that a job needs."""
 
 
-def days_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates of a date or timestamp column. The calendar bounds their number."""
-    days = rows.select(F.col(column).cast("date")).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
-
-
 class Snapshot:
     """The warehouse as one manifest describes it. Later updates do not change what it reads."""
 
@@ -76,7 +71,7 @@ class Snapshot:
         """The rows of some days. Folders of other days are not even listed."""
         table, wanted = self._described(name), set(map(date.isoformat, days))
         rows = self._read(table, [folder for folder in table.folders if folder.may_hold(wanted)])
-        return rows.where(F.col(day_column).cast("date").isin(*days))
+        return rows.where(falls_on(day_column, days))
 
     def _described(self, name: str) -> Table:
         if not self.has(name):
@@ -90,8 +85,7 @@ class Snapshot:
         for replaced_days, alike in groupby(ordered, key=lambda folder: folder.replaced_days):
             rows = reader.parquet(*(_absolute(self._root, folder) for folder in alike))
             if replaced_days:
-                day = F.col(table.day_column).cast("date")
-                rows = rows.where(day.isNull() | ~day.isin(*map(date.fromisoformat, replaced_days)))
+                rows = rows.where(falls_outside(table.day_column, map(date.fromisoformat, replaced_days)))
             scans.append(rows)
         return reduce(DataFrame.unionByName, scans) if scans else reader.parquet()
 

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.storage.warehouse import Update, Warehouse, days_of
+from flightlens.functions.days import days_of
+from flightlens.storage.warehouse import Update, Warehouse
 
 DEFAULT_INTERVAL_SECONDS = 10
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlens.functions.days import days_of
 from flightlens.functions.nulls import all_known
-from flightlens.operators.confirmations import CONFIRM_WITHIN_MINS, LANDING, confirm_departures
+from flightlens.operators.confirmations import LANDING, confirm_departures
 from flightlens.operators.feed_records import IDENTIFIERS, stated_flights
 from flightlens.schemas import FLIGHT_KEY
-from flightlens.storage.warehouse import Snapshot, Update, Warehouse, days_of
+from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, cached, merge_by_day, start_stream
 
 LANDINGS = "reported_landings"

@@ -4,15 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.operators.live_events import events_to_flights
-from flightlens.operators.marts import CARRIER_DAYS, MARTS, Mart
-from flightlens.operators.reports import network_summary
-from flightlens.plans.build import FACTS, add_flights, is_current, read_mart, rebuild_marts
+from flightlens.operators.marts import MARTS, Mart
+from flightlens.plans.build import FACTS, add_flights, is_current, rebuild_marts
 from flightlens.plans.dashboard import STREAMED_COUNT, publish_dashboard, streamed_count
-from flightlens.storage.warehouse import Snapshot, Update, Warehouse
+from flightlens.storage.warehouse import Update, Warehouse
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, start_stream
 
 
@@ -38,9 +36,3 @@ def start_live_refresh(
 
     publish = partial(publish_dashboard, warehouse.spark, warehouse.path, dashboard_path) if dashboard_path else None
     return start_stream(events_to_flights(events), warehouse, "live_refresh", apply, interval_seconds, publish)
-
-
-def live_summary(snapshot: Snapshot) -> DataFrame:
-    """The network's headline figures together with the count of streamed rows."""
-    summary = network_summary(read_mart(snapshot, CARRIER_DAYS))
-    return summary.withColumn(STREAMED_COUNT, F.lit(streamed_count(snapshot)).cast("bigint"))

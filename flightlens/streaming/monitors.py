@@ -1,15 +1,14 @@
 """Followers of the event stream: sliding delay windows, delay bursts, and the health of the stream."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MICROS_PER_SECOND, add_minutes, micros_between, start_of_hour
+from flightlens.functions.days import days_of
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import delay_totals, is_cancelled, is_late, mean_delay
 from flightlens.operators.marts import add_up
-from flightlens.storage.warehouse import Snapshot, Update, days_of
+from flightlens.storage.warehouse import Snapshot, Update
 from flightlens.streaming.batches import merge_by_day
 from flightlens.streaming.events import EventBatch
 
@@ -63,7 +62,7 @@ def update_delay_bursts(update: Update, batch: EventBatch) -> None:
 
     # A stored burst can be affected only if it ends on the eve of the earliest new event or later.
     days = days_of(delayed, "event_time")
-    reachable = [day for day in update.stored_days(DELAY_BURSTS) if days and day + timedelta(1) >= days[0]]
+    reachable = [day for day in update.stored_days(DELAY_BURSTS) if days and (days[0] - day).days <= 1]
     merge_by_day(update, DELAY_BURSTS, "burst_end", hours, _join_close_bursts, {*days, *reachable})
 
 

@@ -6,7 +6,18 @@ from flightlens.cli import main
 from flightlens.operators.marts import ROUTES
 from flightlens.plans.build import FACTS
 from flightlens.schemas import AIRPORTS
-from tests.builders import at, event, flight, log_line, page, record, write_archive, write_log_file, write_parquet
+from tests.builders import (
+    at,
+    event,
+    flight,
+    log_line,
+    page,
+    record,
+    sighting,
+    write_archive,
+    write_log_file,
+    write_parquet,
+)
 from tests.compare import rows
 
 
@@ -62,3 +73,58 @@ def test_a_named_query_can_be_saved(spark, tmp_path):
     archive = write_archive(tmp_path / "archive", flight_history=[flight()])
     assert main(["--save", str(tmp_path / "result"), "query", "top_routes", "--archive", archive]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "result")), "route") == [("JFK ➔ LHR",)]
+
+
+def test_history_is_adopted_corrected_repaired_and_published(run, lookups, warehouse, tmp_path, capsys):
+    history = write_parquet(tmp_path / "history.parquet", "flight_history", [flight(), flight("JFK-JFK")])
+    correction = {"file_id": 1, "line_no": 2, "line": log_line(arr_delay=25)}
+    lines = write_parquet(tmp_path / "lines.parquet", "flight_log", [correction])
+
+    assert run("load-dimensions", **lookups) == 0
+    assert run("adopt-history", history=history) == 0
+    assert run("export", output=tmp_path / "export") == 1
+    assert run("merge-corrections", lines=lines) == 0
+    assert run("repair") == 0
+    assert run("build") == 0
+    assert run("add-logs", logs=write_log_file(tmp_path / "log.csv", log_line(dest="CDG")), delivery="first") == 0
+    assert run("check", "--strict") == 0
+    assert run("publish-dashboard", output=tmp_path / "dashboard") == 0
+
+    assert rows(warehouse.table(FACTS), "dest", "carrier_delay") == [("CDG", 0), ("LHR", 0), ("LHR", 8)]
+    capsys.readouterr()
+    assert run("list-unused") == 0
+    assert capsys.readouterr().out.split() == warehouse.unused_folders() != []
+
+
+def test_jobs_from_files_to_files(spark, tmp_path):
+    logs = write_log_file(tmp_path / "log.csv", log_line())
+    archive = write_archive(
+        tmp_path / "archive",
+        flight_log=[{"file_id": 1, "line_no": 2, "line": "too short"}],
+        feed_pages=[page(1, 0, [record()])],
+    )
+    commands = {
+        "clean": f"clean-logs --roll-overnight --logs {logs} --output",
+        "quarantine": f"quarantine-logs --lines {archive}/flight_log.parquet --output",
+        "external": f"load-external --logs {logs} --staging {tmp_path}/staging --format parquet --table",
+        "scan": f"scan-feed --feed {tmp_path}/landing/records --layout landed --output",
+    }
+    assert main(["ingest-pages", "--pages", f"{archive}/feed_pages.parquet", "--landing", f"{tmp_path}/landing"]) == 0
+    for output, command in commands.items():
+        assert main([*command.split(), f"{tmp_path}/{output}"]) == 0
+        assert spark.read.parquet(f"{tmp_path}/{output}").count() == 1
+
+
+def test_all_monitors_share_a_warehouse(run, warehouse, tmp_path):
+    history = write_parquet(tmp_path / "history.parquet", "flight_history", [flight()])
+    write_parquet(tmp_path / "events" / "1.parquet", "live_flights", [event(1, at("09:00"), dep_delay=20)])
+    write_parquet(tmp_path / "records" / "1.parquet", "feed_records", [sighting(1, at("12:00"), record())])
+    events, records, model = tmp_path / "events", tmp_path / "records", f"{tmp_path}/model"
+
+    assert main(["train", "late_arrivals", "--history", history, "--cutoff", "2025-01-01", "--output", model]) == 0
+    assert run("monitor", "--catch-up", events=events, model=model) == 0
+    assert run("track-status", "--catch-up", records=records) == 0
+    assert run("match-landings", "--catch-up", events=events, records=records) == 0
+
+    for table in ("live_events", "delay_bursts", "late_arrival_scores", "flight_status", "departure_matches"):
+        assert warehouse.table(table).count() == 1

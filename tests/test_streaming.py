@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from flightlens.operators.marts import CARRIER_DAYS, MARTS
 from flightlens.plans.build import FACTS, read_mart
-from flightlens.plans.dashboard import streamed_count
+from flightlens.plans.dashboard import live_summary, streamed_count
 from flightlens.sources.replay import replay_stream
 from flightlens.sources.streams import read_stream
 from flightlens.streaming import monitors
 from flightlens.streaming.events import EVENTS, start_event_stream
 from flightlens.streaming.feed_status import FLIGHT_STATUS, SKIPPED_RECORDS, start_status_stream
 from flightlens.streaming.landings import read_matches, start_landing_match
-from flightlens.streaming.live_marts import live_summary, start_live_refresh
+from flightlens.streaming.live_marts import start_live_refresh
 from tests.builders import MONDAY, at, event, flight, record, sighting, write_archive, write_parquet
 from tests.compare import rows
 
