@@ -82,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _clean_logs(spark: SparkSession, args: Namespace) -> None:
     """Clean CSV flight logs into a Parquet folder."""
-    logs.process_flight_logs(spark, args.logs, args.output, args.roll_overnight)
+    logs.process_flight_logs(spark, args.logs, args.output, args.roll_overnight, args.by_day)
 
 
 def _quarantine_logs(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -264,6 +264,7 @@ def _build_parser() -> argparse.ArgumentParser:
 def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     clean = command("clean-logs", _clean_logs, "logs", "output")
     clean.add_argument("--roll-overnight", action="store_true", help="put overnight arrivals on the next day")
+    clean.add_argument("--by-day", action="store_true", help="write a folder per flight date")
     command("quarantine-logs", _quarantine_logs, "lines", "output")
 
     external = command("load-external", _load_external, "logs", "staging")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import add_minutes, start_of_minute
 from flightlens.schemas import FLIGHT_KEY
+from flightlens.storage.scratch import materialize
 
 CONFIRM_WITHIN_MINS = 24 * 60
 
@@ -20,24 +21,26 @@ def confirm_departures(departures: DataFrame, landings: DataFrame, crowded_above
     A landing is normally reported a few times, and a departure just looks at each report. Flights with
     more than ``crowded_above`` reports are sorted instead, to the same result.
     """
+    departures = departures.distinct()
     crowded = landings.groupBy(*_KEY).count().where(F.col("count") > crowded_above)
     if crowded.isEmpty():
         return _by_looking_at_each(departures, landings)
+    crowded = materialize(crowded)
     ordinary = _by_looking_at_each(departures.join(crowded, _KEY, "anti"), landings.join(crowded, _KEY, "anti"))
-    return ordinary.unionByName(
-        _by_sorting(departures.join(crowded, _KEY, "semi").distinct(), landings.join(crowded, _KEY, "semi"))
-    )
+    busy = _by_sorting(departures.join(crowded, _KEY, "semi"), landings.join(crowded, _KEY, "semi"))
+    return ordinary.unionByName(busy)
 
 
-def _is_in_time(confirmed_at: str) -> Column:
+def _is_in_time(landing: Column) -> Column:
     left = F.col("event_time")
-    return F.col(confirmed_at).between(left, add_minutes(left, CONFIRM_WITHIN_MINS))
+    return landing["confirmed_at"].between(left, add_minutes(left, CONFIRM_WITHIN_MINS))
 
 
 def _by_looking_at_each(departures: DataFrame, landings: DataFrame) -> DataFrame:
-    first = F.min(F.when(_is_in_time("confirmed_at"), F.struct(*LANDING))).alias("landing")
-    matched = departures.join(landings, _KEY, "left").groupBy(*departures.columns).agg(first)
-    return matched.select(*departures.columns, "landing.*")
+    """For flights whose reports were counted and found to be few."""
+    reports = landings.groupBy(*_KEY).agg(F.collect_list(F.struct(*LANDING)).alias("reports"))
+    first = F.array_min(F.filter("reports", _is_in_time))
+    return departures.join(reports, _KEY, "left").withColumn("landing", first).select(*departures.columns, "landing.*")
 
 
 def _by_sorting(departures: DataFrame, landings: DataFrame) -> DataFrame:
@@ -64,5 +67,5 @@ def _by_sorting(departures: DataFrame, landings: DataFrame) -> DataFrame:
         F.col("moment").alias("event_time"),
         F.coalesce(first.over(rest_of_minute), "later_landing").alias("landing"),
     )
-    confirmed = upcoming.where(_is_in_time("landing.confirmed_at"))
+    confirmed = upcoming.where(_is_in_time(F.col("landing")))
     return departures.join(confirmed, [*_KEY, "event_time"], "left").select(*departures.columns, "landing.*")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.causes import estimated_causes
 from flightlens.functions.nulls import non_empty
-from flightlens.functions.numbers import or_zero
 from flightlens.functions.parsing import parse_date, parse_number, parse_wall_clock
 from flightlens.schemas import FLIGHTS
 from flightlens.sources.feed import LEG_KEYS, parse_records
@@ -30,6 +29,7 @@ class FeedDefaults:
     origin_city_suffix: str = " Hub Airport"
     dest_city_suffix: str = " Destination Airport"
     clock: str = "0000"
+    delay: int | None = 0
 
 
 def stated_values(records: DataFrame, leg_keys: Sequence[str] = LEG_KEYS, variants: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +64,7 @@ def stated_flights(records: DataFrame) -> DataFrame:
 def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDefaults()) -> DataFrame:
     """One fact row per readable record, after the columns named in ``keep``.
 
-    Missing identifiers take the ``defaults``, unknown delays are 0 and causes are estimated. The
+    Missing identifiers, clocks and delays take the ``defaults``, and causes are estimated. The
     timestamps are the scheduled local times.
     """
     readable = stated_values(records, ("iata", "delay", "scheduled"), variants=("airport",)).where("is_valid")
@@ -82,7 +82,7 @@ def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDe
     for end in _LEGS:
         columns[f"{end}_time"] = F.coalesce(_scheduled_clock(end), F.lit(defaults.clock))
         columns[f"{end}_timestamp"] = parse_wall_clock(F.col(f"{end}_scheduled"))
-        columns[f"{end}_delay"] = or_zero(F.col(f"{end}_delay").try_cast("int"))
+        columns[f"{end}_delay"] = F.coalesce(F.col(f"{end}_delay").try_cast("int"), F.lit(defaults.delay))
     cities = {
         "origin_city": _city("dep_airport", "origin", defaults.origin_city_suffix),
         "dest_city": _city("arr_airport", "dest", defaults.dest_city_suffix),

@@ -31,11 +31,14 @@ def delay_propagation(flights: DataFrame, crowded_above: int = 50_000) -> DataFr
     )
     # Few rotations have both a late arrival and a late departure, and only they need to be sorted.
     suspects = materialize(rotations.where((F.col("rows") > 1) & is_late("dep_delay") & is_late("arr_delay")))
-    is_crowded = F.col("rows") > crowded_above
-
-    chains = _link_whole(flown.join(suspects.where(~is_crowded), _ROTATION, "semi"))
-    if not suspects.where(is_crowded).isEmpty():
-        chains = chains.unionByName(_link_piecewise(flown.join(suspects.where(is_crowded), _ROTATION, "semi")))
+    crowded = suspects.where(F.col("rows") > crowded_above)
+
+    if crowded.isEmpty():
+        chains = _link_whole(flown.join(suspects, _ROTATION, "semi"))
+    else:
+        crowded = materialize(crowded)
+        ordinary = flown.join(crowded, _ROTATION, "anti").join(suspects, _ROTATION, "semi")
+        chains = _link_whole(ordinary).unionByName(_link_piecewise(flown.join(crowded, _ROTATION, "semi")))
     return chains.select(
         *_ROTATION,
         (F.col("last_leg") - F.col("legs") + 1).cast("int").alias("first_leg"),

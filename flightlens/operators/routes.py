@@ -15,9 +15,9 @@ _SHOWN_DETAILS = ("airport", "airport_name", "city", "latitude", "longitude")
 _COORDINATES = tuple(f"{end}_{axis}" for end in ROUTE_ENDS for axis in ("latitude", "longitude"))
 
 
-def with_default_measures(routes: DataFrame) -> DataFrame:
-    """Show a route on which nothing was measured as fully on time and without delay."""
-    return routes.fillna({"on_time_arrival_pct": 100.0, "avg_arr_delay": 0.0})
+def with_default_measures(routes: DataFrame, on_time_pct: float = 100.0, arr_delay: float = 0.0) -> DataFrame:
+    """Fill in the figures of routes on which nothing was measured. Apply it first to choose other ones."""
+    return routes.fillna({"on_time_arrival_pct": on_time_pct, "avg_arr_delay": arr_delay})
 
 
 def route_display(routes: DataFrame) -> DataFrame:

@@ -51,14 +51,16 @@ def _lowest_tickets(contenders: DataFrame, tie_breakers: list[str]) -> DataFrame
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     """All rows with a ``ticket`` from 0 to 1. Identical rows are numbered, so that they draw independently."""
     copies, first = F.col("copies"), F.col("first_copy")
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    distinct = rows.groupBy(*rows.columns).agg(
+        F.count("*").alias("copies"), F.xxhash64(F.lit(seed), *rows.columns).alias("row_hash")
+    )
     few = distinct.where(copies <= COPIES_PER_TASK).withColumn("first_copy", F.lit(1).cast("bigint"))
     many = (
         distinct.where(copies > COPIES_PER_TASK)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy", *rows.columns)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_hash", "first_copy")
     )
     numbers = F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))
     numbered = few.unionByName(many).withColumn("copy", F.explode(numbers))
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, "copy") / 2.0**64 + 0.5
+    ticket = F.xxhash64("row_hash", "copy") / 2.0**64 + 0.5
     return numbered.select(*rows.columns, ticket.alias("ticket"))

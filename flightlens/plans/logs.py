@@ -22,11 +22,15 @@ class ReconciliationError(RuntimeError):
 
 
 def process_flight_logs(
-    spark: SparkSession, input_path: str, output_path: str, roll_overnight: bool = False
+    spark: SparkSession, input_path: str, output_path: str, roll_overnight: bool = False, by_day: bool = False
 ) -> DataFrame:
-    """Clean the CSV logs at ``input_path``, replace ``output_path`` by them as Parquet, and read it back."""
+    """Clean the CSV logs at ``input_path``, replace ``output_path`` by them as Parquet, and read it back.
+
+    The job needs no shuffle, unless ``by_day`` asks for a folder per flight date that readers can prune.
+    """
     files.require_outside(spark, input_path, replaced=output_path)
-    return _write_flights(clean_flight_log(read_log_files(spark, input_path), roll_overnight), output_path)
+    flights = clean_flight_log(read_log_files(spark, input_path), roll_overnight)
+    return _write_flights(flights, output_path, by_day)
 
 
 def quarantine_log_lines(lines: DataFrame, output_path: str) -> DataFrame:
@@ -70,6 +74,8 @@ def load_external_table(flights: DataFrame, staging_path: str, target: ExternalT
     return days
 
 
-def _write_flights(flights: DataFrame, path: str) -> DataFrame:
-    flights.select(*FLIGHTS).write.parquet(path, mode="overwrite")
-    return flights.sparkSession.read.schema(ddl(FLIGHTS)).parquet(path)
+def _write_flights(flights: DataFrame, path: str, by_day: bool = False) -> DataFrame:
+    flights = flights.select(*FLIGHTS)
+    writer = flights.hint("rebalance", "flight_date").write.partitionBy("flight_date") if by_day else flights.write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return flights.sparkSession.read.schema(ddl(FLIGHTS)).parquet(path).select(*FLIGHTS)

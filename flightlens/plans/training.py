@@ -1,4 +1,4 @@
-"""Jobs that learn from flight history and store what they learned, with a report on its quality.
+"""Jobs that store what can be learned from flight history: models, forecasts, clusters and sketches.
 
 Each takes a new folder for its results and refuses to replace an earlier run's.
 """

@@ -19,7 +19,7 @@ LIVE_WAREHOUSE_REFRESH_SQL = f"""
 SELECT *, (SELECT count(*) FROM live_flights) AS live_streamed_count FROM ({summary_of(STREAM_FCT_DELAYS_SQL)})
 """
 
-LIVE_DASHBOARD_SNAPSHOT_SQL = DASHBOARD_SNAPSHOT_SQL.replace("FROM flight_history", f"FROM {_ALL_FLIGHTS}")
+LIVE_DASHBOARD_SNAPSHOT_SQL = f"WITH flight_history AS {_ALL_FLIGHTS} {DASHBOARD_SNAPSHOT_SQL}"
 
 STREAM_DEDUP_EVENTS_SQL = "SELECT DISTINCT * FROM live_flights"
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from flightlens.schemas import ddl
 from flightlens.storage import files
 
+# Quotes inside a quoted field are doubled, and no other character escapes anything.
+DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **DOUBLED_QUOTES,
     "header": True,
     "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

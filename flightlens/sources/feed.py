@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schemas import LANDED_RECORDS, ddl
@@ -67,11 +67,13 @@ def _with_json_object(rows: DataFrame, source: str, target: str, fields: dict[st
     schema = f"items array<struct<{ddl(fields)}, end_mark string>>, misfit string"
     parsed = F.from_json(framed, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
 
-    one_value = (F.size("items") == 2) & (F.get("items", 1)["end_mark"] == "end")
-    # A misfit is bad syntax, or a value of the wrong type that nulls only its own field. A second
-    # parse, which only these few rows get, tells the two apart.
-    well_formed = F.col("misfit").isNull() | F.try_parse_json("misfit").isNotNull()
-    value = F.when(one_value & well_formed, F.get("items", 0))
+    def only_object(frame: Column) -> Column:
+        items, misfit = frame["items"], frame["misfit"]
+        one_value = (F.size(items) == 2) & (F.get(items, 1)["end_mark"] == "end")
+        # A misfit is bad syntax, or a value of the wrong type that nulls only its own field. A second,
+        # untyped parse, which only these few rows get, tells the two apart.
+        well_formed = misfit.isNull() | F.from_json(misfit, "items string", _STRICT_JSON)["items"].isNotNull()
+        return F.when(one_value & well_formed, F.get(items, 0))
 
     # Filters cannot be pushed below a generator, so the text is parsed once whatever follows.
-    return rows.select("*", F.inline(F.array(parsed))).withColumn(target, value).drop("items", "misfit")
+    return rows.withColumn(target, F.explode(F.transform(F.array(parsed), only_object)))

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schemas import LOG_FIELDS, ddl
+from flightlens.sources.csv_tables import DOUBLED_QUOTES
 from flightlens.storage import files
 
 _TEXT_FIELDS = ddl(dict.fromkeys(LOG_FIELDS, "string"))
 
-# Quotes inside a quoted field are doubled; a backslash is an ordinary character. A line with more than
-# maxColumns fields would fail the job in any mode, so that limit is far above Spark's default.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+# A line with more than maxColumns fields would fail the job in any mode, so that limit is set far off.
+_DIALECT = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:

@@ -16,15 +16,23 @@ from flightlens.sources.flight_log import is_data_line
 from flightlens.sources.streams import read_stream
 from flightlens.storage.scratch import scratch_folder
 
+# Gives the CSV writer only special characters that cannot occur within a line, so it alters none.
+_VERBATIM = {
+    "header": True,
+    "sep": "\n",
+    "quote": "\r",
+    "comment": "\r",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def replay_log_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived log lines as headered CSV files, one per task, and return their folder."""
     folder = scratch_folder(spark, "logs")
     lines = read_for_parsing(spark, table_path(data_dir, "flight_log"), "flight_log").where(is_data_line())
     # The lines are CSV already: they go out untouched, as one column whose name is the header line.
-    verbatim = {"sep": "\n", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer = lines.select(F.col("line").alias(",".join(LOG_FIELDS))).write.options(**verbatim)
-    writer.csv(folder, mode="append", header=True, escapeQuotes=False)
+    lines.select(F.col("line").alias(",".join(LOG_FIELDS))).write.options(**_VERBATIM).csv(folder, "append")
     return folder
 
 

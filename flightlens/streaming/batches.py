@@ -31,7 +31,10 @@ def start_stream(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.update() as update:
-            if batch_id > update.marks.get(mark, -1):
+            published = update.marks.get(mark, -1)
+            if batch_id < published:
+                raise RuntimeError(f"The checkpoint of '{name}' is older than the warehouse's batch {published}")
+            if batch_id > published:
                 apply(update, batch)
                 update.marks[mark] = batch_id
         if after_batch:

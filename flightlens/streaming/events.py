@@ -47,10 +47,11 @@ def start_event_stream(
 def _store_first_deliveries(update: Update, delivered: DataFrame) -> DataFrame:
     day = F.col("received_at").cast("date")
     days, lowest, highest = delivered.agg(F.collect_set(day), F.min("event_id"), F.max("event_id")).first()
+    events = delivered.distinct()
     if update.has(EVENTS):
         # A copy repeats the time of first receipt, so only those days and that range of ids can hold it.
         stored = update.table_days(EVENTS, "received_at", days).where(F.col("event_id").between(lowest, highest))
         # Narrowing the stored ids to the batch's first spares them a shuffle whenever the batch is small.
         seen = stored.join(delivered.select("event_id").distinct(), "event_id", "semi")
-        delivered = delivered.join(seen, "event_id", "anti")
-    return update.append_days(EVENTS, "received_at", days, delivered.distinct())
+        events = events.join(seen, "event_id", "anti")
+    return update.append_days(EVENTS, "received_at", days, events)

@@ -35,7 +35,8 @@ def test_an_empty_record_is_all_defaults(spark):
     identifiers = ("UA", "000", "ATL", "ATL Hub Airport", "ORD", "ORD Destination Airport")
     (row,) = rows(flatten_feed(feed(spark, "{}", "null")))
     assert row == (None, *identifiers, "0000", 0, "0000", *[0] * 8, None, None)
-    assert flatten_feed(feed(spark, "{}"), defaults=FeedDefaults(carrier="??")).first().carrier == "??"
+    overridden = flatten_feed(feed(spark, "{}"), defaults=FeedDefaults(carrier="??", delay=None))
+    assert rows(overridden, "carrier", "arr_delay") == [("??", None)]
 
 
 def test_the_carrier_is_two_letters_of_the_code_or_else_the_name(spark):

@@ -56,8 +56,8 @@ def test_files_and_archived_lines_give_the_same_flights(spark, tmp_path):
     source = write_log_file(tmp_path / "log.csv", *lines)
     from_lines = clean_flight_log(split_log_lines(log_lines(spark, *lines)))
 
-    for _ in range(2):
-        from_files = process_flight_logs(spark, source, str(tmp_path / "processed"))
+    for by_day in (True, False):
+        from_files = process_flight_logs(spark, source, str(tmp_path / "processed"), by_day=by_day)
         assert dict(from_files.dtypes) == FLIGHTS
         assert rows(from_files) == rows(from_lines, *FLIGHTS)
     assert rows(from_files, *CAUSES) == [(0, 0, 0, 0, 0)] * 5

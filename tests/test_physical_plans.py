@@ -54,9 +54,10 @@ def test_top_routes_need_no_full_sort(plan):
 
 
 def test_text_is_parsed_once(plan):
-    assert plan(ingestion.flatten_feed).count("from_json(") == 1
+    reads_record = r"concat\([^)]*record_json"
+    assert len(re.findall(reads_record, plan(ingestion.flatten_feed))) == 1
     both = plan(quality.feed_log_reconciliation)
-    assert (both.count("from_json("), both.count("from_csv(")) == (1, 1)
+    assert (len(re.findall(reads_record, both)), both.count("from_csv(")) == (1, 1)
 
 
 @pytest.mark.parametrize(

@@ -73,6 +73,13 @@ def test_a_batch_that_was_published_just_before_a_crash_is_not_doubled(stocked,
     assert rows(live_summary(warehouse.snapshot()), "total_flights", "live_streamed_count") == [(2, 2)]
 
 
+def test_a_stream_that_lost_its_checkpoint_stops_instead_of_skipping_rows(warehouse, events):
+    with warehouse.update() as update:
+        update.marks["stream:live_refresh"] = 7
+    with pytest.raises(StreamingQueryException, match="older than the warehouse"):
+        catch_up(start_live_refresh, events.deliver(event(1, at("08:00"))), warehouse, ())
+
+
 def test_a_batch_that_crashed_halfway_is_not_lost(warehouse, events):
     def crash(update, batch):
         raise OSError("executor lost")
