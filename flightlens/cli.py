@@ -18,7 +18,7 @@ from flightlens.queries import named_queries
 from flightlens.session import build_session
 from flightlens.sources.archive import read_as, read_for_parsing
 from flightlens.sources.feed import LAYOUTS, read_feed_files
-from flightlens.sources.flight_log import read_log_files, split_log_lines
+from flightlens.sources.flight_log import read_log_files, read_log_lines, split_log_lines
 from flightlens.sources.regions import read_regions
 from flightlens.sources.streams import FILES_PER_BATCH, read_stream
 from flightlens.storage.external import ExternalTable
@@ -87,7 +87,7 @@ def _clean_logs(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine_logs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort log lines into accepted and quarantined, and count the faults."""
-    bad = logs.quarantine_log_lines(read_for_parsing(spark, args.lines, "flight_log"), args.output)
+    bad = logs.quarantine_log_lines(_log_lines(spark, args), args.output)
     return bad.groupBy("reason").count()
 
 
@@ -131,7 +131,7 @@ def _add_logs(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_corrections(spark: SparkSession, args: Namespace) -> None:
     """Upsert each flight's latest log line into the fact table."""
-    log = clean_flight_log(split_log_lines(read_for_parsing(spark, args.lines, "flight_log")))
+    log = clean_flight_log(split_log_lines(_log_lines(spark, args)))
     facts.merge_corrections(Warehouse(spark, args.warehouse), log)
 
 
@@ -191,13 +191,15 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Append live events to the fact table and keep the marts current."""
-    stream, warehouse = _stream(spark, args, args.events, "live_flights"), Warehouse(spark, args.warehouse)
+    stream = _stream(spark, args, args.events, "live_flights")
+    warehouse = Warehouse(spark, args.warehouse)
     live_marts.start_live_refresh(stream, warehouse, MARTS, args.interval, args.dashboard).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Store each live event once, and keep delay windows, bursts, stream health and scores."""
-    stream, warehouse = _stream(spark, args, args.events, "live_flights"), Warehouse(spark, args.warehouse)
+    stream = _stream(spark, args, args.events, "live_flights")
+    warehouse = Warehouse(spark, args.warehouse)
     followers = [*monitors.MONITORS, *([scoring.late_arrival_scorer(spark, args.model)] if args.model else [])]
     events.start_event_stream(stream, warehouse, followers, args.interval).awaitTermination()
 
@@ -221,7 +223,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one of the dashboard's or the workbook's views of a warehouse."""
-    snapshot, region_airports = Warehouse(spark, args.warehouse).snapshot(), read_regions(spark, args.regions)
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    region_airports = read_regions(spark, args.regions)
     return REPORTS[args.name](Selection(snapshot, region_airports, args.region, args.search, args.top, args.hub))
 
 
@@ -236,6 +239,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.archive)
 
 
+def _log_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_log_lines(spark, args.logs) if args.logs else read_for_parsing(spark, args.lines, "flight_log")
+
+
 def _stream(spark: SparkSession, args: Namespace, folder: str, shape: str) -> DataFrame:
     return read_stream(spark, folder, shape, args.files_per_batch, args.file_format)
 
@@ -261,11 +268,17 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_line_source(options: argparse.ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    for path in ("logs", "lines"):
+        source.add_argument(f"--{path}", help=_PATHS[path])
+
+
 def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     clean = command("clean-logs", _clean_logs, "logs", "output")
     clean.add_argument("--roll-overnight", action="store_true", help="put overnight arrivals on the next day")
     clean.add_argument("--by-day", action="store_true", help="write a folder per flight date")
-    command("quarantine-logs", _quarantine_logs, "lines", "output")
+    _add_line_source(command("quarantine-logs", _quarantine_logs, "output"))
 
     external = command("load-external", _load_external, "logs", "staging")
     external.add_argument("--format", required=True, help="Spark data source of the target, such as jdbc")
@@ -285,7 +298,7 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add = command("add-logs", _add_logs, "logs", "warehouse")
     add.add_argument("--delivery", required=True, help="a name that identifies this delivery")
-    command("merge-corrections", _merge_corrections, "lines", "warehouse")
+    _add_line_source(command("merge-corrections", _merge_corrections, "warehouse"))
     command("repair", _repair, "warehouse")
     command("build", _build, "warehouse")
     check = command("check", _check, "warehouse")

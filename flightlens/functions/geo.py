@@ -13,7 +13,8 @@ def has_coordinates(prefix: str = "") -> Column:
 
 def route_distance_km() -> Column:
     """Great-circle distance from the ``origin_`` to the ``dest_`` coordinates; null if any is unknown."""
-    from_lat, to_lat = F.radians("origin_latitude"), F.radians("dest_latitude")
+    from_lat = F.radians("origin_latitude")
+    to_lat = F.radians("dest_latitude")
     lon_gap = F.radians("dest_longitude") - F.radians("origin_longitude")
     haversine = F.sin((to_lat - from_lat) / 2) ** 2 + F.cos(from_lat) * F.cos(to_lat) * F.sin(lon_gap / 2) ** 2
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))

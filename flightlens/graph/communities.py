@@ -74,7 +74,8 @@ def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> Data
 
 def _move(choices: DataFrame, to_busier: bool) -> DataFrame:
     """Move the nodes whose best community is busier than their own, or else those whose is quieter."""
-    own, best = F.col("own"), F.col("best")
+    own = F.col("own")
+    best = F.col("best")
     chosen = F.when((best > own) == to_busier, best).otherwise(own)
     return choices.select("node", chosen["candidate"].alias("community"), "traffic", (best != own).alias("restless"))
 

@@ -23,19 +23,22 @@ def fewest_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     routes = flown_routes(flights, airports.where(has_coordinates()))
     direct = routes.select("origin", "dest", F.lit(1).alias("legs"), route_distance_km().alias("distance_km"))
     known = farthest = direct = materialize(direct)
-    direct_pairs, reach = direct.count(), 1
+    direct_pairs = direct.count()
+    reach = 1
 
     while pairs := farthest.count():
         onward, reach = (known, 2 * reach) if pairs <= direct_pairs else (direct, reach + 1)
         found = materialize(_best_extensions(farthest, onward).join(known, ["origin", "dest"], "anti"))
-        known, farthest = known.unionByName(found), found.where(F.col("legs") == reach)
+        known = known.unionByName(found)
+        farthest = found.where(F.col("legs") == reach)
     return known
 
 
 def _best_extensions(routings: DataFrame, onward: DataFrame) -> DataFrame:
     """Per pair of airports, the best way to follow one of the routings by an onward one."""
     extended = routings.withColumnRenamed("dest", "via").join(onward.toDF("via", "dest", "more", "km"), "via")
-    legs, distance = F.col("legs") + F.col("more"), F.col("distance_km") + F.col("km")
+    legs = F.col("legs") + F.col("more")
+    distance = F.col("distance_km") + F.col("km")
     # No leg goes all the way around the earth, so the distance only breaks ties between equal legs.
     order = legs + distance / (legs * 2 * math.pi * EARTH_RADIUS_KM)
     pairs = extended.where("origin != dest").groupBy("origin", "dest")
@@ -60,11 +63,13 @@ def earliest_arrivals(flights: DataFrame, hub: str | None = None, transfer_mins:
 
     landing = ["flight_date", F.col("dest").alias("airport"), "lands"]
     first_legs = legs.where(F.col("origin") == hub).select(*landing)
+    onward_legs = legs.where(F.col("origin") != hub)
+
     reached = _earliest(first_legs.withColumn("earliest_arrival", F.lit(None).cast("timestamp_ntz")))
     while not reached.where("improved").isEmpty():
         ready = add_minutes(F.col("earliest_arrival"), transfer_mins).alias("ready")
         waiting = reached.where("improved").select("flight_date", F.col("airport").alias("origin"), ready)
-        caught = legs.join(waiting, ["flight_date", "origin"]).where("leaves >= ready").select(*landing)
+        caught = onward_legs.join(waiting, ["flight_date", "origin"]).where("leaves >= ready").select(*landing)
         reached = _earliest(reached.unionByName(caught, allowMissingColumns=True))
     return reached.select("flight_date", F.lit(hub).alias("hub"), "airport", "earliest_arrival")
 
@@ -81,7 +86,8 @@ def _as_flown(flights: DataFrame) -> DataFrame:
 
 def _earliest(landings: DataFrame) -> DataFrame:
     """Merge known arrivals with new landings, and mark the airports that ``improved``."""
-    known, new = F.min("earliest_arrival"), F.min("lands")
+    known = F.min("earliest_arrival")
+    new = F.min("lands")
     best = landings.groupBy("flight_date", "airport").agg(
         F.least(known, new).alias("earliest_arrival"), (known.isNull() | (new < known)).alias("improved")
     )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import or_zero
 from flightlens.models.features import FEATURES
-from flightlens.schemas import ddl
 from flightlens.storage import files
+from flightlens.storage.parquet import read_parquet
 from flightlens.storage.scratch import materialize
 
 
@@ -40,7 +40,7 @@ class AdditiveModel:
     def effects(self, spark: SparkSession, feature: str) -> DataFrame:
         """What each ``value`` of a feature adds to each output."""
         columns = {"value": "string", **dict.fromkeys(self.baselines, "double")}
-        return spark.read.schema(ddl(columns)).parquet(f"{self.path}/effects/{feature}")
+        return read_parquet(spark, columns, f"{self.path}/effects/{feature}")
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """Add a column per output. Predictions are never null."""
@@ -97,6 +97,7 @@ def _baseline(total: float, count: int, logistic: bool) -> float:
 
 
 def _newton_step(output: str, logistic: bool, shrinkage: float) -> Column:
-    flights, predicted = F.col("flights"), F.col(output)
+    flights = F.col("flights")
+    predicted = F.col(output)
     information = flights * predicted * (1 - predicted) if logistic else flights
     return (F.sum(F.col(f"observed_{output}") - flights * predicted) / (F.sum(information) + shrinkage)).alias(output)

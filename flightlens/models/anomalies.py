@@ -28,7 +28,9 @@ def delay_anomalies(
         F.sum("delayed").alias("delayed_flights"),
         F.sum(F.col("flights") * F.col("rate")).alias("expected_delayed"),
     )
-    total, seen, expected = F.col("flights"), F.col("delayed_flights"), F.col("expected_delayed")
+    total = F.col("flights")
+    seen = F.col("delayed_flights")
+    expected = F.col("expected_delayed")
 
     # The binomial deviance residual stays close to normal for the small counts of minor airports.
     deviance = 2 * (_log_ratio_term(seen, expected) + _log_ratio_term(total - seen, total - expected))

@@ -37,7 +37,8 @@ def evaluate(scored: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_late")).alias("punctual"),
         F.sum("late_probability").alias("predicted"),
     )
-    late, punctual = F.col("late"), F.col("punctual")
+    late = F.col("late")
+    punctual = F.col("punctual")
     ranked = steps.withColumn("outranked", F.sum(punctual).over(Window.orderBy("step")) - punctual / 2)
     flights = F.sum(late + punctual)
     return ranked.agg(

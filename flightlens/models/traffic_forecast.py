@@ -71,7 +71,8 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 
 def _weeks_before(daily: DataFrame, cutoff: date) -> DataFrame:
     """The training days, with their age in weeks and the number of ``weeks`` since the airport's first."""
-    airport, series = Window.partitionBy("airport"), Window.partitionBy("airport", "weekday")
+    airport = Window.partitionBy("airport")
+    series = Window.partitionBy("airport", "weekday")
     weeks_back = F.floor((F.datediff(F.lit(cutoff), "flight_date") - 1) / 7)
     before = daily.where(F.col("flight_date") < cutoff).withColumn("weekday", F.dayofweek("flight_date"))
     return before.withColumns(

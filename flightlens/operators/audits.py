@@ -36,7 +36,8 @@ def unknown_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
         .union(airports.select(F.explode(F.lit(["origin", "dest"])), "iata_code"))
         .toDF("listed_for", "suggested_code")
     )
-    same_column, listed_code = F.col("column_name") == F.col("listed_for"), F.col("suggested_code")
+    same_column = F.col("column_name") == F.col("listed_for")
+    listed_code = F.col("suggested_code")
     unknown = codes.join(listed, same_column & (F.col("code") == listed_code), "anti")
     return unknown.join(listed, same_column & (F.upper(F.trim("code")) == listed_code), "left").drop("listed_for")
 
@@ -53,7 +54,9 @@ def cause_splits(flights: DataFrame) -> DataFrame:
         F.greatest(*(or_zero(cause) != 0 for cause in CAUSES)).alias("has_cause"),
         cause_minutes().alias("explained"),
     )
-    late, has_cause, adds_up = F.col("late"), F.col("has_cause"), F.col("explained") == F.col("arr_delay")
+    late = F.col("late")
+    has_cause = F.col("has_cause")
+    adds_up = F.col("explained") == F.col("arr_delay")
     return judged.groupBy("carrier").agg(
         F.count_if(late).alias("late_flights"),
         F.count_if(late & ~has_cause).alias("unexplained_flights"),

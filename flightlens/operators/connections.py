@@ -59,8 +59,11 @@ def _movements(flights: DataFrame) -> DataFrame:
 
 def _departures_and_probes(movements: DataFrame, min_layover: int, max_layover: int, transfer: int) -> DataFrame:
     """Departures in every slice whose arrivals they may serve, and two signed probes per arrival."""
-    time, count, zero = F.col("time"), F.col("count"), F.lit(0).cast("bigint")
-    opens, closes = min_layover * MICROS_PER_MINUTE, max_layover * MICROS_PER_MINUTE
+    time = F.col("time")
+    count = F.col("count")
+    zero = F.lit(0).cast("bigint")
+    opens = min_layover * MICROS_PER_MINUTE
+    closes = max_layover * MICROS_PER_MINUTE
     actual = time + F.col("delay").cast("bigint") * MICROS_PER_MINUTE
     ready = actual + transfer * MICROS_PER_MINUTE
 
@@ -86,7 +89,8 @@ def _in_schedule_order(points: DataFrame, spare_mins: int) -> DataFrame:
     whole = Window.partitionBy(*_SLICE).orderBy("scheduled")
     so_far = whole.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leaves, delay = F.col("leaves"), F.col("delay").cast("bigint")
+    leaves = F.col("leaves")
+    delay = F.col("delay").cast("bigint")
 
     # A miss needs an arrival that is later than the departure by more than the shortest layover spares.
     latest_arrival = F.max(F.when(~leaves, delay)).over(whole)
@@ -108,7 +112,8 @@ def _count_missed(placed: DataFrame) -> DataFrame:
     departure meets each later probe in exactly one block: that of this bit's ``level`` and the bits
     above it. Level -1 only carries each probe's connections along.
     """
-    level, leaves = F.col("level"), F.col("leaves")
+    level = F.col("level")
+    leaves = F.col("leaves")
     takes_part = F.when(level < 0, F.col("connections") != 0).otherwise((F.getbit("position", level) == 0) == leaves)
     blocks = (
         placed.withColumn("level", F.explode(F.sequence(F.lit(-1), F.col("levels") - 1)))

@@ -101,7 +101,8 @@ def feed_default_audit(records: DataFrame) -> DataFrame:
         **{f"default_{end}_time": _scheduled_clock(end).isNull() for end in _LEGS},
         **{f"default_{end}_delay": F.isnull(f"{end}_delay") for end in _LEGS},
     }
-    stated, readable = stated_values(records, ("iata", "delay", "scheduled")), F.col("is_valid")
+    stated = stated_values(records, ("iata", "delay", "scheduled"))
+    readable = F.col("is_valid")
     return stated.groupBy(F.col("fetched_at").cast("date").alias("fetch_date")).agg(
         F.count("*").alias("records"),
         F.count_if(~readable).alias("unreadable"),

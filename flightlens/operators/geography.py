@@ -51,7 +51,8 @@ def distance_band_punctuality(flights: DataFrame, airports: DataFrame, band_km:
 
 def route_block_times(flights: DataFrame) -> DataFrame:
     """Scheduled and flown gate-to-gate minutes per route, with overnight arrivals on their true date."""
-    departure, arrival = F.col("dep_timestamp"), F.col("arrival")
+    departure = F.col("dep_timestamp")
+    arrival = F.col("arrival")
     timed = (
         flights.where(is_completed() & all_known("origin", "dest", "dep_timestamp", "arr_timestamp"))
         .withColumn("arrival", scheduled_arrival())

@@ -17,7 +17,8 @@ def events_to_flights(events: DataFrame, *keep: str) -> DataFrame:
 
     Times are cut to the minute and causes are estimated; nothing is repaired.
     """
-    departure, arrival = F.col("event_time"), F.col("arrival_time")
+    departure = F.col("event_time")
+    arrival = F.col("arrival_time")
     derived = {
         "flight_date": departure.cast("date"),
         "origin_city": F.lit(LIVE_ORIGIN_CITY),

@@ -95,7 +95,8 @@ def _link(runs: DataFrame, group: list[str], keep_outer: bool = False) -> DataFr
         }
     )
 
-    linked, next_linked = F.col("linked"), F.lead("linked").over(order)
+    linked = F.col("linked")
+    next_linked = F.lead("linked").over(order)
     needed = linked | next_linked | (F.col("legs") > 1)
     if keep_outer:
         needed = needed | (F.col("last_leg") == 1) | next_linked.isNull()

@@ -80,7 +80,8 @@ def region_kpis(routes: DataFrame, region_airports: DataFrame) -> DataFrame:
     def weighted(measure: str) -> Column:
         return F.try_divide(F.sum(F.col(measure) * F.col("total_flights")), F.sum("total_flights"))
 
-    delay, not_on_time = weighted("avg_arr_delay"), 100 - weighted("on_time_arrival_pct")
+    delay = weighted("avg_arr_delay")
+    not_on_time = 100 - weighted("on_time_arrival_pct")
     rows = routes_by_region(measured, region_airports).unionByName(regions, allowMissingColumns=True)
     return rows.groupBy("region").agg(
         or_zero(F.sum("total_flights")).alias("total_flights"),

@@ -50,7 +50,8 @@ def _lowest_tickets(contenders: DataFrame, tie_breakers: list[str]) -> DataFrame
 
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     """All rows with a ``ticket`` from 0 to 1. Identical rows are numbered, so that they draw independently."""
-    copies, first = F.col("copies"), F.col("first_copy")
+    copies = F.col("copies")
+    first = F.col("first_copy")
     distinct = rows.groupBy(*rows.columns).agg(
         F.count("*").alias("copies"), F.xxhash64(F.lit(seed), *rows.columns).alias("row_hash")
     )

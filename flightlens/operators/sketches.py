@@ -19,7 +19,9 @@ def delay_percentiles(flights: DataFrame, keys: Sequence[str], percents: Sequenc
     It is smaller and faster to merge than a quantile sketch, and its rank error is 0.
     """
     histogram = flights.where(all_known("arr_delay") & is_completed()).groupBy(*keys, "arr_delay").count()
-    group, count, delay = Window.partitionBy(*keys), F.sum("count"), F.col("arr_delay")
+    group = Window.partitionBy(*keys)
+    count = F.sum("count")
+    delay = F.col("arr_delay")
     cumulative = histogram.withColumns({"reached": count.over(group.orderBy(delay)), "flights": count.over(group)})
     return cumulative.groupBy(*keys, "flights").agg(
         *(F.min(F.when(100 * F.col("reached") >= p * F.col("flights"), delay)).alias(f"p{p}") for p in percents),

@@ -13,6 +13,7 @@ from flightlens.session import run_together
 from flightlens.sources.archive import read_as, read_for_parsing
 from flightlens.sources.feed import read_feed_files
 from flightlens.storage import files
+from flightlens.storage.parquet import write_parquet
 from flightlens.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,9 +46,7 @@ def scan_feed_records(records: DataFrame, output_path: str) -> DataFrame:
     """
     unreadable_text = F.when(~F.col("is_valid"), F.col("record_json"))
     scanned = stated_values(records).withColumn("unreadable_text", unreadable_text).drop("record_json")
-    scanned.write.partitionBy("is_valid").parquet(output_path)
-    stored = records.sparkSession.read.schema(scanned.schema).parquet(output_path)
-    return stored.select(*scanned.columns).drop("unreadable_text")
+    return write_parquet(scanned, output_path, partition_by="is_valid").drop("unreadable_text")
 
 
 def load_feed(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import is_cancelled
 from flightlens.operators.log_cleaning import clean_flight_log, line_fault
-from flightlens.schemas import FLIGHTS, LOG_LINES, ddl
+from flightlens.schemas import FLIGHTS, LOG_LINES
 from flightlens.sources.flight_log import read_log_files, split_log_lines
 from flightlens.storage import files
 from flightlens.storage.external import ExternalTable
+from flightlens.storage.parquet import write_parquet
 from flightlens.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -30,7 +31,9 @@ def process_flight_logs(
     """
     files.require_outside(spark, input_path, replaced=output_path)
     flights = clean_flight_log(read_log_files(spark, input_path), roll_overnight)
-    return _write_flights(flights, output_path, by_day)
+    if by_day:
+        return write_parquet(flights.hint("rebalance", "flight_date"), output_path, "overwrite", "flight_date")
+    return write_parquet(flights, output_path, "overwrite")
 
 
 def quarantine_log_lines(lines: DataFrame, output_path: str) -> DataFrame:
@@ -41,8 +44,7 @@ def quarantine_log_lines(lines: DataFrame, output_path: str) -> DataFrame:
     """
     judged = split_log_lines(lines).select(*LOG_LINES, line_fault().alias("reason"))
     judged = judged.withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
-    judged.write.partitionBy("verdict").parquet(output_path)
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(output_path)
+    stored = write_parquet(judged, output_path, partition_by="verdict")
     return stored.where(F.col("verdict") == "quarantined").select("file_id", "line_no", "reason", "line")
 
 
@@ -51,7 +53,7 @@ def load_external_table(flights: DataFrame, staging_path: str, target: ExternalT
 
     Raises :class:`ReconciliationError` if any day's counts differ. A retry starts over and doubles nothing.
     """
-    staged = _write_flights(flights, staging_path)
+    staged = write_parquet(flights.select(*FLIGHTS), staging_path, "overwrite")
     target.replace(staged)
 
     arrived = target.read(flights.sparkSession).select("flight_date", "cancelled", "arr_delay", "dep_timestamp")
@@ -72,10 +74,3 @@ def load_external_table(flights: DataFrame, staging_path: str, target: ExternalT
         raise ReconciliationError(f"{target} differs from the staged rows: {mismatch}")
     logger.info("Loaded %s from %s", target, staging_path)
     return days
-
-
-def _write_flights(flights: DataFrame, path: str, by_day: bool = False) -> DataFrame:
-    flights = flights.select(*FLIGHTS)
-    writer = flights.hint("rebalance", "flight_date").write.partitionBy("flight_date") if by_day else flights.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return flights.sparkSession.read.schema(ddl(FLIGHTS)).parquet(path).select(*FLIGHTS)

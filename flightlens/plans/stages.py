@@ -54,7 +54,8 @@ def run_stages(
 
 
 def _attempt(name: str, stage: Callable[[], str | None], retries: int, wait_seconds: float) -> StageOutcome:
-    started, attempts = time.monotonic(), 0
+    started = time.monotonic()
+    attempts = 0
     while True:
         attempts += 1
         try:

@@ -13,6 +13,7 @@ from flightlens.models import airport_profiles, arrival_delays, cause_shares, la
 from flightlens.models.additive import AdditiveModel
 from flightlens.operators.sketches import service_sketches
 from flightlens.storage import files
+from flightlens.storage.parquet import write_parquet
 from flightlens.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def cluster_airports(flights: DataFrame, airports: DataFrame, output_path: str,
     """Group airports by their daily shape, store the groups' ``centres``, and return the airports."""
     profiles = materialize(airport_profiles.departure_profiles(flights, airports))
     assigned = airport_profiles.assign_clusters(profiles, clusters)
-    centres = _store(airport_profiles.cluster_centres(assigned), f"{output_path}/centres")
+    centres = write_parquet(airport_profiles.cluster_centres(assigned), f"{output_path}/centres")
     return airport_profiles.with_distance(assigned, centres)
 
 
@@ -48,19 +49,14 @@ def forecast_traffic(
     """Forecast daily departures from the cutoff on, using only earlier dates, and store the ``forecast``."""
     daily = materialize(traffic_forecast.daily_departures(flights, airports))
     decay = traffic_forecast.fit_decay(daily, cutoff)
-    stored = _store(traffic_forecast.forecast(daily, cutoff, days, decay), f"{output_path}/forecast")
+    stored = write_parquet(traffic_forecast.forecast(daily, cutoff, days, decay), f"{output_path}/forecast")
     _report(traffic_forecast.evaluate(stored), output_path, decay=decay)
     return stored
 
 
 def store_service_sketches(flights: DataFrame, output_path: str) -> DataFrame:
     """Store a sketch of distinct services per airport and month, from which any period can be answered."""
-    return _store(service_sketches(flights), f"{output_path}/sketches")
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(service_sketches(flights), f"{output_path}/sketches")
 
 
 def _report(quality: DataFrame, folder: str, **settings: float) -> None:

@@ -49,7 +49,8 @@ def feed_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load airlines and airports from CSV files, and return the rows of both stored tables."""
-    paths, warehouse = replay_dimension_files(spark, data_dir), empty_warehouse(spark)
+    paths = replay_dimension_files(spark, data_dir)
+    warehouse = empty_warehouse(spark)
     load_dimensions(spark, paths["airlines"], paths["airports"], warehouse.path)
 
     def listing(dimension: str) -> DataFrame:

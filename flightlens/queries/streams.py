@@ -87,14 +87,16 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight's latest status according to the stream of feed records."""
-    warehouse, records = empty_warehouse(spark), replay_stream(spark, data_dir, "feed_records")
+    warehouse = empty_warehouse(spark)
+    records = replay_stream(spark, data_dir, "feed_records")
     start_status_stream(records, warehouse, interval_seconds=None).awaitTermination()
     return warehouse.table(FLIGHT_STATUS)
 
 
 def stream_feed_live_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live departure with the feed record that confirms its landing, if any."""
-    warehouse, records = empty_warehouse(spark), replay_stream(spark, data_dir, "feed_records")
+    warehouse = empty_warehouse(spark)
+    records = replay_stream(spark, data_dir, "feed_records")
     start_landing_match(_events(spark, data_dir), records, warehouse, interval_seconds=None).awaitTermination()
     return read_matches(warehouse.snapshot())
 

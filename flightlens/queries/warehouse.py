@@ -61,7 +61,8 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole feed job, from pages to exports, and return the carrier-day mart."""
-    warehouse, dimension_files = empty_warehouse(spark), replay_dimension_files(spark, data_dir)
+    warehouse = empty_warehouse(spark)
+    dimension_files = replay_dimension_files(spark, data_dir)
     sync_from_feed(
         spark,
         pages_path=table_path(data_dir, "feed_pages"),
@@ -80,9 +81,11 @@ def daily_log_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_of(spark, data_dir, *DIMENSIONS)
     try:
         refresh_from_logs(spark, replay_log_files(spark, data_dir), warehouse.path, "replay", retry_wait_seconds=1)
-        failed_checks, status = 0, "succeeded"
+        failed_checks = 0
+        status = "succeeded"
     except FailedChecksError as error:
-        failed_checks, status = len(error.failures), "failed"
+        failed_checks = len(error.failures)
+        status = "failed"
     routes = read_mart(warehouse.snapshot(), ROUTES)
     return routes.withColumns({"failed_checks": F.lit(failed_checks), "run_status": F.lit(status)})
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens import schemas
 from flightlens.storage import files
+from flightlens.storage.parquet import read_parquet
 
 ARCHIVE_TABLES = {
     "flight_history": schemas.FLIGHTS,
@@ -27,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files at any path with the declared schema of an archive table."""
     files.require(spark, path, f"{name} table")
-    return spark.read.schema(schemas.ddl(ARCHIVE_TABLES[name])).parquet(path)
+    return read_parquet(spark, ARCHIVE_TABLES[name], path)
 
 
 def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -36,7 +37,8 @@ def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
     Such text packs more than tenfold, so a table of a few files can hold minutes of work for as few
     tasks. Only then are the rows dealt out first; a large table is not shuffled.
     """
-    rows, cores = read_as(spark, path, name), spark.sparkContext.defaultParallelism
+    rows = read_as(spark, path, name)
+    cores = spark.sparkContext.defaultParallelism
     if len(rows.inputFiles()) < cores and files.size_of(spark, path) < cores * _BYTES_PER_TASK:
         return rows.repartition(cores)
     return rows

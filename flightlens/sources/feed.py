@@ -68,7 +68,8 @@ def _with_json_object(rows: DataFrame, source: str, target: str, fields: dict[st
     parsed = F.from_json(framed, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
 
     def only_object(frame: Column) -> Column:
-        items, misfit = frame["items"], frame["misfit"]
+        items = frame["items"]
+        misfit = frame["misfit"]
         one_value = (F.size(items) == 2) & (F.get(items, 1)["end_mark"] == "end")
         # A misfit is bad syntax, or a value of the wrong type that nulls only its own field. A second,
         # untyped parse, which only these few rows get, tells the two apart.

@@ -1,11 +1,12 @@
 """CSV flight logs, from delivered files or from their archived lines. Every field is read as text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.schemas import LOG_FIELDS, ddl
 from flightlens.sources.csv_tables import DOUBLED_QUOTES
 from flightlens.storage import files
+from flightlens.storage.scratch import materialize
 
 _TEXT_FIELDS = ddl(dict.fromkeys(LOG_FIELDS, "string"))
 
@@ -23,6 +24,27 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TEXT_FIELDS).options(header=True, **_DIALECT).csv(path)
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed lines of CSV files, numbered as in an archive. Files count in the order of their paths.
+
+    A large file is still split between tasks: each numbers its own block, and the lengths of the blocks
+    before it give the offset.
+    """
+    files.require(spark, path, "flight logs")
+    block = ["file_path", "file_block_start"]
+    text = spark.read.schema("line string").text(path)
+    position = F.monotonically_increasing_id().alias("position")
+    lines = materialize(text.select(*(f"_metadata.{name}" for name in block), position, "line"))
+
+    length = F.count("*")
+    lines_before = F.sum(length).over(Window.partitionBy("file_path").orderBy("file_block_start")) - length
+    blocks = lines.groupBy(*block).agg(
+        F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
+        (lines_before + 1 - F.min("position")).alias("offset"),
+    )
+    return lines.join(blocks, block).select("file_id", (F.col("position") + F.col("offset")).alias("line_no"), "line")
+
+
 def is_data_line() -> Column:
     """Whether an archived line is neither its file's header nor blank."""
     return (F.col("line_no") != 1) & F.col("line").rlike(r"[^\x00-\x20]")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlens.schemas import DIMENSIONS, LOG_FIELDS
 from flightlens.session import run_together
-from flightlens.sources.archive import read_for_parsing, read_table, table_path
+from flightlens.sources.archive import read_as, read_for_parsing, read_table, table_path
 from flightlens.sources.csv_tables import write_csv_table
 from flightlens.sources.flight_log import is_data_line
 from flightlens.sources.streams import read_stream
@@ -26,6 +26,8 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_MIN_ROWS_PER_PIECE = 10_000
+
 
 def replay_log_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived log lines as headered CSV files, one per task, and return their folder."""
@@ -56,12 +58,15 @@ def replay_dimension_files(spark: SparkSession, data_dir: str) -> dict[str, str]
 def replay_stream(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """An archive table as a stream of about ``batches`` micro-batches.
 
-    A table of enough files is streamed where it lies. One of fewer files is first cut into pieces.
+    A table of enough files is streamed where it lies. One of fewer files is first cut into pieces: as
+    many per batch as there are cores, unless that would make them tiny.
     """
     folder = table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if len(rows.inputFiles()) < batches:
+        batch_rows = math.ceil(rows.count() / batches)
+        pieces = max(1, min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_ROWS_PER_PIECE))
         folder = scratch_folder(spark, name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="append")
-        rows = spark.read.schema(rows.schema).parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(folder, mode="append")
+        rows = read_as(spark, folder, name)
     return read_stream(spark, folder, name, max(1, round(len(rows.inputFiles()) / batches)))

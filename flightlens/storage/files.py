@@ -63,7 +63,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if file_system.exists(location) else OSError(f"Could not publish {path}")
 
 
 class OwnFolder:

@@ -2,7 +2,7 @@
 
 import json
 import threading
-from dataclasses import asdict, dataclass, field
+from dataclasses import KW_ONLY, asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +20,18 @@ class Folder:
     """Parquet files that hold part of a table."""
 
     path: str
+    _: KW_ONLY
+    adopted: bool = False
     # The days on which its rows fall, where that is known.
     days: list[str] | None = None
     # A folder that mixes days is not rewritten when some are replaced; readers filter those out.
     replaced_days: list[str] = field(default_factory=list)
     small: bool = False
 
+    def location(self, root: str) -> str:
+        """The full path. The warehouse's own folders are listed relative to it, so that it can be moved."""
+        return self.path if self.adopted else f"{root}/{self.path}"
+
     def may_hold(self, days: set[str]) -> bool:
         """Whether rows of any of these days can be in the folder."""
         return self.days is None or not days.isdisjoint(self.days)

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.storage.files import OwnFolder
+from flightlens.storage.parquet import write_parquet
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +34,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the table also
     tells Spark its true size, so later joins choose between broadcast and shuffle on facts.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "step"), mode="append")

@@ -9,20 +9,20 @@ They appear together with the data, so a retried job can tell what is already do
 import threading
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.days import falls_on, falls_outside
-from flightlens.schemas import ddl
 from flightlens.storage import files
 from flightlens.storage.manifest import ConcurrentUpdateError, Folder, Manifest, Table, publish_changes, read_manifest
+from flightlens.storage.parquet import read_parquet
 
 # Folders of small appends are merged when this many have piled up.
 MAX_SMALL_FOLDERS = 256
@@ -68,8 +68,9 @@ class Snapshot:
         return self._read(table, table.folders)
 
     def table_days(self, name: str, day_column: str, days: Collection[date]) -> DataFrame:
-        """The rows of some days. Folders of other days are not even listed."""
-        table, wanted = self._described(name), set(map(date.isoformat, days))
+        """The rows of some days. Folders that were written for other days are not even listed."""
+        table = self._described(name)
+        wanted = set(map(date.isoformat, days))
         rows = self._read(table, [folder for folder in table.folders if folder.may_hold(wanted)])
         return rows.where(falls_on(day_column, days))
 
@@ -79,15 +80,18 @@ class Snapshot:
         return self._tables[name]
 
     def _read(self, table: Table, folders: list[Folder]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(table.columns))
+        # Folders that need the same filter share a scan. Adopted ones do not, as they may be partitioned.
+        paths_by_scan = defaultdict(list)
+        for folder in folders:
+            paths_by_scan[folder.adopted, tuple(folder.replaced_days)].append(folder.location(self._root))
+
         scans = []
-        ordered = sorted(folders, key=lambda folder: folder.replaced_days)
-        for replaced_days, alike in groupby(ordered, key=lambda folder: folder.replaced_days):
-            rows = reader.parquet(*(_absolute(self._root, folder) for folder in alike))
+        for (_, replaced_days), paths in paths_by_scan.items():
+            rows = read_parquet(self.spark, table.columns, *paths)
             if replaced_days:
                 rows = rows.where(falls_outside(table.day_column, map(date.fromisoformat, replaced_days)))
             scans.append(rows)
-        return reduce(DataFrame.unionByName, scans) if scans else reader.parquet()
+        return reduce(DataFrame.unionByName, scans) if scans else read_parquet(self.spark, table.columns)
 
 
 class Update(Snapshot):
@@ -105,7 +109,7 @@ class Update(Snapshot):
     def adopt(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Let existing Parquet files be the table's content. They are neither copied nor ever changed."""
         files.require(self.spark, path, f"data for table '{name}'")
-        self._start_anew(name, columns, Folder(files.qualified(self.spark, path)))
+        self._start_anew(name, columns, Folder(files.qualified(self.spark, path), adopted=True))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table, or replace all of its rows."""
@@ -170,8 +174,8 @@ class Update(Snapshot):
         return folder.path.removeprefix(f"{self._root}/")
 
     def _write(self, name: str, rows: DataFrame, small: bool = False, days: list[str] | None = None) -> Folder:
-        folder = Folder(self._new_folder(name), days, small=small)
-        rows.write.parquet(_absolute(self._root, folder), mode="append")
+        folder = Folder(self._new_folder(name), days=days, small=small)
+        rows.write.parquet(folder.location(self._root), mode="append")
         return folder
 
     def _write_by_day(self, name: str, rows: DataFrame, day_column: str) -> list[Folder]:
@@ -230,7 +234,7 @@ class Warehouse:
         return sorted(present - self._folders_in_use(manifest))
 
     def _folders_in_use(self, manifest: Manifest) -> set[str]:
-        paths = (_absolute(self.path, folder) for table in manifest.tables.values() for folder in table.folders)
+        paths = (folder.location(self.path) for table in manifest.tables.values() for folder in table.folders)
         return {path.partition(f"/{_DAY_PARTITION}=")[0] for path in paths}
 
     def _publish(self, update: Update, before: Manifest) -> None:
@@ -239,15 +243,12 @@ class Warehouse:
         except ConcurrentUpdateError:
             update.discard()
             raise
-        now, needed, own = time.monotonic(), self._folders_in_use(published), self._in_use + update.made
+        now = time.monotonic()
+        needed = self._folders_in_use(published)
+        own = self._in_use + update.made
         self._in_use = [folder for folder in own if folder.path in needed]
         self._replaced_at |= {folder: now for folder in own if folder.path not in needed}
         for folder, since in list(self._replaced_at.items()):
             if now - since >= self._retention_seconds:
                 folder.remove()
                 del self._replaced_at[folder]
-
-
-def _absolute(root: str, folder: Folder) -> str:
-    """Written folders are listed relative to the warehouse, so that it can be moved; adopted ones are not."""
-    return folder.path if ":/" in folder.path else f"{root}/{folder.path}"

@@ -16,7 +16,8 @@ DELAY_WINDOWS = "airport_delay_windows"
 DELAY_BURSTS = "delay_bursts"
 STREAM_HEALTH = "stream_health"
 
-WINDOW_LENGTH, WINDOW_SLIDE = "60 minutes", "15 minutes"
+WINDOW_LENGTH = "60 minutes"
+WINDOW_SLIDE = "15 minutes"
 ALERT_FROM_DELAYED = 2
 BURST_GAP_MINS = 60
 LATE_EVENT_SECONDS = 600

@@ -77,13 +77,12 @@ def test_a_named_query_can_be_saved(spark, tmp_path):
 
 def test_history_is_adopted_corrected_repaired_and_published(run, lookups, warehouse, tmp_path, capsys):
     history = write_parquet(tmp_path / "history.parquet", "flight_history", [flight(), flight("JFK-JFK")])
-    correction = {"file_id": 1, "line_no": 2, "line": log_line(arr_delay=25)}
-    lines = write_parquet(tmp_path / "lines.parquet", "flight_log", [correction])
+    corrections = write_log_file(tmp_path / "corrections.csv", log_line(arr_delay=25))
 
     assert run("load-dimensions", **lookups) == 0
     assert run("adopt-history", history=history) == 0
     assert run("export", output=tmp_path / "export") == 1
-    assert run("merge-corrections", lines=lines) == 0
+    assert run("merge-corrections", logs=corrections) == 0
     assert run("repair") == 0
     assert run("build") == 0
     assert run("add-logs", logs=write_log_file(tmp_path / "log.csv", log_line(dest="CDG")), delivery="first") == 0
@@ -91,7 +90,8 @@ def test_history_is_adopted_corrected_repaired_and_published(run, lookups, wareh
     assert run("publish-dashboard", output=tmp_path / "dashboard") == 0
 
     assert rows(warehouse.table(FACTS), "dest", "carrier_delay") == [("CDG", 0), ("LHR", 0), ("LHR", 8)]
-    capsys.readouterr()
+    assert run("report", "routes", region="EU", search="cd") == 0
+    assert "JFK ➔ CDG" in capsys.readouterr().out
     assert run("list-unused") == 0
     assert capsys.readouterr().out.split() == warehouse.unused_folders() != []
 

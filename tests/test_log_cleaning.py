@@ -5,7 +5,7 @@ import pytest
 from flightlens.operators.log_cleaning import clean_flight_log
 from flightlens.plans.logs import process_flight_logs, quarantine_log_lines
 from flightlens.schemas import CAUSES, FLIGHTS
-from flightlens.sources.flight_log import split_log_lines
+from flightlens.sources.flight_log import read_log_lines, split_log_lines
 from tests.builders import MONDAY, SUNDAY, at, log_line, log_lines, write_log_file
 from tests.compare import rows
 
@@ -63,6 +63,21 @@ def test_files_and_archived_lines_give_the_same_flights(spark, tmp_path):
     assert rows(from_files, *CAUSES) == [(0, 0, 0, 0, 0)] * 5
 
 
+def test_the_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
+    delivered = {1: [log_line(flight_num=number) for number in range(200)], 2: ["", log_line(), log_line()]}
+    for file_id, lines in delivered.items():
+        write_log_file(tmp_path / f"day-{file_id}.csv", *lines)
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        numbered = read_log_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    archived = [rows(log_lines(spark, *lines, file_id=file_id)) for file_id, lines in delivered.items()]
+    assert rows(numbered) == archived[0] + archived[1]
+
+
 def test_missing_logs_are_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="flight logs"):
         process_flight_logs(spark, str(tmp_path / "*.csv"), str(tmp_path / "processed"))

@@ -118,6 +118,11 @@ def test_airports_with_the_same_day_share_a_cluster(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/centres"), "airports") == [(1,), (2,)]
 
 
+def test_a_single_profile_is_a_single_cluster(spark, tmp_path):
+    clustered = training.cluster_airports(flights(spark, *[flight()] * 50), airports(spark, "JFK"), str(tmp_path))
+    assert rows(clustered) == [("JFK", 50, 8, 0, 0.0)]
+
+
 def test_each_airport_lies_nearest_its_own_centre(spark, data_dir):
     found = estimates.airport_profile_clusters(spark, data_dir).toPandas().set_index("airport")
     counts = run_sql(
@@ -146,6 +151,16 @@ def test_a_weekly_timetable_is_forecast_without_seeing_the_future(spark, tmp_pat
     assert json.loads((tmp_path / "quality.json").read_text())["baseline_error"] == 50
 
 
+def test_a_day_that_was_loaded_many_times_is_not_forecast_to_repeat(spark, tmp_path):
+    sundays = [flight(flight_date=SUNDAY + timedelta(weeks=week)) for week in range(4)]
+    flown = flights(spark, *sundays, *sundays[-1:] * 999)
+
+    forecast = training.forecast_traffic(flown, airports(spark, "JFK"), SUNDAY + timedelta(28), str(tmp_path), days=1)
+
+    assert forecast.first().baseline_departures == 1000
+    assert forecast.first().predicted_departures <= 3
+
+
 def test_the_forecast_keeps_up_with_last_week_s_traffic(spark, data_dir):
     forecast = estimates.airport_traffic_forecast(spark, data_dir).toPandas()
     errors = forecast.filter(like="_departures").sub(forecast.actual_departures, axis=0).abs().sum(skipna=False)
@@ -168,3 +183,10 @@ def test_a_stormy_day_is_flagged_but_habitual_delay_is_not(spark):
     assert days.count() == 2 * 70 + 1
     flagged = rows(days.where("is_anomaly"), "entity_type", "entity", "flight_date")
     assert flagged == [("airport", "JFK", storm), ("carrier", "AA", storm)]
+
+
+def test_few_days_of_the_sample_are_anomalies(spark, data_dir):
+    days = estimates.delay_anomaly_detection(spark, data_dir).toPandas()
+    assert np.isfinite(days.score).all()
+    assert days.expected_delayed.sum() == pytest.approx(days.delayed_flights.sum(), rel=0.03)
+    assert 0 < days.is_anomaly.mean() < 0.01

@@ -6,6 +6,9 @@ import pytest
 
 from flightlens.plans.checks import FailedChecksError
 from flightlens.plans.stages import run_stages
+from flightlens.queries.warehouse import daily_log_refresh
+from tests.builders import log_line, write_archive
+from tests.compare import rows
 
 
 def test_a_broken_stage_is_retried(warehouse):
@@ -39,3 +42,9 @@ def test_only_a_restart_of_the_same_run_skips_finished_stages(warehouse):
     assert statuses("monday") == ["skipped", "succeeded"]
     assert statuses("tuesday") == ["succeeded", "succeeded"]
     assert statuses(None) == ["succeeded", "succeeded"]
+
+
+def test_a_daily_run_on_clean_logs_succeeds(spark, tmp_path):
+    archive = write_archive(tmp_path, flight_log=[{"file_id": 1, "line_no": 2, "line": log_line()}])
+    routes = daily_log_refresh(spark, archive)
+    assert rows(routes, "total_flights", "failed_checks", "run_status") == [(1, 0, "succeeded")]

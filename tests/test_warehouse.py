@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from flightlens.schemas import FLIGHTS
 from flightlens.storage import warehouse as warehouse_module
+from flightlens.storage.files import publish_text
 from flightlens.storage.manifest import ConcurrentUpdateError
 from flightlens.storage.scratch import scratch_folder, shared_root
 from flightlens.storage.warehouse import MissingTableError, Warehouse
-from tests.builders import MONDAY, SUNDAY, flight, flights, write_parquet
+from tests.builders import MONDAY, SUNDAY, flight, flights
 from tests.compare import rows
 
 
@@ -71,9 +72,11 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
         update.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_replacing_days_rewrites_no_other_rows(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("partition_column", [None, "flight_date"])
+def test_replacing_days_rewrites_no_other_rows(spark, warehouse, tmp_path, partition_column):
     adopted = [flight(flight_date=day, flight_num="old") for day in (None, SUNDAY, MONDAY)]
-    source = write_parquet(tmp_path / "history.parquet", "flight_history", adopted)
+    source = str(tmp_path / "history")
+    flights(spark, *adopted).write.parquet(source, partitionBy=partition_column)
     with warehouse.update() as update:
         update.adopt("flights", source, FLIGHTS)
         for number in ("first", "second"):
@@ -83,7 +86,10 @@ def test_replacing_days_rewrites_no_other_rows(spark, warehouse, tmp_path):
     snapshot = warehouse.snapshot()
     stored = rows(snapshot.table("flights"), "flight_date", "flight_num")
     assert stored == [(None, "old"), (SUNDAY, "late"), (SUNDAY, "second"), (MONDAY, "old")]
-    assert not any(str(SUNDAY) in file for file in snapshot.table_days("flights", "flight_date", [MONDAY]).inputFiles())
+    for day in (SUNDAY, MONDAY):
+        listed = snapshot.table_days("flights", "flight_date", [day]).inputFiles()
+        assert any(f"stored_day={SUNDAY}" in file for file in listed) == (day == SUNDAY)
+    assert snapshot.table("flights").columns == list(FLIGHTS)
     assert spark.read.parquet(source).count() == 3
 
 
@@ -117,11 +123,20 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "probe").startswith(shared_root(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(**settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def test_only_a_local_session_may_make_up_a_scratch_folder():
+    def session(master, **settings):
+        context = Mock(master=master)
+        context.getCheckpointDir.side_effect = [None, "made up"]
+        return Mock(conf=settings, sparkContext=context)
 
-    assert shared_root(cluster_session(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_root(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_root(session("local[2]")) == "made up"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster_session())
+        shared_root(session("yarn"))
+
+
+def test_a_published_file_is_never_replaced(spark, tmp_path):
+    publish_text(spark, f"{tmp_path}/note", "first")
+    with pytest.raises(FileExistsError):
+        publish_text(spark, f"{tmp_path}/note", "second")
+    assert (tmp_path / "note").read_text() == "first"
