@@ -20,6 +20,7 @@ from flightlens.models.features import FEATURES
 from flightlens.storage import files
 from flightlens.storage.parquet import read_parquet
 from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class AdditiveModel:
         for feature in self.features:
             names = [f"{feature}_effect_on_{output}" for output in scores]
             effects = self.effects(rows.sparkSession, feature).toDF(f"feature_{feature}", *names)
-            rows = rows.join(effects, f"feature_{feature}", "left")
+            rows = rows.join(broadcast_if_small(effects), f"feature_{feature}", "left")
             scores = {output: scores[output] + or_zero(name) for output, name in zip(scores, names)}
         if self.logistic:
             scores = {output: 1 / (1 + F.exp(-score)) for output, score in scores.items()}

@@ -14,13 +14,14 @@ from flightlens.operators.marts import add_up
 from flightlens.operators.reports import numbered
 from flightlens.operators.staging import stage_flights
 from flightlens.schemas import CAUSES
+from flightlens.storage.sizes import broadcast_if_small
 
 
 def flight_star(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Every staged flight with its airline's name and its origin airport's details."""
-    named = with_airline_name(stage_flights(flights), airlines)
+    named = with_airline_name(stage_flights(flights), broadcast_if_small(airlines))
     places = {place: f"airport_{place}" for place in ("city", "state", "country")}
-    origins = airports.withColumnsRenamed({"iata_code": "origin_airport", **places})
+    origins = broadcast_if_small(airports).withColumnsRenamed({"iata_code": "origin_airport", **places})
     details = ["airport_name", *places.values(), "latitude", "longitude"]
     return named.join(origins, "origin_airport", "left").select(*named.columns, *details)
 

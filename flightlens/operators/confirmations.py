@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import add_minutes, start_of_minute
 from flightlens.schemas import FLIGHT_KEY
 from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import broadcast_if_small
 
 CONFIRM_WITHIN_MINS = 24 * 60
 
@@ -25,7 +26,7 @@ def confirm_departures(departures: DataFrame, landings: DataFrame, crowded_above
     crowded = landings.groupBy(*_KEY).count().where(F.col("count") > crowded_above)
     if crowded.isEmpty():
         return _by_looking_at_each(departures, landings)
-    crowded = materialize(crowded)
+    crowded = broadcast_if_small(materialize(crowded))
     ordinary = _by_looking_at_each(departures.join(crowded, _KEY, "anti"), landings.join(crowded, _KEY, "anti"))
     busy = _by_sorting(departures.join(crowded, _KEY, "semi"), landings.join(crowded, _KEY, "semi"))
     return ordinary.unionByName(busy)

@@ -12,6 +12,7 @@ from flightlens.functions.clock import start_of_minute
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_cancelled, is_late
 from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import broadcast_if_small
 
 _ROTATION = ["flight_date", "carrier", "flight_num"]
 _LEG_ORDER = ["dep_timestamp", "origin", "dest"]
@@ -36,7 +37,7 @@ def delay_propagation(flights: DataFrame, crowded_above: int = 50_000) -> DataFr
     if crowded.isEmpty():
         chains = _link_whole(flown.join(suspects, _ROTATION, "semi"))
     else:
-        crowded = materialize(crowded)
+        crowded = broadcast_if_small(materialize(crowded))
         ordinary = flown.join(crowded, _ROTATION, "anti").join(suspects, _ROTATION, "semi")
         chains = _link_whole(ordinary).unionByName(_link_piecewise(flown.join(crowded, _ROTATION, "semi")))
     return chains.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import or_zero
 from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import broadcast_if_small
 
 # A row with more copies than this has them numbered by several tasks.
 COPIES_PER_TASK = 100_000
@@ -24,7 +25,7 @@ def stratified_sample(
     # As a struct, a null stratum joins like any other.
     key = F.struct(stratum).alias("stratum_key")
     strata = materialize(rows.groupBy(key).agg(F.count("*").alias("stratum_rows")).withColumn("quota", quota))
-    tickets = _with_tickets(rows, seed).select("*", key).join(strata, "stratum_key")
+    tickets = _with_tickets(rows, seed).select("*", key).join(broadcast_if_small(strata), "stratum_key")
 
     needed = strata.agg(or_zero(F.sum("quota"))).first()[0]
     while True:

@@ -4,6 +4,7 @@ A stored mart keeps its additive totals beside the published columns, so that ne
 in without reading the earlier ones again.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from flightlens.operators.staging import STAGING_VIEW, stage_flights
 from flightlens.session import run_together
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
+logger = logging.getLogger(__name__)
+
 FACTS = "raw_flights"
 
 
@@ -57,8 +60,11 @@ def is_current(snapshot: Snapshot, mart: Mart) -> bool:
 
 
 def read_mart(snapshot: Snapshot, mart: Mart) -> DataFrame:
-    """The published columns of a stored mart."""
-    return snapshot.table(mart.name).select(*mart.columns)
+    """The published columns of a stored mart. One that has fallen behind is still read, with a warning."""
+    stored = snapshot.table(mart.name)
+    if not is_current(snapshot, mart):
+        logger.warning("The fact table has changed since %s was built", mart.name)
+    return stored.select(*mart.columns)
 
 
 def read_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -70,7 +76,7 @@ def read_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
 def register_views(snapshot: Snapshot) -> None:
     """Make the staging view and every stored table available to ``spark.sql`` by name."""
     views = {name: snapshot.table(name) for name in snapshot.table_names()}
-    views |= {mart.name: views[mart.name].select(*mart.columns) for mart in MARTS if mart.name in views}
+    views |= {mart.name: read_mart(snapshot, mart) for mart in MARTS if mart.name in views}
     if FACTS in views:
         views[STAGING_VIEW] = stage_flights(views[FACTS])
     for name, rows in views.items():

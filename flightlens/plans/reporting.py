@@ -36,7 +36,7 @@ class Selection:
         """The congestion mart, to which no filter applies either."""
         return read_mart(self.snapshot, CONGESTION)
 
-    def routes(self) -> DataFrame:
+    def route_rows(self) -> DataFrame:
         """The selected rows of the route mart."""
         mart = read_mart(self.snapshot, ROUTES)
         shown = mart if self.top is None else mart.orderBy(*routes.busiest_first()).limit(self.top)
@@ -51,12 +51,12 @@ class Selection:
 
 
 def _route_table(selection: Selection) -> DataFrame:
-    graded = routes.route_display(selection.routes()).withColumn("status", routes.route_status())
+    graded = routes.route_display(selection.route_rows()).withColumn("status", routes.route_status())
     return graded.orderBy(*routes.busiest_first())
 
 
 def _route_kpis(selection: Selection) -> DataFrame:
-    figures = regions.region_kpis(selection.routes(), selection.region_airports)
+    figures = regions.region_kpis(selection.route_rows(), selection.region_airports)
     return figures.where(F.col("region") == selection.region)
 
 
@@ -68,9 +68,9 @@ REPORTS: dict[str, Callable[[Selection], DataFrame]] = {
     "hourly-profile": lambda selection: reports.hourly_profile(selection.congestion()).orderBy("dep_hour"),
     "routes": _route_table,
     "route-kpis": _route_kpis,
-    "map-lines": lambda selection: routes.route_edges(selection.routes()),
-    "map-points": lambda selection: routes.network_airports(selection.routes()),
-    "corridors": lambda selection: routes.corridor_map(selection.routes()),
+    "map-lines": lambda selection: routes.route_edges(selection.route_rows()),
+    "map-points": lambda selection: routes.network_airports(selection.route_rows()),
+    "corridors": lambda selection: routes.corridor_map(selection.route_rows()),
     "flights": lambda selection: airlines.flight_star(*selection.flights_with("airlines", "airports")),
     "cause-mix": lambda selection: airlines.airline_cause_mix(*selection.flights_with("airlines")),
     "airline-ranking": lambda selection: airlines.airline_delay_ranking(*selection.flights_with("airlines")),

@@ -5,21 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.operators import audits, feed_records, quality
 from flightlens.operators.corrections import FEED_ORDER, LOG_ORDER, reconcile_feed_with_log
 from flightlens.operators.marts import MARTS
-from flightlens.operators.staging import STAGING_VIEW
+from flightlens.operators.staging import STAGING_VIEW, stage_flights
 from flightlens.plans.checks import check_relations
 from flightlens.queries import inputs
-from flightlens.queries.marts import stg_flights
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten not-null checks on the staging view and marts of history, and store the report."""
-    marts = {mart.name: mart.build(*inputs.history_with(spark, data_dir, *mart.lookups)) for mart in MARTS}
-    return check_relations({STAGING_VIEW: stg_flights(spark, data_dir), **marts}, inputs.empty_warehouse(spark))
+    flights = inputs.history(spark, data_dir)
+    # The lookup joins change neither the marts' rows nor a checked column, so they are left out.
+    marts = {mart.name: mart.finish(mart.totals(flights)) for mart in MARTS}
+    return check_relations({STAGING_VIEW: stage_flights(flights), **marts}, inputs.empty_warehouse(spark))
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged flights that fail a not-null check, with enough of each to trace it."""
-    traceable = stg_flights(spark, data_dir).select(
+    traceable = stage_flights(inputs.history(spark, data_dir)).select(
         "flight_date",
         "carrier_code",
         "flight_number",

@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No join in the library carries a broadcast hint. Spark broadcasts a side once it has measured it
-# as small; otherwise it shuffles, and adaptive execution splits the partitions of hot keys.
+# Where neither side of a join is small, adaptive execution splits the partitions of hot keys.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

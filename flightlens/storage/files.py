@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the cluster uses, through Spark's Hadoop client."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in file_system.globStatus(location))
 
 
+def size_of_uri(spark: SparkSession, uri: str) -> int:
+    """The bytes in one file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -79,10 +79,13 @@ def test_a_delivery_is_folded_in_once_without_reading_history(spark, stocked, tm
     assert carrier_days(warehouse) == [(SUNDAY, 3, 30.0), (MONDAY, 1, 0.0)]
 
 
-def test_a_mart_that_fell_behind_is_rebuilt_instead_of_folded(spark, stocked):
+def test_a_mart_that_fell_behind_is_rebuilt_instead_of_folded(spark, stocked, caplog):
     warehouse = stocked(flight())
     facts.fold_delivery(warehouse, "first", flights(spark, flight()), [CARRIER_DAYS])
     facts.append_deliveries(warehouse, {"second": flights(spark, flight())})
+    assert carrier_days(warehouse) == [(SUNDAY, 2, 0.0)]
+    assert "has changed since fct_delays was built" in caplog.text
+
     facts.fold_delivery(warehouse, "third", flights(spark, flight()), [CARRIER_DAYS])
     assert carrier_days(warehouse) == [(SUNDAY, 4, 0.0)]
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from flightlens.queries import analysis, dashboard, ingestion, marts, quality
+from flightlens.storage import sizes
 
 
 @pytest.fixture
@@ -33,10 +34,11 @@ def test_flight_level_views_shuffle_nothing(plan, query):
     assert nodes(plan(query), "Exchange") == 0
 
 
-def test_lookups_are_broadcast_only_while_spark_measures_them_as_small(spark, plan):
-    assert nodes(plan(dashboard.flight_star), "BroadcastHashJoin") == 2
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+def test_lookups_are_broadcast_only_while_their_files_are_small(spark, plan, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
+        assert nodes(plan(dashboard.flight_star), "BroadcastHashJoin") == 2
+        monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 100)
         assert nodes(plan(dashboard.flight_star), "BroadcastHashJoin") == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -13,7 +13,8 @@ STATED = stated_in_sql()
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, tmp_path_factory):
     """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
-    folders = {"sample": data_dir, "awkward": write_awkward_archive(tmp_path_factory.mktemp("awkward"), seed=1)}
+    awkward = write_awkward_archive(tmp_path_factory.mktemp("awkward") / "100% odd", seed=1)
+    folders = {"sample": data_dir, "awkward": awkward}
 
     def compare(name, archive):
         query, sql = STATED[name]
