@@ -110,7 +110,7 @@ def _scan_feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_feed(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact table by the feed and history, repaired."""
-    feed.load_feed(spark, args.feed, args.warehouse, args.history, args.layout)
+    feed.load_feed(spark, args.feed, args.warehouse, args.layout, args.history)
 
 
 def _load_dimensions(spark: SparkSession, args: Namespace) -> None:
@@ -290,7 +290,7 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     load = command("load-feed", _load_feed, "feed", "warehouse")
     load.add_argument("--history", help=_PATHS["history"])
     for options in (scan, load):
-        options.add_argument("--layout", choices=LAYOUTS, default="lines", help="how the files hold records")
+        options.add_argument("--layout", choices=LAYOUTS, required=True, help="how the files hold records")
     command("load-dimensions", _load_dimensions, "airlines", "airports", "warehouse")
     command("adopt-history", _adopt_history, "history", "warehouse")
 

@@ -1,5 +1,8 @@
 """Several reports of one flight: picking the latest, merging it in, and comparing two sources."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 # The columns that tell the later of two reports.
 LOG_ORDER = ("file_id", "line_no")
 FEED_ORDER = ("fetched_at", "record_id")
+LIVE_ORDER = ("received_at", "event_id")
 
 _KEY = list(FLIGHT_KEY)
 
@@ -24,6 +28,26 @@ def latest_reports(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
     return reports.where(all_known(*_KEY)).groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")
 
 
+def best_reports(sources: Sequence[tuple[str, DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """One row per full flight key across overlapping sources, with its ``source`` and number of ``reports``.
+
+    Each source is a name, its flights, and the columns that tell its later report; the most trusted comes
+    first. A flight takes the latest report of its most trusted source. Among reports without an order the
+    longest arrival delay wins, and then the other values, so the choice never depends on row order.
+    """
+    labelled = [
+        flights.select(*FLIGHTS, *order, F.lit(name).alias("source"), F.lit(-place).alias("trust"))
+        for place, (name, flights, order) in enumerate(sources)
+    ]
+    reports = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    deciding = ["trust", *dict.fromkeys(column for _, _, order in sources for column in order), "arr_delay"]
+    others = [column for column in reports.columns if column not in deciding + _KEY]
+    flights = reports.where(all_known(*_KEY)).groupBy(*_KEY).agg(
+        F.max(F.struct(*deciding, *others)).alias("best"), F.count("*").alias("reports")
+    )
+    return flights.select(*_KEY, "best.*", "reports").select(*FLIGHTS, "source", "reports")
+
+
 def label_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``change``: ``updated`` if the flight is among the stored ones, else ``inserted``."""
     known = stored.select(*_KEY).distinct().withColumn("change", F.lit("updated"))

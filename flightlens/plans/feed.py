@@ -53,11 +53,12 @@ def load_feed(
     spark: SparkSession,
     feed_path: str,
     warehouse_path: str,
+    layout: str,
     history_path: str | None = None,
-    layout: str = "lines",
 ) -> int:
     """Replace the fact table by the flattened feed plus history, repaired, and return its row count.
 
+    ``layout`` says how the files hold records, as for ``read_feed_files``. Unreadable records are left out.
     Nothing is deduplicated, so the job is a single pass without a shuffle.
     """
     flights = flatten_feed(read_feed_files(spark, feed_path, layout))

@@ -37,7 +37,7 @@ def sync_from_feed(
         ingest_feed_pages(spark, pages_path, landing_path)
 
     def load_facts() -> str:
-        stored = load_feed(spark, f"{landing_path}/{LANDED}", warehouse_path, history_path, layout="landed")
+        stored = load_feed(spark, f"{landing_path}/{LANDED}", warehouse_path, "landed", history_path)
         return f"{stored} flights"
 
     def check() -> str:

@@ -136,7 +136,9 @@ SELECT *, event_time::DATE AS flight_date, 'Live Hub' AS origin_city, 'Live Dest
 FROM live_flights
 """
 
-LIVE_FLIGHTS_SQL = f"SELECT {FACT_COLUMNS} FROM ({_with_estimated_causes(_LIVE_ROWS)})"
+LIVE_EVENT_FLIGHTS_SQL = _with_estimated_causes(_LIVE_ROWS)
+
+LIVE_FLIGHTS_SQL = f"SELECT {FACT_COLUMNS} FROM ({LIVE_EVENT_FLIGHTS_SQL})"
 
 JUDGED_PAGES_SQL = """
 SELECT *, coalesce(stop_reason = 'empty', true) AS accepted, accepted AND coalesce(page_no < stop_page, true) AS kept

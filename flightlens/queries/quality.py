@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import audits, feed_records, quality
-from flightlens.operators.corrections import FEED_ORDER, LOG_ORDER, reconcile_feed_with_log
+from flightlens.operators.corrections import FEED_ORDER, LIVE_ORDER, LOG_ORDER, best_reports, reconcile_feed_with_log
+from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import MARTS
 from flightlens.operators.staging import STAGING_VIEW, stage_flights
 from flightlens.plans.checks import check_relations
 from flightlens.queries import inputs
+from flightlens.sources.archive import read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,18 @@ def feed_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight in the feed or the logs, and whether their latest reports agree."""
     feed = feed_records.flatten_feed(inputs.unparsed(spark, data_dir, "feed_records"), *FEED_ORDER)
     return reconcile_feed_with_log(feed, inputs.log_flights(spark, data_dir, *LOG_ORDER))
+
+
+def unified_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight once, from its best report in any source, for counts that the sources' overlap cannot inflate."""
+    feed = feed_records.flatten_feed(inputs.unparsed(spark, data_dir, "feed_records"), *FEED_ORDER)
+    live = events_to_flights(read_table(spark, data_dir, "live_flights"), *LIVE_ORDER)
+    # Logs correct history, and both report real causes. The feed comes last, as it may predate the landing.
+    return best_reports(
+        [
+            ("log", inputs.log_flights(spark, data_dir, *LOG_ORDER), LOG_ORDER),
+            ("history", inputs.history(spark, data_dir), ()),
+            ("live", live, LIVE_ORDER),
+            ("feed", feed, FEED_ORDER),
+        ]
+    )

@@ -2,15 +2,17 @@
 
 from flightlens.queries.inputs_sql import (
     CAUSE_SUM,
+    FACT_COLUMNS,
     FEED_FLIGHTS_SQL,
     KEY,
+    LIVE_EVENT_FLIGHTS_SQL,
     LOG_FLIGHTS_SQL,
     each,
     known,
     scanned,
 )
 from flightlens.queries.marts_sql import STG_FLIGHTS_SQL, carrier_days_over, congestion_over, routes_over
-from flightlens.schemas import CAUSES, FLIGHT_KEY
+from flightlens.schemas import CAUSES, FLIGHT_KEY, FLIGHTS
 
 _STAGED_CHECKS = ["flight_number", "carrier_code", "origin_airport", "dest_airport"]
 
@@ -118,3 +120,15 @@ SELECT {KEY}, {each("@.arr_delay AS @_arr_delay, @.cancelled AS @_cancelled", ["
 FROM ({latest_of(FEED_FLIGHTS_SQL, "fetched_at, record_id")}) AS feed
 FULL JOIN ({latest_of(LOG_FLIGHTS_SQL, "file_id, line_no")}) AS log USING ({KEY})
 """
+
+_LATER_OR_GREATER = ["file_id", "line_no", "received_at", "event_id", "fetched_at", "record_id", "arr_delay", *FLIGHTS]
+
+UNIFIED_FLIGHTS_SQL = f"""
+SELECT {FACT_COLUMNS}, source, count(*) OVER (PARTITION BY {KEY}) AS reports
+FROM (SELECT 1 AS choice, 'log' AS source, * FROM ({LOG_FLIGHTS_SQL})
+      UNION ALL BY NAME SELECT 2 AS choice, 'history' AS source, * FROM flight_history
+      UNION ALL BY NAME SELECT 3 AS choice, 'live' AS source, * FROM ({LIVE_EVENT_FLIGHTS_SQL})
+      UNION ALL BY NAME SELECT 4 AS choice, 'feed' AS source, * FROM ({FEED_FLIGHTS_SQL}))
+WHERE {known(*FLIGHT_KEY)}
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY choice, {each("@ DESC NULLS LAST", _LATER_OR_GREATER)}) = 1
+"""

@@ -32,7 +32,8 @@ _EXPORT_COLUMNS = "table_name string, status string, row_count bigint, column_co
 def feed_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed files and history, repaired, and return the fact table."""
     warehouse = empty_warehouse(spark)
-    load_feed(spark, replay_feed_files(spark, data_dir), warehouse.path, table_path(data_dir, "flight_history"))
+    feed_files = replay_feed_files(spark, data_dir)
+    load_feed(spark, feed_files, warehouse.path, "lines", table_path(data_dir, "flight_history"))
     return warehouse.table(FACTS)
 
 

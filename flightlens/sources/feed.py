@@ -19,7 +19,7 @@ LAYOUTS = ("lines", "array", "landed")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_feed_files(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """One row per record in feed files, with its text in ``record_json``.
 
     ``lines`` files hold a record per line, and ``landed`` files are those that the page ingest

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.operators.corrections import LOG_ORDER, best_reports
 from flightlens.operators.log_cleaning import clean_flight_log
 from flightlens.operators.marts import CARRIER_DAYS
 from flightlens.plans import facts
@@ -23,7 +24,7 @@ def test_loading_the_feed_replaces_the_facts_by_repaired_feed_and_history(spark,
     history = write_parquet(tmp_path / "history.parquet", "flight_history", [flight("LHR-LHR")] * 2)
 
     for _ in range(2):
-        assert load_feed(spark, str(tmp_path / "feed.json"), warehouse.path, history) == 3
+        assert load_feed(spark, str(tmp_path / "feed.json"), warehouse.path, "lines", history) == 3
     assert rows(warehouse.table(FACTS), "origin", "dest") == [("JFK", "LHR"), ("LHR", "DXB"), ("LHR", "DXB")]
 
 
@@ -107,3 +108,14 @@ def test_the_latest_correction_replaces_all_stored_rows_of_its_flight(spark, sto
     assert rows(warehouse.table(facts.UNKEYED_CORRECTIONS), "file_id", "line_no") == [(1, 3)]
     facts.merge_corrections(warehouse, log)
     assert rows(warehouse.table(FACTS)) == rows(merged.drop("change"))
+
+
+def test_a_flight_takes_the_latest_report_of_its_most_trusted_source(spark):
+    log = clean_flight_log(split_log_lines(log_lines(spark, log_line(arr_delay=9), log_line(arr_delay=1))))
+    only_stored = [flight(flight_num="200", arr_delay=delay) for delay in (None, 7, 3)]
+    stored = flights(spark, flight(arr_delay=50), flight(dest=None), *only_stored)
+
+    best = best_reports([("log", log, LOG_ORDER), ("history", stored, ())])
+
+    chosen = rows(best, "flight_num", "arr_delay", "source", "reports")
+    assert chosen == [("100", 1, "log", 3), ("200", 7, "history", 3)]

@@ -95,12 +95,12 @@ def test_array_files_and_line_files_give_the_same_flights(spark, tmp_path):
     from_array = rows(flatten_feed(read_feed_files(spark, str(tmp_path / "array.json"), "array")))
 
     assert len(from_array) == 3
-    assert from_array == rows(flatten_feed(read_feed_files(spark, str(tmp_path / "lines.json"))))
+    assert from_array == rows(flatten_feed(read_feed_files(spark, str(tmp_path / "lines.json"), "lines")))
 
 
 def test_missing_or_broken_feed_files_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="feed files"):
-        read_feed_files(spark, str(tmp_path / "absent.json"))
+        read_feed_files(spark, str(tmp_path / "absent.json"), "lines")
     (tmp_path / "cut.json").write_text(f"[{record()}, {{")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_feed_files(spark, str(tmp_path / "cut.json"), "array").collect()

@@ -65,5 +65,6 @@ def test_mangled_records_are_valid_exactly_where_python_finds_an_object(spark, t
 
     judged = rows(stated_values(read_table(spark, archive, "feed_records")), "record_json", "is_valid")
     assert [text for text, is_valid in judged if is_valid != is_json_object(text)] == []
-    replayed = stated_values(read_feed_files(spark, replay_feed_files(spark, archive)), ("iata",), ("airport",))
+    lines = read_feed_files(spark, replay_feed_files(spark, archive), "lines")
+    replayed = stated_values(lines, leg_keys=("iata",), variants=("airport",))
     assert replayed.where("is_valid").count() == sum(map(is_json_object, texts))
