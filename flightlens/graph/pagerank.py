@@ -8,7 +8,7 @@ scores are replaced by the mix of those steps whose changes cancel best (reduced
 """
 
 import math
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -21,6 +21,7 @@ _STEPS_PER_CYCLE = 12
 
 # Extrapolation has no guarantee of converging and plain steps do, so it ends after this many cycles.
 _EXTRAPOLATED_CYCLES = 10
+_MAX_CYCLES = 200
 
 
 def airport_pagerank(
@@ -43,7 +44,7 @@ def airport_pagerank(
 
 def _solve(links: DataFrame, scores: DataFrame, max_residual: float) -> DataFrame:
     """Iterate until one more step would change the scores by at most ``max_residual`` of their sum."""
-    for cycle in count():
+    for cycle in range(_MAX_CYCLES):
         trails = scores.select("airport", F.array("score").alias("trail"))
         for _ in range(_STEPS_PER_CYCLE):
             trails = _step(links, trails)
@@ -56,6 +57,7 @@ def _solve(links: DataFrame, scores: DataFrame, max_residual: float) -> DataFram
         scores = trails.select("airport", mixed.alias("score"))
         if math.sqrt(nodes * abs(mix @ overlaps @ mix)) <= max_residual * total:
             return scores
+    raise RuntimeError("PageRank did not converge; lower the damping or raise the tolerance")
 
 
 def _step(links: DataFrame, trails: DataFrame) -> DataFrame:

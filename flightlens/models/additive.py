@@ -1,14 +1,13 @@
 """An additive model of categorical features: a baseline, plus one learned effect per feature value.
 
-Features are fitted one after another, from coarse to fine, each to what the earlier ones left
-unexplained. That is gradient boosting with one Newton step per feature, and every step is a
-``groupBy``. The flights are read once, into *cells* of equal features, which are about as many as
-the timetable has entries. The model is a table of effects per feature, so scoring is a few joins that
-stay in generated code, and a null or unseen value simply has no effect.
+Features are fitted one after another, from coarse to fine. A value's effect is the gap between what its
+flights did and what the earlier features predicted for them, so every step is a ``groupBy``. The flights
+are read once, into *cells* of equal features, which are about as many as the timetable has entries.
+The model is a table of effects per feature. Scoring is a few joins that stay in generated code, and a
+null or unseen value simply has no effect.
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -22,6 +21,13 @@ from flightlens.storage.parquet import read_parquet
 from flightlens.storage.scratch import materialize
 from flightlens.storage.sizes import broadcast_if_small
 
+# Flights of one cell say much the same, so its weight levels off towards this many. A flight that was
+# loaded a million times then cannot outvote the rest of the timetable.
+_FULL_CELL_WEIGHT = 1000
+
+# Keeps the log-odds of a certainty finite.
+_TINY = 1e-12
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -67,22 +73,24 @@ def fit(
     targets: Mapping[str, Column],
     path: str,
     logistic: bool,
-    shrinkage: float,
+    prior_flights: float,
 ) -> None:
     """Learn the ``targets``, named as the outputs will be, and store the model in a new folder.
 
-    ``shrinkage`` pulls every effect towards 0. It stays the same as data grows, so rare values are
-    tamed and common ones speak for themselves.
+    Each value starts with ``prior_flights`` imagined flights that behave as predicted. That tames the
+    effects of rare values and lets common ones speak for themselves.
     """
-    observed = [F.sum(target.cast("double")).alias(f"observed_{output}") for output, target in targets.items()]
-    cells = materialize(flights.groupBy(*map(_feature_column, features)).agg(F.count("*").alias("flights"), *observed))
-    count, *totals = cells.agg(F.sum("flights"), *(F.sum(f"observed_{output}") for output in targets)).fillna(0).first()
-
-    baselines = {output: _baseline(total, count, logistic) for output, total in zip(targets, totals)}
-    model = AdditiveModel(path, logistic, baselines, features=[])
+    weight = (F.count("*") / (1 + F.count("*") / _FULL_CELL_WEIGHT)).alias("weight")
+    observed = [F.avg(target.cast("double")).alias(f"observed_{output}") for output, target in targets.items()]
+    cells = materialize(flights.groupBy(*map(_feature_column, features)).agg(weight, *observed))
+
+    # The baseline leans on a single neutral flight, which keeps it finite whatever the data.
+    neutral = F.lit(0.5 if logistic else 0.0)
+    overall = cells.agg(*(_score(_smoothed(output, neutral, 1), logistic).alias(output) for output in targets))
+    model = AdditiveModel(path, logistic, baselines=overall.first().asDict(), features=[])
     for feature in features:
         values = model.apply(cells).groupBy(F.col(f"feature_{feature}").alias("value"))
-        effects = values.agg(*(_newton_step(output, logistic, shrinkage) for output in targets))
+        effects = values.agg(*(_effect(output, logistic, prior_flights).alias(output) for output in targets))
         effects.where(F.col("value").isNotNull()).write.parquet(f"{path}/effects/{feature}")
         model = replace(model, features=[*model.features, feature])
     files.publish_text(flights.sparkSession, f"{path}/model.json", json.dumps(asdict(model)))
@@ -92,13 +100,17 @@ def _feature_column(feature: str) -> Column:
     return FEATURES[feature]().cast("string").alias(f"feature_{feature}")
 
 
-def _baseline(total: float, count: int, logistic: bool) -> float:
-    """The overall mean, or its log-odds. Half a flight on either side keeps those finite."""
-    return math.log((total + 0.5) / (count - total + 0.5)) if logistic else total / max(count, 1)
+def _effect(output: str, logistic: bool, prior_flights: float) -> Column:
+    predicted = F.sum(F.col("weight") * F.col(output)) / F.sum("weight")
+    return _score(_smoothed(output, predicted, prior_flights), logistic) - _score(predicted, logistic)
+
+
+def _smoothed(output: str, prior: Column, prior_flights: float) -> Column:
+    """The observed mean over a group of cells and some imagined flights at the ``prior`` value."""
+    observed = or_zero(F.sum(F.col("weight") * F.col(f"observed_{output}")))
+    return (observed + prior_flights * prior) / (or_zero(F.sum("weight")) + prior_flights)
 
 
-def _newton_step(output: str, logistic: bool, shrinkage: float) -> Column:
-    flights = F.col("flights")
-    predicted = F.col(output)
-    information = flights * predicted * (1 - predicted) if logistic else flights
-    return (F.sum(F.col(f"observed_{output}") - flights * predicted) / (F.sum(information) + shrinkage)).alias(output)
+def _score(mean: Column, logistic: bool) -> Column:
+    """A mean on the scale on which effects add up."""
+    return F.log((mean + _TINY) / (1 - mean + _TINY)) if logistic else mean

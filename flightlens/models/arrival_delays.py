@@ -23,11 +23,11 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return known.where(F.col("flight_date") < cutoff), known.where(F.col("flight_date") >= cutoff)
 
 
-def train(flights: DataFrame, model_path: str, shrinkage: float = 3) -> None:
+def train(flights: DataFrame, model_path: str, prior_flights: float = 3) -> None:
     """Learn from flights that have both delays, and store the model."""
     change = F.col("arr_delay").cast("double") - F.col("dep_delay")
     tamed = F.least(F.greatest(change, F.lit(-_MAX_CHANGE_MINS)), F.lit(_MAX_CHANGE_MINS))
-    fit(flights, ("carrier", "route"), {"change": tamed}, model_path, logistic=False, shrinkage=shrinkage)
+    fit(flights, ("carrier", "route"), {"change": tamed}, model_path, logistic=False, prior_flights=prior_flights)
 
 
 def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return late.where(teaches), late.where(~teaches)
 
 
-def train(flights: DataFrame, model_path: str, shrinkage: float = 5) -> None:
+def train(flights: DataFrame, model_path: str, prior_flights: float = 25) -> None:
     """Learn from late arrivals whose causes are observed, and store the model."""
     features = ("hour", "lost_at_gate", "carrier", "origin", "service")
     fractions = {cause_column(cause, "share"): _fraction(cause) for cause in CAUSES}
-    fit(flights, features, fractions, model_path, logistic=True, shrinkage=shrinkage)
+    fit(flights, features, fractions, model_path, logistic=True, prior_flights=prior_flights)
 
 
 def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return known.where(F.col("flight_date") < cutoff), known.where(F.col("flight_date") >= cutoff)
 
 
-def train(flights: DataFrame, model_path: str, shrinkage: float = 10) -> None:
+def train(flights: DataFrame, model_path: str, prior_flights: float = 50) -> None:
     """Learn from flights that have ``is_late``, and store the model."""
     features = ("hour", "weekday", "carrier", "origin", "route", "service")
-    fit(flights, features, {"late_probability": F.col("is_late")}, model_path, logistic=True, shrinkage=shrinkage)
+    outcome = {"late_probability": F.col("is_late")}
+    fit(flights, features, outcome, model_path, logistic=True, prior_flights=prior_flights)
 
 
 def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:

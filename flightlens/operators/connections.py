@@ -86,9 +86,9 @@ def _in_schedule_order(points: DataFrame, spare_mins: int) -> DataFrame:
     A departure is scheduled by a probe's time exactly if its position is the lower one. ``levels`` is
     the number of bits in the slice's positions, or 0 for a point that can be part of no miss.
     """
-    whole = Window.partitionBy(*_SLICE).orderBy("scheduled")
-    so_far = whole.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    schedule = Window.partitionBy(*_SLICE).orderBy("scheduled")
+    so_far = schedule.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = schedule.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaves = F.col("leaves")
     delay = F.col("delay").cast("bigint")
 
@@ -114,15 +114,16 @@ def _count_missed(placed: DataFrame) -> DataFrame:
     """
     level = F.col("level")
     leaves = F.col("leaves")
-    takes_part = F.when(level < 0, F.col("connections") != 0).otherwise((F.getbit("position", level) == 0) == leaves)
+    bit = F.getbit("position", level)
+    takes_part = F.when(level < 0, F.col("connections") != 0).when(leaves, bit == 0).otherwise(bit == 1)
     blocks = (
         placed.withColumn("level", F.explode(F.sequence(F.lit(-1), F.col("levels") - 1)))
         .where(takes_part)
         .withColumn("block", F.call_function("shiftright", F.col("position"), level + 1))
     )
     # Probes sort ahead of departures of the same instant: leaving just as the passenger is ready is no miss.
-    gone = Window.partitionBy(*_SLICE, "level", "block").orderBy("actual", "leaves")
-    gone = gone.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    as_flown = Window.partitionBy(*_SLICE, "level", "block").orderBy("actual", "leaves")
+    gone = as_flown.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return blocks.select(
         "hub",
         "carrier",

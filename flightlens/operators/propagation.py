@@ -1,4 +1,4 @@
-"""Knock-on delay along the legs that one flight number flies in a day.
+"""Knock-on delay along the legs that one flight number flies in a day, its *rotation*.
 
 The unit of work is a *run*: consecutive legs that pass delay on. Every leg starts as a run of its own,
 and linking neighbours gives longer runs. Runs can be linked piecewise, which is what lets a crowded
@@ -30,7 +30,7 @@ def delay_propagation(flights: DataFrame, crowded_above: int = 50_000) -> DataFr
     rotations = flown.groupBy(*_ROTATION).agg(
         F.count("*").alias("rows"), F.max("dep_delay").alias("dep_delay"), F.max("arr_delay").alias("arr_delay")
     )
-    # Few rotations have both a late arrival and a late departure, and only they need to be sorted.
+    # Only a rotation with both a late arrival and a late departure can hold a chain and needs sorting.
     suspects = materialize(rotations.where((F.col("rows") > 1) & is_late("dep_delay") & is_late("arr_delay")))
     crowded = suspects.where(F.col("rows") > crowded_above)
 

@@ -75,6 +75,27 @@ def test_cause_shares_are_learned_from_observed_causes_only(spark, tmp_path):
     assert shares.weather_share[0] > 0.7 and shares.security_share[0] < 0.01
 
 
+def test_a_rare_cause_that_is_common_in_one_large_group_is_not_overestimated(spark, tmp_path):
+    usual = flight(causes=(40, 0, 0, 0, 0), arr_delay=40)
+    screened = flight(causes=(20, 0, 0, 20, 0), arr_delay=40, dep_timestamp=at("05:00"))
+    flown = [usual | {"flight_num": str(number)} for number in range(30_000)] + [screened] * 600
+    asked = screened | {"flight_date": MONDAY}
+
+    scored = training.train_flight_model(flights(spark, *flown, asked), "cause_shares", MONDAY, str(tmp_path))
+
+    assert scored.first().security_share == pytest.approx(0.5, abs=0.03)
+
+
+def test_a_flight_that_was_loaded_many_times_does_not_outvote_the_others(spark, tmp_path):
+    timetable = [flight(flight_num=str(number), arr_delay=30 * (number % 5 == 0)) for number in range(20_000)]
+    copies = [flight(flight_num="copied", arr_delay=30)] * 20_000
+    flown = flights(spark, *timetable, *copies, flight(flight_num="new", flight_date=MONDAY))
+
+    scored = training.train_flight_model(flown, "late_arrivals", MONDAY, str(tmp_path))
+
+    assert scored.first().late_probability == pytest.approx(0.2, abs=0.05)
+
+
 def test_the_classifier_ranks_held_out_flights(spark, data_dir):
     scored = estimates.late_arrival_classifier(spark, data_dir).toPandas()
     assert scored.late_probability.between(0, 1).all()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import CARRIER_DAYS, MARTS
 from flightlens.plans.build import FACTS, read_mart
 from flightlens.plans.dashboard import live_summary, streamed_count
@@ -16,7 +17,7 @@ from flightlens.streaming.events import EVENTS, start_event_stream
 from flightlens.streaming.feed_status import FLIGHT_STATUS, SKIPPED_RECORDS, start_status_stream
 from flightlens.streaming.landings import read_matches, start_landing_match
 from flightlens.streaming.live_marts import start_live_refresh
-from tests.builders import MONDAY, at, event, flight, record, sighting, write_archive, write_parquet
+from tests.builders import MONDAY, airlines, at, event, flight, record, sighting, write_archive, write_parquet
 from tests.compare import rows
 
 
@@ -60,6 +61,21 @@ def test_after_each_batch_the_marts_equal_a_full_build(stocked, events):
             assert rows(read_mart(snapshot, mart)) == rows(rebuilt)
 
 
+def test_a_mart_also_runs_as_a_streaming_aggregate_across_restarts(spark, events, tmp_path):
+    for number, delay in enumerate((10, 30)):
+        stream = events.deliver(event(number, at("08:00"), arr_delay=delay))
+        mart = CARRIER_DAYS.build(events_to_flights(stream), airlines(spark, AA="Alpha"))
+        sink = mart.writeStream.outputMode("complete").format("memory").queryName("streamed_mart")
+        sink.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert rows(spark.table("streamed_mart"), "airline_name", "avg_arr_delay_mins") == [("Alpha", 20.0)]
+
+
+def test_events_may_arrive_as_json_lines(spark, warehouse, events):
+    (events.folder / "1.json").write_text('{"event_id": 1, "event_time": "2024-01-07T08:15:42.5", "arr_delay": 20}')
+    catch_up(start_live_refresh, read_stream(spark, str(events.folder), "live_flights", 1, "json"), warehouse, ())
+    assert rows(warehouse.table(FACTS), "dep_time", "dep_timestamp", "carrier_delay") == [("0815", at("08:15"), 6)]
+
+
 def test_a_batch_that_was_published_just_before_a_crash_is_not_doubled(stocked, events):
     warehouse = stocked()
     catch_up(start_live_refresh, events.deliver(event(1, at("08:00"))), warehouse, [CARRIER_DAYS])
