@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import add_minutes, start_of_minute
+from flightlens.operators.hot_keys import HotKeys
 from flightlens.schemas import FLIGHT_KEY
-from flightlens.storage.scratch import materialize
-from flightlens.storage.sizes import broadcast_if_small
 
 CONFIRM_WITHIN_MINS = 24 * 60
 
@@ -23,13 +22,11 @@ def confirm_departures(departures: DataFrame, landings: DataFrame, crowded_above
     more than ``crowded_above`` reports are sorted instead, to the same result.
     """
     departures = departures.distinct()
-    crowded = landings.groupBy(*_KEY).count().where(F.col("count") > crowded_above)
-    if crowded.isEmpty():
-        return _by_looking_at_each(departures, landings)
-    crowded = broadcast_if_small(materialize(crowded))
-    ordinary = _by_looking_at_each(departures.join(crowded, _KEY, "anti"), landings.join(crowded, _KEY, "anti"))
-    busy = _by_sorting(departures.join(crowded, _KEY, "semi"), landings.join(crowded, _KEY, "semi"))
-    return ordinary.unionByName(busy)
+    crowded = HotKeys.among(landings.groupBy(*_KEY).count(), _KEY, crowded_above)
+    confirmed = _by_looking_at_each(crowded.outside(departures), crowded.outside(landings))
+    if crowded:
+        confirmed = confirmed.unionByName(_by_sorting(crowded.inside(departures), crowded.inside(landings)))
+    return confirmed
 
 
 def _is_in_time(landing: Column) -> Column:

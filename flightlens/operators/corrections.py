@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import or_zero
+from flightlens.operators.hot_keys import HotKeys
 from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 
 # The columns that tell the later of two reports.
@@ -55,9 +56,14 @@ def label_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     return labelled.select(*FLIGHTS, "change")
 
 
-def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+def much_repeated_flights(stored: DataFrame, above: int) -> HotKeys:
+    """The flight keys that are stored more than ``above`` times."""
+    return HotKeys.among(stored.groupBy(*_KEY).count(), _KEY, above)
+
+
+def apply_corrections(stored: DataFrame, corrections: DataFrame, repeated: HotKeys) -> DataFrame:
     """Each correction replaces all stored rows of its flight, or is added. Other rows stay."""
-    return stored.join(corrections, _KEY, "anti").select(*FLIGHTS).unionByName(corrections.select(*FLIGHTS))
+    return repeated.join(stored, corrections, "anti").select(*FLIGHTS).unionByName(corrections.select(*FLIGHTS))
 
 
 def reconcile_feed_with_log(feed: DataFrame, log: DataFrame) -> DataFrame:

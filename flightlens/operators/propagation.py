@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import start_of_minute
 from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_cancelled, is_late
+from flightlens.operators.hot_keys import HotKeys
 from flightlens.storage.scratch import materialize
-from flightlens.storage.sizes import broadcast_if_small
 
 _ROTATION = ["flight_date", "carrier", "flight_num"]
 _LEG_ORDER = ["dep_timestamp", "origin", "dest"]
@@ -28,18 +28,15 @@ def delay_propagation(flights: DataFrame, crowded_above: int = 50_000) -> DataFr
     flown = flights.where(~is_cancelled() & all_known(*_ROTATION, *_LEG_ORDER))
     flown = flown.select(*_ROTATION, *_LEG_ORDER, "dep_delay", "arr_delay")
     rotations = flown.groupBy(*_ROTATION).agg(
-        F.count("*").alias("rows"), F.max("dep_delay").alias("dep_delay"), F.max("arr_delay").alias("arr_delay")
+        F.count("*").alias("count"), F.max("dep_delay").alias("dep_delay"), F.max("arr_delay").alias("arr_delay")
     )
     # Only a rotation with both a late arrival and a late departure can hold a chain and needs sorting.
-    suspects = materialize(rotations.where((F.col("rows") > 1) & is_late("dep_delay") & is_late("arr_delay")))
-    crowded = suspects.where(F.col("rows") > crowded_above)
-
-    if crowded.isEmpty():
-        chains = _link_whole(flown.join(suspects, _ROTATION, "semi"))
-    else:
-        crowded = broadcast_if_small(materialize(crowded))
-        ordinary = flown.join(crowded, _ROTATION, "anti").join(suspects, _ROTATION, "semi")
-        chains = _link_whole(ordinary).unionByName(_link_piecewise(flown.join(crowded, _ROTATION, "semi")))
+    suspects = materialize(rotations.where((F.col("count") > 1) & is_late("dep_delay") & is_late("arr_delay")))
+    crowded = HotKeys.among(suspects, _ROTATION, crowded_above)
+
+    chains = _link_whole(crowded.outside(flown).join(suspects, _ROTATION, "semi"))
+    if crowded:
+        chains = chains.unionByName(_link_piecewise(crowded.inside(flown)))
     return chains.select(
         *_ROTATION,
         (F.col("last_leg") - F.col("legs") + 1).cast("int").alias("first_leg"),

@@ -15,7 +15,13 @@ from flightlens.functions.days import days_of, falls_outside
 from flightlens.functions.nulls import all_known, same_keys
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import is_cancelled, is_late
-from flightlens.operators.corrections import LOG_ORDER, apply_corrections, label_corrections, latest_reports
+from flightlens.operators.corrections import (
+    LOG_ORDER,
+    apply_corrections,
+    label_corrections,
+    latest_reports,
+    much_repeated_flights,
+)
 from flightlens.operators.marts import MARTS, Mart
 from flightlens.operators.repairs import repair_flights, repaired_rows
 from flightlens.plans.build import FACTS, add_flights
@@ -91,11 +97,12 @@ def repair_facts(warehouse: Warehouse) -> DataFrame:
     return changed
 
 
-def merge_corrections(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+def merge_corrections(warehouse: Warehouse, log: DataFrame, crowded_above: int = 50_000) -> DataFrame:
     """Upsert the latest report of each flight in a cleaned log, rewriting only the days that it names.
 
     ``log`` needs ``file_id`` and ``line_no``; its rows without a full key are kept aside. Returns the
     merged fact table with each row's ``change``: ``updated``, ``inserted`` or ``unchanged``.
+    Flights that are stored more than ``crowded_above`` times are matched without being shuffled.
     """
     reports = materialize(log.select(*LOG_ORDER, *FLIGHTS))
     has_key = all_known(*FLIGHT_KEY)
@@ -103,11 +110,12 @@ def merge_corrections(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         update.replace(UNKEYED_CORRECTIONS, reports.where(~has_key))
         stored = update.table_days(FACTS, "flight_date", days)
+        repeated = much_repeated_flights(stored, crowded_above)
         corrections = update.replace(LAST_CORRECTIONS, label_corrections(latest_reports(reports, LOG_ORDER), stored))
-        merged = update.replace_days(FACTS, "flight_date", days, apply_corrections(stored, corrections))
+        merged = update.replace_days(FACTS, "flight_date", days, apply_corrections(stored, corrections, repeated))
 
     other_days = update.table(FACTS).where(falls_outside("flight_date", days))
-    labelled = merged.join(corrections.select(*FLIGHT_KEY, "change"), list(FLIGHT_KEY), "left")
+    labelled = repeated.join(merged, corrections.select(*FLIGHT_KEY, "change"), "left")
     return other_days.unionByName(labelled, allowMissingColumns=True).fillna("unchanged", subset=["change"])
 
 

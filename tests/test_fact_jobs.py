@@ -91,15 +91,18 @@ def test_a_mart_that_fell_behind_is_rebuilt_instead_of_folded(spark, stocked, ca
     assert carrier_days(warehouse) == [(SUNDAY, 4, 0.0)]
 
 
-def test_the_latest_correction_replaces_all_stored_rows_of_its_flight(spark, stocked):
-    warehouse = stocked(flight(), flight(), *[flight(flight_num="200")] * 2, flight(flight_date=None, flight_num="5"))
+@pytest.mark.parametrize("crowded_above", [1, 1000])
+def test_the_latest_correction_replaces_all_stored_rows_of_its_flight(spark, stocked, crowded_above):
+    twice = [flight(), flight(flight_num="200"), flight(flight_num=None)] * 2
+    warehouse = stocked(*twice, flight(flight_date=None, flight_num="5"))
     later = log_lines(spark, log_line(arr_delay=2), log_line(arr_delay=""), file_id=2)
     earlier = log_lines(spark, log_line(flight_num="300"), log_line(carrier=""), log_line(arr_delay=1))
     log = clean_flight_log(split_log_lines(later.union(earlier)))
 
-    merged = facts.merge_corrections(warehouse, log)
+    merged = facts.merge_corrections(warehouse, log, crowded_above)
 
     assert rows(merged, "flight_num", "arr_delay", "change") == [
+        *[(None, 0, "unchanged")] * 2,
         ("100", None, "updated"),
         *[("200", 0, "unchanged")] * 2,
         ("300", 0, "inserted"),
