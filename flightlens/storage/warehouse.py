@@ -231,7 +231,13 @@ class Warehouse:
         manifest = read_manifest(self.spark, self.path)
         parents = [f"{self.path}/{name}" for name in manifest.tables]
         present = {f"{parent}/{child}" for parent in parents for child in files.names_in(self.spark, parent)}
-        return sorted(present - self._folders_in_use(manifest))
+        adopted = [f"{one.path}/" for table in manifest.tables.values() for one in table.folders if one.adopted]
+
+        def holds_adopted_files(path: str) -> bool:
+            full = f"{files.qualified(self.spark, path)}/"
+            return any(source.startswith(full) or full.startswith(source) for source in adopted)
+
+        return sorted(path for path in present - self._folders_in_use(manifest) if not holds_adopted_files(path))
 
     def _folders_in_use(self, manifest: Manifest) -> set[str]:
         paths = (folder.location(self.path) for table in manifest.tables.values() for folder in table.folders)

@@ -12,7 +12,7 @@ from flightlens.storage.files import publish_text
 from flightlens.storage.manifest import ConcurrentUpdateError
 from flightlens.storage.scratch import scratch_folder, shared_root
 from flightlens.storage.warehouse import MissingTableError, Warehouse
-from tests.builders import MONDAY, SUNDAY, flight, flights
+from tests.builders import MONDAY, SUNDAY, flight, flights, write_parquet
 from tests.compare import rows
 
 
@@ -119,6 +119,13 @@ def test_only_a_run_s_own_replaced_folders_are_removed(spark, warehouse):
     assert warehouse.table("numbers").count() == 4
 
 
+def test_adopted_files_inside_the_warehouse_are_never_called_unused(warehouse):
+    source = write_parquet(f"{warehouse.path}/flights/history/1.parquet", "flight_history", [flight()])
+    with warehouse.update() as update:
+        update.adopt("flights", source, FLIGHTS)
+    assert warehouse.unused_folders() == []
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "probe").startswith(shared_root(spark))
 
