@@ -2,12 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.storage.files import OwnFolder
 from flightlens.storage.parquet import write_parquet
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -21,10 +26,21 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders taken inside the block when it ends. Nothing may read them afterwards."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the Spark application."""
+    """A new, empty shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
     folder = OwnFolder(spark, shared_root(spark), f"flightlens-{label}")
-    folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.path
 
 

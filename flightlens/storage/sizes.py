@@ -9,6 +9,14 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 _MAX_BROADCAST_FILES = 200
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table, or a selection from one, is read from files small enough to send everywhere."""
+    sources = stored.inputFiles()
+    if not 0 < len(sources) <= _MAX_BROADCAST_FILES:
+        return False
+    return sum(files.size_of_uri(stored.sparkSession, source) for source in sources) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table, or a selection from one, for broadcast if its files are small.
 
@@ -16,8 +24,4 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     are off. A larger table, or one that is not read from files, is left to Spark: that means a shuffle,
     in which adaptive execution splits the hot keys.
     """
-    sources = stored.inputFiles()
-    if not 0 < len(sources) <= _MAX_BROADCAST_FILES:
-        return stored
-    size = sum(files.size_of_uri(stored.sparkSession, source) for source in sources)
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
