@@ -7,6 +7,7 @@ its positions at once, and files the pairs that this creates under their own ran
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -14,16 +15,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from flightlens.llm.batches import as_blobs, as_lists, from_blobs, offsets_of, text_or_empty, with_computed
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-# What byte-level tokenizers take for a word; no merge crosses from one into the next.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# What byte-level tokenizers take for a word, in letters, numbers and spaces. No merge crosses into the next.
+_WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CHARACTER_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
 # The bytes that a byte-level vocabulary writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _TEXT_BYTES_PER_INDEX = 8 * 2**20
@@ -107,6 +110,16 @@ def _is_plain_byte_level(spec: dict) -> bool:
     return model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and not any(unsupported)
 
 
+def _word_pattern() -> re.Pattern:
+    """The pattern of a word. Regex engines differ in their Unicode version, so the classes come from ``tokenizers``."""
+    characters = np.r_[:0xD800, 0xE000:0x40000].astype("<u4").tobytes().decode("utf-32-le")
+    classes = {}
+    for name, pattern in _CHARACTER_CLASSES.items():
+        runs = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters)
+        classes[name] = "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+    return re.compile(_WORD.format(**classes))
+
+
 class _PairIndex:
     """The positions at which each rank's pair stood when it was filed, to be taken out by ascending rank."""
 
@@ -138,7 +151,8 @@ class _Encoder:
         self._ranks = np.append(pairs.argsort(), _NONE).astype(np.int32)
         self._pairs = np.append(np.sort(pairs), np.iinfo(np.int64).max)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._word = _word_pattern()
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         # A space after a visible ASCII character always starts a word, so the slow pattern only sees distinct spans.
@@ -157,14 +171,14 @@ class _Encoder:
         spans = spans.to_numpy(zero_copy_only=False)
         has_added = self._added.search(" ".join(spans))
         words, offsets = [], [0]
-        for found in map(self._words_and_added if has_added else _WORD.findall, spans):
+        for found in map(self._words_and_added if has_added else self._word.findall, spans):
             words += found
             offsets.append(len(words))
         return pa.array(words, pa.string()).dictionary_encode(), np.array(offsets)
 
     def _words_and_added(self, span: str) -> Iterator[str]:
         parts = self._added.split(span)
-        return chain.from_iterable([part] if n % 2 else _WORD.findall(part) for n, part in enumerate(parts))
+        return chain.from_iterable([part] if n % 2 else self._word.findall(part) for n, part in enumerate(parts))
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. In the linked list, a gap stands before and after every word."""
