@@ -1,17 +1,31 @@
 """Bounded, repeatable samples for fitting models."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.storage.scratch import materialize, scratch_scope
+
 
-def bounded_sample(rows: DataFrame, draw: Column, size: Column, max_rows: int, max_size: int) -> DataFrame:
-    """The rows with the lowest ``draw``, as many as fit into ``max_rows`` and a total ``size`` of ``max_size``.
+def bounded_sample(
+    rows: DataFrame, text_col: str, max_rows: int, max_bytes: int, strata: Sequence[Column] | None = None
+) -> DataFrame:
+    """Whole rows, as many as fit into ``max_rows`` and ``max_bytes`` of text, with their ``draw`` added.
 
-    The draw must be a hash of the whole row, so that the sample does not depend on the partitioning and
-    repeated rows count once. A row that alone exceeds ``max_size`` is passed over.
+    The draw is a hash of the row and the lowest are taken, so the partitioning plays no part and repeated rows count
+    once. Each of the ``strata`` gets an equal share of both bounds. A row larger than that share is passed over.
     """
-    drawn = rows.where(size <= max_size).withColumn("draw", draw)
-    lowest = drawn.select("draw", size.alias("size")).distinct().orderBy("draw").limit(max_rows)
-    used = lowest.withColumn("used", F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("draw")))
-    last = used.where(F.col("used") <= max_size).agg(F.max("draw")).first()[0]
-    return drawn.where(F.col("draw") <= F.lit(last)).distinct()
+    strata = strata or [F.lit(True)]
+    max_rows, max_bytes = max_rows // len(strata), max_bytes // len(strata)
+    size = F.octet_length(text_col)
+    drawn = rows.where(size <= max_bytes).withColumn("draw", F.xxhash64(*rows.columns))
+    taken = F.lit(False)
+    with scratch_scope():
+        sizes = materialize(drawn.select("draw", size.alias("size"), F.array(*strata).alias("in_stratum")))
+        for position, stratum in enumerate(strata):
+            lowest = sizes.where(F.col("in_stratum")[position]).distinct().orderBy("draw").limit(max_rows).toArrow()
+            fitting = lowest["draw"].to_numpy()[lowest["size"].to_numpy().cumsum() <= max_bytes]
+            if len(fitting):
+                taken |= stratum & (F.col("draw") <= int(fitting[-1]))
+    return drawn.where(taken).distinct()
