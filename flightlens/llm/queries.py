@@ -3,16 +3,20 @@
 import os
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.bpe import BpeVocabulary, with_decoded_text, with_token_ids
 from flightlens.llm.cross_entropy import cross_entropy_difference
 from flightlens.llm.exact_dedup import DedupIndex, sha256
 from flightlens.llm.jaccard import similar_components
+from flightlens.llm.main_text import train_block_labeller
 from flightlens.llm.mixing import with_copies
 from flightlens.llm.tables import read_corpus_table
 from flightlens.llm.token_counts import with_token_counts, word_pieces_of
+from flightlens.llm.top_k import quantised, top_k_inner_products
+from flightlens.llm.toxicity import ToxicityModel, train_toxicity
+from flightlens.llm.warc import read_warc, write_warc
 from flightlens.llm.words import word_count
 from flightlens.sources.archive import table_path
 from flightlens.storage.scratch import materialize, scratch_folder
@@ -21,6 +25,7 @@ from flightlens.storage.sizes import broadcast_if_small
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_COPIES = 2
+TOXIC_FROM = 0.7
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,6 +64,17 @@ def with_bpe_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels no model may learn. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the folder's labelled documents that are not held out."""
+    labels = materialize(read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).drop("quality").distinct())
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents").join(broadcast_if_small(labels), "doc_id"))
+
+
 def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as of good quality, rather than like the whole corpus."""
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
@@ -92,6 +108,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_components(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, whether that rejects it, and whether its label was held out of training."""
+    scored = toxicity_model(spark, data_dir).with_scores(read_corpus_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and other furniture."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = train_block_labeller(pages).with_main_text(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     return with_bpe_round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from WARC archives in which equal payloads are stored once."""
+    folder = scratch_folder(spark, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner product in steps of 1/1024."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantised("embedding", 1024))
+    return top_k_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
