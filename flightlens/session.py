@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,14 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of Spark's SQL settings for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's SQL settings for the length of a block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -45,5 +48,5 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     Results come in the order of the items. A failure is raised after every job has ended.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
