@@ -57,7 +57,7 @@ class Similarity:
         smaller one there. A shingle that the corpus has only once gives no key.
         """
         size = len(shingles)
-        least = self.least_partner(size)
+        least = max(self.least_partner(size), 1)
         places = np.arange(np.count_nonzero(counts == 1), size - least + 1)
         if len(places):
             early = shingles[np.argsort(counts, kind="stable")[places]]
