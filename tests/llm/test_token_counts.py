@@ -43,7 +43,7 @@ def test_odd_rows_and_clashing_columns(spark):
         (None, 1, 200_001, 0, "extra"),
         (1, 0, 0, 0, "extra"),
         (2, 0, 0, 0, "extra"),
-        *[(3, 3, 7, 1, "extra")] * 2,
+        *[(3, 3, 4 + 1 + 3, 1, "extra")] * 2,
     ]
     assert with_token_counts(documents(spark, []), vocabulary).collect() == []
 
