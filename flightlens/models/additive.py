@@ -21,10 +21,6 @@ from flightlens.storage.parquet import read_parquet
 from flightlens.storage.scratch import materialize
 from flightlens.storage.sizes import broadcast_if_small
 
-# Flights of one cell say much the same, so its weight levels off towards this many. A flight that was
-# loaded a million times then cannot outvote the rest of the timetable.
-_FULL_CELL_WEIGHT = 1000
-
 # Keeps the log-odds of a certainty finite.
 _TINY = 1e-12
 
@@ -80,7 +76,7 @@ def fit(
     Each value starts with ``prior_flights`` imagined flights that behave as predicted. That tames the
     effects of rare values and lets common ones speak for themselves.
     """
-    weight = (F.count("*") / (1 + F.count("*") / _FULL_CELL_WEIGHT)).alias("weight")
+    weight = F.count("*").alias("weight")
     observed = [F.avg(target.cast("double")).alias(f"observed_{output}") for output, target in targets.items()]
     cells = materialize(flights.groupBy(*map(_feature_column, features)).agg(weight, *observed))
 

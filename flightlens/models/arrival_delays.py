@@ -13,9 +13,6 @@ from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_completed
 from flightlens.models.additive import AdditiveModel, fit
 
-# In training, a larger change in the air counts as this many minutes, so that a freak value has little pull.
-_MAX_CHANGE_MINS = 60
-
 
 def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Completed flights with both delays: those before the cutoff, and the rest."""
@@ -26,8 +23,7 @@ def split(flights: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 def train(flights: DataFrame, model_path: str, prior_flights: float = 3) -> None:
     """Learn from flights that have both delays, and store the model."""
     change = F.col("arr_delay").cast("double") - F.col("dep_delay")
-    tamed = F.least(F.greatest(change, F.lit(-_MAX_CHANGE_MINS)), F.lit(_MAX_CHANGE_MINS))
-    fit(flights, ("carrier", "route"), {"change": tamed}, model_path, logistic=False, prior_flights=prior_flights)
+    fit(flights, ("carrier", "route"), {"change": change}, model_path, logistic=False, prior_flights=prior_flights)
 
 
 def predict(model: AdditiveModel, flights: DataFrame) -> DataFrame:

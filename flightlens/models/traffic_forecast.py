@@ -16,10 +16,6 @@ from flightlens.functions.punctuality import is_cancelled
 # Candidate weights of a week relative to the week after it. At 0, only the latest week counts.
 DECAYS = (0.0, 0.2, 0.4, 0.6, 0.75, 0.9)
 
-# A day beyond this multiple of its series' median, such as one that was loaded many times over,
-# is not expected to repeat.
-_FREAK_FACTOR = 3
-
 
 def daily_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The flights that were not cancelled, per listed airport and day with any."""
@@ -72,16 +68,9 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 def _weeks_before(daily: DataFrame, cutoff: date) -> DataFrame:
     """The training days, with their age in weeks and the number of ``weeks`` since the airport's first."""
     airport = Window.partitionBy("airport")
-    series = Window.partitionBy("airport", "weekday")
     weeks_back = F.floor((F.datediff(F.lit(cutoff), "flight_date") - 1) / 7)
     before = daily.where(F.col("flight_date") < cutoff).withColumn("weekday", F.dayofweek("flight_date"))
-    return before.withColumns(
-        {
-            "weeks_back": weeks_back,
-            "weeks": F.max(weeks_back).over(airport) + 1,
-            "credible": F.least("departures", _FREAK_FACTOR * F.median("departures").over(series)),
-        }
-    )
+    return before.withColumns({"weeks_back": weeks_back, "weeks": F.max(weeks_back).over(airport) + 1})
 
 
 def _last_week() -> Column:
@@ -91,5 +80,5 @@ def _last_week() -> Column:
 def _smoothed(decay: float, skip_weeks: int = 0) -> Column:
     """The weighted mean of a series. Weeks without flights have no row, but count through the divisor."""
     age = F.col("weeks_back") - skip_weeks
-    weighted = F.sum(F.when(age >= 0, F.col("credible") * F.pow(decay, age)).otherwise(0))
+    weighted = F.sum(F.when(age >= 0, F.col("departures") * F.pow(decay, age)).otherwise(0))
     return F.try_divide(weighted * (1 - decay), 1 - F.pow(decay, F.max("weeks") - skip_weeks))

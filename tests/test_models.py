@@ -9,6 +9,7 @@ import pytest
 
 from flightlens.functions.causes import FIXED_SHARES
 from flightlens.models import late_arrivals
+from flightlens.models.additive import AdditiveModel
 from flightlens.models.anomalies import delay_anomalies
 from flightlens.plans import training
 from flightlens.queries import estimates, streams
@@ -51,14 +52,18 @@ def test_the_reported_area_under_the_curve_counts_ties_half(spark):
 
 
 def test_each_route_s_gain_in_the_air_is_learned(spark, tmp_path):
-    taught = [flight("A-B", dep_delay=20, arr_delay=10), flight("C-D", arr_delay=10)] * 300
+    taught = [flight("A-B", dep_delay=20, arr_delay=10), flight("C-D", arr_delay=120)] * 1000
     held_out = [flight(route, flight_date=MONDAY, dep_delay=100, arr_delay=-5) for route in ("A-B", "C-D", "E-F")]
-    freak = flight("A-B", dep_delay=-(2**31), arr_delay=2**31 - 1)
-    flown = flights(spark, *taught, freak, *held_out)
 
-    scored = training.train_flight_model(flown, "arrival_delays", MONDAY, str(tmp_path))
+    scored = training.train_flight_model(flights(spark, *taught, *held_out), "arrival_delays", MONDAY, str(tmp_path))
+
+    assert dict(rows(scored, "origin", "predicted_arr_delay")) == pytest.approx({"A": 90, "C": 220, "E": 155}, abs=0.5)
 
-    assert dict(rows(scored, "origin", "predicted_arr_delay")) == pytest.approx({"A": 90, "C": 110, "E": 100}, abs=0.5)
+
+def test_the_most_extreme_delays_give_a_finite_prediction(spark, tmp_path):
+    flown = flights(spark, flight(dep_delay=-(2**31), arr_delay=2**31 - 1), flight(flight_date=MONDAY))
+    scored = training.train_flight_model(flown, "arrival_delays", MONDAY, str(tmp_path))
+    assert np.isfinite(scored.first().predicted_arr_delay)
 
 
 def test_cause_shares_are_learned_from_observed_causes_only(spark, tmp_path):
@@ -86,14 +91,14 @@ def test_a_rare_cause_that_is_common_in_one_large_group_is_not_overestimated(spa
     assert scored.first().security_share == pytest.approx(0.5, abs=0.03)
 
 
-def test_a_flight_that_was_loaded_many_times_does_not_outvote_the_others(spark, tmp_path):
-    timetable = [flight(flight_num=str(number), arr_delay=30 * (number % 5 == 0)) for number in range(20_000)]
-    copies = [flight(flight_num="copied", arr_delay=30)] * 20_000
-    flown = flights(spark, *timetable, *copies, flight(flight_num="new", flight_date=MONDAY))
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_the_baseline_is_the_mean_over_flights_at_any_size(spark, tmp_path, copies):
+    timetable = [flight(flight_num=str(number)) for number in range(1000)] + [flight(arr_delay=30)] * 1000
+    flown = flights(spark, *timetable).selectExpr("*", f"explode(sequence(1, {copies}))")
 
-    scored = training.train_flight_model(flown, "late_arrivals", MONDAY, str(tmp_path))
+    late_arrivals.train(late_arrivals.split(flown, MONDAY)[0], str(tmp_path))
 
-    assert scored.first().late_probability == pytest.approx(0.2, abs=0.05)
+    assert AdditiveModel.load(spark, str(tmp_path)).baselines == {"late_probability": pytest.approx(0, abs=1e-9)}
 
 
 def test_the_classifier_ranks_held_out_flights(spark, data_dir):
@@ -172,14 +177,15 @@ def test_a_weekly_timetable_is_forecast_without_seeing_the_future(spark, tmp_pat
     assert json.loads((tmp_path / "quality.json").read_text())["baseline_error"] == 50
 
 
-def test_a_day_that_was_loaded_many_times_is_not_forecast_to_repeat(spark, tmp_path):
-    sundays = [flight(flight_date=SUNDAY + timedelta(weeks=week)) for week in range(4)]
-    flown = flights(spark, *sundays, *sundays[-1:] * 999)
+def test_an_airport_that_grew_sixfold_is_forecast_at_its_new_size(spark, tmp_path):
+    rng, grown, cutoff = random.Random(0), SUNDAY + timedelta(weeks=8), SUNDAY + timedelta(weeks=13)
+    days = [SUNDAY + timedelta(number) for number in range(15 * 7)]
+    flown = [flight(flight_date=day) for day in days for _ in range((120 if day >= grown else 20) + rng.randint(-5, 5))]
 
-    forecast = training.forecast_traffic(flown, airports(spark, "JFK"), SUNDAY + timedelta(28), str(tmp_path), days=1)
+    training.forecast_traffic(flights(spark, *flown), airports(spark, "JFK"), cutoff, str(tmp_path))
 
-    assert forecast.first().baseline_departures == 1000
-    assert forecast.first().predicted_departures <= 3
+    quality = json.loads((tmp_path / "quality.json").read_text())
+    assert quality["model_error"] <= 1.1 * quality["baseline_error"]
 
 
 def test_the_forecast_keeps_up_with_last_week_s_traffic(spark, data_dir):
