@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import add_minutes, scheduled_arrival
@@ -11,6 +11,7 @@ from flightlens.functions.nulls import all_known
 from flightlens.functions.punctuality import is_completed
 from flightlens.graph.network import flown_routes
 from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import broadcast_if_small
 
 
 def fewest_legs(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -50,27 +51,27 @@ def earliest_arrivals(flights: DataFrame, hub: str | None = None, transfer_mins:
 
     A journey uses completed flights of one flight date with at least ``transfer_mins`` between
     them. The hub defaults to the busiest. All days are searched at once, and each pass follows only
-    the airports whose arrival the last one improved.
+    the airports whose arrival the last one improved, along the legs that could still improve one.
     """
     flown = _as_flown(flights)
     if hub is None:
         busiest = flown.groupBy("origin").count().orderBy(F.desc("count"), "origin").first()
         hub = busiest.origin if busiest else ""
 
-    # Of flights that leave together on a route only the first to land matters, and none back to the hub.
-    useful = flown.where(F.col("dest") != hub).groupBy("flight_date", "origin", "dest", "leaves")
-    legs = materialize(useful.agg(F.min("lands").alias("lands")))
-
     landing = ["flight_date", F.col("dest").alias("airport"), "lands"]
+    legs = flown.where(F.col("dest") != hub).select("flight_date", "origin", "dest", "leaves", "lands")
     first_legs = legs.where(F.col("origin") == hub).select(*landing)
-    onward_legs = legs.where(F.col("origin") != hub)
+    legs = legs.where(F.col("origin") != hub)
 
     reached = _earliest(first_legs.withColumn("earliest_arrival", F.lit(None).cast("timestamp_ntz")))
+    legs = _unbeaten(_still_useful(legs, reached))
     while not reached.where("improved").isEmpty():
+        legs = materialize(legs)
         ready = add_minutes(F.col("earliest_arrival"), transfer_mins).alias("ready")
         waiting = reached.where("improved").select("flight_date", F.col("airport").alias("origin"), ready)
-        caught = onward_legs.join(waiting, ["flight_date", "origin"]).where("leaves >= ready").select(*landing)
-        reached = _earliest(reached.unionByName(caught, allowMissingColumns=True))
+        caught = legs.join(broadcast_if_small(waiting), ["flight_date", "origin"]).where("leaves >= ready")
+        reached = _earliest(reached.unionByName(caught.select(*landing), allowMissingColumns=True))
+        legs = _still_useful(legs, reached)
     return reached.select("flight_date", F.lit(hub).alias("hub"), "airport", "earliest_arrival")
 
 
@@ -84,6 +85,24 @@ def _as_flown(flights: DataFrame) -> DataFrame:
     return flights.where(known & is_completed()).withColumns(times).where("lands > leaves")
 
 
+def _unbeaten(legs: DataFrame) -> DataFrame:
+    """The legs that land before every other one that leaves no earlier on the same day and route."""
+    route = ["flight_date", "origin", "dest"]
+    later = Window.partitionBy(*route).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    fastest = legs.groupBy(*route, "leaves").agg(F.min("lands").alias("lands"))
+    compared = fastest.withColumn("beaten", F.min("lands").over(later) <= F.col("lands"))
+    return compared.where("beaten IS NOT TRUE").drop("beaten")
+
+
+def _still_useful(legs: DataFrame, reached: DataFrame) -> DataFrame:
+    """The legs that land before the best known arrival, and leave after the day's earliest improved one."""
+    open_days = reached.where("improved").groupBy("flight_date").agg(F.min("earliest_arrival").alias("open_from"))
+    known = reached.select("flight_date", F.col("airport").alias("dest"), "earliest_arrival")
+    in_time = legs.join(broadcast_if_small(open_days), "flight_date").where("leaves >= open_from")
+    compared = in_time.join(broadcast_if_small(known), ["flight_date", "dest"], "left")
+    return compared.where("earliest_arrival IS NULL OR lands < earliest_arrival").select(*legs.columns)
+
+
 def _earliest(landings: DataFrame) -> DataFrame:
     """Merge known arrivals with new landings, and mark the airports that ``improved``."""
     known = F.min("earliest_arrival")

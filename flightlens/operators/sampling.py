@@ -10,6 +10,8 @@ from flightlens.storage.sizes import broadcast_if_small
 # A row with more copies than this has them numbered by several tasks.
 COPIES_PER_TASK = 100_000
 
+_ROW = ["stratum_key", "row_hash"]
+
 
 def stratified_sample(
     rows: DataFrame, stratum: str, seed: int, percent: float = 1, at_least: int = 100, margin: float = 2
@@ -19,24 +21,32 @@ def stratified_sample(
     Adds ``stratum_rows`` and a ``weight`` that scales the sample back to the table. Each row holds a
     lottery ticket, a hash of its values and the seed, and the lowest tickets win. Only about ``margin``
     times the needed rows are ranked; should chance leave a stratum short, the margin is doubled.
+    The lottery runs on the hashes alone, and only the winning rows are then fetched.
     """
     size = F.col("stratum_rows")
     quota = F.least(size, F.greatest(F.ceil(size * percent / 100), F.lit(at_least)))
     # As a struct, a null stratum joins like any other.
     key = F.struct(stratum).alias("stratum_key")
     strata = materialize(rows.groupBy(key).agg(F.count("*").alias("stratum_rows")).withColumn("quota", quota))
-    tickets = _with_tickets(rows, seed).select("*", key).join(broadcast_if_small(strata), "stratum_key")
+    # The hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    hashed = rows.select(key, row_hash.alias("row_hash"), F.struct("*").alias("row"))
+    tickets = _tickets(hashed).join(broadcast_if_small(strata), "stratum_key")
 
     needed = strata.agg(or_zero(F.sum("quota"))).first()[0]
     while True:
         contenders = materialize(tickets.where(F.col("ticket") <= margin * F.col("quota") / size))
-        winners = materialize(_lowest_tickets(contenders, rows.columns))
-        if winners.count() == needed:
-            return winners.select(*rows.columns, size, (size / F.col("quota")).alias("weight"))
+        winners = materialize(_lowest_tickets(contenders).groupBy(*_ROW, "stratum_rows", "quota").count())
+        if winners.agg(or_zero(F.sum("count"))).first()[0] == needed:
+            break
         margin *= 2
 
+    fetched = hashed.join(broadcast_if_small(winners), _ROW).groupBy(*winners.columns).agg(F.min("row").alias("row"))
+    drawn = fetched.withColumn("draw", F.explode(F.sequence(F.lit(1), "count")))
+    return drawn.select("row.*", size, (size / F.col("quota")).alias("weight"))
+
 
-def _lowest_tickets(contenders: DataFrame, tie_breakers: list[str]) -> DataFrame:
+def _lowest_tickets(contenders: DataFrame) -> DataFrame:
     """The ``quota`` lowest tickets of each stratum, without sorting any stratum in one task.
 
     Tickets fall into buckets of about √n, whose counts tell how many winners each bucket holds.
@@ -45,17 +55,15 @@ def _lowest_tickets(contenders: DataFrame, tie_breakers: list[str]) -> DataFrame
     contenders = contenders.withColumn("bucket", F.floor(F.col("ticket") * F.sqrt("stratum_rows")))
     ahead = F.sum("count").over(Window.partitionBy("stratum_key").orderBy("bucket")) - F.col("count")
     offsets = contenders.groupBy(*bucket).count().select(*bucket, ahead.alias("ahead"))
-    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy("ticket", *tie_breakers))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy("ticket", "row_hash"))
     return contenders.join(offsets, bucket).withColumn("place", place).where("place <= quota")
 
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """All rows with a ``ticket`` from 0 to 1. Identical rows are numbered, so that they draw independently."""
+def _tickets(hashed: DataFrame) -> DataFrame:
+    """A ``ticket`` from 0 to 1 for every row. Identical rows are numbered, so that they draw independently."""
     copies = F.col("copies")
     first = F.col("first_copy")
-    distinct = rows.groupBy(*rows.columns).agg(
-        F.count("*").alias("copies"), F.xxhash64(F.lit(seed), *rows.columns).alias("row_hash")
-    )
+    distinct = hashed.groupBy(*_ROW).agg(F.count("*").alias("copies"))
     few = distinct.where(copies <= COPIES_PER_TASK).withColumn("first_copy", F.lit(1).cast("bigint"))
     many = (
         distinct.where(copies > COPIES_PER_TASK)
@@ -65,4 +73,4 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     numbers = F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))
     numbered = few.unionByName(many).withColumn("copy", F.explode(numbers))
     ticket = F.xxhash64("row_hash", "copy") / 2.0**64 + 0.5
-    return numbered.select(*rows.columns, ticket.alias("ticket"))
+    return numbered.select(*_ROW, ticket.alias("ticket"))
