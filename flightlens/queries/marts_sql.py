@@ -1,18 +1,23 @@
 """DuckDB SQL for the staging view and the marts, over history or any other relation of flights."""
 
-from flightlens.queries.inputs_sql import NOT_CANCELLED, ON_TIME_PCT, each, rounded
-from flightlens.schemas import CAUSES
+from flightlens.queries.inputs_sql import NOT_CANCELLED, ON_TIME_PCT, rounded
 
-STG_FLIGHTS_SQL = f"""
-SELECT * REPLACE ({each("@ IS NOT DISTINCT FROM 1 AS @", ["is_cancelled", "is_diverted"])})
-FROM flight_history AS staged (
-    flight_date, carrier_code, flight_number, {each("@_airport, @_city", ["origin", "dest"])},
-    {each("scheduled_@_time, @_delay_mins", ["dep", "arr"])}, is_cancelled, is_diverted,
-    {each("@_mins", CAUSES)}, {each("actual_@_timestamp", ["dep", "arr"])})
+STG_FLIGHTS_SQL = """
+SELECT flight_date, carrier AS carrier_code, flight_num AS flight_number,
+       origin AS origin_airport, origin_city, dest AS dest_airport, dest_city,
+       dep_time AS scheduled_dep_time, dep_delay AS dep_delay_mins,
+       arr_time AS scheduled_arr_time, arr_delay AS arr_delay_mins,
+       cancelled IS NOT DISTINCT FROM 1 AS is_cancelled, diverted IS NOT DISTINCT FROM 1 AS is_diverted,
+       carrier_delay AS carrier_delay_mins, weather_delay AS weather_delay_mins, nas_delay AS nas_delay_mins,
+       security_delay AS security_delay_mins, late_aircraft_delay AS late_aircraft_delay_mins,
+       dep_timestamp AS actual_dep_timestamp, arr_timestamp AS actual_arr_timestamp
+FROM flight_history
 """
 
-_FLIGHT_COUNTS = f"""
-count(*) AS total_flights, {each("count(*) FILTER (@ = 1) AS @_flights", ["cancelled", "diverted"])}
+_FLIGHT_COUNTS = """
+count(*) AS total_flights,
+count(*) FILTER (cancelled = 1) AS cancelled_flights,
+count(*) FILTER (diverted = 1) AS diverted_flights
 """
 
 
@@ -20,10 +25,19 @@ def carrier_days_over(flights: str) -> str:
     """The carrier-day mart of a relation."""
     return f"""
     SELECT flight_date, carrier AS carrier_code, {_FLIGHT_COUNTS},
-           {each("count(*) FILTER (@_delay > 15) AS delayed_@_flights_count", ["dep", "arr"])},
-           {each("avg(@_delay) AS avg_@_delay_mins", ["dep", "arr"])},
-           {each("sum(if(arr_delay > 15, @, 0))::BIGINT AS total_@_mins", CAUSES)},
-           {each("avg(@) FILTER (arr_delay > 15) AS avg_@_mins", CAUSES)},
+           count(*) FILTER (dep_delay > 15) AS delayed_dep_flights_count,
+           count(*) FILTER (arr_delay > 15) AS delayed_arr_flights_count,
+           avg(dep_delay) AS avg_dep_delay_mins, avg(arr_delay) AS avg_arr_delay_mins,
+           sum(if(arr_delay > 15, carrier_delay, 0))::BIGINT AS total_carrier_delay_mins,
+           sum(if(arr_delay > 15, weather_delay, 0))::BIGINT AS total_weather_delay_mins,
+           sum(if(arr_delay > 15, nas_delay, 0))::BIGINT AS total_nas_delay_mins,
+           sum(if(arr_delay > 15, security_delay, 0))::BIGINT AS total_security_delay_mins,
+           sum(if(arr_delay > 15, late_aircraft_delay, 0))::BIGINT AS total_late_aircraft_delay_mins,
+           avg(carrier_delay) FILTER (arr_delay > 15) AS avg_carrier_delay_mins,
+           avg(weather_delay) FILTER (arr_delay > 15) AS avg_weather_delay_mins,
+           avg(nas_delay) FILTER (arr_delay > 15) AS avg_nas_delay_mins,
+           avg(security_delay) FILTER (arr_delay > 15) AS avg_security_delay_mins,
+           avg(late_aircraft_delay) FILTER (arr_delay > 15) AS avg_late_aircraft_delay_mins,
            coalesce(airlines.airline_name, carrier) AS airline_name
     FROM {flights} LEFT JOIN airlines ON carrier = airlines.carrier_code
     GROUP BY ALL
@@ -32,15 +46,15 @@ def carrier_days_over(flights: str) -> str:
 
 def routes_over(flights: str) -> str:
     """The route mart of a relation."""
-    end = "@ AS @_airport, " + ", ".join(
-        f"at_@.{detail} AS @_{detail}" for detail in ("airport_name", "city", "state", "latitude", "longitude")
-    )
     return f"""
-    SELECT {each(end, ["origin", "dest"])}, {_FLIGHT_COUNTS},
-           {each("avg(@_delay) AS avg_@_delay", ["dep", "arr"])},
+    SELECT origin AS origin_airport, o.airport_name AS origin_airport_name, o.city AS origin_city,
+           o.state AS origin_state, o.latitude AS origin_latitude, o.longitude AS origin_longitude,
+           dest AS dest_airport, d.airport_name AS dest_airport_name, d.city AS dest_city,
+           d.state AS dest_state, d.latitude AS dest_latitude, d.longitude AS dest_longitude,
+           {_FLIGHT_COUNTS}, avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay,
            {rounded(ON_TIME_PCT, 2)} AS on_time_arrival_pct,
            {rounded("100 * count(*) FILTER (cancelled = 1) / count(*)", 2)} AS cancellation_rate_pct
-    FROM {flights} {each("LEFT JOIN airports AS at_@ ON @ = at_@.iata_code", ["origin", "dest"], " ")}
+    FROM {flights} LEFT JOIN airports AS o ON origin = o.iata_code LEFT JOIN airports AS d ON dest = d.iata_code
     GROUP BY ALL
     """
 
