@@ -13,6 +13,7 @@ from flightlens.operators.marts import MARTS
 from flightlens.operators.quality import control_totals
 from flightlens.operators.regions import WHOLE_NETWORK
 from flightlens.plans import build, checks, dashboard, dimensions, export, facts, feed, logs, refresh, training
+from flightlens.plans.catalog import publish_catalog
 from flightlens.plans.reporting import REPORTS, Selection
 from flightlens.queries import named_queries
 from flightlens.session import build_session
@@ -22,7 +23,7 @@ from flightlens.sources.flight_log import read_log_files, read_log_lines, split_
 from flightlens.sources.regions import read_regions
 from flightlens.sources.streams import FILES_PER_BATCH, read_stream
 from flightlens.storage.external import ExternalTable
-from flightlens.storage.manifest import ConcurrentUpdateError
+from flightlens.storage.pointer import ConcurrentUpdateError
 from flightlens.storage.warehouse import MissingTableError, Warehouse
 from flightlens.streaming import events, feed_status, landings, live_marts, monitors, scoring
 from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS
@@ -46,19 +47,15 @@ _PATHS = {
     "warehouse": "the warehouse folder",
 }
 
-
-class IncompleteExportError(RuntimeError):
-    """Some tables could not be exported."""
-
-
 # Failures that explain themselves, and are reported without a stack trace.
 _EXPECTED_ERRORS = (
     FileNotFoundError,
     ConcurrentUpdateError,
-    IncompleteExportError,
     MissingTableError,
+    build.StaleMartError,
     checks.FailedChecksError,
     dimensions.BadKeyError,
+    export.IncompleteExportError,
     logs.ReconciliationError,
 )
 
@@ -93,7 +90,7 @@ def _quarantine_logs(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_external(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a table in another system by the cleaned logs, and reconcile it."""
-    target = ExternalTable(args.format, args.table, dict(args.option))
+    target = ExternalTable(args.format, args.table, dict(args.option), args.in_catalog)
     return logs.load_external_table(clean_flight_log(read_log_files(spark, args.logs)), args.staging, target)
 
 
@@ -113,6 +110,16 @@ def _load_feed(spark: SparkSession, args: Namespace) -> None:
     feed.load_feed(spark, args.feed, args.warehouse, args.layout, args.history)
 
 
+def _load_arrays(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of delivered flights by the records of JSON array files, with their places there."""
+    feed.load_feed_arrays(spark, args.feed, args.warehouse)
+
+
+def _load_history(spark: SparkSession, args: Namespace) -> None:
+    """Replace the fact table by a copy of Parquet history, laid out by day."""
+    facts.load_history(Warehouse(spark, args.warehouse), args.history)
+
+
 def _load_dimensions(spark: SparkSession, args: Namespace) -> None:
     """Replace the airline and airport tables."""
     dimensions.load_dimensions(spark, args.airlines, args.airports, args.warehouse)
@@ -130,9 +137,10 @@ def _add_logs(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_corrections(spark: SparkSession, args: Namespace) -> None:
-    """Upsert each flight's latest log line into the fact table."""
+    """Upsert each flight's latest log line into the fact table and the marts."""
     log = clean_flight_log(split_log_lines(_log_lines(spark, args)))
-    facts.merge_corrections(Warehouse(spark, args.warehouse), log)
+    merge = facts.correct_and_repair if args.repair else facts.merge_corrections
+    merge(Warehouse(spark, args.warehouse), log)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -153,9 +161,7 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export staging, marts and lookup tables as CSV."""
-    exports = export.export_csv(spark, args.warehouse, args.output)
-    if failed := [one.table_name for one in exports if one.status != "ok"]:
-        raise IncompleteExportError(f"Not exported: {', '.join(failed)}")
+    export.require_complete(export.export_csv(spark, args.warehouse, args.output))
 
 
 def _list_unused(spark: SparkSession, args: Namespace) -> None:
@@ -169,6 +175,11 @@ def _publish_dashboard(spark: SparkSession, args: Namespace) -> None:
     dashboard.publish_dashboard(spark, args.warehouse, args.output)
 
 
+def _publish_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Point named tables in Spark's catalog at the facts, lookup tables and marts."""
+    publish_catalog(Warehouse(spark, args.warehouse).snapshot(), args.namespace)
+
+
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Run the whole feed job, from pages to CSV exports."""
     refresh.sync_from_feed(
@@ -193,7 +204,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     """Append live events to the fact table and keep the marts current."""
     stream = _stream(spark, args, args.events, "live_flights")
     warehouse = Warehouse(spark, args.warehouse)
-    live_marts.start_live_refresh(stream, warehouse, MARTS, args.interval, args.dashboard).awaitTermination()
+    query = live_marts.start_live_refresh(stream, warehouse, MARTS, args.interval, args.dashboard, args.namespace)
+    query.awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -230,7 +242,12 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement on the tables of a warehouse."""
-    build.register_views(Warehouse(spark, args.warehouse).snapshot())
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    build.register_views(snapshot)
+    if snapshot.has(feed_status.STATUS_UPDATES):
+        feed_status.read_status(snapshot).createOrReplaceTempView("flight_status")
+    if snapshot.has(landings.MATCHES):
+        landings.read_matches(snapshot).createOrReplaceTempView("departure_matches")
     return spark.sql(args.statement)
 
 
@@ -283,6 +300,7 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     external = command("load-external", _load_external, "logs", "staging")
     external.add_argument("--format", required=True, help="Spark data source of the target, such as jdbc")
     external.add_argument("--table", required=True, help="the target's name, or its folder")
+    external.add_argument("--in-catalog", action="store_true", help="the name is that of a table in Spark's catalog")
     external.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
 
     command("ingest-pages", _ingest_pages, "pages", "landing")
@@ -291,6 +309,8 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     load.add_argument("--history", help=_PATHS["history"])
     for options in (scan, load):
         options.add_argument("--layout", choices=LAYOUTS, required=True, help="how the files hold records")
+    command("load-arrays", _load_arrays, "feed", "warehouse")
+    command("load-history", _load_history, "history", "warehouse")
     command("load-dimensions", _load_dimensions, "airlines", "airports", "warehouse")
     command("adopt-history", _adopt_history, "history", "warehouse")
 
@@ -298,13 +318,16 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add = command("add-logs", _add_logs, "logs", "warehouse")
     add.add_argument("--delivery", required=True, help="a name that identifies this delivery")
-    _add_line_source(command("merge-corrections", _merge_corrections, "warehouse"))
+    merge = command("merge-corrections", _merge_corrections, "warehouse")
+    merge.add_argument("--repair", action="store_true", help="also repair the facts, in the same step")
+    _add_line_source(merge)
     command("repair", _repair, "warehouse")
     command("build", _build, "warehouse")
     check = command("check", _check, "warehouse")
     check.add_argument("--strict", action="store_true", help="fail instead of warning")
     command("export", _export, "warehouse", "output")
     command("publish-dashboard", _publish_dashboard, "warehouse", "output")
+    command("publish-catalog", _publish_catalog, "warehouse").add_argument("--namespace", required=True)
     command("list-unused", _list_unused, "warehouse")
 
     sync = command("sync", _sync, "pages", "airlines", "airports", "landing", "warehouse", "output")
@@ -336,6 +359,7 @@ def _add_analysis_commands(command: Callable[..., argparse.ArgumentParser]) -> N
 def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     live = command("live", _live, "events", "warehouse")
     live.add_argument("--dashboard", help="folder in which to republish the dashboard after each batch")
+    live.add_argument("--namespace", help="catalog namespace whose tables are to follow each batch")
     monitor = command("monitor", _monitor, "events", "warehouse")
     monitor.add_argument("--model", help="folder of a late_arrivals model to score events with")
     status = command("track-status", _track_status, "records", "warehouse")

@@ -1,24 +1,27 @@
 """Sets of calendar days, by which large tables are updated piecemeal."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows without a date count as a day of their own.
+Day = date | None
 
-def days_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates of a date or timestamp column, in order. The calendar bounds their number."""
-    days = rows.select(F.col(column).cast("date")).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
 
+def days_of(rows: DataFrame, column: str) -> list[Day]:
+    """The distinct dates of a date or timestamp column, in order with None last. The calendar bounds their number."""
+    return sorted((day for (day,) in rows.select(F.col(column).cast("date")).distinct().collect()), key=str)
 
-def falls_on(column: str, days: Iterable[date]) -> Column:
-    """Whether a date or timestamp falls on one of the days."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
 
+def falls_on(column: str, days: Collection[Day]) -> Column:
+    """Whether a date or timestamp falls on one of the days. Never null."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    dated = F.expr(f"CAST(`{column}` AS DATE) IN ({listed})") if listed else F.lit(False)
+    return F.isnull(column) | dated if None in days else F.isnotnull(column) & dated
 
-def falls_outside(column: str, days: Iterable[date]) -> Column:
-    """The opposite of :func:`falls_on`, which includes null."""
-    return F.isnull(column) | ~falls_on(column, days)
+
+def falls_outside(column: str, days: Collection[Day]) -> Column:
+    """The opposite of :func:`falls_on`."""
+    return ~falls_on(column, days)

@@ -7,12 +7,14 @@ from flightlens.functions.causes import cause_minutes
 from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import is_late
+from flightlens.operators.corrections import split_repeated
 from flightlens.schemas import CAUSES, FLIGHT_KEY, FLIGHTS
 
 
 def duplicate_flights(flights: DataFrame) -> DataFrame:
     """Flights that are stored more than once, as a ``copy`` if all rows agree or else a ``conflict``."""
-    versions = flights.where(all_known(*FLIGHT_KEY)).groupBy(*FLIGHTS).agg(F.count("*").alias("copies"))
+    repeated, _ = split_repeated(flights)
+    versions = repeated.groupBy(*FLIGHTS).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*FLIGHT_KEY).agg(
         F.sum("copies").alias("reports"),
         F.count("*").alias("versions"),

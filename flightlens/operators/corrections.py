@@ -10,6 +10,8 @@ from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import or_zero
 from flightlens.operators.hot_keys import HotKeys
 from flightlens.schemas import FLIGHT_KEY, FLIGHTS
+from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import fits_broadcast
 
 # The columns that tell the later of two reports.
 LOG_ORDER = ("file_id", "line_no")
@@ -29,12 +31,26 @@ def latest_reports(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
     return reports.where(all_known(*_KEY)).groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")
 
 
+def split_repeated(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports that may share their full flight key with another, and the rest, which surely do not.
+
+    Only the key columns are shuffled to find out. If the repeated keys are too many to broadcast, sifting would
+    itself shuffle every report, so then all with a full key count as possibly repeated.
+    """
+    has_key = all_known(*_KEY)
+    repeated = materialize(reports.where(has_key).groupBy(*_KEY).count().where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return reports.where(has_key), reports.where(~has_key)
+    return reports.join(F.broadcast(repeated), _KEY, "semi"), reports.join(F.broadcast(repeated), _KEY, "anti")
+
+
 def best_reports(sources: Sequence[tuple[str, DataFrame, tuple[str, ...]]]) -> DataFrame:
     """One row per full flight key across overlapping sources, with its ``source`` and number of ``reports``.
 
     Each source is a name, its flights, and the columns that tell its later report; the most trusted comes
     first. A flight takes the latest report of its most trusted source. Among reports without an order the
     longest arrival delay wins, and then the other values, so the choice never depends on row order.
+    A report without a full key names no flight. It comes back as it is, with ``has_key`` false.
     """
     labelled = [
         flights.select(*FLIGHTS, *order, F.lit(name).alias("source"), F.lit(-place).alias("trust"))
@@ -43,24 +59,21 @@ def best_reports(sources: Sequence[tuple[str, DataFrame, tuple[str, ...]]]) -> D
     reports = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
     deciding = ["trust", *dict.fromkeys(column for _, _, order in sources for column in order), "arr_delay"]
     others = [column for column in reports.columns if column not in deciding + _KEY]
-    flights = reports.where(all_known(*_KEY)).groupBy(*_KEY).agg(
+    repeated, single = split_repeated(reports)
+    flights = repeated.groupBy(*_KEY).agg(
         F.max(F.struct(*deciding, *others)).alias("best"), F.count("*").alias("reports")
     )
-    return flights.select(*_KEY, "best.*", "reports").select(*FLIGHTS, "source", "reports")
+    chosen = flights.select(*_KEY, "best.*", "reports").unionByName(single.withColumn("reports", F.lit(1)))
+    return chosen.select(*FLIGHTS, "source", "reports", all_known(*_KEY).alias("has_key"))
 
 
-def label_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``change``: ``updated`` if the flight is among the stored ones, else ``inserted``."""
-    known = stored.select(*_KEY).distinct().withColumn("change", F.lit("updated"))
+def label_corrections(corrections: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Add ``change``: ``updated`` if the flight is among the distinct stored keys, else ``inserted``."""
+    known = stored_keys.select(*_KEY, F.lit("updated").alias("change"))
     labelled = corrections.join(known, _KEY, "left").fillna("inserted", subset=["change"])
     return labelled.select(*FLIGHTS, "change")
 
 
-def much_repeated_flights(stored: DataFrame, above: int) -> HotKeys:
-    """The flight keys that are stored more than ``above`` times."""
-    return HotKeys.among(stored.groupBy(*_KEY).count(), _KEY, above)
-
-
 def apply_corrections(stored: DataFrame, corrections: DataFrame, repeated: HotKeys) -> DataFrame:
     """Each correction replaces all stored rows of its flight, or is added. Other rows stay."""
     return repeated.join(stored, corrections, "anti").select(*FLIGHTS).unionByName(corrections.select(*FLIGHTS))

@@ -8,7 +8,7 @@ rejected, since it may be incomplete.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.sources.feed import parse_pages
+from flightlens.sources.feed import element_texts, parse_pages
 from flightlens.storage.scratch import materialize
 
 _PAGE_KEY = ["fetch_id", "page_no"]
@@ -40,7 +40,7 @@ def accepted_records(pages: DataFrame, judged: DataFrame) -> DataFrame:
     """One row per record on a kept page, with its ``position`` there and its text in ``record_json``."""
     # Copies are dropped on the join's key, so the bodies cross the network only once.
     kept = pages.dropDuplicates(_PAGE_KEY).join(judged.where("kept"), _PAGE_KEY, "semi")
-    records = F.posexplode("page.data").alias("position", "record_json")
+    records = F.posexplode(element_texts(F.col("page.data"), F.col("body"), "$.data")).alias("position", "record_json")
     return parse_pages(kept).select(*_PAGE_KEY, "fetched_at", records)
 
 

@@ -22,16 +22,21 @@ _LEGS = {"dep": "departure", "arr": "arrival"}
 class FeedDefaults:
     """What a fact row gets where its feed record says nothing."""
 
-    carrier: str = "UA"
-    flight_num: str = "000"
-    origin: str = "ATL"
-    dest: str = "ORD"
+    carrier_from_name: bool = True
+    carrier: str | None = "UA"
+    flight_num: str | None = "000"
+    origin: str | None = "ATL"
+    dest: str | None = "ORD"
     origin_city_suffix: str = " Hub Airport"
     dest_city_suffix: str = " Destination Airport"
     clock: str = "0000"
     delay: int | None = 0
 
 
+# For rows that are to be matched on their flight key, of which no part may then be made up.
+STATED_IDENTIFIERS = FeedDefaults(carrier_from_name=False, carrier=None, flight_num=None, origin=None, dest=None)
+
+
 def stated_values(records: DataFrame, leg_keys: Sequence[str] = LEG_KEYS, variants: Sequence[str] = ()) -> DataFrame:
     """Add ``is_valid`` and what each record states, under flat names such as ``dep_iata``.
 
@@ -69,7 +74,8 @@ def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDe
     """
     readable = stated_values(records, ("iata", "delay", "scheduled"), variants=("airport",)).where("is_valid")
     status = F.col("flight_status")
-    carrier = _first_given("airline_iata", "airline_name", default=defaults.carrier)
+    names = ("airline_iata", "airline_name") if defaults.carrier_from_name else ("airline_iata",)
+    carrier = _first_given(*names, default=defaults.carrier)
     columns = {
         "flight_date": parse_date(F.col("flight_date")),
         "carrier": F.upper(F.substring(carrier, 1, 2)),
@@ -110,7 +116,7 @@ def feed_default_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_given(*columns: str, default: str) -> Column:
+def _first_given(*columns: str, default: str | None) -> Column:
     return F.coalesce(*(non_empty(F.col(column)) for column in columns), F.lit(default))
 
 

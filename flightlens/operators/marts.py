@@ -5,13 +5,14 @@ and rates and joins the lookup tables. Totals add up, so the same definition ser
 folding in of a delivery, and a stream. Every row counts, repeats included, and null keys form groups.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import clock_hour
+from flightlens.functions.days import Day, falls_outside
 from flightlens.functions.numbers import percent
 from flightlens.functions.punctuality import (
     delay_totals,
@@ -106,15 +107,24 @@ class Mart:
     totals: Callable[[DataFrame], DataFrame]
     finish: Callable[..., DataFrame]
     lookups: tuple[str, ...] = ()
+    flight_count: str = "total_flights"
 
     def build(self, flights: DataFrame, *lookups: DataFrame) -> DataFrame:
         """The published mart of the flights: one scan, one shuffle, and joins only after aggregating."""
         return self.finish(self.totals(flights), *lookups).select(*self.columns)
 
     def fold(self, stored: DataFrame, flights: DataFrame) -> DataFrame:
-        """The totals in ``stored`` with those of further flights added."""
+        """The totals in ``stored`` with those of further flights added. Keys left without flights go."""
         added = self.totals(flights)
-        return add_up(stored.select(*added.columns).unionByName(added), *self.keys)
+        return add_up(stored.select(*added.columns).unionByName(added), *self.keys).where(F.col(self.flight_count) > 0)
+
+    def without_days(self, stored: DataFrame, days: Collection[Day], flights: DataFrame) -> DataFrame:
+        """Rows that ``fold`` adds up to the totals in ``stored``, less the ``flights`` of some whole days."""
+        if "flight_date" in self.keys:
+            return stored.where(falls_outside("flight_date", days))
+        removed = self.totals(flights)
+        negated = removed.withColumns({name: -F.col(name) for name in removed.columns if name not in self.keys})
+        return stored.select(*removed.columns).unionByName(negated)
 
 
 CARRIER_DAYS = Mart(
@@ -170,6 +180,7 @@ CONGESTION = Mart(
     ),
     totals=congestion_totals,
     finish=finish_congestion,
+    flight_count="total_scheduled_flights",
 )
 
 MARTS = (CARRIER_DAYS, ROUTES, CONGESTION)

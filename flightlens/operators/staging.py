@@ -1,9 +1,7 @@
 """The staging view: the fact table under the names that analysts use."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightlens.functions.punctuality import is_cancelled, is_diverted
 from flightlens.schemas import CAUSES, FLIGHTS
 
 STAGING_VIEW = "stg_flights"
@@ -31,6 +29,11 @@ def stage_flights(flights: DataFrame) -> DataFrame:
 
     The ``actual_`` timestamps are the stored, scheduled ones: no delay is added to them.
     """
-    typed = flights.select(*(F.col(name).try_cast(data_type) for name, data_type in FLIGHTS.items()))
-    flagged = typed.withColumns({"cancelled": is_cancelled(), "diverted": is_diverted()})
-    return flagged.withColumnsRenamed(STAGED_NAMES)
+    return flights.selectExpr(*staging_expressions())
+
+
+def staging_expressions() -> list[str]:
+    """The staged columns as SQL, which a catalog view can also be defined by."""
+    values = {name: f"try_cast({name} AS {data_type})" for name, data_type in FLIGHTS.items()}
+    values |= {flag: f"{values[flag]} <=> 1" for flag in ("cancelled", "diverted")}
+    return [f"{value} AS {STAGED_NAMES.get(name, name)}" for name, value in values.items()]

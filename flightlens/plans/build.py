@@ -1,22 +1,25 @@
-"""Building the marts of a warehouse from its fact table, and reading what was built.
+"""Storing the fact table by day, keeping the marts in step with it, and reading what was built.
 
-A stored mart keeps its additive totals beside the published columns, so that new flights can be folded
-in without reading the earlier ones again.
+A stored mart keeps its additive totals beside the published columns, so that flights can be folded in or
+taken out without reading the other days again.
 """
 
-import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.functions.days import Day
 from flightlens.operators.marts import MARTS, Mart
 from flightlens.operators.staging import STAGING_VIEW, stage_flights
 from flightlens.session import run_together
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
-logger = logging.getLogger(__name__)
-
 FACTS = "raw_flights"
+FACT_DAY = "flight_date"
+
+
+class StaleMartError(RuntimeError):
+    """The facts or a lookup table have changed since a mart was built."""
 
 
 def build_warehouse(spark: SparkSession, warehouse_path: str) -> None:
@@ -36,13 +39,13 @@ def rebuild_marts(update: Update, marts: Iterable[Mart]) -> None:
     run_together(update.spark, lambda mart: _store(update, mart, mart.totals(flights)), marts)
 
 
-def add_flights(update: Update, flights: DataFrame, marts: Sequence[Mart], small: bool = False) -> DataFrame:
+def add_flights(update: Update, flights: DataFrame, marts: Sequence[Mart]) -> DataFrame:
     """Append flights to the fact table, bring the marts up to date, and return the appended rows.
 
     A mart that was current needs only the new rows. One that had fallen behind is rebuilt.
     """
-    current = [mart for mart in marts if is_current(update, mart)]
-    added = update.append(FACTS, flights, small=small)
+    current = current_marts(update)
+    added = update.append(FACTS, flights, FACT_DAY)
 
     def refresh(mart: Mart) -> None:
         if mart in current:
@@ -54,17 +57,44 @@ def add_flights(update: Update, flights: DataFrame, marts: Sequence[Mart], small
     return added
 
 
-def is_current(snapshot: Snapshot, mart: Mart) -> bool:
-    """Whether the mart is stored and the fact table has not changed since."""
-    return snapshot.has(FACTS) and snapshot.marks.get(f"covers:{mart.name}") == snapshot.revision(FACTS)
+def replace_fact_days(update: Update, days: Collection[Day], flights: DataFrame) -> DataFrame:
+    """Replace the flights of some days, restate the current marts from those days alone, and return the new rows."""
+    current = current_marts(update)
+    before = update.table_days(FACTS, days)
+    after = update.replace_days(FACTS, flights, FACT_DAY, days)
+
+    def restate(mart: Mart) -> None:
+        _store(update, mart, mart.fold(mart.without_days(update.table(mart.name), days, before), after))
+
+    run_together(update.spark, restate, current)
+    return after
+
+
+def relabel_marts(update: Update, marts: Iterable[Mart]) -> None:
+    """Join the marts' stored totals to changed lookup tables, without reading any flight."""
+
+    def relabel(mart: Mart) -> None:
+        _store(update, mart, update.table(mart.name).select(*mart.totals(update.table_days(FACTS, [])).columns))
+
+    run_together(update.spark, relabel, [mart for mart in marts if mart.lookups])
+
+
+def current_marts(snapshot: Snapshot) -> list[Mart]:
+    """The stored marts whose facts and lookup tables have not changed since."""
+    stored = [mart for mart in MARTS if snapshot.has(mart.name)]
+    return [mart for mart in stored if snapshot.marks[f"covers:{mart.name}"] == _revisions(snapshot, mart)]
+
+
+def require_current(snapshot: Snapshot, marts: Iterable[Mart]) -> None:
+    """Raise if any of the marts is stored but has fallen behind."""
+    if stale := [mart.name for mart in marts if snapshot.has(mart.name) and mart not in current_marts(snapshot)]:
+        raise StaleMartError(f"Facts or lookup tables have changed; build again: {', '.join(stale)}")
 
 
 def read_mart(snapshot: Snapshot, mart: Mart) -> DataFrame:
-    """The published columns of a stored mart. One that has fallen behind is still read, with a warning."""
-    stored = snapshot.table(mart.name)
-    if not is_current(snapshot, mart):
-        logger.warning("The fact table has changed since %s was built", mart.name)
-    return stored.select(*mart.columns)
+    """The published columns of a stored mart. One that has fallen behind is refused."""
+    require_current(snapshot, [mart])
+    return snapshot.table(mart.name).select(*mart.columns)
 
 
 def read_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -74,15 +104,19 @@ def read_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 
 def register_views(snapshot: Snapshot) -> None:
-    """Make the staging view and every stored table available to ``spark.sql`` by name."""
-    views = {name: snapshot.table(name) for name in snapshot.table_names()}
-    views |= {mart.name: read_mart(snapshot, mart) for mart in MARTS if mart.name in views}
+    """Make the staging view and every stored table, as they are now, available to ``spark.sql`` by name."""
+    views = {mart.name: read_mart(snapshot, mart) for mart in MARTS if snapshot.has(mart.name)}
+    views |= {name: snapshot.table(name) for name in snapshot.table_names() if name not in views}
     if FACTS in views:
         views[STAGING_VIEW] = stage_flights(views[FACTS])
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
 
+def _revisions(snapshot: Snapshot, mart: Mart) -> list[str]:
+    return [snapshot.described(name).revision for name in (FACTS, *mart.lookups)]
+
+
 def _store(update: Update, mart: Mart, totals: DataFrame) -> None:
     update.replace(mart.name, mart.finish(totals, *map(update.table, mart.lookups)))
-    update.marks[f"covers:{mart.name}"] = update.revision(FACTS)
+    update.marks[f"covers:{mart.name}"] = _revisions(update, mart)

@@ -1,7 +1,6 @@
 """Running the not-null checks and keeping their report."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,18 +22,12 @@ class FailedChecksError(RuntimeError):
 
 
 def check_warehouse(spark: SparkSession, warehouse_path: str, strict: bool = False) -> DataFrame:
-    """Check the warehouse's staging view and stored marts; see :func:`check_relations`."""
-    warehouse = Warehouse(spark, warehouse_path)
-    return check_relations(read_relations(warehouse.snapshot()), warehouse, strict)
-
-
-def check_relations(relations: Mapping[str, DataFrame], warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Run all checks, store the report in the warehouse and return it.
+    """Run all checks on the staging view and the stored marts, store the report and return it.
 
     Failures are logged as a warning. If ``strict``, they raise instead, after the report is stored.
     """
-    with warehouse.update() as update:
-        report = update.replace(QUALITY_REPORT, quality_report(relations))
+    with Warehouse(spark, warehouse_path).update() as update:
+        report = update.replace(QUALITY_REPORT, quality_report(read_relations(update)))
     failures = {f"{row.table_name}.{row.column_name}": row.failures for row in report.where("should_warn").collect()}
     if failures and strict:
         raise FailedChecksError(failures)

@@ -1,5 +1,6 @@
 """Publishing the dashboard's four JSON documents."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from flightlens.operators.marts import CARRIER_DAYS, CONGESTION, ROUTES
 from flightlens.operators.routes import top_routes
 from flightlens.plans.build import read_mart
 from flightlens.schemas import CAUSES
+from flightlens.storage.pointer import move_pointer, read_pointer
 from flightlens.storage.warehouse import Snapshot, Warehouse
 
 # The warehouse mark under which the live stream counts its rows.
@@ -29,21 +31,33 @@ def live_summary(snapshot: Snapshot) -> DataFrame:
 
 
 def publish_dashboard(spark: SparkSession, warehouse_path: str, output_path: str) -> None:
-    """Write one JSON file per document, replacing the folders ``document=<name>`` below ``output_path``.
+    """Write one JSON file per document to a new folder below ``output_path``, and point ``_current`` at it.
 
-    Each holds its ``entries`` in display order, the ``live_streamed_count``, and the
-    ``warehouse_version`` that all four were read from, so that a client can tell they belong together.
+    Readers that follow the pointer always get four documents of one state, also after a crash. Each holds
+    its ``entries`` in display order, the ``live_streamed_count`` and the ``warehouse_version``.
     """
+    version, _ = read_pointer(spark, f"{output_path}/_current")
     snapshot = Warehouse(spark, warehouse_path).snapshot()
     documents = [_as_document(name, entries) for name, entries in _entries(snapshot).items()]
     state = {"warehouse_version": F.lit(snapshot.version), STREAMED_COUNT: F.lit(streamed_count(snapshot))}
     published = reduce(DataFrame.unionByName, documents).withColumns(state)
-    published.write.partitionBy("document").option("partitionOverwriteMode", "dynamic").json(output_path, "overwrite")
+    folder = f"documents-{uuid.uuid4().hex}"
+    published.write.partitionBy("document").json(f"{output_path}/{folder}")
+    move_pointer(spark, f"{output_path}/_current", version, {"folder": folder})
+
+
+def current_documents(spark: SparkSession, path: str) -> str:
+    """The folder whose ``document=<name>`` folders hold the dashboard as last published."""
+    version, pointer = read_pointer(spark, f"{path}/_current")
+    if not version:
+        raise FileNotFoundError(f"No dashboard at {path}")
+    return f"{path}/{pointer['folder']}"
 
 
 def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """The published documents in long form: a row per document, entry and field."""
-    documents = spark.read.schema("entries array<map<string, variant>>, document string").json(path, mode="FAILFAST")
+    reader = spark.read.schema("entries array<map<string, variant>>, document string")
+    documents = reader.json(current_documents(spark, path), mode="FAILFAST")
     entries = documents.select("document", F.posexplode("entries").alias("index", "entry"))
     fields = entries.select("document", "index", F.explode("entry").alias("field", "value"))
     is_text = F.schema_of_variant("value") == "STRING"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.plans.build import current_marts, relabel_marts
 from flightlens.schemas import DIMENSIONS
 from flightlens.session import run_together
 from flightlens.sources.csv_tables import read_dimension_file
@@ -14,15 +15,17 @@ class BadKeyError(ValueError):
 
 
 def load_dimensions(spark: SparkSession, airlines_path: str, airports_path: str, warehouse_path: str) -> None:
-    """Replace both lookup tables from headered CSV. If either is refused, both earlier tables stay."""
+    """Replace both lookup tables from headered CSV, in the marts too. If either is refused, nothing changes."""
     paths = {"airlines": airlines_path, "airports": airports_path}
     with Warehouse(spark, warehouse_path).update() as update:
+        current = current_marts(update)
 
         def load(name: str) -> None:
             loaded = update.replace(name, read_dimension_file(spark, paths[name], DIMENSIONS[name]))
             _require_unique_key(loaded, paths[name])
 
         run_together(spark, load, paths)
+        relabel_marts(update, current)
 
 
 def _require_unique_key(rows: DataFrame, path: str) -> None:

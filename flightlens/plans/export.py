@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.marts import MARTS
 from flightlens.operators.staging import STAGING_VIEW, stage_flights
-from flightlens.plans.build import FACTS, read_mart
+from flightlens.plans.build import FACTS, read_mart, require_current
 from flightlens.schemas import DIMENSIONS
 from flightlens.session import run_together
 from flightlens.sources.csv_tables import read_csv_text, write_csv_table
@@ -20,6 +20,10 @@ from flightlens.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+class IncompleteExportError(RuntimeError):
+    """Some tables could not be exported."""
+
+
 @dataclass(frozen=True)
 class Export:
     """One table's export, ``ok`` or ``failed``. The counts are those of the files as read back."""
@@ -34,11 +38,13 @@ class Export:
 def export_csv(spark: SparkSession, warehouse_path: str, export_path: str) -> list[Export]:
     """Write staging, the marts and the lookup tables to one CSV folder each below ``export_path``.
 
-    All come from one state of the warehouse. A table that cannot be exported does not stop the others.
+    All come from one state of the warehouse, and none is written if a mart has fallen behind the others.
+    A table that cannot be exported does not stop the rest.
     """
     snapshot = Warehouse(spark, warehouse_path).snapshot()
     if not snapshot.version:
         raise FileNotFoundError(f"No warehouse at {warehouse_path}")
+    require_current(snapshot, MARTS)
     readers: dict[str, Callable[[], DataFrame]] = {
         STAGING_VIEW: lambda: stage_flights(snapshot.table(FACTS)),
         **{mart.name: partial(read_mart, snapshot, mart) for mart in MARTS},
@@ -57,6 +63,12 @@ def export_csv(spark: SparkSession, warehouse_path: str, export_path: str) -> li
     return run_together(spark, export, readers)
 
 
+def require_complete(exports: list[Export]) -> None:
+    """Raise unless every table was exported."""
+    if failed := [one.table_name for one in exports if one.status != "ok"]:
+        raise IncompleteExportError(f"Not exported: {', '.join(failed)}")
+
+
 def _write_and_measure(name: str, rows: DataFrame, path: str) -> Export:
     write_csv_table(rows, path)
     exported = read_csv_text(rows.sparkSession, path, rows.columns)

@@ -1,6 +1,7 @@
 """Changing a stored fact table: appending deliveries, repairing rows and merging corrections.
 
-Each job publishes its change, and the table that documents it, in one step.
+Each job publishes its change, and the table that documents it, in one step. Repairs and corrections
+rewrite only the days that they hit, and restate the marts in that same step.
 """
 
 import logging
@@ -15,18 +16,14 @@ from flightlens.functions.days import days_of, falls_outside
 from flightlens.functions.nulls import all_known, same_keys
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import is_cancelled, is_late
-from flightlens.operators.corrections import (
-    LOG_ORDER,
-    apply_corrections,
-    label_corrections,
-    latest_reports,
-    much_repeated_flights,
-)
+from flightlens.operators.corrections import LOG_ORDER, apply_corrections, label_corrections, latest_reports
+from flightlens.operators.hot_keys import HotKeys
 from flightlens.operators.marts import MARTS, Mart
 from flightlens.operators.repairs import repair_flights, repaired_rows
-from flightlens.plans.build import FACTS, add_flights
+from flightlens.plans.build import FACT_DAY, FACTS, add_flights, replace_fact_days
 from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 from flightlens.session import run_together
+from flightlens.sources.archive import read_as
 from flightlens.storage.scratch import materialize
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
@@ -37,23 +34,32 @@ LAST_REPAIRS = "last_repairs"
 LAST_CORRECTIONS = "last_corrections"
 UNKEYED_CORRECTIONS = "unkeyed_corrections"
 
+# Flights that are stored more often than this are matched with their corrections without being shuffled.
+CROWDED_ABOVE = 50_000
+
+
+def load_history(warehouse: Warehouse, history_path: str) -> None:
+    """Replace the fact table by a copy of Parquet history, laid out by day."""
+    with warehouse.update() as update:
+        update.replace(FACTS, read_as(warehouse.spark, history_path, "flight_history"), FACT_DAY)
+
 
 def adopt_history(warehouse: Warehouse, history_path: str) -> None:
-    """Let Parquet history be the fact table as it is. Later changes never touch those files."""
+    """Let Parquet history be the fact table as it is, until a repair or correction needs a copy by day."""
     with warehouse.update() as update:
-        update.adopt(FACTS, history_path, FLIGHTS)
+        update.adopt(FACTS, history_path, FLIGHTS, FACT_DAY)
 
 
 def append_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> list[str]:
     """Append each named delivery to the fact table, once ever, and record its totals per day.
 
-    Returns the names that were new. The marts are left as they are.
+    Returns the names that were new. The marts must be built again before they can be read.
     """
     with warehouse.update() as update:
         new = [name for name, flights in deliveries.items() if _claim_delivery(update, name, flights)]
 
         def append(name: str) -> DataFrame:
-            return update.append(FACTS, deliveries[name]).withColumn("source", F.lit(name))
+            return update.append(FACTS, deliveries[name], FACT_DAY).withColumn("source", F.lit(name))
 
         if new:
             appended = reduce(DataFrame.unionByName, run_together(warehouse.spark, append, new))
@@ -63,7 +69,7 @@ def append_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame])
                 F.count_if(is_late("arr_delay")).alias("late_arrivals"),
                 F.sum(cause_minutes()).alias("cause_mins"),
             )
-            update.append(DELIVERY_TOTALS, totals, small=True)
+            update.append(DELIVERY_TOTALS, totals)
     return new
 
 
@@ -88,33 +94,48 @@ def fold_delivery(warehouse: Warehouse, name: str, flights: DataFrame, marts: Se
 
 
 def repair_facts(warehouse: Warehouse) -> DataFrame:
-    """Repair the stored fact table and return the changed rows. A sound table is not rewritten."""
+    """Repair the stored fact table and return the changed rows. Sound days are not rewritten."""
     with warehouse.update() as update:
-        flights = update.table(FACTS)
-        changed = update.replace(LAST_REPAIRS, repaired_rows(flights))
-        if not changed.isEmpty():
-            update.replace(FACTS, repair_flights(flights))
-    return changed
+        return _repair(update)
 
 
-def merge_corrections(warehouse: Warehouse, log: DataFrame, crowded_above: int = 50_000) -> DataFrame:
+def merge_corrections(warehouse: Warehouse, log: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Upsert the latest report of each flight in a cleaned log, rewriting only the days that it names.
 
     ``log`` needs ``file_id`` and ``line_no``; its rows without a full key are kept aside. Returns the
     merged fact table with each row's ``change``: ``updated``, ``inserted`` or ``unchanged``.
-    Flights that are stored more than ``crowded_above`` times are matched without being shuffled.
     """
+    with warehouse.update() as update:
+        return _merge(update, log, crowded_above)
+
+
+def correct_and_repair(warehouse: Warehouse, log: DataFrame) -> None:
+    """Merge corrections and then repair, publishing the facts and the marts once. A second run changes no row."""
+    with warehouse.update() as update:
+        _merge(update, log, CROWDED_ABOVE)
+        _repair(update)
+
+
+def _repair(update: Update) -> DataFrame:
+    changed = update.replace(LAST_REPAIRS, repaired_rows(update.table(FACTS)))
+    if days := days_of(changed, FACT_DAY):
+        replace_fact_days(update, days, repair_flights(update.table_days(FACTS, days)))
+    return changed
+
+
+def _merge(update: Update, log: DataFrame, crowded_above: int) -> DataFrame:
     reports = materialize(log.select(*LOG_ORDER, *FLIGHTS))
     has_key = all_known(*FLIGHT_KEY)
-    days = days_of(reports.where(has_key), "flight_date")
-    with warehouse.update() as update:
-        update.replace(UNKEYED_CORRECTIONS, reports.where(~has_key))
-        stored = update.table_days(FACTS, "flight_date", days)
-        repeated = much_repeated_flights(stored, crowded_above)
-        corrections = update.replace(LAST_CORRECTIONS, label_corrections(latest_reports(reports, LOG_ORDER), stored))
-        merged = update.replace_days(FACTS, "flight_date", days, apply_corrections(stored, corrections, repeated))
+    days = days_of(reports.where(has_key), FACT_DAY)
+    update.replace(UNKEYED_CORRECTIONS, reports.where(~has_key))
+
+    stored = update.table_days(FACTS, days)
+    stored_keys = materialize(stored.groupBy(*FLIGHT_KEY).count())
+    repeated = HotKeys.among(stored_keys, list(FLIGHT_KEY), crowded_above)
+    corrections = update.replace(LAST_CORRECTIONS, label_corrections(latest_reports(reports, LOG_ORDER), stored_keys))
+    merged = replace_fact_days(update, days, apply_corrections(stored, corrections, repeated))
 
-    other_days = update.table(FACTS).where(falls_outside("flight_date", days))
+    other_days = update.table(FACTS).where(falls_outside(FACT_DAY, days))
     labelled = repeated.join(merged, corrections.select(*FLIGHT_KEY, "change"), "left")
     return other_days.unionByName(labelled, allowMissingColumns=True).fillna("unchanged", subset=["change"])
 

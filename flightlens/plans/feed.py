@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from flightlens.operators.feed_pages import accepted_records, audit_fetches, judge_pages
 from flightlens.operators.feed_records import flatten_feed, stated_values
 from flightlens.operators.repairs import repair_flights
-from flightlens.plans.build import FACTS
+from flightlens.plans.build import FACT_DAY, FACTS
 from flightlens.session import run_together
 from flightlens.sources.archive import read_as, read_for_parsing
-from flightlens.sources.feed import read_feed_files
+from flightlens.sources.feed import parse_records, read_feed_files, write_array_files
 from flightlens.storage import files
 from flightlens.storage.parquet import write_parquet
 from flightlens.storage.warehouse import Warehouse
@@ -22,6 +22,14 @@ logger = logging.getLogger(__name__)
 LANDED = "records"
 REJECTED = "rejected_fetches"
 
+# The two folders below a delivery path.
+ARRAYS = "arrays"
+UNDELIVERABLE = "undeliverable"
+
+# Warehouse tables.
+DELIVERED_FLIGHTS = "delivered_flights"
+UNREADABLE_RECORDS = "unreadable_feed_records"
+
 
 def ingest_feed_pages(spark: SparkSession, pages_path: str, landing_path: str) -> DataFrame:
     """Land the records of accepted fetches, list the rejected fetches, and return the landed records.
@@ -58,13 +66,39 @@ def load_feed(
 ) -> int:
     """Replace the fact table by the flattened feed plus history, repaired, and return its row count.
 
-    ``layout`` says how the files hold records, as for ``read_feed_files``. Unreadable records are left out.
-    Nothing is deduplicated, so the job is a single pass without a shuffle.
+    ``layout`` says how the files hold records, as for ``read_feed_files``. Those that are no JSON object
+    are kept aside in ``unreadable_feed_records``. Nothing is deduplicated.
     """
-    flights = flatten_feed(read_feed_files(spark, feed_path, layout))
+    records = read_feed_files(spark, feed_path, layout)
+    flights = flatten_feed(records)
     if history_path:
         flights = flights.unionByName(read_as(spark, history_path, "flight_history"))
+    tables = [(FACTS, repair_flights(flights), FACT_DAY), (UNREADABLE_RECORDS, _readable(records, False))]
     with Warehouse(spark, warehouse_path).update() as update:
-        stored = update.replace(FACTS, repair_flights(flights)).count()
-    logger.info("The fact table now holds %d flights", stored)
+        stored, aside = run_together(spark, lambda table: update.replace(*table).count(), tables)
+    logger.info("The fact table now holds %d flights; %d unreadable records were kept aside", stored, aside)
     return stored
+
+
+def deliver_feed_arrays(records: DataFrame, delivery_path: str) -> str:
+    """Hand archived records over as one JSON array file per fetch, and return the folder of those files.
+
+    Records that are no JSON object would break their file, so they go to a Parquet folder beside it.
+    """
+    _readable(records, False).write.parquet(f"{delivery_path}/{UNDELIVERABLE}")
+    write_array_files(_readable(records, True), f"{delivery_path}/{ARRAYS}")
+    return f"{delivery_path}/{ARRAYS}"
+
+
+def load_feed_arrays(spark: SparkSession, arrays_path: str, warehouse_path: str) -> DataFrame:
+    """Replace ``delivered_flights`` by the records of array files, each with its fetch and position, and read it back.
+
+    Nothing is repaired. If any file is no complete JSON array, the job fails and the earlier table stays.
+    """
+    flights = flatten_feed(read_feed_files(spark, arrays_path, "array"), "fetched_at", "position")
+    with Warehouse(spark, warehouse_path).update() as update:
+        return update.replace(DELIVERED_FLIGHTS, flights)
+
+
+def _readable(records: DataFrame, wanted: bool) -> DataFrame:
+    return parse_records(records, leg_keys=("iata",)).where(F.isnotnull("record") == wanted).drop("record")

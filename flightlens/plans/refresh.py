@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from flightlens.operators.log_cleaning import clean_flight_log
-from flightlens.plans.build import FACTS, build_warehouse
+from flightlens.plans.build import FACT_DAY, FACTS, build_warehouse
 from flightlens.plans.checks import check_warehouse
 from flightlens.plans.dimensions import load_dimensions
-from flightlens.plans.export import export_csv
-from flightlens.plans.feed import LANDED, ingest_feed_pages, load_feed
+from flightlens.plans.export import export_csv, require_complete
+from flightlens.plans.feed import LANDED, UNREADABLE_RECORDS, ingest_feed_pages, load_feed
 from flightlens.plans.stages import StageOutcome, run_stages
 from flightlens.sources.flight_log import read_log_files
 from flightlens.storage.warehouse import Warehouse
@@ -29,16 +29,17 @@ def sync_from_feed(
 ) -> list[StageOutcome]:
     """Land the feed, replace facts and lookup tables, rebuild the marts, check them and export.
 
-    Failed checks only warn. Every stage replaces its output, so running again doubles nothing; under
-    the same ``run_id`` it also skips the stages that are done.
+    Failed checks only warn, while a failed export fails the run once all six were tried. Every stage replaces
+    its output, so running again doubles nothing; under the same ``run_id`` it also skips the stages that are done.
     """
+    warehouse = Warehouse(spark, warehouse_path)
 
     def ingest_pages() -> None:
         ingest_feed_pages(spark, pages_path, landing_path)
 
     def load_facts() -> str:
         stored = load_feed(spark, f"{landing_path}/{LANDED}", warehouse_path, "landed", history_path)
-        return f"{stored} flights"
+        return f"{stored} flights, {warehouse.table(UNREADABLE_RECORDS).count()} records kept aside"
 
     def check() -> str:
         failed = check_warehouse(spark, warehouse_path).where("should_warn").count()
@@ -46,7 +47,8 @@ def sync_from_feed(
 
     def export() -> str:
         exports = export_csv(spark, warehouse_path, export_path)
-        return ", ".join(f"{one.table_name} {one.status}" for one in exports)
+        require_complete(exports)
+        return ", ".join(f"{one.row_count} rows of {one.table_name}" for one in exports)
 
     stages = {
         "ingest_pages": ingest_pages,
@@ -56,7 +58,7 @@ def sync_from_feed(
         "check": check,
         "export": export,
     }
-    return run_stages(stages, Warehouse(spark, warehouse_path), "sync_from_feed", run_id)
+    return run_stages(stages, warehouse, "sync_from_feed", run_id)
 
 
 def refresh_from_logs(
@@ -77,7 +79,7 @@ def refresh_from_logs(
 
     def load_facts() -> None:
         with warehouse.update() as update:
-            update.replace(FACTS, clean_flight_log(read_log_files(spark, logs_path)))
+            update.replace(FACTS, clean_flight_log(read_log_files(spark, logs_path)), FACT_DAY)
 
     def check() -> None:
         check_warehouse(spark, warehouse_path, strict=True)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import feed_pages, feed_records
 from flightlens.plans.dimensions import load_dimensions
-from flightlens.plans.feed import ingest_feed_pages, scan_feed_records
+from flightlens.plans.feed import deliver_feed_arrays, ingest_feed_pages, load_feed_arrays, scan_feed_records
 from flightlens.plans.logs import process_flight_logs, quarantine_log_lines
 from flightlens.queries.inputs import empty_warehouse, unparsed
 from flightlens.sources.archive import table_path
-from flightlens.sources.replay import replay_dimension_files, replay_log_files
+from flightlens.sources.feed import read_feed_files
+from flightlens.sources.replay import replay_archived_feed_files, replay_dimension_files, replay_log_files
 from flightlens.storage.scratch import scratch_folder
 
 
@@ -25,7 +26,7 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record as flat, typed columns, with unreadable ones marked and kept aside."""
-    records = unparsed(spark, data_dir, "feed_records").select("record_id", "record_json")
+    records = read_feed_files(spark, replay_archived_feed_files(spark, data_dir), "archived").drop("fetched_at")
     return scan_feed_records(records, f"{scratch_folder(spark, 'feed')}/records")
 
 
@@ -34,6 +35,12 @@ def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_records.flatten_feed(unparsed(spark, data_dir, "feed_records"), "record_id")
 
 
+def feed_array_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the feed as one JSON array file per fetch, load those, and return each flight with its place in them."""
+    arrays = deliver_feed_arrays(unparsed(spark, data_dir, "feed_records"), scratch_folder(spark, "delivery"))
+    return load_feed_arrays(spark, arrays, empty_warehouse(spark).path)
+
+
 def feed_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fetch of the feed: whether it is accepted, where and why it stopped, and what it gave."""
     return feed_pages.audit_fetches(feed_pages.judge_pages(unparsed(spark, data_dir, "feed_pages")))

@@ -37,6 +37,11 @@ JSON_FEED_SCAN_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({scanned('feed_record
 
 FLATTEN_FEED_SQL = f"SELECT * EXCLUDE (fetched_at) FROM ({FEED_FLIGHTS_SQL})"
 
+FEED_ARRAY_LOAD_SQL = f"""
+SELECT fetched_at, (row_number() OVER (PARTITION BY fetched_at ORDER BY record_id) - 1)::INT AS position, {FACT_COLUMNS}
+FROM ({FEED_FLIGHTS_SQL})
+"""
+
 FEED_FETCH_AUDIT_SQL = f"""
 SELECT fetch_id, accepted, stop_page, stop_reason,
        max(doc ->> '$.error.message') FILTER (page_no = stop_page) AS error_message,

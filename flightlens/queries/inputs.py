@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators.log_cleaning import clean_flight_log
 from flightlens.operators.marts import Mart
-from flightlens.plans.build import FACTS, rebuild_marts
+from flightlens.plans.build import FACT_DAY, FACTS, rebuild_marts
 from flightlens.schemas import FLIGHTS
 from flightlens.sources.archive import ARCHIVE_TABLES, read_for_parsing, read_table, table_path
 from flightlens.sources.flight_log import split_log_lines
@@ -39,13 +39,22 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def warehouse_of(spark: SparkSession, data_dir: str, *tables: str, marts: Iterable[Mart] = ()) -> Warehouse:
-    """A scratch warehouse that starts from archive tables, with history as its facts, and some marts."""
+def warehouse_of(
+    spark: SparkSession, data_dir: str, *tables: str, marts: Iterable[Mart] = (), copy_history: bool = False
+) -> Warehouse:
+    """A scratch warehouse that starts from archive tables, with history as its facts, and some marts.
+
+    The tables are read where they lie, unless ``copy_history`` asks for the warehouse's own copy by day.
+    """
     warehouse = empty_warehouse(spark)
     with warehouse.update() as update:
         for name in tables:
-            stored_as = FACTS if name == "flight_history" else name
-            update.adopt(stored_as, table_path(data_dir, name), ARCHIVE_TABLES[name])
+            if name != "flight_history":
+                update.adopt(name, table_path(data_dir, name), ARCHIVE_TABLES[name])
+            elif copy_history:
+                update.replace(FACTS, history(spark, data_dir), FACT_DAY)
+            else:
+                update.adopt(FACTS, table_path(data_dir, name), FLIGHTS, FACT_DAY)
         if marts:
             rebuild_marts(update, marts)
     return warehouse

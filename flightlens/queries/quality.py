@@ -7,17 +7,18 @@ from flightlens.operators.corrections import FEED_ORDER, LIVE_ORDER, LOG_ORDER,
 from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import MARTS
 from flightlens.operators.staging import STAGING_VIEW, stage_flights
-from flightlens.plans.checks import check_relations
+from flightlens.plans.checks import check_warehouse
 from flightlens.queries import inputs
+from flightlens.schemas import DIMENSIONS
+from flightlens.session import run_together
 from flightlens.sources.archive import read_table
+from flightlens.storage.scratch import materialize
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ten not-null checks on the staging view and marts of history, and store the report."""
-    flights = inputs.history(spark, data_dir)
-    # The lookup joins change neither the marts' rows nor a checked column, so they are left out.
-    marts = {mart.name: mart.finish(mart.totals(flights)) for mart in MARTS}
-    return check_relations({STAGING_VIEW: stage_flights(flights), **marts}, inputs.empty_warehouse(spark))
+    """Build a warehouse from history, run the ten not-null checks on it, and store the report."""
+    warehouse = inputs.warehouse_of(spark, data_dir, "flight_history", *DIMENSIONS, marts=MARTS)
+    return check_warehouse(spark, warehouse.path)
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +63,18 @@ def feed_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight once, from its best report in any source, for counts that the sources' overlap cannot inflate."""
-    feed = feed_records.flatten_feed(inputs.unparsed(spark, data_dir, "feed_records"), *FEED_ORDER)
+    """Each flight once, from its best report in any source, for counts that the sources' overlap cannot inflate.
+
+    Flights are told apart by stated identifiers only. Reports that lack one follow with ``has_key`` false.
+    """
+    records = inputs.unparsed(spark, data_dir, "feed_records")
+    feed = feed_records.flatten_feed(records, *FEED_ORDER, defaults=feed_records.STATED_IDENTIFIERS)
+    feed, log = run_together(spark, materialize, [feed, inputs.log_flights(spark, data_dir, *LOG_ORDER)])
     live = events_to_flights(read_table(spark, data_dir, "live_flights"), *LIVE_ORDER)
     # Logs correct history, and both report real causes. The feed comes last, as it may predate the landing.
     return best_reports(
         [
-            ("log", inputs.log_flights(spark, data_dir, *LOG_ORDER), LOG_ORDER),
+            ("log", log, LOG_ORDER),
             ("history", inputs.history(spark, data_dir), ()),
             ("live", live, LIVE_ORDER),
             ("feed", feed, FEED_ORDER),

@@ -123,12 +123,23 @@ FULL JOIN ({latest_of(LOG_FLIGHTS_SQL, "file_id, line_no")}) AS log USING ({KEY}
 
 _LATER_OR_GREATER = ["file_id", "line_no", "received_at", "event_id", "fetched_at", "record_id", "arr_delay", *FLIGHTS]
 
+_STATED_FEED_FLIGHTS = f"""
+SELECT flat.* REPLACE (
+    upper(left(nullif(airline_iata, ''), 2)) AS carrier, nullif(flight_number, '') AS flight_num,
+    nullif(dep_iata, '') AS origin, nullif(arr_iata, '') AS dest,
+    if(dep_iata <> '', origin_city, dep_airport) AS origin_city,
+    if(arr_iata <> '', dest_city, arr_airport) AS dest_city)
+FROM ({FEED_FLIGHTS_SQL}) AS flat JOIN (SELECT DISTINCT * FROM ({scanned("feed_records")})) USING (record_id)
+"""
+
 UNIFIED_FLIGHTS_SQL = f"""
-SELECT {FACT_COLUMNS}, source, count(*) OVER (PARTITION BY {KEY}) AS reports
-FROM (SELECT 1 AS choice, 'log' AS source, * FROM ({LOG_FLIGHTS_SQL})
-      UNION ALL BY NAME SELECT 2 AS choice, 'history' AS source, * FROM flight_history
-      UNION ALL BY NAME SELECT 3 AS choice, 'live' AS source, * FROM ({LIVE_EVENT_FLIGHTS_SQL})
-      UNION ALL BY NAME SELECT 4 AS choice, 'feed' AS source, * FROM ({FEED_FLIGHTS_SQL}))
-WHERE {known(*FLIGHT_KEY)}
-QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY choice, {each("@ DESC NULLS LAST", _LATER_OR_GREATER)}) = 1
+SELECT {FACT_COLUMNS}, source, if(has_key, count(*) OVER (PARTITION BY {KEY}), 1) AS reports, has_key
+FROM (
+    SELECT *, {known(*FLIGHT_KEY)} AS has_key
+    FROM (SELECT 1 AS choice, 'log' AS source, * FROM ({LOG_FLIGHTS_SQL})
+          UNION ALL BY NAME SELECT 2 AS choice, 'history' AS source, * FROM flight_history
+          UNION ALL BY NAME SELECT 3 AS choice, 'live' AS source, * FROM ({LIVE_EVENT_FLIGHTS_SQL})
+          UNION ALL BY NAME SELECT 4 AS choice, 'feed' AS source, * FROM ({_STATED_FEED_FLIGHTS})))
+QUALIFY NOT has_key
+     OR row_number() OVER (PARTITION BY {KEY} ORDER BY choice, {each("@ DESC NULLS LAST", _LATER_OR_GREATER)}) = 1
 """

@@ -14,7 +14,7 @@ from flightlens.storage.scratch import scratch_folder
 from flightlens.storage.warehouse import Snapshot
 from flightlens.streaming import monitors
 from flightlens.streaming.events import EVENTS, Follower, start_event_stream
-from flightlens.streaming.feed_status import FLIGHT_STATUS, start_status_stream
+from flightlens.streaming.feed_status import read_status, start_status_stream
 from flightlens.streaming.landings import read_matches, start_landing_match
 from flightlens.streaming.live_marts import start_live_refresh
 from flightlens.streaming.scoring import SCORES, late_arrival_scorer
@@ -82,7 +82,7 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_folder(spark, "model")
     training, _ = late_arrivals.split(history(spark, data_dir), LIVE_FROM)
     late_arrivals.train(training, model_path)
-    return _follow(spark, data_dir, late_arrival_scorer(spark, model_path)).table(SCORES)
+    return _follow(spark, data_dir, late_arrival_scorer(spark, model_path)).table(SCORES).drop("flight_date")
 
 
 def stream_feed_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def stream_feed_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
     records = replay_stream(spark, data_dir, "feed_records")
     start_status_stream(records, warehouse, interval_seconds=None).awaitTermination()
-    return warehouse.table(FLIGHT_STATUS)
+    return read_status(warehouse.snapshot())
 
 
 def stream_feed_live_match(spark: SparkSession, data_dir: str) -> DataFrame:

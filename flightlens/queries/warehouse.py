@@ -1,5 +1,6 @@
 """Runs of the warehouse jobs on an archive. Each returns what the job stored."""
 
+import uuid
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from flightlens.operators.feed_records import flatten_feed
 from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import CARRIER_DAYS, MARTS, ROUTES
 from flightlens.operators.quality import control_totals
+from flightlens.operators.restatements import mart_changes
 from flightlens.plans import facts
-from flightlens.plans.build import FACTS, build_warehouse, read_mart, read_relations
+from flightlens.plans.build import FACT_DAY, FACTS, build_warehouse, read_mart, read_relations, rebuild_marts
+from flightlens.plans.catalog import catalog_totals, publish_catalog
 from flightlens.plans.checks import FailedChecksError
 from flightlens.plans.dashboard import publish_dashboard, read_dashboard
 from flightlens.plans.export import export_csv
@@ -22,9 +25,10 @@ from flightlens.plans.refresh import refresh_from_logs, sync_from_feed
 from flightlens.queries.inputs import empty_warehouse, history, log_flights, unparsed, warehouse_of
 from flightlens.schemas import DIMENSIONS
 from flightlens.sources.archive import read_table, table_path
-from flightlens.sources.replay import replay_dimension_files, replay_feed_files, replay_log_files
+from flightlens.sources.replay import replay_dimension_files, replay_feed_files, replay_log_files, replay_stream
 from flightlens.storage.external import ExternalTable
-from flightlens.storage.scratch import scratch_folder
+from flightlens.storage.scratch import materialize, scratch_folder
+from flightlens.streaming.live_marts import start_live_refresh
 
 _EXPORT_COLUMNS = "table_name string, status string, row_count bigint, column_count int, filled_cells bigint"
 
@@ -99,15 +103,45 @@ def external_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_stored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a fact table that starts as history, and return the rows that changed."""
-    return facts.repair_facts(warehouse_of(spark, data_dir, "flight_history"))
+    return facts.repair_facts(warehouse_of(spark, data_dir, "flight_history", copy_history=True))
 
 
 def log_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the logs into a fact table that starts as history, and return it with each row's change."""
-    warehouse = warehouse_of(spark, data_dir, "flight_history")
+    warehouse = warehouse_of(spark, data_dir, "flight_history", copy_history=True)
     return facts.merge_corrections(warehouse, log_flights(spark, data_dir, *LOG_ORDER))
 
 
+def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the logs' corrections and the repairs through to the marts, and return each row before and after."""
+    warehouse = warehouse_of(spark, data_dir, "flight_history", *DIMENSIONS, marts=MARTS, copy_history=True)
+    before = read_relations(warehouse.snapshot())
+    facts.correct_and_repair(warehouse, log_flights(spark, data_dir, *LOG_ORDER))
+    return mart_changes(before, read_relations(warehouse.snapshot()))
+
+
+def catalog_publish(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Keep catalog names current through a build, live appends and a reload, and count through them after each."""
+    namespace = namespace or f"flights_{uuid.uuid4().hex}"
+    warehouse = warehouse_of(spark, data_dir, "flight_history", *DIMENSIONS, marts=MARTS, copy_history=True)
+
+    def measured(phase: str) -> DataFrame:
+        return materialize(catalog_totals(spark, namespace).select(F.lit(phase).alias("phase"), "*"))
+
+    publish_catalog(warehouse.snapshot(), namespace)
+    built = measured("built")
+
+    events = replay_stream(spark, data_dir, "live_flights")
+    start_live_refresh(events, warehouse, interval_seconds=None, namespace=namespace).awaitTermination()
+    appended = measured("appended")
+
+    with warehouse.update() as update:
+        update.replace(FACTS, log_flights(spark, data_dir), FACT_DAY)
+        rebuild_marts(update, MARTS)
+    publish_catalog(warehouse.snapshot(), namespace)
+    return built.union(appended).union(measured("replaced"))
+
+
 def all_source_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append history, logs, feed and live flights to one fact table, and return totals per source and day."""
     warehouse = empty_warehouse(spark)

@@ -24,6 +24,7 @@ from flightlens.queries.marts_sql import (
     ROUTE_PERFORMANCE_SQL,
     STG_FLIGHTS_SQL,
     carrier_days_over,
+    congestion_over,
     routes_over,
 )
 from flightlens.queries.quality_sql import checks_over, latest_of
@@ -123,6 +124,60 @@ UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN flight_history USING ({KEY}
 UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN flight_history USING ({KEY})
 """
 
+
+def _mart_figures(flights: str) -> str:
+    return f"""
+    SELECT 'fct_delays' AS mart, flight_date, carrier_code,
+           total_flights AS flights, avg_dep_delay_mins AS dep, avg_arr_delay_mins AS arr
+    FROM ({carrier_days_over(flights)})
+    UNION ALL BY NAME
+    SELECT 'mart_route_performance' AS mart, origin_airport, dest_airport,
+           total_flights AS flights, avg_dep_delay AS dep, avg_arr_delay AS arr
+    FROM ({routes_over(flights)})
+    UNION ALL BY NAME
+    SELECT 'mart_congestion' AS mart, dep_hour, day_of_week_num,
+           total_scheduled_flights AS flights, avg_dep_delay_mins AS dep
+    FROM ({congestion_over(flights)})
+    """
+
+
+MART_RESTATEMENT_SQL = f"""
+WITH corrected AS MATERIALIZED ({_repaired(f"({LOG_CORRECTION_MERGE_SQL})")})
+SELECT mart, flight_date, carrier_code, origin_airport, dest_airport, dep_hour, day_of_week_num,
+       coalesce(max(flights) FILTER (is_old), 0) AS old_flights,
+       coalesce(max(flights) FILTER (NOT is_old), 0) AS new_flights,
+       max(dep) FILTER (is_old) AS old_avg_dep_delay, max(dep) FILTER (NOT is_old) AS new_avg_dep_delay,
+       max(arr) FILTER (is_old) AS old_avg_arr_delay, max(arr) FILTER (NOT is_old) AS new_avg_arr_delay
+FROM (SELECT true AS is_old, * FROM ({_mart_figures("flight_history")})
+      UNION ALL SELECT false, * FROM ({_mart_figures("corrected")}))
+GROUP BY mart, flight_date, carrier_code, origin_airport, dest_airport, dep_hour, day_of_week_num
+"""
+
+_FACTS_BY_PHASE = {
+    "built": "FROM flight_history",
+    "appended": f"FROM flight_history UNION ALL {LIVE_FLIGHTS_SQL}",
+    "replaced": FLIGHT_LOG_ETL_SQL,
+}
+
+CATALOG_PUBLISH_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{phase}' AS phase, table_name, kind, row_count, flights::BIGINT AS flights
+    FROM (
+        WITH facts AS MATERIALIZED ({rows})
+        SELECT 'raw_flights' AS table_name, 'table' AS kind, count(*) AS row_count, count(*) AS flights FROM facts
+        UNION ALL SELECT 'stg_flights', 'view', count(*), count(*) FROM facts
+        UNION ALL SELECT 'airlines', 'table', count(*), NULL FROM airlines
+        UNION ALL SELECT 'airports', 'table', count(*), NULL FROM airports
+        UNION ALL SELECT 'fct_delays', 'table', count(*), coalesce(sum(total_flights), 0)
+                  FROM ({carrier_days_over("facts")})
+        UNION ALL SELECT 'mart_route_performance', 'table', count(*), coalesce(sum(total_flights), 0)
+                  FROM ({routes_over("facts")})
+        UNION ALL SELECT 'mart_congestion', 'table', count(*), coalesce(sum(total_scheduled_flights), 0)
+                  FROM ({congestion_over("facts")}))
+    """
+    for phase, rows in _FACTS_BY_PHASE.items()
+)
+
 ALL_SOURCE_FACT_MERGE_SQL = f"""
 SELECT source, flight_date, count(*) AS flights, count(*) FILTER (cancelled = 1) AS cancelled_flights,
        count(*) FILTER (arr_delay > 15) AS late_arrivals, sum({CAUSE_SUM})::BIGINT AS cause_mins,

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlens.schemas import LANDED_RECORDS, ddl
+from flightlens.schemas import FEED_RECORDS, LANDED_RECORDS, ddl
 from flightlens.storage import files
 
 # The keys of a record's departure and arrival.
@@ -14,7 +14,13 @@ LEG_KEYS = ("airport", "iata", "delay", "scheduled", "estimated", "actual")
 # As a variant, ``error`` is null only where the key is absent.
 PAGE_FIELDS = {"data": "array<string>", "error": "variant"}
 
-LAYOUTS = ("lines", "array", "landed")
+LAYOUTS = ("lines", "array", "landed", "archived")
+
+# The columns around ``record_json`` in the layouts whose lines wrap each record's text.
+_ENVELOPES = {"landed": LANDED_RECORDS, "archived": FEED_RECORDS}
+
+_TEXT_KEYS = "flight_date|flight_status|name|number|airport|iata|scheduled|estimated|actual"
+_DECIMAL_AS_TEXT = rf'("(?:{_TEXT_KEYS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -22,21 +28,51 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_feed_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """One row per record in feed files, with its text in ``record_json``.
 
-    ``lines`` files hold a record per line, and ``landed`` files are those that the page ingest
-    writes; both split between tasks. An ``array`` file is one JSON array, which one task must read
-    whole, so large deliveries should come as many files. A broken array file is an error.
+    ``lines`` files hold a record per line. In ``landed`` and ``archived`` files each line wraps a record's text,
+    with its page or with its id and time. All three split between tasks. An ``array`` file is one JSON array,
+    which one task must read whole, so large deliveries should come as many files. Its records get their
+    ``position``, and a ``fetched_at`` if :func:`write_array_files` wrote it. A broken array file is an error.
     """
     files.require(spark, path, "feed files")
     if layout == "lines":
         return spark.read.schema("record_json string").text(path)
-    if layout == "landed":
-        return spark.read.schema(ddl(LANDED_RECORDS)).json(path, mode="FAILFAST")
+    if layout in _ENVELOPES:
+        return spark.read.schema(ddl(_ENVELOPES[layout])).json(path, mode="FAILFAST")
     if layout == "array":
-        records = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
-        return spark.read.text(path, wholetext=True).select(F.explode(records).alias("record_json"))
+        return _read_array_files(spark, path)
     raise ValueError(f"Unknown feed layout '{layout}'; expected one of {LAYOUTS}")
 
 
+def write_array_files(records: DataFrame, path: str) -> None:
+    """Write readable records, unchanged, to a new folder: a JSON array per ``fetched_at``, in ``record_id`` order.
+
+    Each record carries the bracket or comma around it, so no fetch is ever gathered into one value.
+    """
+    order = ["record_id", "record_json"]
+    fetch = Window.partitionBy("fetch").orderBy(*order)
+    opening = F.when(F.lag("record_json").over(fetch).isNull(), "[\n  ").otherwise("  ")
+    closing = F.when(F.lead("record_json").over(fetch).isNull(), "\n]").otherwise(",")
+    named = records.withColumn("fetch", F.translate(F.col("fetched_at").cast("string"), " :", "T_"))
+    # Writing many files is slow however small they are, so the tasks are not merged by size.
+    dealt = named.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fetch")
+    lines = dealt.withColumns({"line": F.concat(opening, "record_json", closing), "place": F.row_number().over(fetch)})
+    writer = lines.sortWithinPartitions("fetch", "place").select("fetch", "line").write
+    writer.partitionBy("fetch").option("maxRecordsPerFile", 0).text(path)
+
+
+def element_texts(elements: Column, text: Column, path: str) -> Column:
+    """The JSON text of each element, given the list at ``path`` of a ``text`` as parsed into strings.
+
+    That parse takes the quotes off a string, which could then pass for the object that it spells.
+    """
+    typed = F.try_variant_get(F.try_parse_json(text), path, "array<variant>")
+
+    def requoted(element: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(element)
+
+    return F.coalesce(F.when(text.rlike(r'"( |\\[nrt])*+\{'), F.zip_with(elements, typed, requoted)), elements)
+
+
 def parse_records(rows: DataFrame, leg_keys: Iterable[str] = LEG_KEYS, variants: Iterable[str] = ()) -> DataFrame:
     """Add ``record``: the parsed ``record_json``, or null unless that is one complete JSON object.
 
@@ -52,15 +88,34 @@ def parse_records(rows: DataFrame, leg_keys: Iterable[str] = LEG_KEYS, variants:
         "airline": "struct<name string, iata string>",
         "flight": "struct<number string, iata string>",
     }
-    return _with_json_object(rows, "record_json", "record", fields)
+    return _with_json_object(rows, _with_exact_digits("record_json"), "record", fields)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``: the parsed ``body``, or null unless that is one complete JSON object."""
-    return _with_json_object(pages, "body", "page", PAGE_FIELDS)
+    return _with_json_object(pages, F.col("body"), "page", PAGE_FIELDS)
+
+
+def _with_exact_digits(column: str) -> Column:
+    """JSON text with quotes around decimals that stand for text, which the parser would otherwise reformat."""
+    return F.regexp_replace(column, _DECIMAL_AS_TEXT, '$1"$2"')
+
+
+def _read_array_files(spark: SparkSession, path: str) -> DataFrame:
+    contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Spark's readers pass over empty files.
+    if contents.count() < len(contents.inputFiles()):
+        raise ValueError(f"An empty file below {path} is no complete JSON array")
+    texts = contents.select("path", F.col("content").cast("string").alias("text"))
+    framed = F.concat(F.lit('{"data":'), _with_exact_digits("text"), F.lit("}"))
+    parsed = _with_json_object(texts, framed, "file", {"data": "array<string>"})
+    broken = F.raise_error(F.concat("path", F.lit(" is no complete JSON array")))
+    records = F.when(F.isnull("file.data"), broken).otherwise(element_texts(F.col("file.data"), F.col("text"), "$"))
+    fetch = F.translate(F.regexp_extract("path", "/fetch=([^/]+)/[^/]+$", 1), "_", ":").try_cast("timestamp_ntz")
+    return parsed.select(fetch.alias("fetched_at"), F.posexplode(records).alias("position", "record_json"))
 
 
-def _with_json_object(rows: DataFrame, source: str, target: str, fields: dict[str, str]) -> DataFrame:
+def _with_json_object(rows: DataFrame, source: Column, target: str, fields: dict[str, str]) -> DataFrame:
     # from_json ignores whatever follows the first value. The text is therefore put in a list ahead of
     # an end mark, which comes out second only if the text was exactly one value.
     framed = F.concat(F.lit('{"items":['), source, F.lit(',{"end_mark":"end"}]}'))

@@ -47,6 +47,13 @@ def replay_feed_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def replay_archived_feed_files(spark: SparkSession, data_dir: str) -> str:
+    """Write the archived feed records as JSON lines that keep each one's id and exact text, and return their folder."""
+    folder = scratch_folder(spark, "feed")
+    read_table(spark, data_dir, "feed_records").write.json(folder, "append")
+    return folder
+
+
 def replay_dimension_files(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Write the archived airlines and airports as CSV, and return the path of each."""
     folder = scratch_folder(spark, "dimensions")

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A data source format, the table's name in it (a folder for file formats), and its options."""
+    """A data source format, the table's name in it (a folder for file formats), and its options.
+
+    With ``in_catalog``, the name is that of a table in Spark's catalog, stored in that format.
+    """
 
     format: str
     table: str
     # Options may hold credentials, so they stay out of logs and error messages.
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    in_catalog: bool = False
 
     def source_options(self) -> dict[str, str]:
         """The options together with the table's name, under the key that the format expects."""
@@ -21,8 +25,14 @@ class ExternalTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's content."""
-        rows.write.format(self.format).options(**self.source_options()).mode("overwrite").save()
+        writer = rows.write.format(self.format).mode("overwrite")
+        if self.in_catalog:
+            writer.options(**self.options).saveAsTable(self.table)
+        else:
+            writer.options(**self.source_options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
+        if self.in_catalog:
+            return spark.table(self.table)
         return spark.read.format(self.format).options(**self.source_options()).load()

@@ -1,49 +1,58 @@
 """A warehouse: named Parquet tables below one folder, changed all at once or not at all.
 
-Overwriting a Parquet folder exposes half-written data, and loses the old rows if the job stops.
-So Spark writes every change to a new folder, and a small manifest, published last, says which folders
-make up each table. The manifest also carries *marks*, such as the last stream batch that was applied.
-They appear together with the data, so a retried job can tell what is already done.
+Overwriting a Parquet folder exposes half-written data, and loses the old rows if the job stops. So Spark
+writes every change to a new folder, and a pointer, moved last, says which folders hold each table and day.
+The pointer also carries *marks*, such as the last stream batch that was applied. They appear together with
+the data, so a retried job can tell what is already done.
 """
 
-import threading
-import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.functions.days import falls_on, falls_outside
+from flightlens.functions.days import Day, falls_on, falls_outside
 from flightlens.storage import files
-from flightlens.storage.manifest import ConcurrentUpdateError, Folder, Manifest, Table, publish_changes, read_manifest
 from flightlens.storage.parquet import read_parquet
-
-# Folders of small appends are merged when this many have piled up.
-MAX_SMALL_FOLDERS = 256
+from flightlens.storage.pointer import ConcurrentUpdateError, move_pointer, read_pointer
 
 _DAY_PARTITION = "stored_day"
+_NO_DAY = str(None)
 
 
 class MissingTableError(LookupError):
     """The warehouse does not hold a table that a job needs."""
 
 
+@dataclass
+class Table:
+    """A table's columns and where its rows lie. Every change gives it a new ``revision``.
+
+    Folders are relative to the warehouse, so that it can be moved. A table with a ``day_column`` lists them in
+    ``days``, any other in ``folders``. Either may also have rows at an ``adopted`` path outside the warehouse.
+    """
+
+    columns: dict[str, str]
+    day_column: str | None = None
+    adopted: str | None = None
+    folders: list[str] = field(default_factory=list)
+    days: dict[str, list[str]] = field(default_factory=dict)
+    revision: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+
 class Snapshot:
-    """The warehouse as one manifest describes it. Later updates do not change what it reads."""
+    """One state of the warehouse. Later updates do not change what it reads."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.manifest = read_manifest(spark, root)
-        self.version = self.manifest.version
-        self.marks = self.manifest.marks
-        self._tables = self.manifest.tables
-        self._root = root
+        self.spark, self.root = spark, root
+        self.version, state = read_pointer(spark, f"{root}/_versions")
+        self.marks = state.get("marks", {})
+        self._tables = {name: Table(**table) for name, table in state.get("tables", {}).items()}
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
@@ -53,157 +62,118 @@ class Snapshot:
         """The names of all tables."""
         return sorted(self._tables)
 
-    def revision(self, name: str) -> str:
-        """A token that changes whenever the table does."""
-        return self._described(name).revision
+    def described(self, name: str) -> Table:
+        """A table's columns, folders and revision."""
+        if not self.has(name):
+            raise MissingTableError(f"The warehouse at {self.root} has no table '{name}'")
+        return self._tables[name]
 
-    def stored_days(self, name: str) -> list[date]:
-        """The days that were written to the table by day."""
-        folders = self._tables[name].folders if self.has(name) else []
-        return sorted({date.fromisoformat(day) for folder in folders for day in folder.days or ()})
+    def stored_days(self, name: str) -> dict[Day, list[str]]:
+        """The folders of each day that was written to the table. Rows without a date have the day None."""
+        days = self._tables[name].days if self.has(name) else {}
+        return {None if day == _NO_DAY else date.fromisoformat(day): folders for day, folders in days.items()}
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
-        table = self._described(name)
-        return self._read(table, table.folders)
-
-    def table_days(self, name: str, day_column: str, days: Collection[date]) -> DataFrame:
-        """The rows of some days. Folders that were written for other days are not even listed."""
-        table = self._described(name)
-        wanted = set(map(date.isoformat, days))
-        rows = self._read(table, [folder for folder in table.folders if folder.may_hold(wanted)])
-        return rows.where(falls_on(day_column, days))
+        table = self.described(name)
+        return self._read(table, [*table.folders, *_folders_of(table, table.days)], table.adopted)
 
-    def _described(self, name: str) -> Table:
-        if not self.has(name):
-            raise MissingTableError(f"The warehouse at {self._root} has no table '{name}'")
-        return self._tables[name]
+    def table_days(self, name: str, days: Collection[Day]) -> DataFrame:
+        """The rows of some days of a table that is kept by day. The folders of other days are not even listed."""
+        table = self.described(name)
+        return self._read(table, _folders_of(table, days), table.adopted).where(falls_on(table.day_column, days))
 
-    def _read(self, table: Table, folders: list[Folder]) -> DataFrame:
-        # Folders that need the same filter share a scan. Adopted ones do not, as they may be partitioned.
-        paths_by_scan = defaultdict(list)
-        for folder in folders:
-            paths_by_scan[folder.adopted, tuple(folder.replaced_days)].append(folder.location(self._root))
-
-        scans = []
-        for (_, replaced_days), paths in paths_by_scan.items():
-            rows = read_parquet(self.spark, table.columns, *paths)
-            if replaced_days:
-                rows = rows.where(falls_outside(table.day_column, map(date.fromisoformat, replaced_days)))
-            scans.append(rows)
-        return reduce(DataFrame.unionByName, scans) if scans else read_parquet(self.spark, table.columns)
+    def _read(self, table: Table, folders: Collection[str], adopted: str | None = None) -> DataFrame:
+        scans = [read_parquet(self.spark, table.columns, adopted)] if adopted else []
+        if folders or not adopted:
+            scans.append(read_parquet(self.spark, table.columns, *(f"{self.root}/{folder}" for folder in folders)))
+        return reduce(DataFrame.unionByName, scans)
 
 
 class Update(Snapshot):
     """Changes that become visible together. Reads through it already see them.
 
-    Each write returns the written rows as read back from their files, so that further steps do not
-    compute them again. Writes may run in parallel threads.
+    Each write returns the written rows as read back from their files, so that further steps do not compute them
+    again. Appends, and writes to different tables, may run in parallel threads.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.made: list[files.OwnFolder] = []
-        self._lock = threading.Lock()
+        self._made: list[files.OwnFolder] = []
+        self._state_before = self._state()
 
-    def adopt(self, name: str, path: str, columns: Mapping[str, str]) -> None:
+    def adopt(self, name: str, path: str, columns: Mapping[str, str], day_column: str | None = None) -> None:
         """Let existing Parquet files be the table's content. They are neither copied nor ever changed."""
         files.require(self.spark, path, f"data for table '{name}'")
-        self._start_anew(name, columns, Folder(files.qualified(self.spark, path), adopted=True))
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create the table, or replace all of its rows."""
-        self._start_anew(name, dict(rows.dtypes), self._write(name, rows))
-        return self.table(name)
+        self._tables[name] = Table(dict(columns), day_column, files.qualified(self.spark, path))
 
-    def append(self, name: str, rows: DataFrame, small: bool = False) -> DataFrame:
-        """Add rows. Streams pass ``small``, so that their many little folders get merged now and then."""
-        table = self._changing(name, rows)
-        added = self._write(name, rows, small=small)
-        return self._add(table, added, lambda piled_up: [self._write(name, piled_up.hint("rebalance"))])
+    def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
+        """Create the table, or replace all of its rows. With a ``day_column`` it gets a folder per day."""
+        self._tables.pop(name, None)
+        return self.append(name, rows, day_column)
 
-    def append_days(self, name: str, day_column: str, days: Collection[date], rows: DataFrame) -> DataFrame:
-        """Add a small batch of rows that all fall on the given days, to be found again by day."""
+    def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
+        """Add rows to the table, which is created if need be."""
         table = self._changing(name, rows, day_column)
-        added = self._write(name, rows, small=True, days=sorted(map(date.isoformat, days)))
-        return self._add(table, added, lambda piled_up: self._write_by_day(name, piled_up, day_column))
+        own = files.OwnFolder(self.spark, f"{self.root}/{name}", f"after-v{self.version}")
+        self._made.append(own)
+        folder = own.path.removeprefix(f"{self.root}/")
+        if not day_column:
+            rows.write.parquet(own.path, mode="append")
+            table.folders.append(folder)
+            return self._read(table, [folder])
+
+        day = F.coalesce(F.col(day_column).cast("date").cast("string"), F.lit(_NO_DAY))
+        # Rebalancing gives each day few files, and spreads a very large day over many tasks.
+        by_day = rows.withColumn(_DAY_PARTITION, day).hint("rebalance", _DAY_PARTITION)
+        by_day.write.parquet(own.path, mode="append", partitionBy=_DAY_PARTITION)
+        written = [child for child in files.names_in(self.spark, own.path) if child.startswith(_DAY_PARTITION)]
+        for child in written:
+            table.days.setdefault(child.partition("=")[2], []).append(f"{folder}/{child}")
+        return self._read(table, [f"{folder}/{child}" for child in written])
+
+    def replace_days(self, name: str, rows: DataFrame, day_column: str, days: Collection[Day]) -> DataFrame:
+        """Replace what the table holds for some days by ``rows``. Other days keep their files.
 
-    def replace_days(self, name: str, day_column: str, days: Collection[date], rows: DataFrame) -> DataFrame:
-        """Replace what the table holds for some days by ``rows``. Other days are not rewritten."""
+        Adopted files mix the days, so the first such change copies their other days into the warehouse.
+        """
         table = self._changing(name, rows, day_column)
-        added = self._write_by_day(name, rows, day_column)
-        replaced = set(map(date.isoformat, days))
-        with self._lock:
-            kept = [folder for folder in table.folders if folder.days is None or set(folder.days) - replaced]
-            for folder in kept:
-                if folder.may_hold(replaced):
-                    folder.replaced_days = sorted(replaced.union(folder.replaced_days))
-            table.folders = kept + added
-        return self._read(table, added)
+        if table.adopted and days:
+            self.append(name, self._read(table, [], table.adopted).where(falls_outside(day_column, days)), day_column)
+            table.adopted = None
+        for day in days:
+            table.days.pop(str(day), None)
+        return self.append(name, rows, day_column)
+
+    def publish(self) -> None:
+        """Make the changes visible, if there are any."""
+        if (state := self._state()) != self._state_before:
+            move_pointer(self.spark, f"{self.root}/_versions", self.version, state)
 
     def discard(self) -> None:
         """Remove the folders that this update wrote, as it will not be published."""
-        for folder in self.made:
+        for folder in self._made:
             folder.remove()
 
-    def _start_anew(self, name: str, columns: Mapping[str, str], folder: Folder) -> None:
-        self._tables[name] = Table(dict(columns), uuid.uuid4().hex, folders=[folder])
+    def _state(self) -> dict:
+        return {"tables": {name: asdict(table) for name, table in self._tables.items()}, "marks": dict(self.marks)}
 
-    def _changing(self, name: str, rows: DataFrame, day_column: str | None = None) -> Table:
-        table = self._tables.setdefault(name, Table(dict(rows.dtypes)))
+    def _changing(self, name: str, rows: DataFrame, day_column: str | None) -> Table:
+        table = self._tables.setdefault(name, Table(dict(rows.dtypes), day_column))
         if sorted(rows.dtypes) != sorted(table.columns.items()):
             raise ValueError(f"Table '{name}' has the columns {table.columns}, not {dict(rows.dtypes)}")
-        if day_column and table.day_column not in (None, day_column):
+        if day_column != table.day_column:
             raise ValueError(f"Table '{name}' is kept by the day of {table.day_column}, not {day_column}")
-        table.day_column = table.day_column or day_column
         table.revision = uuid.uuid4().hex
         return table
 
-    def _add(self, table: Table, added: Folder, merge: Callable[[DataFrame], list[Folder]]) -> DataFrame:
-        with self._lock:
-            piled_up = [folder for folder in table.folders if folder.small]
-            if len(piled_up) >= MAX_SMALL_FOLDERS:
-                merged = merge(self._read(table, piled_up))
-                table.folders = [folder for folder in table.folders if not folder.small] + merged
-            table.folders.append(added)
-        return self._read(table, [added])
-
-    def _new_folder(self, name: str) -> str:
-        folder = files.OwnFolder(self.spark, f"{self._root}/{name}", f"after-v{self.version}")
-        self.made.append(folder)
-        return folder.path.removeprefix(f"{self._root}/")
-
-    def _write(self, name: str, rows: DataFrame, small: bool = False, days: list[str] | None = None) -> Folder:
-        folder = Folder(self._new_folder(name), days=days, small=small)
-        rows.write.parquet(folder.location(self._root), mode="append")
-        return folder
-
-    def _write_by_day(self, name: str, rows: DataFrame, day_column: str) -> list[Folder]:
-        parent = self._new_folder(name)
-        day = F.coalesce(F.col(day_column).cast("date"), F.raise_error(f"{name}.{day_column} is null"))
-        # Rebalancing gives each day few files, and spreads a very large day over many tasks.
-        by_day = rows.withColumn(_DAY_PARTITION, day).hint("rebalance", _DAY_PARTITION)
-        by_day.write.parquet(f"{self._root}/{parent}", mode="append", partitionBy=_DAY_PARTITION)
-        return [
-            Folder(f"{parent}/{child}", days=[child.partition("=")[2]])
-            for child in files.names_in(self.spark, f"{self._root}/{parent}")
-            if child.startswith(_DAY_PARTITION)
-        ]
-
 
 class Warehouse:
-    """The tables below ``path``. Jobs may run at the same time as long as they change different tables.
-
-    A folder that this object wrote and has since replaced is removed ``retention_seconds`` later,
-    which keeps a long stream's storage flat. Folders written by other runs are never removed.
-    """
+    """The tables below ``path``. Any number of jobs may read them, and one at a time may change them."""
 
-    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = 3600):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._retention_seconds = retention_seconds
-        self._in_use: list[files.OwnFolder] = []
-        self._replaced_at: dict[files.OwnFolder, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The current state, for reading several tables that belong together."""
@@ -217,44 +187,35 @@ class Warehouse:
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them on leaving the block. After an error nothing has changed."""
         update = Update(self.spark, self.path)
-        before = deepcopy(update.manifest)
         try:
             yield update
         except Exception:
             update.discard()
             raise
-        if update.manifest != before:
-            self._publish(update, before)
+        try:
+            update.publish()
+        except ConcurrentUpdateError:
+            update.discard()
+            raise
 
     def unused_folders(self) -> list[str]:
         """The folders that no table uses any more, or not yet, for an operator to clear while no job runs."""
-        manifest = read_manifest(self.spark, self.path)
-        parents = [f"{self.path}/{name}" for name in manifest.tables]
-        present = {f"{parent}/{child}" for parent in parents for child in files.names_in(self.spark, parent)}
-        adopted = [f"{one.path}/" for table in manifest.tables.values() for one in table.folders if one.adopted]
+        snapshot = self.snapshot()
+        tables = list(map(snapshot.described, snapshot.table_names()))
+        root = files.qualified(self.spark, self.path)
+        used = {folder for table in tables for folder in (*table.folders, *_folders_of(table, table.days))}
+        used |= {table.adopted.removeprefix(f"{root}/") for table in tables if table.adopted}
+        above_used = {folder.rsplit("/", depth)[0] for folder in used for depth in range(1, folder.count("/") + 1)}
 
-        def holds_adopted_files(path: str) -> bool:
-            full = f"{files.qualified(self.spark, path)}/"
-            return any(source.startswith(full) or full.startswith(source) for source in adopted)
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in [] if parent in used else files.names_in(self.spark, f"{self.path}/{parent}"):
+                if (folder := f"{parent}/{name}") in above_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not name.startswith("_"):
+                    yield f"{self.path}/{folder}"
 
-        return sorted(path for path in present - self._folders_in_use(manifest) if not holds_adopted_files(path))
+        return [folder for name in snapshot.table_names() for folder in unused_in(name)]
 
-    def _folders_in_use(self, manifest: Manifest) -> set[str]:
-        paths = (folder.location(self.path) for table in manifest.tables.values() for folder in table.folders)
-        return {path.partition(f"/{_DAY_PARTITION}=")[0] for path in paths}
 
-    def _publish(self, update: Update, before: Manifest) -> None:
-        try:
-            published = publish_changes(self.spark, self.path, before, update.manifest)
-        except ConcurrentUpdateError:
-            update.discard()
-            raise
-        now = time.monotonic()
-        needed = self._folders_in_use(published)
-        own = self._in_use + update.made
-        self._in_use = [folder for folder in own if folder.path in needed]
-        self._replaced_at |= {folder: now for folder in own if folder.path not in needed}
-        for folder, since in list(self._replaced_at.items()):
-            if now - since >= self._retention_seconds:
-                folder.remove()
-                del self._replaced_at[folder]
+def _folders_of(table: Table, days: Collection[Day | str]) -> list[str]:
+    return [folder for day in days for folder in table.days.get(str(day), [])]

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 No row is ever dropped for being late, so no watermark can be set, and Spark's state store would grow
-for ever. The state is therefore the stored table itself: additive totals, or rows kept by day, of
-which a batch reads and rewrites only the days it touches. Each batch is pre-aggregated before it is
-shuffled, and all of its changes are published in one step together with its number.
+for ever. The state is therefore the stored table itself: additive totals, or rows kept by day, to
+which a batch appends only what it changes. Each batch is pre-aggregated before it is shuffled, and
+all of its changes are published in one step together with its number.
 """

@@ -1,17 +1,22 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.functions.days import days_of
-from flightlens.storage.warehouse import Update, Warehouse
+from flightlens.functions.days import Day, days_of
+from flightlens.storage import files
+from flightlens.storage.scratch import scratch_scope
+from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
 DEFAULT_INTERVAL_SECONDS = 10
 
+# A stream rewrites a day when this many batches have added to it.
+BATCHES_PER_REWRITE = 256
+
 
 def start_stream(
     stream: DataFrame,
@@ -24,24 +29,26 @@ def start_stream(
     """Call ``apply`` on every batch, resuming from the checkpoint that the warehouse keeps for ``name``.
 
     With ``interval_seconds`` None, the stream works off what has arrived and then ends. After a stop
-    Spark offers the last batch again; it is skipped if its changes were already published.
-    ``after_batch`` runs once they are visible, and runs again for such a batch, so it must be repeatable.
+    Spark offers the last batch again; it is skipped if its changes were already published. Batch numbers
+    mean nothing under another checkpoint, so the stream fails if its own was lost or is out of date.
+    ``after_batch`` runs once the changes are visible, and again for a skipped batch, so it must be repeatable.
     """
     mark = f"stream:{name}"
+    checkpoint = f"{warehouse.path}/_checkpoints/{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.update() as update:
-            published = update.marks.get(mark, -1)
-            if batch_id < published:
-                raise RuntimeError(f"The checkpoint of '{name}' is older than the warehouse's batch {published}")
-            if batch_id > published:
+        query_id = json.loads(files.read_text(warehouse.spark, f"{checkpoint}/metadata"))["id"]
+        with scratch_scope(), warehouse.update() as update:
+            published = update.marks.get(mark, {"query": query_id, "batch": -1})
+            if published["query"] != query_id or batch_id - published["batch"] not in (0, 1):
+                raise RuntimeError(f"The checkpoint of '{name}' does not continue the warehouse's {published}")
+            if batch_id > published["batch"]:
                 apply(update, batch)
-                update.marks[mark] = batch_id
+                update.marks[mark] = {"query": query_id, "batch": batch_id}
         if after_batch:
             after_batch()
 
-    writer = stream.writeStream.foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     if interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
@@ -57,13 +64,32 @@ def cached(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
+def scattered_days(snapshot: Snapshot, table: str) -> list[Day]:
+    """The days to which so many batches have added that they are due to be rewritten."""
+    return [day for day, folders in snapshot.stored_days(table).items() if len(folders) >= BATCHES_PER_REWRITE]
+
+
+def append_batch(
+    update: Update,
+    table: str,
+    rows: DataFrame,
+    day_column: str,
+    settle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Append a batch's rows and return them. A day that is due for rewriting becomes ``settle`` of its rows."""
+    added = update.append(table, rows, day_column)
+    if days := scattered_days(update, table):
+        update.replace_days(table, settle(update.table_days(table, days)), day_column, days)
+    return added
+
+
 def merge_by_day(
     update: Update,
     table: str,
     day_column: str,
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    days: Collection[date] | None = None,
+    days: Collection[Day] | None = None,
 ) -> None:
     """Replace some days of a table by ``combine`` of their stored rows and the changes.
 
@@ -71,5 +97,5 @@ def merge_by_day(
     """
     days = days_of(changes, day_column) if days is None else days
     if update.has(table):
-        changes = update.table_days(table, day_column, days).select(*changes.columns).unionByName(changes)
-    update.replace_days(table, day_column, days, combine(changes))
+        changes = update.table_days(table, days).select(*changes.columns).unionByName(changes)
+    update.replace_days(table, combine(changes), day_column, days)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.session import run_together
 from flightlens.storage.warehouse import Update, Warehouse
-from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, start_stream
+from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, append_batch, start_stream
 
 EVENTS = "live_events"
 
@@ -50,8 +50,8 @@ def _store_first_deliveries(update: Update, delivered: DataFrame) -> DataFrame:
     events = delivered.distinct()
     if update.has(EVENTS):
         # A copy repeats the time of first receipt, so only those days and that range of ids can hold it.
-        stored = update.table_days(EVENTS, "received_at", days).where(F.col("event_id").between(lowest, highest))
+        stored = update.table_days(EVENTS, days).where(F.col("event_id").between(lowest, highest))
         # Narrowing the stored ids to the batch's first spares them a shuffle whenever the batch is small.
         seen = stored.join(delivered.select("event_id").distinct(), "event_id", "semi")
         events = events.join(seen, "event_id", "anti")
-    return update.append_days(EVENTS, "received_at", days, events)
+    return append_batch(update, EVENTS, events, "received_at")

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.functions.nulls import all_known
 from flightlens.operators.feed_records import IDENTIFIERS, stated_flights
 from flightlens.schemas import FEED_RECORDS, FLIGHT_KEY
-from flightlens.storage.warehouse import Update, Warehouse
-from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, cached, merge_by_day, start_stream
+from flightlens.storage.warehouse import Snapshot, Update, Warehouse
+from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, append_batch, cached, start_stream
 
-FLIGHT_STATUS = "flight_status"
+STATUS_UPDATES = "flight_status_updates"
 SKIPPED_RECORDS = "skipped_feed_records"
 
 _FROM_LATEST = ("record_id", "flight_status", "dep_delay", "arr_delay")
@@ -19,16 +19,18 @@ _FROM_LATEST = ("record_id", "flight_status", "dep_delay", "arr_delay")
 def start_status_stream(
     records: DataFrame, warehouse: Warehouse, interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
-    """Upsert each flight's latest record into ``flight_status``; an older one never overwrites it.
+    """Upsert each flight's latest record; an older one never overwrites it. ``read_status`` gives the result.
 
-    Records that are unreadable or lack part of the flight key go to ``skipped_feed_records``.
+    A batch writes one row for each flight that it names, and reads nothing. Such rows are combined on reading,
+    and in the table now and then. Records that are unreadable or lack part of the flight key go to
+    ``skipped_feed_records``.
     """
     has_key = all_known(*FLIGHT_KEY) & ~F.array_contains(F.array(*IDENTIFIERS), "")
     stated = stated_flights(records).withColumn("record_json", F.when(~has_key, F.col("record_json")))
 
     def apply(update: Update, batch: DataFrame) -> None:
         with cached(batch):
-            update.append(SKIPPED_RECORDS, batch.where(~has_key).select(*FEED_RECORDS), small=True)
+            append_batch(update, SKIPPED_RECORDS, batch.where(~has_key).select(*FEED_RECORDS), "fetched_at")
             sightings = batch.where(has_key).select(
                 *FLIGHT_KEY,
                 *_FROM_LATEST,
@@ -36,9 +38,14 @@ def start_status_stream(
                 F.col("fetched_at").alias("last_seen_at"),
                 F.lit(1).alias("sightings"),
             )
-            merge_by_day(update, FLIGHT_STATUS, "flight_date", sightings, _latest_status)
+            append_batch(update, STATUS_UPDATES, _latest_status(sightings), "flight_date", _latest_status)
 
-    return start_stream(stated, warehouse, FLIGHT_STATUS, apply, interval_seconds)
+    return start_stream(stated, warehouse, STATUS_UPDATES, apply, interval_seconds)
+
+
+def read_status(snapshot: Snapshot) -> DataFrame:
+    """One row per flight: its latest record, and when and how often it was seen."""
+    return _latest_status(snapshot.table(STATUS_UPDATES))
 
 
 def _latest_status(sightings: DataFrame) -> DataFrame:

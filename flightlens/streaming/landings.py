@@ -1,7 +1,5 @@
 """Matching live departures with the feed records that confirm their landing."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +9,13 @@ from flightlens.functions.nulls import all_known
 from flightlens.operators.confirmations import LANDING, confirm_departures
 from flightlens.operators.feed_records import IDENTIFIERS, stated_flights
 from flightlens.schemas import FLIGHT_KEY
+from flightlens.storage.scratch import materialize
+from flightlens.storage.sizes import broadcast_if_small
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
-from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, cached, merge_by_day, start_stream
+from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, append_batch, start_stream
 
 LANDINGS = "reported_landings"
-MATCHES = "departure_matches"
+MATCHES = "departure_match_updates"
 
 _KEY = list(FLIGHT_KEY)
 _DEPARTURE = ("event_id", "event_time", "live_arr_delay")
@@ -27,28 +27,41 @@ def start_landing_match(
     warehouse: Warehouse,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
-    """Keep ``departure_matches``: every departure, with its confirmation as soon as there is one.
+    """Store every departure, with its confirmation as soon as there is one. ``read_matches`` gives the result.
 
     Either side may come first, by any margin. A stream-stream join would have to hold back the
-    unconfirmed departures until a watermark passed; here the days that a batch touches are rematched.
+    unconfirmed departures until a watermark passed; here only the flights that a batch names are
+    matched again, and only the matches that changed are written.
     """
     both = _departures(events).unionByName(_landings(records), allowMissingColumns=True)
 
     def apply(update: Update, batch: DataFrame) -> None:
-        with cached(batch):
-            days = days_of(batch, "flight_date")
-            reported = batch.where(all_known("record_id")).select(*_KEY, *LANDING)
-            update.append_days(LANDINGS, "flight_date", days, reported)
-            landings = update.table_days(LANDINGS, "flight_date", days)
-            departed = batch.where(all_known("event_id")).select(*_KEY, *_DEPARTURE)
-            merge_by_day(update, MATCHES, "flight_date", departed, partial(confirm_departures, landings=landings), days)
+        batch = materialize(batch)
+        days = days_of(batch, "flight_date")
+        named = broadcast_if_small(batch.select(*_KEY).distinct())
+
+        def stored(table: str) -> DataFrame:
+            return update.table_days(table, days).join(named, _KEY, "semi")
+
+        append_batch(update, LANDINGS, batch.where(all_known("record_id")).select(*_KEY, *LANDING), "flight_date")
+        columns = [*_KEY, *_DEPARTURE, *LANDING]
+        known = materialize(stored(MATCHES)).select(columns) if update.has(MATCHES) else batch.select(columns).limit(0)
+        departed = batch.where(all_known("event_id")).select(columns).union(known).drop(*LANDING)
+        matched = confirm_departures(departed, materialize(stored(LANDINGS))).select(columns)
+        append_batch(update, MATCHES, matched.subtract(known), "flight_date", _best_matches)
 
     return start_stream(both, warehouse, MATCHES, apply, interval_seconds)
 
 
 def read_matches(snapshot: Snapshot) -> DataFrame:
     """Each departure with its confirming record; the last three columns are null while there is none."""
-    return snapshot.table(MATCHES).select(*_DEPARTURE, "record_id", "confirmed_at", "feed_arr_delay")
+    return _best_matches(snapshot.table(MATCHES)).select(*_DEPARTURE, "record_id", "confirmed_at", "feed_arr_delay")
+
+
+def _best_matches(matches: DataFrame) -> DataFrame:
+    """Each departure once. A match changes only for an earlier landing, so the earliest is the latest."""
+    landing = F.min(F.when(all_known("record_id"), F.struct(*LANDING))).alias("landing")
+    return matches.groupBy(*_KEY, *_DEPARTURE).agg(landing).select(*_KEY, *_DEPARTURE, "landing.*")
 
 
 def _departures(events: DataFrame) -> DataFrame:

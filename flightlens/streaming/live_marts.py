@@ -1,17 +1,17 @@
 """Appending live flights to the fact table and keeping the marts current."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import MARTS, Mart
-from flightlens.plans.build import FACTS, add_flights, is_current, rebuild_marts
+from flightlens.plans.build import FACTS, add_flights, current_marts, rebuild_marts, replace_fact_days
+from flightlens.plans.catalog import publish_catalog
 from flightlens.plans.dashboard import STREAMED_COUNT, publish_dashboard, streamed_count
 from flightlens.storage.warehouse import Update, Warehouse
-from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, start_stream
+from flightlens.streaming.batches import DEFAULT_INTERVAL_SECONDS, scattered_days, start_stream
 
 
 def start_live_refresh(
@@ -20,19 +20,28 @@ def start_live_refresh(
     marts: Sequence[Mart] = MARTS,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
     dashboard_path: str | None = None,
+    namespace: str | None = None,
 ) -> StreamingQuery:
     """Append every event to the fact table, redelivered ones too, and fold it into the marts.
 
     After each batch the marts equal a full build, at a cost that depends on the batch and the size
-    of the marts but not on the fact table. With ``dashboard_path``, the dashboard follows each batch.
+    of the marts but not on the fact table. The dashboard at ``dashboard_path`` and the catalog's
+    tables in ``namespace`` follow each batch, where these are given.
     """
     with warehouse.update() as update:
         if update.has(FACTS):
-            rebuild_marts(update, [mart for mart in marts if not is_current(update, mart)])
+            rebuild_marts(update, [mart for mart in marts if mart not in current_marts(update)])
 
     def apply(update: Update, flights: DataFrame) -> None:
-        added = add_flights(update, flights, marts, small=True)
+        added = add_flights(update, flights, marts)
         update.marks[STREAMED_COUNT] = streamed_count(update) + added.count()
+        if days := scattered_days(update, FACTS):
+            replace_fact_days(update, days, update.table_days(FACTS, days))
+
+    def publish() -> None:
+        if dashboard_path:
+            publish_dashboard(warehouse.spark, warehouse.path, dashboard_path)
+        if namespace:
+            publish_catalog(warehouse.snapshot(), namespace)
 
-    publish = partial(publish_dashboard, warehouse.spark, warehouse.path, dashboard_path) if dashboard_path else None
     return start_stream(events_to_flights(events), warehouse, "live_refresh", apply, interval_seconds, publish)

@@ -7,6 +7,7 @@ from flightlens.functions.punctuality import is_completed, is_late
 from flightlens.models.additive import AdditiveModel
 from flightlens.operators.live_events import events_to_flights
 from flightlens.storage.warehouse import Update
+from flightlens.streaming.batches import append_batch
 from flightlens.streaming.events import EventBatch, Follower
 
 SCORES = "late_arrival_scores"
@@ -22,6 +23,7 @@ def late_arrival_scorer(spark: SparkSession, model_path: str) -> Follower:
     def score(update: Update, batch: EventBatch) -> None:
         scored = model.predict(events_to_flights(batch.new, "event_id"))
         outcome = F.when(is_completed(), is_late("arr_delay")).alias("is_late")
-        update.append(SCORES, scored.select("event_id", outcome, "late_probability"), small=True)
+        scores = scored.select("event_id", outcome, "late_probability", "flight_date")
+        append_batch(update, SCORES, scores, "flight_date")
 
     return score

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from flightlens.plans.build import FACTS
+from flightlens.plans.build import FACT_DAY, FACTS
 from flightlens.schemas import DIMENSIONS, FLIGHTS
 from flightlens.session import build_session
 from flightlens.sources.archive import table_path
@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def archives():
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -51,7 +53,7 @@ def stocked(spark, warehouse, tmp_path):
             airports=[airport("JFK"), airport("LHR")],
         )
         with warehouse.update() as update:
-            update.adopt(FACTS, table_path(archive, "flight_history"), FLIGHTS)
+            update.adopt(FACTS, table_path(archive, "flight_history"), FLIGHTS, FACT_DAY)
             for name, columns in DIMENSIONS.items():
                 update.adopt(name, table_path(archive, name), columns)
         return warehouse

@@ -1,5 +1,7 @@
 """The jobs as an operator runs them, from files to exit status."""
 
+import json
+
 import pytest
 
 from flightlens.cli import main
@@ -69,6 +71,29 @@ def test_a_stopped_sync_resumes_and_the_live_stream_carries_on(run, lookups, war
     assert "Alpha=4" in capsys.readouterr().out
 
 
+def test_a_failed_export_fails_the_sync_and_is_redone_on_restart(run, lookups, warehouse, tmp_path, caplog):
+    not_objects = ["null", "7", json.dumps(record())]
+    pages = write_parquet(tmp_path / "pages.parquet", "feed_pages", [page(1, 0, [record(), "{}", *not_objects])])
+    inputs = {"pages": pages, "landing": tmp_path / "landing", "run_id": "first", **lookups}
+    (tmp_path / "a file").touch()
+
+    assert run("sync", output=tmp_path / "a file" / "export", **inputs) == 1
+    assert "2 flights, 3 records kept aside" in caplog.text
+
+    assert run("sync", output=tmp_path / "export", **inputs) == 0
+    assert len(list((tmp_path / "export").glob("*/_SUCCESS"))) == 6
+
+
+def test_history_is_loaded_restated_and_named_in_the_catalog(spark, run, lookups, tmp_path):
+    history = write_parquet(tmp_path / "history.parquet", "flight_history", [flight("JFK-JFK", flight_num="2")])
+    assert run("load-dimensions", **lookups) == 0
+    assert run("load-history", history=history) == 0
+    assert run("build") == 0
+    assert run("merge-corrections", "--repair", logs=write_log_file(tmp_path / "log.csv", log_line())) == 0
+    assert run("publish-catalog", namespace="operated") == 0
+    assert rows(spark.table("operated.mart_route_performance"), "dest_airport", "total_flights") == [("LHR", 2)]
+
+
 def test_a_named_query_can_be_saved(spark, tmp_path):
     archive = write_archive(tmp_path / "archive", flight_history=[flight()])
     assert main(["--save", str(tmp_path / "result"), "query", "top_routes", "--archive", archive]) == 0
@@ -115,7 +140,7 @@ def test_jobs_from_files_to_files(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{output}").count() == 1
 
 
-def test_all_monitors_share_a_warehouse(run, warehouse, tmp_path):
+def test_the_monitors_can_take_turns_on_one_warehouse(spark, run, tmp_path):
     history = write_parquet(tmp_path / "history.parquet", "flight_history", [flight()])
     write_parquet(tmp_path / "events" / "1.parquet", "live_flights", [event(1, at("09:00"), dep_delay=20)])
     write_parquet(tmp_path / "records" / "1.parquet", "feed_records", [sighting(1, at("12:00"), record())])
@@ -127,4 +152,5 @@ def test_all_monitors_share_a_warehouse(run, warehouse, tmp_path):
     assert run("match-landings", "--catch-up", events=events, records=records) == 0
 
     for table in ("live_events", "delay_bursts", "late_arrival_scores", "flight_status", "departure_matches"):
-        assert warehouse.table(table).count() == 1
+        assert run("sql", f"SELECT * FROM {table}") == 0
+        assert spark.table(table).count() == 1

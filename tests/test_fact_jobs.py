@@ -3,15 +3,28 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.operators.corrections import LOG_ORDER, best_reports
 from flightlens.operators.log_cleaning import clean_flight_log
-from flightlens.operators.marts import CARRIER_DAYS
+from flightlens.operators.marts import CARRIER_DAYS, MARTS, ROUTES
 from flightlens.plans import facts
-from flightlens.plans.build import FACTS, read_mart, rebuild_marts
-from flightlens.plans.feed import load_feed
+from flightlens.plans.build import FACT_DAY, FACTS, StaleMartError, read_mart, rebuild_marts
+from flightlens.plans.feed import UNREADABLE_RECORDS, load_feed
+from flightlens.queries.quality import unified_flights
 from flightlens.schemas import CAUSES
 from flightlens.sources.flight_log import split_log_lines
-from tests.builders import MONDAY, SUNDAY, flight, flights, log_line, log_lines, record, write_parquet
+from tests.builders import (
+    MONDAY,
+    SUNDAY,
+    at,
+    event,
+    flight,
+    flights,
+    log_line,
+    log_lines,
+    record,
+    sighting,
+    write_archive,
+    write_parquet,
+)
 from tests.compare import rows
 
 
@@ -26,6 +39,7 @@ def test_loading_the_feed_replaces_the_facts_by_repaired_feed_and_history(spark,
     for _ in range(2):
         assert load_feed(spark, str(tmp_path / "feed.json"), warehouse.path, "lines", history) == 3
     assert rows(warehouse.table(FACTS), "origin", "dest") == [("JFK", "LHR"), ("LHR", "DXB"), ("LHR", "DXB")]
+    assert rows(warehouse.table(UNREADABLE_RECORDS)) == [("not a record",)]
 
 
 def test_repairs_change_only_the_rows_they_hit_and_only_once(stocked):
@@ -80,12 +94,12 @@ def test_a_delivery_is_folded_in_once_without_reading_history(spark, stocked, tm
     assert carrier_days(warehouse) == [(SUNDAY, 3, 30.0), (MONDAY, 1, 0.0)]
 
 
-def test_a_mart_that_fell_behind_is_rebuilt_instead_of_folded(spark, stocked, caplog):
+def test_a_mart_that_fell_behind_is_refused_and_then_rebuilt_instead_of_folded(spark, stocked):
     warehouse = stocked(flight())
     facts.fold_delivery(warehouse, "first", flights(spark, flight()), [CARRIER_DAYS])
     facts.append_deliveries(warehouse, {"second": flights(spark, flight())})
-    assert carrier_days(warehouse) == [(SUNDAY, 2, 0.0)]
-    assert "has changed since fct_delays was built" in caplog.text
+    with pytest.raises(StaleMartError, match="fct_delays"):
+        carrier_days(warehouse)
 
     facts.fold_delivery(warehouse, "third", flights(spark, flight()), [CARRIER_DAYS])
     assert carrier_days(warehouse) == [(SUNDAY, 4, 0.0)]
@@ -113,12 +127,67 @@ def test_the_latest_correction_replaces_all_stored_rows_of_its_flight(spark, sto
     assert rows(warehouse.table(FACTS)) == rows(merged.drop("change"))
 
 
-def test_a_flight_takes_the_latest_report_of_its_most_trusted_source(spark):
-    log = clean_flight_log(split_log_lines(log_lines(spark, log_line(arr_delay=9), log_line(arr_delay=1))))
-    only_stored = [flight(flight_num="200", arr_delay=delay) for delay in (None, 7, 3)]
-    stored = flights(spark, flight(arr_delay=50), flight(dest=None), *only_stored)
+@pytest.fixture
+def three_days(stocked):
+    """A built warehouse by day, with a flight to correct on Sunday, a sound Monday, and an undated flight to repair."""
+    warehouse = stocked(flight(dep_time="0500"), flight(flight_date=MONDAY), flight("JFK-JFK", flight_date=None))
+    with warehouse.update() as update:
+        update.replace(FACTS, update.table(FACTS), FACT_DAY)
+        rebuild_marts(update, MARTS)
+    return warehouse
+
+
+def correction(spark):
+    return clean_flight_log(split_log_lines(log_lines(spark, log_line(arr_delay=9))))
+
+
+def test_corrections_and_repairs_rewrite_only_their_days_and_restate_the_marts(spark, three_days):
+    changes = {
+        SUNDAY: lambda: facts.merge_corrections(three_days, correction(spark)),
+        None: lambda: facts.repair_facts(three_days),
+    }
+    for hit, change in changes.items():
+        before = three_days.snapshot().stored_days(FACTS)
+        change()
+        snapshot = three_days.snapshot()
+        assert [day for day, folders in snapshot.stored_days(FACTS).items() if folders != before[day]] == [hit]
+        for mart in MARTS:
+            rebuilt = mart.build(snapshot.table(FACTS), *map(snapshot.table, mart.lookups))
+            assert rows(read_mart(snapshot, mart)) == rows(rebuilt)
+    assert rows(read_mart(snapshot, ROUTES), "dest_airport", "total_flights", "avg_arr_delay") == [("LHR", 3, 3.0)]
 
-    best = best_reports([("log", log, LOG_ORDER), ("history", stored, ())])
 
-    chosen = rows(best, "flight_num", "arr_delay", "source", "reports")
-    assert chosen == [("100", 1, "log", 3), ("200", 7, "history", 3)]
+def test_a_stop_between_correcting_and_repairing_leaves_everything_old(spark, three_days, monkeypatch):
+    def stop(_):
+        raise OSError("stopped")
+
+    version, stored = three_days.snapshot().version, rows(three_days.table(FACTS))
+    monkeypatch.setattr(facts, "repair_flights", stop)
+    with pytest.raises(OSError, match="stopped"):
+        facts.correct_and_repair(three_days, correction(spark))
+    assert (three_days.snapshot().version, rows(three_days.table(FACTS))) == (version, stored)
+
+
+def test_a_flight_takes_the_latest_report_of_its_most_trusted_source(spark, tmp_path):
+    only_stored = [flight(flight_num="200", arr_delay=delay) for delay in (None, 7, 3)]
+    texts = [record(number=number, delay=delay) for number, delay in (("100", 0), ("300", 0), ("400", 5), ("400", 4))]
+    texts += [record(number=None), record(airline={"name": "Aardvark Air"})]
+    archive = write_archive(
+        tmp_path,
+        flight_log=[{"file_id": 1, "line_no": n, "line": log_line(arr_delay=delay)} for n, delay in ((2, 9), (3, 1))],
+        flight_history=[flight(arr_delay=50), flight(dest=None), *only_stored],
+        live_flights=[event(n, at("08:30"), flight_num=number, arr_delay=2) for n, number in enumerate(("200", "300"))],
+        feed_records=[sighting(n, at("12:00"), text) for n, text in enumerate(texts)],
+    )
+
+    unified = unified_flights(spark, archive)
+
+    assert rows(unified, "has_key", "carrier", "flight_num", "arr_delay", "source", "reports") == [
+        (False, None, "100", 0, "feed", 1),
+        (False, "AA", None, 0, "feed", 1),
+        (False, "AA", "100", 0, "history", 1),
+        (True, "AA", "100", 1, "log", 4),
+        (True, "AA", "200", 7, "history", 4),
+        (True, "AA", "300", 2, "live", 2),
+        (True, "AA", "400", 4, "feed", 2),
+    ]

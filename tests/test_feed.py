@@ -6,7 +6,14 @@ import pytest
 
 from flightlens.operators.feed_pages import audit_fetches, judge_pages
 from flightlens.operators.feed_records import FeedDefaults, flatten_feed, stated_values
-from flightlens.plans.feed import REJECTED, ingest_feed_pages, scan_feed_records
+from flightlens.plans.feed import (
+    DELIVERED_FLIGHTS,
+    REJECTED,
+    deliver_feed_arrays,
+    ingest_feed_pages,
+    load_feed_arrays,
+    scan_feed_records,
+)
 from flightlens.schemas import CAUSES, FEED_PAGES
 from flightlens.sources.feed import read_feed_files
 from tests.builders import at, feed, frame, page, record, write_parquet
@@ -102,10 +109,41 @@ def test_missing_or_broken_feed_files_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="feed files"):
         read_feed_files(spark, str(tmp_path / "absent.json"), "lines")
     (tmp_path / "cut.json").write_text(f"[{record()}, {{")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="no complete JSON array"):
         read_feed_files(spark, str(tmp_path / "cut.json"), "array").collect()
 
 
+@pytest.mark.parametrize("broken", ["", " ", "{}", "null", "[{}] [{}]", "[{}],"])
+def test_a_file_that_is_no_complete_array_keeps_the_earlier_flights(spark, warehouse, tmp_path, broken):
+    folder = tmp_path / "arrays"
+    folder.mkdir()
+    (folder / "good.json").write_text(f"[{record()}]")
+    (folder / "empty.json").write_text("[]")
+    load_feed_arrays(spark, str(folder), warehouse.path)
+    (folder / "broken.json").write_text(broken)
+
+    with pytest.raises(Exception, match="no complete JSON array"):
+        load_feed_arrays(spark, str(folder), warehouse.path)
+    assert rows(warehouse.table(DELIVERED_FLIGHTS), "fetched_at", "position", "flight_num") == [(None, 0, "100")]
+
+
+def test_a_fetch_is_delivered_as_one_array_in_record_order(spark, tmp_path):
+    texts = [record(number="2"), '{"cut": ', '{\n"a": null}', None, record(number="1")]
+    deliver_feed_arrays(feed(spark, *texts).repartition(3), str(tmp_path))
+
+    (file,) = tmp_path.glob("arrays/*/part-*")
+    assert json.loads(file.read_text()) == [json.loads(text) for text in texts[::2]]
+    assert rows(spark.read.parquet(f"{tmp_path}/undeliverable"), "record_json") == [(None,), ('{"cut": ',)]
+
+
+@pytest.mark.parametrize("layout, frame", [("lines", "{}"), ("array", "[{}]")])
+def test_a_decimal_in_a_text_column_keeps_its_digits(spark, tmp_path, layout, frame):
+    text = r'{"flight": {"number": 12345678.0, "iata":12.50}, "airline": {"name": "\"iata\": 1.0"}}'
+    (tmp_path / "feed.json").write_text(frame.format(text))
+    scanned = scan_feed_records(read_feed_files(spark, f"{tmp_path}/feed.json", layout), f"{tmp_path}/scan")
+    assert rows(scanned, "flight_number", "flight_iata", "airline_name") == [("12345678.0", "12.50", '"iata": 1.0')]
+
+
 def test_the_text_of_unreadable_records_is_kept_aside(spark, tmp_path):
     scanned = scan_feed_records(feed(spark, record(), '{"cut": '), f"{tmp_path}/scan")
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from flightlens.queries import analysis, dashboard, ingestion, marts, quality
-from flightlens.storage import sizes
+from flightlens.queries import analysis, dashboard, estimates, ingestion, marts, network, quality
+from flightlens.queries.quality_sql import DUPLICATE_FLIGHT_AUDIT_SQL, UNIFIED_FLIGHTS_SQL
+from flightlens.storage import scratch, sizes
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -78,3 +80,39 @@ def test_analyses_scan_once_pair_nothing_up_and_stay_in_the_jvm(plan, query):
     assert nodes(text, "Scan parquet") == 1
     assert nodes(text, r"\w*(Join|Cartesian|Python|Pandas|Arrow)\w*") == 0
     assert text.index(") HashAggregate") < text.index(") Exchange")
+
+
+def wide_exchanges(node):
+    """Whether a plan's rows are still all of history, and how many of its shuffles of those carry a city."""
+    below = [wide_exchanges(node.children().apply(n)) for n in range(node.children().size())]
+    whole = any(is_whole for is_whole, _ in below) if below else "flight_history" in node.verboseStringWithOperatorId()
+    if node.nodeName() == "BroadcastHashJoin" and node.joinType().toString() in ("Inner", "LeftSemi"):
+        whole = False
+    is_wide = whole and node.nodeName() == "Exchange" and "origin_city" in node.schema().catalogString()
+    return whole, is_wide + sum(count for _, count in below)
+
+
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (estimates.stratified_flight_sample, 0),
+        (quality.duplicate_flight_audit, 0),
+        (quality.unified_flights, 0),
+        (network.earliest_arrivals, 0),
+        (lambda spark, data_dir: marts.stg_flights(spark, data_dir).distinct(), 1),
+    ],
+)
+def test_no_shuffle_of_all_flights_carries_whole_rows(spark, archives, monkeypatch, query, expected):
+    steps, write = [], scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", lambda rows, *a, **k: steps.append(rows) or write(rows, *a, **k))
+    steps.append(query(spark, f"{archives}/sf0.001"))
+    plans = [step._jdf.queryExecution().executedPlan() for step in steps]
+    adaptive = [plan.executedPlan() for plan in plans if plan.nodeName() == "AdaptiveSparkPlan"]
+    assert sum(wide_exchanges(plan)[1] for plan in adaptive) == expected
+
+
+def test_repeated_flights_are_also_found_when_their_keys_cannot_be_broadcast(spark, archives, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    data_dir = f"{archives}/sf0.001"
+    assert_matches_sql(quality.duplicate_flight_audit(spark, data_dir), DUPLICATE_FLIGHT_AUDIT_SQL, data_dir)
+    assert_matches_sql(quality.unified_flights(spark, data_dir), UNIFIED_FLIGHTS_SQL, data_dir)

@@ -8,12 +8,14 @@ import pytest
 
 from flightlens.operators.marts import MARTS
 from flightlens.operators.quality import control_totals
-from flightlens.plans.build import build_warehouse, read_relations
+from flightlens.plans import dashboard
+from flightlens.plans.build import FACT_DAY, FACTS, StaleMartError, build_warehouse, read_relations
+from flightlens.plans.catalog import catalog_totals, publish_catalog
 from flightlens.plans.checks import QUALITY_REPORT, FailedChecksError, check_warehouse
-from flightlens.plans.dashboard import publish_dashboard
+from flightlens.plans.dashboard import current_documents, publish_dashboard, read_dashboard
 from flightlens.plans.dimensions import BadKeyError, load_dimensions
 from flightlens.plans.export import Export, export_csv
-from flightlens.plans.facts import append_deliveries
+from flightlens.plans.facts import append_deliveries, fold_delivery
 from flightlens.plans.logs import ReconciliationError, load_external_table
 from flightlens.schemas import AIRPORTS
 from flightlens.sources.csv_tables import read_dimension_file, write_csv_table
@@ -122,7 +124,7 @@ def test_the_dashboard_is_four_json_files_of_one_state(spark, stocked, tmp_path)
     for _ in range(2):
         publish_dashboard(spark, warehouse.path, str(tmp_path / "dashboard"))
 
-    published = sorted(Path(tmp_path / "dashboard").glob("*/*.json"))
+    published = sorted(Path(current_documents(spark, str(tmp_path / "dashboard"))).glob("*/*.json"))
     congestion, carriers, routes, summary = documents = [json.loads(path.read_text()) for path in published]
     assert {document["warehouse_version"] for document in documents} == {warehouse.snapshot().version}
     assert summary["entries"][0]["total_flights"] == 3
@@ -134,8 +136,80 @@ def test_the_dashboard_is_four_json_files_of_one_state(spark, stocked, tmp_path)
     assert [entry["day_of_week"] for entry in congestion["entries"]] == ["Sunday", "Monday"]
 
 
-def test_an_external_table_is_replaced_and_reconciled(spark, tmp_path):
-    target = ExternalTable("orc", str(tmp_path / "target"), {"compression": "zlib"})
+def test_a_crash_while_publishing_leaves_the_earlier_dashboard(spark, stocked, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("stopped")
+
+    warehouse, path = stocked(flight()), str(tmp_path / "dashboard")
+    build_warehouse(spark, warehouse.path)
+    publish_dashboard(spark, warehouse.path, path)
+    earlier = rows(read_dashboard(spark, path))
+    fold_delivery(warehouse, "more", flights(spark, flight()))
+
+    monkeypatch.setattr(dashboard, "move_pointer", crash)
+    with pytest.raises(OSError, match="stopped"):
+        publish_dashboard(spark, warehouse.path, path)
+    assert rows(read_dashboard(spark, path)) == earlier
+
+
+def test_new_lookup_tables_reach_the_marts_in_the_same_step(spark, stocked, tmp_path):
+    warehouse = stocked(flight())
+    build_warehouse(spark, warehouse.path)
+
+    load(warehouse, tmp_path, "AA,Renamed")
+
+    relations = read_relations(warehouse.snapshot())
+    assert rows(relations["fct_delays"], "airline_name", "total_flights") == [("Renamed", 1)]
+    assert rows(relations["mart_route_performance"], "origin_airport_name", "dest_city") == [("Field, North", None)]
+
+
+@pytest.mark.parametrize("changed", [FACTS, "airlines"])
+def test_nothing_is_published_from_marts_that_fell_behind(spark, stocked, tmp_path, changed):
+    warehouse, output = stocked(flight()), tmp_path / "output"
+    build_warehouse(spark, warehouse.path)
+    with warehouse.update() as update:
+        update.replace(changed, update.table(changed).limit(0))
+
+    for job in (export_csv, publish_dashboard):
+        with pytest.raises(StaleMartError, match="fct_delays"):
+            job(spark, warehouse.path, str(output))
+    with pytest.raises(StaleMartError, match="fct_delays"):
+        check_warehouse(spark, warehouse.path)
+    assert not output.exists()
+
+
+def test_catalog_names_follow_a_reload_and_never_take_over_a_managed_table(spark, stocked, tmp_path):
+    warehouse = stocked()
+    with pytest.raises(ValueError, match="Adopted"):
+        publish_catalog(warehouse.snapshot(), "reloaded")
+    for loaded in ([flight(), flight(flight_date=None), {}], [flight(cancelled=1), flight(flight_date=MONDAY)]):
+        with warehouse.update() as update:
+            update.replace(FACTS, flights(spark, *loaded), FACT_DAY)
+        build_warehouse(spark, warehouse.path)
+        publish_catalog(warehouse.snapshot(), "reloaded")
+        assert rows(spark.table("reloaded.stg_flights")) == rows(read_relations(warehouse.snapshot())["stg_flights"])
+
+    assert rows(catalog_totals(spark.newSession(), "reloaded")) == [
+        ("airlines", "table", 1, None),
+        ("airports", "table", 2, None),
+        ("fct_delays", "table", 2, 2),
+        ("mart_congestion", "table", 1, 1),
+        ("mart_route_performance", "table", 1, 2),
+        ("raw_flights", "table", 2, 2),
+        ("stg_flights", "view", 2, 2),
+    ]
+    spark.sql(f"CREATE NAMESPACE taken LOCATION '{tmp_path}/taken'")
+    spark.range(3).write.saveAsTable("taken.airlines")
+    with pytest.raises(ValueError, match="no external table"):
+        publish_catalog(warehouse.snapshot(), "taken")
+    assert spark.table("taken.airlines").count() == 3
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_an_external_table_is_replaced_and_reconciled(spark, tmp_path, in_catalog):
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS remote LOCATION '{tmp_path}/remote'")
+    name = "remote.flights" if in_catalog else str(tmp_path / "target")
+    target = ExternalTable("orc", name, {"compression": "zlib"}, in_catalog)
     target.replace(flights(spark, flight(flight_date=MONDAY)))
     loaded = flights(spark, flight(arr_delay=5), flight(arr_delay=7, cancelled=1), {})
 

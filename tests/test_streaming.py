@@ -1,21 +1,27 @@
 """Streams across batch borders, late rows, restarts and crashes."""
 
+import json
+import shutil
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flightlens.operators.live_events import events_to_flights
 from flightlens.operators.marts import CARRIER_DAYS, MARTS
-from flightlens.plans.build import FACTS, read_mart
-from flightlens.plans.dashboard import live_summary, streamed_count
+from flightlens.plans.build import FACT_DAY, FACTS, read_mart
+from flightlens.plans.dashboard import current_documents, live_summary, streamed_count
 from flightlens.sources.replay import replay_stream
 from flightlens.sources.streams import read_stream
-from flightlens.streaming import monitors
+from flightlens.storage.files import names_in
+from flightlens.storage.scratch import shared_root
+from flightlens.storage.warehouse import Warehouse
+from flightlens.streaming import batches, monitors
 from flightlens.streaming.events import EVENTS, start_event_stream
-from flightlens.streaming.feed_status import FLIGHT_STATUS, SKIPPED_RECORDS, start_status_stream
-from flightlens.streaming.landings import read_matches, start_landing_match
+from flightlens.streaming.feed_status import SKIPPED_RECORDS, STATUS_UPDATES, read_status, start_status_stream
+from flightlens.streaming.landings import MATCHES, read_matches, start_landing_match
 from flightlens.streaming.live_marts import start_live_refresh
 from tests.builders import MONDAY, airlines, at, event, flight, record, sighting, write_archive, write_parquet
 from tests.compare import rows
@@ -48,6 +54,10 @@ def catch_up(start, *arguments):
     start(*arguments, interval_seconds=None).awaitTermination()
 
 
+def rows_ever_written(warehouse):
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.path).rglob("*.parquet"))
+
+
 def test_after_each_batch_the_marts_equal_a_full_build(stocked, events):
     warehouse = stocked(flight(arr_delay=20), {})
     monday, late = event(1, at("09:15:42", MONDAY), arr_delay=25), event(2, at("08:00"), dep_delay=30)
@@ -89,11 +99,31 @@ def test_a_batch_that_was_published_just_before_a_crash_is_not_doubled(stocked,
     assert rows(live_summary(warehouse.snapshot()), "total_flights", "live_streamed_count") == [(2, 2)]
 
 
-def test_a_stream_that_lost_its_checkpoint_stops_instead_of_skipping_rows(warehouse, events):
+@pytest.mark.parametrize("batches_done", [1, 2])
+def test_a_stream_that_lost_its_checkpoint_stops_instead_of_skipping_rows(spark, warehouse, events, batches_done):
+    for number in range(batches_done):
+        catch_up(start_live_refresh, events.deliver(event(number, at("08:00"))), warehouse, ())
+    restored = shutil.copytree(warehouse.path, f"{warehouse.path}-copy", ignore=shutil.ignore_patterns("_checkpoints"))
+
+    with pytest.raises(StreamingQueryException, match="does not continue"):
+        catch_up(start_live_refresh, events.deliver(event(9, at("09:00"))), Warehouse(spark, restored), ())
+
+
+def test_the_dashboard_and_the_catalog_follow_each_batch(spark, stocked, events, tmp_path):
+    warehouse, dashboard = stocked(flight(), {}), str(tmp_path / "dashboard")
     with warehouse.update() as update:
-        update.marks["stream:live_refresh"] = 7
-    with pytest.raises(StreamingQueryException, match="older than the warehouse"):
-        catch_up(start_live_refresh, events.deliver(event(1, at("08:00"))), warehouse, ())
+        update.replace(FACTS, update.table(FACTS), FACT_DAY)
+
+    for streamed in (1, 2):
+        stream = events.deliver(event(streamed, at("08:00")))
+        start_live_refresh(stream, warehouse, MARTS, None, dashboard, "followed").awaitTermination()
+
+        published = Path(current_documents(spark, dashboard)).glob("*/*.json")
+        documents = [json.loads(file.read_text()) for file in published]
+        states = [(document["warehouse_version"], document["live_streamed_count"]) for document in documents]
+        assert states == [(warehouse.snapshot().version, streamed)] * 4
+        assert rows(spark.table("followed.fct_delays"), "total_flights") == [(1,), (1 + streamed,)]
+        assert spark.table("followed.stg_flights").count() == 2 + streamed
 
 
 def test_a_batch_that_crashed_halfway_is_not_lost(warehouse, events):
@@ -157,7 +187,7 @@ def test_an_older_record_never_overwrites_a_newer_status(warehouse, records):
     for batch in (landed, older):
         catch_up(start_status_stream, records.deliver(*batch), warehouse)
 
-    (status,) = rows(warehouse.table(FLIGHT_STATUS))
+    (status,) = rows(read_status(warehouse.snapshot()))
     assert status[5:] == (6, "landed", None, 12, at("09:00"), at("11:00"), 3)
     assert rows(warehouse.table(SKIPPED_RECORDS)) == [(10, at("12:00"), record(number=""))]
 
@@ -175,6 +205,48 @@ def test_either_side_of_a_match_may_come_first(warehouse, events, records):
     assert matches == [(1, 10, 3), (2, 20, 7), (3, None, None)]
 
 
+def test_one_record_in_a_large_day_writes_one_status_row(warehouse, records):
+    day = [sighting(number, at("11:00"), record("active", str(number))) for number in range(500)]
+    catch_up(start_status_stream, records.deliver(*day), warehouse)
+
+    catch_up(start_status_stream, records.deliver(sighting(500, at("12:00"), record())), warehouse)
+
+    assert rows_ever_written(warehouse) == 501
+    assert rows(read_status(warehouse.snapshot()).groupBy("flight_status").count()) == [("active", 499), ("landed", 1)]
+
+
+def test_a_small_batch_writes_only_changed_matches_and_leaves_no_scratch(spark, warehouse, events, records):
+    departed = [event(number, at("08:00"), flight_num=str(number)) for number in range(300)]
+    landed = [sighting(number, at("11:00"), record(number=str(min(number, 100)))) for number in range(300)]
+    catch_up(start_landing_match, events.deliver(*departed), records.deliver(*landed), warehouse)
+    scratch = names_in(spark, shared_root(spark))
+
+    earlier, later = sighting(300, at("10:00"), record()), sighting(301, at("12:00"), record(number="7"))
+    catch_up(start_landing_match, events.deliver(departed[5]), records.deliver(earlier, later), warehouse)
+
+    assert rows_ever_written(warehouse) == 600 + 2 + 1
+    assert rows(read_matches(warehouse.snapshot()).where("event_id IN (7, 100)"), "record_id") == [(7,), (300,)]
+    assert names_in(spark, shared_root(spark)) == scratch
+
+
+def test_a_day_is_rewritten_once_many_batches_have_added_to_it(stocked, events, records, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_REWRITE", 2)
+    warehouse = stocked(flight())
+    for hour in (11, 10):
+        departures = events.deliver(event(1, at("08:00")))
+        sightings = records.deliver(sighting(hour, at(f"{hour}:00"), record()))
+
+    catch_up(start_status_stream, sightings, warehouse)
+    catch_up(start_landing_match, departures, sightings, warehouse)
+    catch_up(start_live_refresh, departures, warehouse, [CARRIER_DAYS])
+
+    snapshot = warehouse.snapshot()
+    assert rows(snapshot.table(STATUS_UPDATES), "record_id", "sightings") == [(11, 2)]
+    assert rows(snapshot.table(MATCHES), "record_id") == [(10,)]
+    assert len(snapshot.table(FACTS).inputFiles()) == 1
+    assert rows(read_mart(snapshot, CARRIER_DAYS), "total_flights") == [(3,)]
+
+
 def test_an_archive_is_replayed_whole_in_several_batches(spark, warehouse, tmp_path):
     archive = write_archive(tmp_path / "archive", live_flights=[event(number, at("08:00")) for number in range(10)])
     query = start_live_refresh(replay_stream(spark, archive, "live_flights"), warehouse, (), interval_seconds=None)

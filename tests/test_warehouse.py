@@ -1,16 +1,15 @@
 """The warehouse changes all at once or not at all, and removes only what it wrote itself."""
 
-from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from flightlens.schemas import FLIGHTS
-from flightlens.storage import warehouse as warehouse_module
-from flightlens.storage.files import publish_text
-from flightlens.storage.manifest import ConcurrentUpdateError
-from flightlens.storage.scratch import scratch_folder, shared_root
+from flightlens.session import run_together, session_settings
+from flightlens.storage.files import names_in, publish_text
+from flightlens.storage.pointer import ConcurrentUpdateError
+from flightlens.storage.scratch import scratch_folder, scratch_scope, shared_root
 from flightlens.storage.warehouse import MissingTableError, Warehouse
 from tests.builders import MONDAY, SUNDAY, flight, flights, write_parquet
 from tests.compare import rows
@@ -52,14 +51,7 @@ def test_a_failed_update_leaves_no_trace(spark, warehouse):
     assert len(folders(warehouse, "numbers")) == 1
 
 
-def test_writers_of_different_tables_do_not_disturb_each_other(spark, warehouse):
-    with warehouse.update() as update:
-        update.replace("others", spark.range(5))
-        replace(Warehouse(spark, warehouse.path), 2)
-    assert (warehouse.table("numbers").count(), warehouse.table("others").count()) == (2, 5)
-
-
-def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
+def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     with pytest.raises(ConcurrentUpdateError), warehouse.update() as update:
         update.replace("numbers", spark.range(5))
         replace(Warehouse(spark, warehouse.path), 2)
@@ -73,50 +65,40 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
 
 
 @pytest.mark.parametrize("partition_column", [None, "flight_date"])
-def test_replacing_days_rewrites_no_other_rows(spark, warehouse, tmp_path, partition_column):
+def test_replacing_days_keeps_the_other_rows_and_the_adopted_files(spark, warehouse, tmp_path, partition_column):
     adopted = [flight(flight_date=day, flight_num="old") for day in (None, SUNDAY, MONDAY)]
     source = str(tmp_path / "history")
     flights(spark, *adopted).write.parquet(source, partitionBy=partition_column)
     with warehouse.update() as update:
-        update.adopt("flights", source, FLIGHTS)
+        update.adopt("flights", source, FLIGHTS, "flight_date")
         for number in ("first", "second"):
-            update.replace_days("flights", "flight_date", [SUNDAY], flights(spark, flight(flight_num=number)))
-        update.append("flights", flights(spark, flight(flight_num="late")))
+            update.replace_days("flights", flights(spark, flight(flight_num=number)), "flight_date", [SUNDAY])
+        update.append("flights", flights(spark, flight(flight_num="late")), "flight_date")
 
     snapshot = warehouse.snapshot()
     stored = rows(snapshot.table("flights"), "flight_date", "flight_num")
     assert stored == [(None, "old"), (SUNDAY, "late"), (SUNDAY, "second"), (MONDAY, "old")]
-    for day in (SUNDAY, MONDAY):
-        listed = snapshot.table_days("flights", "flight_date", [day]).inputFiles()
-        assert any(f"stored_day={SUNDAY}" in file for file in listed) == (day == SUNDAY)
+    for day in (None, SUNDAY, MONDAY):
+        listed = snapshot.table_days("flights", [day]).inputFiles()
+        assert listed and all(f"stored_day={day}" in file for file in listed)
     assert snapshot.table("flights").columns == list(FLIGHTS)
     assert spark.read.parquet(source).count() == 3
 
 
-def test_small_appends_are_merged_now_and_then(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_SMALL_FOLDERS", 3)
-    days = [SUNDAY + timedelta(number % 2) for number in range(4)]
-    for day in days:
-        with warehouse.update() as update:
-            update.append("plain", flights(spark, flight(flight_date=day)), small=True)
-            update.append_days("daily", "flight_date", [day], flights(spark, flight(flight_date=day)))
-
-    for table, files in (("plain", 2), ("daily", 3)):
-        assert rows(warehouse.table(table), "flight_date") == [(day,) for day in sorted(days)]
-        assert len(warehouse.table(table).inputFiles()) == files
-
-
-def test_only_a_run_s_own_replaced_folders_are_removed(spark, warehouse):
+def test_replaced_tables_and_days_are_listed_as_unused_and_left_in_place(spark, warehouse):
     replace(warehouse, 1)
-    (from_earlier_run,) = folders(warehouse, "numbers")
+    with warehouse.update() as update:
+        update.replace("flights", flights(spark, flight(), flight(flight_date=None)), "flight_date")
+    (numbers,), (by_day,) = folders(warehouse, "numbers"), folders(warehouse, "flights")
 
-    later_run = Warehouse(spark, warehouse.path, retention_seconds=0)
-    for count in (2, 3, 4):
-        replace(later_run, count)
+    replace(warehouse, 2)
+    with warehouse.update() as update:
+        update.replace_days("flights", flights(spark), "flight_date", [None])
 
-    assert warehouse.unused_folders() == [str(from_earlier_run)]
-    assert len(folders(warehouse, "numbers")) == 2
-    assert warehouse.table("numbers").count() == 4
+    unused = warehouse.unused_folders()
+    assert {f"{by_day}/stored_day=None", str(numbers)} <= set(unused) and all(Path(path).exists() for path in unused)
+    in_use = warehouse.table("flights").inputFiles() + warehouse.table("numbers").inputFiles()
+    assert len(in_use) == 2 and not any(path in file for path in unused for file in in_use)
 
 
 def test_adopted_files_inside_the_warehouse_are_never_called_unused(warehouse):
@@ -130,6 +112,20 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "probe").startswith(shared_root(spark))
 
 
+def test_a_scope_clears_the_scratch_space_of_its_own_jobs_only(spark):
+    kept = scratch_folder(spark, "outside")
+    with scratch_scope():
+        taken = run_together(spark, lambda label: scratch_folder(spark, label), ["one", "two"])
+    left = names_in(spark, shared_root(spark))
+    assert [Path(path).name in left for path in (kept, *taken)] == [True, False, False]
+
+
+def test_settings_are_restored_after_a_block(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up", None)) == ("8", None)
+
+
 def test_only_a_local_session_may_make_up_a_scratch_folder():
     def session(master, **settings):
         context = Mock(master=master)
