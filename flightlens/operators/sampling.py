@@ -68,7 +68,7 @@ def _tickets(hashed: DataFrame) -> DataFrame:
     many = (
         distinct.where(copies > COPIES_PER_TASK)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_hash", "first_copy")
+        .repartition(hashed.sparkSession.sparkContext.defaultParallelism, "row_hash", "first_copy")
     )
     numbers = F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))
     numbered = few.unionByName(many).withColumn("copy", F.explode(numbers))
