@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 PATH_BITS = 64
 
-# Elements by their part in HTML: without an end tag, within a line of text, not shown as text, and holding blocks.
+# Elements by their part in HTML: without an end tag, within a line of text, not shown, holding blocks, and titles.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike "
@@ -17,6 +17,7 @@ _INLINE = frozenset(
 )
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _CONTAINERS = frozenset("article body center div main section td".split())
+_HEADLINES = frozenset({"h1", "h2"})
 # Elements whose end tag may be left out before a sibling, and the start tags that end them.
 _ENDED_BY = {
     "li": {"li"},
@@ -37,10 +38,10 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NOTE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
+_LAYOUT_NOTE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+")
 
 # How surely markup names the content, weakest first.
-UNMARKED, _NAMED, _MAIN, _ARTICLE = range(4)
+_UNMARKED, _NAMED, _MAIN, _ARTICLE = range(4)
 
 
 @dataclass(slots=True, eq=False)
@@ -50,8 +51,9 @@ class Element:
     tag: str
     path: int = 0
     """A bit for each hashed tag and class word from the root down."""
-    furniture: bool = False
-    content: int = UNMARKED
+    furniture: int = 0
+    """How many elements from the root down are marked as furniture."""
+    content: int = _UNMARKED
     unseen: bool = False
     container: "Element | None" = None
     first_block: int = 0
@@ -75,14 +77,28 @@ def leaf_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def densest_span(blocks: list[Block]) -> slice:
-    """The blocks within the container that directly holds the most text outside links and furniture."""
+def markup_cues(blocks: list[Block]) -> list[tuple[bool, bool, bool, bool]]:
+    """Whether each block is in furniture, inside the marked content, outside it, and in the densest container.
+
+    The densest container directly holds the most text outside links and furniture. Furniture that wraps the article
+    on a page with no other free text, as a form around the whole page does, is not counted.
+    """
+    elements = [block.element for block in blocks]
+    wrappers = min((element.furniture for element in elements), default=0)
+    if not any(element.furniture == wrappers and element.content == _ARTICLE for element in elements):
+        wrappers = 0
+    free = [block for block in blocks if block.element.furniture == wrappers]
+    surest = max((block.element.content for block in free), default=_UNMARKED)
+
     text_in = Counter()
-    for text, element, link_share in blocks:
-        if not element.furniture:
-            text_in[element.container or element] += len(text) * (1 - link_share)
+    for text, element, link_share in free:
+        text_in[element.container or element] += len(text) * (1 - link_share)
     densest = max(text_in, key=text_in.get, default=None)
-    return slice(densest.first_block, densest.end_block) if densest else slice(0)
+    span = range(len(blocks))[densest.first_block : densest.end_block] if densest else ()
+    return [
+        (element.furniture > wrappers, _UNMARKED < surest <= element.content, element.content < surest, place in span)
+        for place, element in enumerate(elements)
+    ]
 
 
 class _BlockReader(HTMLParser):
@@ -147,15 +163,14 @@ class _BlockReader(HTMLParser):
         for name in (tag, *words):
             path |= 1 << zlib.crc32(name.encode()) % PATH_BITS
 
-        content, furniture = parent.content, parent.furniture
+        content = parent.content
+        furniture = parent.furniture + (tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS))
         if tag == "main" or attrs.get("role") == "main":
-            content, furniture = max(content, _MAIN), False
+            content, furniture = max(content, _MAIN), 0
         elif tag == "article" or attrs.get("itemprop") == "articleBody":
             content = _ARTICLE
-        elif tag == "h1" and content >= _MAIN:
-            furniture = False
-        elif tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-            furniture = True
+        elif tag in _HEADLINES and content >= _MAIN and parent.tag == "header":
+            furniture = parent.furniture - 1
         elif words & _CONTENT_WORDS:
             content = max(content, _NAMED)
 
@@ -166,6 +181,6 @@ class _BlockReader(HTMLParser):
 
 
 def _name_words(attrs: dict[str, str | None]) -> set[str]:
-    """The words of an element's class, id and role, except notes on the layout such as ``has-sidebar``."""
+    """The words of an element's class, id and role, except notes such as ``has-sidebar`` or ``tag-social``."""
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
     return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NOTE.sub("", names))}

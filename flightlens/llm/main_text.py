@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from flightlens.llm.batches import as_blobs, chunks, from_blobs, offsets_of, text_or_empty, with_computed
 from flightlens.llm.bilstm import BiLstm
-from flightlens.llm.html_blocks import PATH_BITS, UNMARKED, Block, densest_span, leaf_blocks
+from flightlens.llm.html_blocks import PATH_BITS, Block, leaf_blocks, markup_cues
 from flightlens.llm.samples import bounded_sample
 from flightlens.llm.words import fingerprints, split_words
 
@@ -84,7 +84,8 @@ def train_block_labeller(
 
     sample = bounded_sample(pages.select(text_or_empty(html_col).alias("html")), "html", max_pages, max_bytes)
     parsed = sample.mapInArrow(examples, "draw long, vectors binary").toArrow().sort_by("draw")
-    sampled = [page.reshape(-1, _WORDS.stop) for page in np.split(*from_blobs(parsed["vectors"], np.float32)) if len(page)]
+    flat = np.split(*from_blobs(parsed["vectors"], np.float32))
+    sampled = [page.reshape(-1, _WORDS.stop) for page in flat if len(page)]
     random = np.random.default_rng(seed)
     network = BiLstm.untrained(_WORDS.stop, units, random)
     network.fit(_training_batch(sampled, random) for _ in range(steps if sampled else 0))
@@ -95,13 +96,7 @@ def _vectors(pages: list[list[Block]]) -> np.ndarray:
     """A row for each block of each page."""
     blocks = list(chain.from_iterable(pages))
     vectors = np.zeros((len(blocks), _WORDS.stop), np.float32)
-    for page, rows in zip(pages, np.split(vectors, np.cumsum([len(page) for page in pages]))):
-        rows[densest_span(page), _DENSEST] = 1
-        surest = max((block.element.content for block in page if not block.element.furniture), default=UNMARKED)
-        if surest != UNMARKED:
-            rows[:, _INSIDE_CONTENT] = [block.element.content >= surest for block in page]
-            rows[:, _OUTSIDE_CONTENT] = 1 - rows[:, _INSIDE_CONTENT]
-    vectors[:, _FURNITURE] = [block.element.furniture for block in blocks]
+    vectors[:, : _DENSEST + 1] = np.reshape([cues for page in pages for cues in markup_cues(page)], (-1, _DENSEST + 1))
     vectors[:, _LINK_SHARE] = [block.link_share for block in blocks]
 
     paths = np.array([block.element.path for block in blocks], np.uint64)

@@ -26,6 +26,8 @@ LAYOUTS = [
     "</div><table><tr><td>{2}<td>{3}</table></div><div id=sidebar><p>{4}</div><div class=footer>{5}</div>",
     f"<div><ul>{MENU}</ul></div><div><h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}</div><div><ul>{MENU}</ul></div>",
     "<h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p>",
+    "<form><nav>{4}</nav><article class='post tag-social'><h2>{0}</h2><p>{1}<pre>{2}</pre><p><a href=/>{3}</a>"
+    "</article><article class=comment>{5}</article><p>{4}</form>",
 ]
 
 
@@ -99,9 +101,10 @@ def test_layouts_that_were_not_in_the_training_sample_give_their_article(spark,
 
 def test_odd_rows_and_clashing_columns(spark, labeller):
     long = "<article>" + "<div>a few plain words" * 20_000
-    pages = [(1, None), (2, ""), (3, "<script>x</script><p>"), (4, "just some text"), (4, "just some text"), (None, long)]
+    pages = [(1, None), (2, ""), (3, "<script>x</script><p>"), *[(4, "just some text")] * 2, (None, long)]
     extracted = labeller.with_main_text(with_extras(table(spark, SCHEMA, pages), "text", "other"))
-    expected = [(None, " ".join(["a few plain words"] * 20_000)), (1, ""), (2, ""), (3, ""), *[(4, "just some text")] * 2]
+    whole = " ".join(["a few plain words"] * 20_000)
+    expected = [(None, whole), (1, ""), (2, ""), (3, ""), *[(4, "just some text")] * 2]
     assert rows(extracted, "page_id", "text", "other") == [(*row, "extra") for row in expected]
 
 
