@@ -10,6 +10,7 @@ from urllib.parse import quote
 NO_URL = "urn:unknown"
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 
 
@@ -47,7 +48,7 @@ def format_record(
     page: Capture, repeat: int, date: str, payload_bytes: int, payload_sha1: bytes, content: bytes | Capture
 ) -> bytes:
     """A response if ``content`` is the payload, or a revisit if it is the page whose record has the payload."""
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
+    block = _HTTP_HEAD % payload_bytes
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": page.record_id(repeat),

@@ -15,7 +15,7 @@ from flightlens.schemas import ddl
 from flightlens.sources.archive import table_path
 from tests.compare import assert_same_rows, tuples
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Tab\tand\nbreak ", "ÄÖ İ 東京 🙂 a b", "nul\x00byte", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Tab\tand\nbreak ", "ÄÖ İ 東京 🙂 a\xa0b", "nul\x00byte", "x" * 5000]
 INSULTS = ["blorg", "snurf", "grolp"]
 
 

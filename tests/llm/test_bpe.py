@@ -12,7 +12,7 @@ from flightlens.llm.bpe import BpeVocabulary, with_decoded_text, with_token_ids
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, read_rows, table, with_extras
 
-FRAGMENTS = [*"  \n\t\r'sdtlaa.=-01\x1c\x85  é東🙂", "'ll", " the", "ing", "<|endoftext|>", "<|", "\n\n"]
+FRAGMENTS = [*"  \n\t\r'sdtlaa.=-01\x1c\x85\xa0\u2003é東🙂", "'ll", " the", "ing", "<|endoftext|>", "<|", "\n\n"]
 
 
 @pytest.fixture(scope="module")
@@ -70,5 +70,8 @@ def test_the_query_digests_what_the_library_gives(spark, data_dir, library):
 
     docs = read_rows(data_dir, "documents", "doc_id", "text")
     encoded = [(doc_id, library.encode(text, add_special_tokens=False).ids) for doc_id, text in docs]
-    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, False))) for n, ids in encoded]
+    expected = [
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False)))
+        for doc_id, ids in encoded
+    ]
     assert rows(queries.bpe_round_trip(spark, data_dir)) == sorted(expected)

@@ -15,7 +15,8 @@ from tests.llm.corpus import labelled_texts, prose, with_extras, write_corpus
 def corpus(spark, tmp_path_factory):
     texts, labels = zip(*labelled_texts(200))
     long = prose(random.Random(1), 20_000)
-    planted = [(300, long), (301, long.replace(" ", "  ")), (302, f"{long} more"), (303, None), (304, " "), (None, "no id")]
+    planted = [(300, long), (301, long.replace(" ", "  ")), (302, f"{long} more")]
+    planted += [(303, None), (304, " "), (None, "no id")]
     docs = [(number, text, "en", f"source{number % 3}", len(text)) for number, text in enumerate(texts)]
     labelled = [(number, 1, label) for number, label in enumerate(labels)]
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents=[*docs, docs[1], *planted], labels=labelled)

@@ -20,7 +20,8 @@ def by_brute_force(docs, order, prior, min_share):
     target_size = sum(len(words[number]) + 1 for number in chosen)
     frequency = Counter(word for number in chosen for word in words[number])
     vocabulary = {word for word, count in frequency.items() if count >= max(2, min_share * target_size)}
-    padded = [["end"] * (order - 1) + [(w,) if w in vocabulary else "unknown" for w in text] + ["end"] for text in words]
+    tokens = [[(word,) if word in vocabulary else "unknown" for word in text] for text in words]
+    padded = [["end"] * (order - 1) + text + ["end"] for text in tokens]
     grams = [[tuple(text[start : start + order]) for start in range(len(text) - order + 1)] for text in padded]
 
     def entropy(own, members):

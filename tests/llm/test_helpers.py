@@ -55,7 +55,8 @@ def test_every_occurrence_learns_its_count_over_all_blocks_and_shards(spark, mon
         return pa.table({"key": found.keys.astype(np.int64), "all": totals[:, 0], "even": totals[:, 1]})
 
     stored = TextBlocks.store(documents(spark, texts).withColumn("even", F.col("doc_id") % 2 == 0))
-    counted = stored.with_corpus_counts(find, finish, "key long, all long, even long", key_limit=key_limit, subset="even")
+    schema = "key long, all long, even long"
+    counted = stored.with_corpus_counts(find, finish, schema, key_limit=key_limit, subset="even")
 
     everywhere, in_even = (Counter(map(int, " ".join(part).split())) for part in (texts, texts[::2]))
     assert rows(counted) == sorted((key, everywhere[key], in_even[key]) for key in everywhere.elements())

@@ -36,7 +36,7 @@ def test_the_query_agrees_with_its_sql(spark, data_dir):
 
 
 def test_odd_rows_agree_with_the_sql(spark, tmp_path):
-    docs = [*enumerate(ODD_TEXTS * 2), (None, "ONE"), (None, "alone"), (3, "two"), (3, "two"), (20, "äö İ 東京 🙂 a b")]
+    docs = [*enumerate(ODD_TEXTS * 2), (None, "ONE"), (None, "alone"), (3, "two"), (3, "two"), (20, "äö İ 東京 🙂 a\xa0b")]
     docs += [(21, run_of(0, 3000)), (22, run_of(400, 3000)), (23, "a " * 50_000), (24, "a a a a a"), (25, "a a a a")]
     corpus = write_corpus(tmp_path, documents=docs)
     assert_matches_sql(queries.near_duplicates(spark, corpus), NEAR_DUPLICATES_SQL, corpus)
@@ -49,7 +49,7 @@ def test_links_hold_at_the_threshold_itself_and_chain_across_size_bands(spark):
 
 
 @pytest.mark.parametrize("width, threshold, broadcast_bytes", [(5, 0.75, 0), (1, 0.6, 2**20)])
-def test_crowded_groups_lose_no_link_when_they_are_cut_into_tiles(spark, monkeypatch, width, threshold, broadcast_bytes):
+def test_groups_that_are_cut_into_tiles_lose_no_link(spark, monkeypatch, width, threshold, broadcast_bytes):
     monkeypatch.setattr(jaccard, "ROWS_PER_TILE", 8)
     monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(width)

@@ -46,7 +46,8 @@ def test_clustered_data_are_mostly_pruned():
 def test_every_node_covers_its_rows_and_nests_its_first_child():
     tree = tree_of(np.arange(800), np.random.default_rng(2).integers(-99, 99, (800, 4)))
     for node, (start, stop) in enumerate(zip(tree.starts, tree.stops)):
-        assert np.linalg.norm(tree.vectors[start:stop] - tree.vectors[start].astype(float), axis=1).max() <= tree.radii[node]
+        points = tree.vectors[start:stop].astype(float)
+        assert np.linalg.norm(points - points[0], axis=1).max() <= tree.radii[node]
         if children := list(range(*tree.child_offsets[node : node + 2])):
             assert [*tree.starts[children], stop] == [start, *tree.stops[children]]
 
@@ -77,6 +78,6 @@ def test_the_query_agrees_with_its_sql(spark, data_dir):
 
 
 def test_components_are_floored_and_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
-    vectors = [(0, [1.0, -0.0001]), (1, [0.0015, 2.0]), (2, [float("nan"), 1.0]), (100, [float("-inf"), 1.0]), (3, None)]
+    vectors = [(0, [1.0, -0.0001]), (1, [0.0015, 2.0]), (2, [np.nan, 1.0]), (100, [-np.inf, 1.0]), (3, None)]
     found = queries.nearest_embeddings(spark, write_corpus(tmp_path, embeddings=vectors))
     assert rows(found) == [(0, 1, 1, 1024 * 1 - 1 * 2048)]

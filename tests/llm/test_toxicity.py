@@ -59,7 +59,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
     def scores(name, toxic):
         given = [(number, 1, label) for number, label in enumerate(toxic)]
-        return rows(queries.toxicity_scores(spark, write_corpus(tmp_path / name, documents=enumerate(texts), labels=given)))
+        corpus = write_corpus(tmp_path / name, documents=enumerate(texts), labels=given)
+        return rows(queries.toxicity_scores(spark, corpus))
 
     honest = scores("honest", labels)
     assert honest == scores("flipped", [label ^ flip for label, flip in zip(labels, held_out)])

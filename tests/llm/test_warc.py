@@ -12,7 +12,6 @@ from flightlens.llm import queries, warc
 from flightlens.llm.queries_sql import WARC_ROUND_TRIP_SQL
 from flightlens.llm.warc import read_warc, write_warc
 from flightlens.storage import sizes
-from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, prose, table, with_extras, write_corpus
 
 SCHEMA = "page_id long, url string, html string"
@@ -38,7 +37,8 @@ def test_odd_rows_and_a_hot_payload_without_broadcasts(spark, tmp_path, monkeypa
 def test_payloads_come_back_whole_and_revisits_name_their_response(spark, tmp_path):
     # The second URL and page are made up to look like parts of a record.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    pages = [(1, None, "é" * 2_000_000), (2, "http://a/ b\r\nX: y", forged), (3, "u", forged), (4, "u", "x"), (5, "u", "x")]
+    pages = [(1, None, "é" * 2_000_000), (2, "http://a/ b\r\nX: y", forged), (3, "u", forged)]
+    pages += [(4, "u", "x"), (5, "u", "x")]
     folder = str(tmp_path / "100% odd")
 
     write_warc(with_extras(table(spark, SCHEMA, pages), "key", "shard", "payload"), folder, min_revisit_bytes=2)
@@ -59,7 +59,8 @@ def test_files_are_sorted_rolled_and_the_same_whatever_the_partitioning(spark, t
 
     written = archives_in(tmp_path / "second")
     assert written == archives_in(tmp_path / "first")
-    assert {entry.file: entry.sha256 for entry in manifest} == {n: hashlib.sha256(b).hexdigest() for n, b in written.items()}
+    checksums = {name: hashlib.sha256(content).hexdigest() for name, content in written.items()}
+    assert {entry.file: entry.sha256 for entry in manifest} == checksums
     assert 3 < len({entry.shard for entry in manifest}) < len(written)
     assert max(map(len, written.values())) <= 15_000
     urls = re.findall(r"WARC-Target-URI: (\S+)", gzip.decompress(b"".join(written.values())).decode())
