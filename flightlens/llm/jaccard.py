@@ -26,7 +26,7 @@ from flightlens.llm.joins import join_groups
 from flightlens.llm.shingles import Similarity
 from flightlens.llm.words import scramble
 from flightlens.schemas import ddl
-from flightlens.session import session_setting
+from flightlens.session import session_settings
 from flightlens.storage.parquet import write_parquet
 from flightlens.storage.scratch import materialize, scratch_folder, scratch_scope
 from flightlens.storage.sizes import broadcast_if_small
@@ -90,7 +90,7 @@ def _classify(blocks: TextBlocks, width: int, threshold: float) -> DataFrame:
     similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6))
     spark = blocks.stored.sparkSession
     result = scratch_folder(spark, "components")
-    with scratch_scope(), session_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+    with scratch_scope(), session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
         sets = materialize(blocks.with_corpus_counts(similarity.shingles, partial(_describe, similarity), ddl(_SETS)))
         members = _hub_groups(sets)
         stars = connected_components(_links(_hub_tiles(members), sets, similarity))
