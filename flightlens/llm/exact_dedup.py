@@ -16,14 +16,19 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from flightlens.llm.joins import join_groups
 from flightlens.llm.words import WHITE_SPACE
 from flightlens.schemas import ddl
-from flightlens.session import session_setting
+from flightlens.session import session_settings
 from flightlens.storage import files
 from flightlens.storage.parquet import read_parquet
 from flightlens.storage.scratch import materialize, scratch_folder, scratch_scope
 from flightlens.storage.sizes import broadcast_if_small
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # Otherwise every partition's store reserves megabytes of disk, and has its own memory, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 _LOCATOR = ["file", "row"]
 _ARRIVALS = {
@@ -113,7 +118,7 @@ class DedupIndex:
 
     def _drain(self, name: str, writer: DataStreamWriter, path: str | None = None) -> None:
         writer = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}").trigger(availableNow=True)
-        with session_setting(self._spark, _STATE_STORE, _ROCKSDB):
+        with session_settings(self._spark, _STATE_ON_DISK):
             query = writer.start(path)
         query.awaitTermination()
 
@@ -158,9 +163,9 @@ def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     names = [f"column_{position}" for position in range(len(docs.columns))]
     renamed = dict(zip(docs.columns, names))
-    source = scratch_folder(spark, "documents")
+    source, folder = scratch_folder(spark, "documents"), scratch_folder(spark, "dedup")
     docs.toDF(*names).write.parquet(source, "append")
-    index = DedupIndex(spark, source, scratch_folder(spark, "dedup"), id_col=renamed[id_col], text_col=renamed[text_col])
+    index = DedupIndex(spark, source, folder, id_col=renamed[id_col], text_col=renamed[text_col])
     dropped = materialize(index.catch_up().decisions().where("NOT kept").select(*_LOCATOR))
     landed = spark.read.parquet(source).select(*names, *_locator())
     return landed.join(broadcast_if_small(dropped), _LOCATOR, "left_anti").select(*names).toDF(*docs.columns)
