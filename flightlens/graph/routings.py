@@ -58,21 +58,18 @@ def earliest_arrivals(flights: DataFrame, hub: str | None = None, transfer_mins:
         busiest = flown.groupBy("origin").count().orderBy(F.desc("count"), "origin").first()
         hub = busiest.origin if busiest else ""
 
-    landing = ["flight_date", F.col("dest").alias("airport"), "lands"]
     legs = flown.where(F.col("dest") != hub).select("flight_date", "origin", "dest", "leaves", "lands")
-    first_legs = legs.where(F.col("origin") == hub).select(*landing)
-    legs = legs.where(F.col("origin") != hub)
-
-    reached = _earliest(first_legs.withColumn("earliest_arrival", F.lit(None).cast("timestamp_ntz")))
-    legs = _unbeaten(_still_useful(legs, reached))
-    while not reached.where("improved").isEmpty():
+    arrivals = improved = materialize(_first_landings(legs.where(F.col("origin") == hub)))
+    legs = _unbeaten(_still_useful(legs.where(F.col("origin") != hub), improved))
+    while not improved.isEmpty():
         legs = materialize(legs)
-        ready = add_minutes(F.col("earliest_arrival"), transfer_mins).alias("ready")
-        waiting = reached.where("improved").select("flight_date", F.col("airport").alias("origin"), ready)
+        ready = add_minutes(F.col("lands"), transfer_mins).alias("ready")
+        waiting = improved.select("flight_date", F.col("dest").alias("origin"), ready)
         caught = legs.join(broadcast_if_small(waiting), ["flight_date", "origin"]).where("leaves >= ready")
-        reached = _earliest(reached.unionByName(caught.select(*landing), allowMissingColumns=True))
-        legs = _still_useful(legs, reached)
-    return reached.select("flight_date", F.lit(hub).alias("hub"), "airport", "earliest_arrival")
+        improved = materialize(_first_landings(caught))
+        arrivals, legs = arrivals.union(improved), _still_useful(legs, improved)
+    earliest = _first_landings(arrivals).withColumnsRenamed({"dest": "airport", "lands": "earliest_arrival"})
+    return earliest.select("flight_date", F.lit(hub).alias("hub"), "airport", "earliest_arrival")
 
 
 def _as_flown(flights: DataFrame) -> DataFrame:
@@ -94,20 +91,14 @@ def _unbeaten(legs: DataFrame) -> DataFrame:
     return compared.where("beaten IS NOT TRUE").drop("beaten")
 
 
-def _still_useful(legs: DataFrame, reached: DataFrame) -> DataFrame:
-    """The legs that land before the best known arrival, and leave after the day's earliest improved one."""
-    open_days = reached.where("improved").groupBy("flight_date").agg(F.min("earliest_arrival").alias("open_from"))
-    known = reached.select("flight_date", F.col("airport").alias("dest"), "earliest_arrival")
+def _still_useful(legs: DataFrame, improved: DataFrame) -> DataFrame:
+    """The legs that leave after the day's first improved arrival, and that no improved arrival makes pointless."""
+    open_days = improved.groupBy("flight_date").agg(F.min("lands").alias("open_from"))
     in_time = legs.join(broadcast_if_small(open_days), "flight_date").where("leaves >= open_from")
-    compared = in_time.join(broadcast_if_small(known), ["flight_date", "dest"], "left")
-    return compared.where("earliest_arrival IS NULL OR lands < earliest_arrival").select(*legs.columns)
-
-
-def _earliest(landings: DataFrame) -> DataFrame:
-    """Merge known arrivals with new landings, and mark the airports that ``improved``."""
-    known = F.min("earliest_arrival")
-    new = F.min("lands")
-    best = landings.groupBy("flight_date", "airport").agg(
-        F.least(known, new).alias("earliest_arrival"), (known.isNull() | (new < known)).alias("improved")
-    )
-    return materialize(best)
+    known = broadcast_if_small(improved.withColumnRenamed("lands", "best"))
+    compared = in_time.join(known, ["flight_date", "dest"], "left")
+    return compared.where("best IS NULL OR lands < best").select(legs.columns)
+
+
+def _first_landings(legs: DataFrame) -> DataFrame:
+    return legs.groupBy("flight_date", "dest").agg(F.min("lands").alias("lands"))
