@@ -82,8 +82,9 @@ class DedupIndex:
     def catch_up(self) -> "DedupIndex":
         """Take in the files that are new since the last call. After a crash, calling again finishes the work."""
         parent, name = self._source.rsplit("/", 1)
+        reader = self._reader().schema(self._schema).option("recursiveFileLookup", True)
         # A stream accepts a single file only in the form of a pattern.
-        docs = self._located(self._reader().schema(self._schema).parquet(f"{parent}/{{{name}}}"))
+        docs = self._located(reader.parquet(f"{parent}/{{{name}}}"))
         hashed = docs.withColumns({"digest": self._digest(F.col("content")), "arrived": F.current_timestamp()})
         self._drain("hashing", hashed.select(*_ARRIVALS).writeStream.format("parquet"), f"{self._folder}/arrivals")
 

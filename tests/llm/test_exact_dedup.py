@@ -75,6 +75,13 @@ def test_a_batch_that_crashed_after_logging_counts_once(deliver, monkeypatch):
     assert rows(deliver().catch_up().decisions(), "doc_id", "group_size", "kept") == [(1, 2, True), (2, 2, False)]
 
 
+def test_a_partitioned_source_is_read_whole(spark, tmp_path):
+    docs = documents(spark, ["a", "a", "b"]).withColumn("part", F.col("doc_id") % 2)
+    docs.write.parquet(f"{tmp_path}/source", partitionBy="part")
+    index = DedupIndex(spark, f"{tmp_path}/source", f"{tmp_path}/index").catch_up()
+    assert rows(index.decisions(), "doc_id", "keep_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_the_rows_that_stay_keep_all_their_columns(spark):
     extras = ("file", "row", "digest", "kept", "_metadata", "column_0")
     docs = with_extras(table(spark, SCHEMA, [(2, "a"), (2, "a"), (None, "a"), (3, None), (4, "")]), *extras)
