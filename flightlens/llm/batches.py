@@ -78,9 +78,10 @@ def with_computed(
     """Add the ``columns`` that ``compute`` makes from chunks of ``source``, replacing any of the same name."""
     names = list(columns)
 
-    def by_chunk(values: pa.Array) -> pa.Array:
-        results = (compute(values[chunk]) for chunk in chunks(values, chunk_size))
-        return pa.concat_arrays([pa.StructArray.from_arrays(result, names) for result in results])
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for chunk in chunks(values, chunk_size):
+                yield pa.StructArray.from_arrays(compute(values[chunk]), names)
 
     # Only a function marked nondeterministic is never copied into later filters and so run twice.
     function = F.arrow_udf(by_chunk, f"struct<{ddl(columns)}>").asNondeterministic()

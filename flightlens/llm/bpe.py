@@ -29,7 +29,7 @@ _WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S
 _CHARACTER_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
 # The bytes that a byte-level vocabulary writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_TEXT_BYTES_PER_INDEX = 8 * 2**20
+_IDS_PER_CHUNK = 2**20
 _NONE = -1
 
 
@@ -38,6 +38,7 @@ class BpeVocabulary:
     """The tokens and merges of a byte-level tokenizer."""
 
     tokens: pa.BinaryArray
+    """The bytes of each id, and then an empty token that stands for unknown ids."""
     byte_ids: np.ndarray
     added: dict[str, int]
     merges: np.ndarray
@@ -63,21 +64,39 @@ class BpeVocabulary:
         merges = merges.reshape(-1, 3)
         made_at = np.full(max(spelled) + 1, _NONE)
         made_at[merges[:, 2]] = np.arange(len(merges))
-        if np.any(made_at[merges[:, :2]] >= np.arange(len(merges))[:, None]):
-            raise ValueError(f"{path} has a merge that ranks before one that makes its parts")
-        tokens = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+        ranks = np.arange(len(merges))[:, None]
+        if np.any(made_at[merges[:, :2]] >= ranks) or np.any(made_at[merges[:, 2:]] != ranks):
+            raise ValueError(f"{path} must make each token by one merge, which ranks after those of its parts")
+        tokens = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 2)], pa.binary())
         return cls(tokens, np.array([ids[char] for char in sorted(byte_of, key=byte_of.get)], np.int32), added, merges)
 
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text that each list of ids spells."""
+        unknown = len(self.tokens) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        content, offsets = from_blobs(self.tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)), np.uint8)
+        texts = as_blobs(content, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
 
-def with_token_ids(docs: DataFrame, vocabulary: BpeVocabulary, *, text_col: str = "text") -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, vocabulary: BpeVocabulary, *, text_col: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole text, without a shuffle. Added tokens in a text become their own ids.
 
+    With ``round_trip``, the same task also turns the ids back into a ``decoded`` text.
+
     Null and empty texts give an empty list. Rows are independent, so null ids, repeated rows and empty tables pass
-    through. A column named ``token_ids`` is replaced.
+    through. Columns with the added names are replaced.
     """
-    encoder = _Encoder(vocabulary)
-    columns = {"token_ids": "array<int>"}
-    return with_computed(docs, text_or_empty(text_col), encoder, columns, _TEXT_BYTES_PER_INDEX)
+    encode = _Encoder(vocabulary)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = encode(texts)
+        return [ids, vocabulary.decode(ids)] if round_trip else [ids]
+
+    columns = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    return with_computed(docs, text_or_empty(text_col), compute, columns)
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: BpeVocabulary, *, ids_col: str = "token_ids") -> DataFrame:
@@ -86,16 +105,8 @@ def with_decoded_text(rows: DataFrame, vocabulary: BpeVocabulary, *, ids_col: st
     A null or empty list gives an empty text. Null and unknown ids are skipped, and bytes that are no UTF-8 become
     U+FFFD. A column named ``decoded`` is replaced.
     """
-    skipped = len(vocabulary.tokens)
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
-
-    def decode(lists: pa.ListArray) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(skipped).to_numpy()
-        content, offsets = from_blobs(tokens.take(np.where((ids < 0) | (ids > skipped), skipped, ids)), np.uint8)
-        texts = as_blobs(content, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-        return [pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())]
-
-    return with_computed(rows, F.col(ids_col).cast("array<int>"), decode, {"decoded": "string"}, 2**20)
+    ids = F.col(ids_col).cast("array<int>")
+    return with_computed(rows, ids, lambda lists: [vocabulary.decode(lists)], {"decoded": "string"}, _IDS_PER_CHUNK)
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
@@ -154,7 +165,7 @@ class _Encoder:
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._word = _word_pattern()
 
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
         # A space after a visible ASCII character always starts a word, so the slow pattern only sees distinct spans.
         content, text_offsets = from_blobs(texts, np.uint8)
         is_cut = np.zeros(len(content) + 1, bool)
@@ -164,7 +175,7 @@ class _Encoder:
         spans = as_blobs(content, cuts).dictionary_encode()
         words, span_offsets = self._split(spans.dictionary.cast(pa.string()))
         span_ids = _joined(self._merge(words.dictionary).take(words.indices), span_offsets)
-        return [_joined(span_ids.take(spans.indices), np.searchsorted(cuts, text_offsets))]
+        return _joined(span_ids.take(spans.indices), np.searchsorted(cuts, text_offsets))
 
     def _split(self, spans: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of all spans, and where each span's begin."""
@@ -212,8 +223,7 @@ class _Encoder:
             following[positions] = following[absorbed]
             preceding[following[absorbed]] = positions
             before = preceding[positions]
-            repeated = symbols[before] == merged
-            file(np.union1d(before, positions) if repeated.any() else np.concatenate([before, positions]))
+            file(np.concatenate([before[symbols[before] != merged], positions]))
         standing = np.flatnonzero(symbols != _NONE)
         return as_lists(symbols[standing], np.searchsorted(standing, gaps))
 

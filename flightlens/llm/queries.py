@@ -6,7 +6,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm.bpe import BpeVocabulary, with_decoded_text, with_token_ids
+from flightlens.llm.bpe import BpeVocabulary, with_token_ids
 from flightlens.llm.cross_entropy import cross_entropy_difference
 from flightlens.llm.exact_dedup import DedupIndex, sha256
 from flightlens.llm.jaccard import similar_components
@@ -54,8 +54,7 @@ def with_standard_mix(sized: DataFrame) -> DataFrame:
 def with_bpe_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each ``doc_id`` with its ``token_ids``, their number, and digests of them and of the text that they decode to."""
     vocabulary = BpeVocabulary.load(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    encoded = with_token_ids(docs.select("doc_id", "text"), vocabulary).drop("text")
-    return with_decoded_text(encoded, vocabulary).select(
+    return with_token_ids(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
