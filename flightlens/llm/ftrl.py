@@ -13,22 +13,29 @@ class FtrlProximal:
 
     Each coordinate has its own rate, ``alpha / (beta + sqrt(sum of its squared gradients))``, so rare features
     learn fast while common ones settle. A weight stays exactly 0 until its gradients add up to more than ``l1``.
+    Each step hides a share ``dropout`` of the features, so that one that usually comes with others also tells alone.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 10.0
     l2: float = 0.0
-    epochs: int = 10
+    dropout: float = 0.4
+    epochs: int = 15
     seed: int = 0
 
     def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray) -> np.ndarray:
-        """Learn a weight for each feature. An example lists its distinct features, which take the given values."""
+        """Learn a weight for each feature, which takes its entry in ``values`` wherever it is present.
+
+        An example lists its distinct features, starting with the intercept, which is never hidden.
+        """
         pull, spread = np.zeros(len(values)), np.zeros(len(values))
         random = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for example in random.permutation(len(examples)):
-                features = examples[example].astype(np.intp)
+                shown = random.random(len(examples[example])) >= self.dropout
+                shown[0] = True
+                features = examples[example][shown].astype(np.intp)
                 own_values, own_pull, own_spread = values[features], pull[features], spread[features]
                 weights = self._weights(own_pull, own_spread)
                 gradient = ((1 + math.tanh((weights * own_values).sum() / 2)) / 2 - labels[example]) * own_values

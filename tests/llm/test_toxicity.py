@@ -24,7 +24,7 @@ def model(spark):
 
 def test_one_step_follows_the_closed_form():
     # The gradients are -0.5 times the values. Only the larger passes l1: (2 - 1) / ((1 + 2) / 0.5 + 2).
-    learner = FtrlProximal(alpha=0.5, beta=1, l1=1, l2=2, epochs=1)
+    learner = FtrlProximal(alpha=0.5, beta=1, l1=1, l2=2, dropout=0, epochs=1)
     assert learner.fit([np.array([0, 1])], [1], np.array([4.0, 1.0, 4.0])).tolist() == [0.125, 0, 0]
 
 
