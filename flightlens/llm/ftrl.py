@@ -18,9 +18,9 @@ class FtrlProximal:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 20.0
     l2: float = 0.0
-    dropout: float = 0.4
+    dropout: float = 0.3
     epochs: int = 15
     seed: int = 0
 
