@@ -24,13 +24,17 @@ WITH RECURSIVE worded AS MATERIALIZED (
                '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT node, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text
+    ) AS shingle
+    FROM (SELECT node, len(words) AS length, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded)
+    WINDOW text AS (PARTITION BY node ORDER BY place)
+    QUALIFY row_number() OVER text <= greatest(length - 4, 1)
 ), sets AS MATERIALIZED (
-    SELECT node, doc_id, list_distinct(list_transform(
-        range(least(len(words), greatest(len(words) - 4, 1))), lambda i: array_to_string(words[i + 1:i + 5], ' ')
-    )) AS shingles
-    FROM worded
+    SELECT node, doc_id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (node) GROUP BY node, doc_id
 ), postings AS MATERIALIZED (
-    SELECT node, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT node, size, shingle FROM shingles JOIN sets USING (node)
 ), links AS MATERIALIZED (
     SELECT a.node, b.node AS neighbour
     FROM postings a JOIN postings b USING (shingle)
@@ -41,7 +45,7 @@ WITH RECURSIVE worded AS MATERIALIZED (
     UNION
     SELECT reached.node, links.neighbour FROM reached JOIN links ON links.node = reached.other
 )
-SELECT own.doc_id, len(own.shingles) AS n_shingles, component_id, component_size
+SELECT own.doc_id, own.size AS n_shingles, component_id, component_size
 FROM sets own JOIN (
     SELECT reached.node, min(doc_id) AS component_id, count(*) AS component_size
     FROM reached JOIN sets ON sets.node = reached.other
