@@ -7,13 +7,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schemas import ddl
 
 CHUNK_SIZE = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let Spark send tasks about a chunk at a time, unless the session has its own setting.
+
+    Batches of long texts are otherwise 64 MB, and each is held several times over on its way to Python. The
+    setting has to stay, since it is read when a result is computed and not when it is defined.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_SIZE * 3 // 4)
+
 
 def text_or_empty(column: str) -> Column:
     """A text column as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -76,12 +88,14 @@ def with_computed(
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Add the ``columns`` that ``compute`` makes from chunks of ``source``, replacing any of the same name."""
+    prefer_small_batches(rows.sparkSession)
     names = list(columns)
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for chunk in chunks(values, chunk_size):
                 yield pa.StructArray.from_arrays(compute(values[chunk]), names)
+                pa.default_memory_pool().release_unused()
 
     # Only a function marked nondeterministic is never copied into later filters and so run twice.
     function = F.arrow_udf(by_chunk, f"struct<{ddl(columns)}>").asNondeterministic()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlens.llm.batches import as_blobs, chunks, from_blobs
+from flightlens.llm.batches import as_blobs, chunks, from_blobs, prefer_small_batches
 from flightlens.llm.words import scramble
 from flightlens.schemas import ddl
 from flightlens.storage.parquet import read_parquet
@@ -72,6 +72,7 @@ class TextBlocks:
     def store(cls, rows: DataFrame) -> "TextBlocks":
         """Compute the rows once and store them. No text may be null."""
         spark = rows.sparkSession
+        prefer_small_batches(spark)
         numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
         folder = scratch_folder(spark, "blocks")
         numbered.mapInArrow(_pack, ddl(_BLOCKS)).write.options(**_FEW_LARGE_ROWS).parquet(folder, "append")

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.batches import as_blobs, from_blobs, offsets_of, text_or_empty, with_computed
+from flightlens.llm.batches import as_blobs, offsets_of, text_or_empty, with_computed
 from flightlens.llm.blocks import Occurrences, TextBlocks
 from flightlens.llm.ftrl import FtrlProximal
 from flightlens.llm.samples import bounded_sample
@@ -82,16 +82,21 @@ def train_toxicity(
             key_limit=2**32,
             keys_per_word=1 + len(_PAIR_DISTANCES),
         )
-        rows = counted.toArrow().sort_by("draw")
-    features, offsets = from_blobs(rows["features"], np.uint32)
-    compact = pa.array(features).dictionary_encode()
-    features = compact.dictionary.to_numpy().astype(np.uint64)
-    texts, labels = np.split(compact.indices.to_numpy(), offsets)[1:-1], rows["label"].to_pylist()
+        features, texts, labels = _numbered(counted.toArrow())
     values = np.where(features == _INTERCEPT, _INTERCEPT_VALUE, _log_count_ratios(texts, labels, len(features)))
     weights = learner.fit(texts, labels, values) * values
     return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
+def _numbered(sample: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[int]]:
+    """The distinct features, and in the order of the draw each text's positions among them and its label."""
+    order = np.argsort(sample["draw"].to_numpy())
+    hashed = [np.frombuffer(blob.as_buffer(), np.uint32) for blob in sample["features"]]
+    texts = pa.chunked_array([hashed[row] for row in order], pa.uint32()).dictionary_encode().chunks
+    features = np.array(texts[-1].dictionary if texts else [], np.uint64)
+    return features, [text.indices.to_numpy() for text in texts], sample["label"].to_numpy()[order].tolist()
+
+
 def _log_count_ratios(texts: list[np.ndarray], labels: list[int], dimensions: int) -> np.ndarray:
     """How much likelier each feature is in toxic texts, as a smoothed log ratio (Wang and Manning, 2012).
 
