@@ -7,20 +7,22 @@ of the corpus, so no task grows with it, and no count is broadcast or collected.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.llm.batches import as_blobs, chunks, from_blobs, prefer_small_batches
 from flightlens.llm.words import scramble
 from flightlens.schemas import ddl
+from flightlens.session import session_settings
 from flightlens.storage.parquet import read_parquet
-from flightlens.storage.scratch import scratch_folder
+from flightlens.storage.scratch import scratch_folder, scratch_scope
 
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 
@@ -34,6 +36,13 @@ _FEW_LARGE_ROWS = {
 }
 
 
+@contextmanager
+def intermediate_steps(spark: SparkSession) -> Iterator[None]:
+    """For steps that each end in a table: free their shuffle files one by one, and the tables after the block."""
+    with scratch_scope(), session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
+
+
 class Occurrences(NamedTuple):
     """The things to count in a block: an unsigned 64-bit key for each, and the position of its row."""
 
@@ -110,6 +119,7 @@ class TextBlocks:
         shards = self.text_bytes * keys_per_word // TEXT_BYTES_PER_SHARD + 1
         sharding = _Sharding(shards, 2**32 if key_limit is None else key_limit // shards + 1)
         width = 2 if subset else 1
+        total_type = np.min_scalar_type(self.text_bytes)
 
         def ask(rows: pa.RecordBatch) -> pa.RecordBatch:
             found = find(rows["text"])
@@ -128,13 +138,13 @@ class TextBlocks:
             keys, offsets = from_blobs(questions["keys"], sharding.key_type)
             counts = from_blobs(questions["counts"], np.uint32)[0].reshape(-1, width)
             positions = np.unique(keys, return_inverse=True)[1]
-            totals = np.column_stack([np.bincount(positions, column) for column in counts.T]).astype(np.int64)
+            totals = np.column_stack([np.bincount(positions, column) for column in counts.T]).astype(total_type)
             return questions.select(["shard", "block"]).append_column("totals", as_blobs(totals[positions], offsets))
 
         def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
             rows = _unpack(block["payload"][0])
             found = find(rows["text"])
-            totals = from_blobs(answers.sort_by("shard")["totals"], np.int64)[0].reshape(-1, width)
+            totals = from_blobs(answers.sort_by("shard")["totals"], total_type)[0].astype(np.int64).reshape(-1, width)
             return finish(rows, found, totals[sharding.sort(found.keys)[2]])
 
         questions = self.map(ask, "shard long, block long, keys binary, counts binary")
@@ -143,7 +153,7 @@ class TextBlocks:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
     for batch in batches:
         for chunk in chunks(batch["text"]):
             rows, sink = batch[chunk], pa.BufferOutputStream()

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.batches import offsets_of, text_or_empty
-from flightlens.llm.blocks import Occurrences, TextBlocks
+from flightlens.llm.blocks import Occurrences, TextBlocks, intermediate_steps
 from flightlens.llm.words import fingerprints, positions_in, split_words
 from flightlens.schemas import ddl
-from flightlens.storage.scratch import materialize, scratch_scope
+from flightlens.storage.scratch import materialize
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _SCORES = {
@@ -146,7 +146,7 @@ def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _matched_models(blocks: TextBlocks, order: int, prior: float, min_share: float) -> _Models:
     sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in ("background", "target")]
-    with scratch_scope():
+    with intermediate_steps(blocks.stored.sparkSession):
         partial = blocks.map(_word_counts, "word long, background long, target long")
         counts = materialize(partial.groupBy("word").agg(*sums))
         tokens = counts.agg(*sums).first()

@@ -20,21 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.batches import as_lists, from_blobs, offsets_of, text_or_empty
-from flightlens.llm.blocks import Occurrences, TextBlocks
+from flightlens.llm.blocks import Occurrences, TextBlocks, intermediate_steps
 from flightlens.llm.components import connected_components
 from flightlens.llm.joins import join_groups
 from flightlens.llm.shingles import Similarity
 from flightlens.llm.words import scramble
 from flightlens.schemas import ddl
-from flightlens.session import session_settings
 from flightlens.storage.parquet import write_parquet
-from flightlens.storage.scratch import materialize, scratch_folder, scratch_scope
+from flightlens.storage.scratch import materialize, scratch_folder
 from flightlens.storage.sizes import broadcast_if_small
 
 SHINGLES_PER_TILE = 2**19
 ROWS_PER_TILE = 512
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETS = {
     "row_id": "long",
     "doc_id": "long",
@@ -84,13 +82,13 @@ def _id_and_text(id_col: str, text_col: str) -> list[Column]:
 
 
 def _classify(blocks: TextBlocks, width: int, threshold: float) -> DataFrame:
-    """Store each row's component. Every step ends in a table, so its shuffle files can go at once."""
+    """Store each row's component, and whether it is the one to keep."""
     if width < 1 or not 0.001 <= threshold <= 1:
         raise ValueError("Need a width of at least 1 and a threshold between 0.001 and 1")
     similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6))
     spark = blocks.stored.sparkSession
     result = scratch_folder(spark, "components")
-    with scratch_scope(), session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+    with intermediate_steps(spark):
         sets = materialize(blocks.with_corpus_counts(similarity.shingles, partial(_describe, similarity), ddl(_SETS)))
         members = _hub_groups(sets)
         stars = connected_components(_links(_hub_tiles(members), sets, similarity))
