@@ -25,7 +25,7 @@ Weights = Mapping[Source, float]
 
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-6
-_PRIORITY_BUCKETS = 2**14
+_PRIORITY_BUCKETS = 256
 
 
 def capped_shares(weights: Sequence[float], caps: Sequence[float], budget: float) -> np.ndarray:
@@ -79,9 +79,9 @@ def with_copies(
         sources, sizes = plan["source"].to_pylist(), plan["source_size"].to_numpy()
         given = weights(sources) if callable(weights) else weights
         shares = capped_shares([given.get(name, 0) for name in sources], max_copies * sizes, budget_share * sizes.sum())
-        plan = plan.append_column("target", pa.array(shares))
-        plan = plan.append_column("tilt", pa.array(_solve_dual(histogram, plan, rates)))
-        plan = plan.append_column("cutoff", pa.array(_rounding_cutoffs(drawn, plan, rates)))
+        plan = _extended(plan, target=shares)
+        plan = _extended(plan, tilt=_solve_dual(histogram, plan, rates))
+        plan = _extended(plan, cutoff=_rounding_cutoffs(drawn, plan, rates))
 
     name = unused_name()
     planned = F.col(name)
@@ -114,7 +114,11 @@ def _source_sizes(histogram: DataFrame) -> pa.Table:
     sizes = histogram.groupBy("source").agg(F.sum("tokens").alias("source_size")).limit(MAX_SOURCES + 1).toArrow()
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"Cannot weigh more than {MAX_SOURCES} sources")
-    return sizes.sort_by("source").append_column("position", pa.array(np.arange(len(sizes))))
+    return _extended(sizes.sort_by("source"), position=np.arange(len(sizes)))
+
+
+def _extended(plan: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table([*plan.columns, *columns.values()], [*plan.column_names, *columns])
 
 
 def _with_plan(rows: DataFrame, source: Column, plan: pa.Table, name: str = "plan") -> DataFrame:
@@ -144,7 +148,7 @@ def _solve_dual(histogram: DataFrame, plan: pa.Table, rates: _Rates) -> np.ndarr
     # Decimal sums do not depend on the order of their terms, so reruns agree to the last bit.
     sums = [F.sum((term * F.col("tokens")).cast("decimal(38,9)")) for term in terms]
     for _ in range(_MAX_NEWTON_STEPS):
-        tilted = _with_plan(histogram, F.col("source"), plan.append_column("tilt", pa.array(tilts)))
+        tilted = _with_plan(histogram, F.col("source"), _extended(plan, tilt=tilts))
         tokens, curvature = _per_source(tilted, plan, *sums)
         gradient = tokens - targets
         unsolved = np.isfinite(tilts) & (np.abs(gradient) > np.maximum(_TOLERANCE * targets, 0.01))
@@ -168,32 +172,27 @@ def _priority(rate: Column, draw: Column) -> Column:
 def _rounding_cutoffs(drawn: DataFrame, plan: pa.Table, rates: _Rates) -> np.ndarray:
     """The priority below which each source's rows are rounded up, so that its tokens come nearest its target.
 
-    Totals per bucket of priorities show which bucket holds the cutoff. Only that bucket's rows are sorted.
+    Nothing is sorted but totals: those per bucket of priorities show which bucket holds the cutoff, and that
+    bucket is divided again until it has a single priority.
     """
     rate = rates.of(F.col("size"), F.col("plan.tilt"))
     priority = _priority(rate, F.col("draw"))
-    bucket = F.floor(priority * _PRIORITY_BUCKETS)
-    source = Window.partitionBy("plan.position")
-    tokens = F.col("tokens")
-
-    buckets = (
-        _with_plan(drawn, F.col("source"), plan)
-        .groupBy("plan", bucket.alias("bucket"))
-        .agg(F.sum("size").alias("tokens"), F.sum(F.floor(rate) * F.col("size")).alias("certain"))
-        .withColumn("before", F.sum(tokens).over(source.orderBy(F.asc_nulls_last("bucket"))) - tokens)
-        .withColumn("owed", F.col("plan.target") - F.sum("certain").over(source) - F.col("before"))
-        .where("bucket IS NOT NULL AND owed < tokens")
-    )
-    last_bucket, owed = _per_source(buckets, plan, F.min("bucket"), F.max("owed"))
-
-    narrowed = plan.append_column("bucket", pa.array(last_bucket)).append_column("owed", pa.array(owed))
-    refused = (
-        _with_plan(drawn, F.col("source"), narrowed)
-        .where(bucket == F.col("plan.bucket"))
-        .groupBy("plan", priority.alias("priority"))
-        .agg(F.sum("size").alias("tokens"))
-        .withColumn("midpoint", F.sum(tokens).over(source.orderBy("priority")) - tokens / 2)
-        .where("midpoint > plan.owed")
-    )
-    (first_refused,) = _per_source(refused, plan, F.min("priority"))
-    return np.nan_to_num(np.fmin(first_refused, (last_bucket + 1) / _PRIORITY_BUCKETS), nan=np.inf)
+    bucket = F.width_bucket(priority, F.col("plan.low"), F.col("plan.high"), _PRIORITY_BUCKETS)
+    ahead = F.sum("tokens").over(Window.partitionBy("plan.position").orderBy("low")) - F.col("tokens")
+    of_first_unpaid = F.min("low"), F.min("high"), F.max("owed"), F.min_by("tokens", "low")
+
+    (certain,) = _per_source(_with_plan(drawn, F.col("source"), plan), plan, F.sum(F.floor(rate) * F.col("size")))
+    low, high, owed = np.zeros(len(plan)), np.ones(len(plan)), plan["target"].to_numpy() - certain
+    cutoffs = np.full(len(plan), np.inf)
+    while np.any(low < high):
+        ranges = _extended(plan, low=low, high=high, owed=owed).filter(low < high)
+        buckets = (
+            _with_plan(drawn, F.col("source"), ranges)
+            .where(priority.between(F.col("plan.low"), F.col("plan.high")))
+            .groupBy("plan", bucket)
+            .agg(F.sum("size").alias("tokens"), F.min(priority).alias("low"), F.max(priority).alias("high"))
+            .withColumn("owed", F.col("plan.owed") - ahead)
+        )
+        low, high, owed, tokens = _per_source(buckets.where("owed < tokens"), plan, *of_first_unpaid)
+        cutoffs = np.where(low == high, np.where(2 * owed < tokens, low, np.nextafter(low, np.inf)), cutoffs)
+    return cutoffs

@@ -26,7 +26,7 @@ def test_what_exceeds_a_cap_is_shared_again_until_nothing_does():
         capped_shares([-1], [1], 1)
 
 
-@pytest.mark.parametrize("length_power, buckets", [(1, 2**14), (0, 2)])
+@pytest.mark.parametrize("length_power, buckets", [(1, 256), (0, 8)])
 def test_rates_are_exponential_in_size_and_copies_meet_the_targets(spark, monkeypatch, length_power, buckets):
     monkeypatch.setattr(mixing, "_PRIORITY_BUCKETS", buckets)
     weights = {"hot": 1, "small": 3, "middle": 2, None: 1}
