@@ -1,6 +1,6 @@
 """DuckDB SQL for the analyses. It is written for plainness, and pairs rows up where the library counts."""
 
-from flightlens.queries.inputs_sql import COMPLETED, NOT_CANCELLED, ON_TIME_PCT, TRUE_ARRIVAL, each, known
+from flightlens.queries.inputs_sql import COMPLETED, NOT_CANCELLED, ON_TIME_PCT, TRUE_ARRIVAL, known
 
 CARRIER_ROLLING_PUNCTUALITY_SQL = f"""
 SELECT days.*, count(*) AS flights_7d, {ON_TIME_PCT} AS on_time_pct_7d, avg(arr_delay) AS avg_arr_delay_7d
@@ -34,7 +34,8 @@ WITH bad AS (
     HAVING flights >= 3 AND disrupted_flights >= flights / 2),
 starts AS (SELECT origin, flight_date AS start_date FROM bad EXCEPT SELECT origin, flight_date + 1 FROM bad)
 SELECT bad.origin, start_date, max(flight_date) AS end_date, count(*)::INT AS days,
-       {each("sum(@)::BIGINT AS @", ["flights", "disrupted_flights", "cancelled_flights", "weather_mins"])}
+       sum(flights)::BIGINT AS flights, sum(disrupted_flights)::BIGINT AS disrupted_flights,
+       sum(cancelled_flights)::BIGINT AS cancelled_flights, sum(weather_mins)::BIGINT AS weather_mins
 FROM bad ASOF JOIN starts ON bad.origin = starts.origin AND flight_date >= start_date
 GROUP BY ALL
 """
@@ -62,7 +63,8 @@ GROUP BY carrier
 
 CARRIER_DELAY_PERCENTILES_SQL = f"""
 SELECT carrier, len(delays) AS flights,
-       {each("delays[(@ * flights + 99) // 100] AS p@", ["50", "90", "95", "99"])}, delays[-1] AS max_delay
+       delays[(50 * flights + 99) // 100] AS p50, delays[(90 * flights + 99) // 100] AS p90,
+       delays[(95 * flights + 99) // 100] AS p95, delays[(99 * flights + 99) // 100] AS p99, delays[-1] AS max_delay
 FROM (SELECT carrier, list(arr_delay ORDER BY arr_delay) AS delays
       FROM flight_history
       WHERE {COMPLETED} AND arr_delay IS NOT NULL
@@ -91,7 +93,9 @@ ARC_KM = "2 * 6371 * asin(list_distance(at_origin.point, at_dest.point) / 2)"
 DISTANCE_BAND_PUNCTUALITY_SQL = f"""
 SELECT (floor({ARC_KM} / 500) * 500)::INT AS band_km, count(*) AS flights, avg({ARC_KM}) AS avg_distance_km,
        100 * avg((arr_delay <= 15)::INT) AS on_time_pct, avg(dep_delay::BIGINT - arr_delay) AS avg_recovered_mins
-FROM flight_history {each(f"LEFT JOIN {PLACED_AIRPORTS} AS at_@ ON @ = at_@.iata_code", ["origin", "dest"], " ")}
+FROM flight_history
+LEFT JOIN {PLACED_AIRPORTS} AS at_origin ON origin = at_origin.iata_code
+LEFT JOIN {PLACED_AIRPORTS} AS at_dest ON dest = at_dest.iata_code
 WHERE {COMPLETED} AND {known("dep_delay", "arr_delay")}
 GROUP BY ALL
 """
@@ -99,7 +103,7 @@ GROUP BY ALL
 ROUTE_BLOCK_TIMES_SQL = f"""
 SELECT origin, dest, count(*) AS flights,
        count(*) FILTER ({TRUE_ARRIVAL}::DATE > dep_timestamp::DATE) AS overnight_flights,
-       {each("@(scheduled) AS @_scheduled_mins", ["min", "max", "avg"])},
+       min(scheduled) AS min_scheduled_mins, max(scheduled) AS max_scheduled_mins, avg(scheduled) AS avg_scheduled_mins,
        avg(scheduled + arr_delay - dep_delay) AS avg_flown_mins
 FROM (SELECT *, date_sub('minute', dep_timestamp, {TRUE_ARRIVAL}) AS scheduled FROM flight_history)
 WHERE {COMPLETED} AND {known("origin", "dest", "scheduled")}

@@ -1,11 +1,8 @@
 """DuckDB SQL for the dashboard and workbook queries."""
 
-from flightlens.queries.inputs_sql import CAUSE_SUM, ON_TIME_PCT, each, rounded
+from flightlens.queries.inputs_sql import CAUSE_SUM, ON_TIME_PCT, rounded
 from flightlens.queries.marts_sql import CONGESTION_SQL, FCT_DELAYS_SQL, ROUTE_PERFORMANCE_SQL, STG_FLIGHTS_SQL
-from flightlens.schemas import CAUSES
 
-_ENDS = ("origin", "dest")
-_CAUSE_STEMS = [cause.removesuffix("_delay") for cause in CAUSES]
 _STATUS = "['poor', 'warning', 'good'][1 + (on_time_arrival_pct >= 75)::INT + (on_time_arrival_pct >= 85)::INT]"
 _WORST_FIRST = "ORDER BY avg(arr_delay) DESC NULLS LAST, airline_name NULLS LAST"
 
@@ -25,13 +22,23 @@ def summary_of(carrier_days: str) -> str:
 
 NETWORK_SUMMARY_SQL = summary_of(FCT_DELAYS_SQL)
 
-_CAUSE_SHARE = rounded(f"100 * @_mins / nullif({each('@_mins', _CAUSE_STEMS, ' + ')}, 0)", 1)
+_ALL_MINS = "nullif(carrier_mins + weather_mins + nas_mins + security_mins + late_aircraft_mins, 0)"
 
 CARRIER_DELAYS_SQL = f"""
-SELECT *, {each(f"coalesce({_CAUSE_SHARE}, 0) AS @_pct", _CAUSE_STEMS)} FROM (
+SELECT *,
+       coalesce({rounded(f"100 * carrier_mins / {_ALL_MINS}", 1)}, 0) AS carrier_pct,
+       coalesce({rounded(f"100 * weather_mins / {_ALL_MINS}", 1)}, 0) AS weather_pct,
+       coalesce({rounded(f"100 * nas_mins / {_ALL_MINS}", 1)}, 0) AS nas_pct,
+       coalesce({rounded(f"100 * security_mins / {_ALL_MINS}", 1)}, 0) AS security_pct,
+       coalesce({rounded(f"100 * late_aircraft_mins / {_ALL_MINS}", 1)}, 0) AS late_aircraft_pct
+FROM (
     SELECT ifnull(airline_name, 'Unknown Airline') AS carrier, sum(total_flights)::BIGINT AS flights,
            ifnull({rounded("avg(avg_arr_delay_mins)", 2)}, 0) AS avg_delay,
-           {each("ifnull(sum(total_@_delay_mins), 0)::BIGINT AS @_mins", _CAUSE_STEMS)}
+           ifnull(sum(total_carrier_delay_mins), 0)::BIGINT AS carrier_mins,
+           ifnull(sum(total_weather_delay_mins), 0)::BIGINT AS weather_mins,
+           ifnull(sum(total_nas_delay_mins), 0)::BIGINT AS nas_mins,
+           ifnull(sum(total_security_delay_mins), 0)::BIGINT AS security_mins,
+           ifnull(sum(total_late_aircraft_delay_mins), 0)::BIGINT AS late_aircraft_mins
     FROM ({FCT_DELAYS_SQL})
     GROUP BY ALL)
 """
@@ -39,7 +46,7 @@ SELECT *, {each(f"coalesce({_CAUSE_SHARE}, 0) AS @_pct", _CAUSE_STEMS)} FROM (
 TOP_CARRIERS_SQL = f"""
 SELECT rank, carrier, flights, avg_delay,
        unnest(['Carrier', 'Weather', 'NAS (Air Traffic)', 'Security', 'Late Aircraft']) AS cause,
-       unnest([{each("@_pct", _CAUSE_STEMS)}]) AS share_pct
+       unnest([carrier_pct, weather_pct, nas_pct, security_pct, late_aircraft_pct]) AS share_pct
 FROM (SELECT *, row_number() OVER (ORDER BY flights DESC, carrier)::INT AS rank FROM ({CARRIER_DELAYS_SQL}))
 WHERE rank <= 7
 """
@@ -58,26 +65,28 @@ FROM range(24) AS hours (hour) LEFT JOIN ({CONGESTION_SQL}) AS cells ON hour = c
 GROUP BY hour
 """
 
-_DISPLAYED_END = """@_airport, ifnull(@_airport_name, @_airport) AS @_airport_name, @_city,
-       ifnull(@_latitude, 0) AS @_latitude, ifnull(@_longitude, 0) AS @_longitude"""
-
 _DISPLAYED_ROUTES = f"""
-SELECT format('{{}} ➔ {{}}', origin_airport, dest_airport) AS route, {each(_DISPLAYED_END, _ENDS)}, total_flights,
+SELECT format('{{}} ➔ {{}}', origin_airport, dest_airport) AS route,
+       origin_airport, ifnull(origin_airport_name, origin_airport) AS origin_airport_name, origin_city,
+       ifnull(origin_latitude, 0) AS origin_latitude, ifnull(origin_longitude, 0) AS origin_longitude,
+       dest_airport, ifnull(dest_airport_name, dest_airport) AS dest_airport_name, dest_city,
+       ifnull(dest_latitude, 0) AS dest_latitude, ifnull(dest_longitude, 0) AS dest_longitude, total_flights,
        ifnull(on_time_arrival_pct, 100) AS on_time_arrival_pct, ifnull(avg_arr_delay, 0) AS avg_arr_delay
 FROM ({ROUTE_PERFORMANCE_SQL})
 """
 
 TOP_ROUTES_SQL = f"""
-SELECT row_number() OVER (ORDER BY total_flights DESC, {each("@_airport NULLS LAST", _ENDS)})::INT AS rank, *
+SELECT row_number() OVER (ORDER BY total_flights DESC, origin_airport NULLS LAST, dest_airport NULLS LAST)::INT AS rank,
+       *
 FROM ({_DISPLAYED_ROUTES})
 QUALIFY rank <= 25
 """
 
 ROUTE_EDGES_SQL = f"""
-SELECT origin_airport, dest_airport, {each("@_latitude, @_longitude", _ENDS)}, total_flights,
+SELECT origin_airport, dest_airport, origin_latitude, origin_longitude, dest_latitude, dest_longitude, total_flights,
        list_median([2, total_flights / 18000, 8]) AS weight, on_time_arrival_pct, {_STATUS} AS status
 FROM ({_DISPLAYED_ROUTES})
-WHERE 0 NOT IN ({each("@_latitude, @_longitude", _ENDS)})
+WHERE 0 NOT IN (origin_latitude, origin_longitude, dest_latitude, dest_longitude)
 """
 
 NETWORK_AIRPORTS_SQL = """
@@ -96,7 +105,8 @@ def _by_region(routes: str) -> str:
     return f"""
     WITH routes AS ({routes})
     SELECT 'ALL' AS region, * FROM routes
-    {each("UNION SELECT region_code, routes.* FROM routes JOIN region_airports ON iata_code = @_airport", _ENDS, " ")}
+    UNION SELECT region_code, routes.* FROM routes JOIN region_airports ON iata_code = origin_airport
+    UNION SELECT region_code, routes.* FROM routes JOIN region_airports ON iata_code = dest_airport
     """
 
 
@@ -131,22 +141,24 @@ FROM ({_by_region(_DISPLAYED_ROUTES)})
 JOIN (VALUES ('ALL', 'mar'), ('EU', 'tör'), ('NA', 'zx'), ('APAC', ''), ('ALL', 'a%'))
     AS searches (region, search_text) USING (region)
 WHERE search_text = ''
-   OR {each("contains(@_airport, upper(search_text)) OR contains(upper(@_city), upper(search_text))", _ENDS, " OR ")}
+   OR contains(origin_airport, upper(search_text)) OR contains(upper(origin_city), upper(search_text))
+   OR contains(dest_airport, upper(search_text)) OR contains(upper(dest_city), upper(search_text))
 """
 
 REGION_FLOW_MATRIX_SQL = f"""
-SELECT {each("ifnull(at_@.region_code, 'OTHER') AS @_region", _ENDS)},
+SELECT ifnull(at_origin.region_code, 'OTHER') AS origin_region, ifnull(at_dest.region_code, 'OTHER') AS dest_region,
        count(*) AS flights, count(DISTINCT [origin, dest]) AS routes,
        count(*) FILTER (cancelled = 1) AS cancelled_flights,
        {ON_TIME_PCT} AS on_time_pct, avg(arr_delay) AS avg_arr_delay
 FROM flight_history
-{each("LEFT JOIN (SELECT DISTINCT * FROM region_airports) AS at_@ ON @ = at_@.iata_code", _ENDS, " ")}
+LEFT JOIN (SELECT DISTINCT * FROM region_airports) AS at_origin ON origin = at_origin.iata_code
+LEFT JOIN (SELECT DISTINCT * FROM region_airports) AS at_dest ON dest = at_dest.iata_code
 GROUP BY ALL
 """
 
 FLIGHT_STAR_SQL = f"""
 SELECT staged.*, ifnull(airline_name, carrier_code) AS airline_name, airport_name,
-       {each("@ AS airport_@", ["city", "state", "country"])}, latitude, longitude
+       city AS airport_city, state AS airport_state, country AS airport_country, latitude, longitude
 FROM ({STG_FLIGHTS_SQL}) AS staged
 LEFT JOIN airlines USING (carrier_code)
 LEFT JOIN airports ON origin_airport = iata_code
@@ -159,7 +171,10 @@ _NAMED_FLIGHTS = """(
 AIRLINE_CAUSE_MIX_SQL = f"""
 SELECT *, 100 * minutes / nullif(sum(minutes) OVER (PARTITION BY airline_name), 0) AS pct_of_total FROM (
     SELECT airline_name, cause, ifnull(sum(value), 0)::BIGINT AS minutes
-    FROM (SELECT airline_name, unnest([{each("'@_mins'", CAUSES)}]) AS cause, unnest([{each("@", CAUSES)}]) AS value
+    FROM (SELECT airline_name,
+                 unnest(['carrier_delay_mins', 'weather_delay_mins', 'nas_delay_mins', 'security_delay_mins',
+                         'late_aircraft_delay_mins']) AS cause,
+                 unnest([carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay]) AS value
           FROM {_NAMED_FLIGHTS})
     GROUP BY ALL)
 """
@@ -174,7 +189,11 @@ GROUP BY airline_name
 HUB_DRILLDOWN_SQL = f"""
 SELECT origin AS hub, airline_name, count(*) AS flights, avg(arr_delay) AS avg_arr_delay,
        row_number() OVER (PARTITION BY origin {_WORST_FIRST})::INT AS rank,
-       {each(f"100 * sum(ifnull(@_delay, 0)) / nullif(sum({CAUSE_SUM}), 0) AS @_pct", _CAUSE_STEMS)}
+       100 * sum(ifnull(carrier_delay, 0)) / nullif(sum({CAUSE_SUM}), 0) AS carrier_pct,
+       100 * sum(ifnull(weather_delay, 0)) / nullif(sum({CAUSE_SUM}), 0) AS weather_pct,
+       100 * sum(ifnull(nas_delay, 0)) / nullif(sum({CAUSE_SUM}), 0) AS nas_pct,
+       100 * sum(ifnull(security_delay, 0)) / nullif(sum({CAUSE_SUM}), 0) AS security_pct,
+       100 * sum(ifnull(late_aircraft_delay, 0)) / nullif(sum({CAUSE_SUM}), 0) AS late_aircraft_pct
 FROM {_NAMED_FLIGHTS}
 WHERE origin IS NOT NULL
 GROUP BY origin, airline_name

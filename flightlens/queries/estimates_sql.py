@@ -1,9 +1,10 @@
 """DuckDB SQL for the two estimates that the library computes without any error."""
 
-from flightlens.queries.inputs_sql import COMPLETED, each, known
+from flightlens.queries.inputs_sql import COMPLETED, known
 
 APPROX_ROUTE_DELAY_QUANTILES_SQL = f"""
-SELECT origin, dest, len(delays) AS flights, {each("delays[(@ * flights + 99) // 100] AS p@", ["50", "90", "99"])}
+SELECT origin, dest, len(delays) AS flights, delays[(50 * flights + 99) // 100] AS p50,
+       delays[(90 * flights + 99) // 100] AS p90, delays[(99 * flights + 99) // 100] AS p99
 FROM (SELECT origin, dest, list(arr_delay ORDER BY arr_delay) AS delays
       FROM flight_history
       WHERE {COMPLETED} AND {known("origin", "dest", "arr_delay")}

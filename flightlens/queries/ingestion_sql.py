@@ -7,27 +7,34 @@ from flightlens.queries.inputs_sql import (
     JUDGED_PAGES_SQL,
     LOG_FLIGHTS_SQL,
     LOG_TEXT_SQL,
-    each,
     known,
     scanned,
     to_date,
     to_int,
 )
-from flightlens.schemas import CAUSES
 
 FLIGHT_LOG_ETL_SQL = f"SELECT {FACT_COLUMNS} FROM ({LOG_FLIGHTS_SQL})"
 
-_BAD_NUMBER = f"(@ IS NOT NULL AND {to_int('@')} IS NULL)"
-_BAD_CLOCK = r"NOT regexp_full_match(@, '\d{1,4}') OR TRY_CAST(@ AS INT) >= 2400 OR TRY_CAST(@ AS INT) % 100 >= 60"
+
+def _bad_number(text: str) -> str:
+    return f"({text} IS NOT NULL AND {to_int(text)} IS NULL)"
+
+
+def _bad_clock(text: str) -> str:
+    number = f"TRY_CAST({text} AS INT)"
+    return rf"NOT regexp_full_match({text}, '\d{{1,4}}') OR {number} >= 2400 OR {number} % 100 >= 60"
+
 
 LOG_QUARANTINE_SQL = f"""
 SELECT file_id, line_no,
        CASE WHEN field_count <> 18 THEN 'shape'
             WHEN {to_date("flight_date")} IS NULL THEN 'date'
             WHEN NOT ({known("carrier", "flight_num", "origin", "dest")}) THEN 'missing_key'
-            WHEN {each(_BAD_NUMBER, ["dep_delay", "arr_delay", *CAUSES], " OR ")} THEN 'number'
-            WHEN {each("coalesce(@, '') NOT IN ('0', '1')", ["cancelled", "diverted"], " OR ")} THEN 'flag'
-            WHEN {each(_BAD_CLOCK, ["dep_time", "arr_time"], " OR ")} THEN 'clock' END AS reason,
+            WHEN {_bad_number("dep_delay")} OR {_bad_number("arr_delay")} OR {_bad_number("carrier_delay")}
+              OR {_bad_number("weather_delay")} OR {_bad_number("nas_delay")} OR {_bad_number("security_delay")}
+              OR {_bad_number("late_aircraft_delay")} THEN 'number'
+            WHEN coalesce(cancelled, '') NOT IN ('0', '1') OR coalesce(diverted, '') NOT IN ('0', '1') THEN 'flag'
+            WHEN {_bad_clock("dep_time")} OR {_bad_clock("arr_time")} THEN 'clock' END AS reason,
        line
 FROM ({LOG_TEXT_SQL})
 WHERE reason IS NOT NULL

@@ -1,7 +1,5 @@
 """DuckDB SQL for the cleaned inputs and the recurring measures, from which the other statements are built."""
 
-from collections.abc import Iterable
-
 from flightlens.schemas import CAUSES, FLIGHT_KEY, FLIGHTS, LOG_FIELDS
 
 FACT_COLUMNS = ", ".join(FLIGHTS)
@@ -15,14 +13,9 @@ CAUSE_SUM = " + ".join(f"coalesce({cause}, 0)::BIGINT" for cause in CAUSES)
 TRUE_ARRIVAL = "(arr_timestamp + to_days((arr_timestamp < dep_timestamp)::INT))"
 
 
-def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
-    """The template once per name, which replaces ``@``."""
-    return separator.join(template.replace("@", name) for name in names)
-
-
 def known(*columns: str) -> str:
     """The condition that none of the columns is null."""
-    return each("@ IS NOT NULL", columns, " AND ")
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
 def rounded(value: str, places: int) -> str:
@@ -66,8 +59,15 @@ SELECT file_id, line_no, {FACT_COLUMNS} FROM (
             {to_date("flight_date")} AS flight_date,
             lpad(dep_time, 4, '0') AS dep_time,
             lpad(arr_time, 4, '0') AS arr_time,
-            {each(to_int("@") + " AS @", ["dep_delay", "arr_delay", "cancelled", "diverted"])},
-            {each("coalesce(" + to_int("@") + ", 0) AS @", CAUSES)})
+            {to_int("dep_delay")} AS dep_delay,
+            {to_int("arr_delay")} AS arr_delay,
+            {to_int("cancelled")} AS cancelled,
+            {to_int("diverted")} AS diverted,
+            coalesce({to_int("carrier_delay")}, 0) AS carrier_delay,
+            coalesce({to_int("weather_delay")}, 0) AS weather_delay,
+            coalesce({to_int("nas_delay")}, 0) AS nas_delay,
+            coalesce({to_int("security_delay")}, 0) AS security_delay,
+            coalesce({to_int("late_aircraft_delay")}, 0) AS late_aircraft_delay)
         FROM ({LOG_TEXT_SQL})))
 """
 
@@ -99,13 +99,17 @@ def _with_estimated_causes(rows: str) -> str:
     """
 
 
+def _leg(end: str) -> str:
+    """The clock, timestamp and delay of a record's ``dep`` or ``arr`` end."""
+    text = f"{end}_scheduled"
+    return rf"""
+        if(contains({text}, 'T'), replace(substr({text}, instr({text}, 'T') + 1, 5), ':', ''), '0000') AS {end}_time,
+        TRY_CAST(regexp_extract({text}, '^[\d-]+T([01]\d|2[0-3]):[\d:.]+') AS TIMESTAMP) AS {end}_timestamp,
+        coalesce(TRY_CAST(trunc(scan.{end}_delay) AS INT), 0) AS {end}_delay"""
+
+
 def flattened(records: str, keep: str) -> str:
     """The readable feed records of a relation as fact rows, after the columns in ``keep``."""
-    leg = r"""
-        if(contains(@_scheduled, 'T'), replace(substr(@_scheduled, instr(@_scheduled, 'T') + 1, 5), ':', ''), '0000')
-            AS @_time,
-        TRY_CAST(regexp_extract(@_scheduled, '^[\d-]+T([01]\d|2[0-3]):[\d:.]+') AS TIMESTAMP) AS @_timestamp,
-        coalesce(TRY_CAST(trunc(scan.@_delay) AS INT), 0) AS @_delay"""
     with_keys = f"""(
         SELECT *, json_exists(TRY_CAST(record_json AS JSON), '$.departure.airport') AS names_origin,
                json_exists(TRY_CAST(record_json AS JSON), '$.arrival.airport') AS names_dest
@@ -120,7 +124,7 @@ def flattened(records: str, keep: str) -> str:
            if(names_dest, arr_airport, dest || ' Destination Airport') AS dest_city,
            if(flight_status = 'cancelled', 1, 0) AS cancelled,
            if(flight_status = 'diverted', 1, 0) AS diverted,
-           {each(leg, ["dep", "arr"])}
+           {_leg("dep")}, {_leg("arr")}
     FROM ({scanned(with_keys)}) AS scan
     WHERE is_valid
     """

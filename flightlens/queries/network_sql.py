@@ -1,12 +1,12 @@
 """DuckDB SQL for the graph queries that have one exact answer."""
 
 from flightlens.queries.analysis_sql import ARC_KM, PLACED_AIRPORTS
-from flightlens.queries.inputs_sql import COMPLETED, NOT_CANCELLED, TRUE_ARRIVAL, each, known
+from flightlens.queries.inputs_sql import COMPLETED, NOT_CANCELLED, TRUE_ARRIVAL, known
 
 _NETWORK_FLIGHTS = f"""
 FROM flight_history
 WHERE {NOT_CANCELLED} AND origin <> dest
-  AND {each("@ IN (SELECT iata_code FROM airports)", ["origin", "dest"], " AND ")}
+  AND origin IN (SELECT iata_code FROM airports) AND dest IN (SELECT iata_code FROM airports)
 """
 
 AIRPORT_PAGERANK_SQL = f"""
@@ -47,7 +47,9 @@ WINDOW part AS (PARTITION BY carrier, component)
 FEWEST_LEGS_SQL = f"""
 WITH RECURSIVE direct AS MATERIALIZED (
     SELECT DISTINCT origin, dest, {ARC_KM} AS km
-    FROM ({_NETWORK_FLIGHTS}) {each(f"JOIN {PLACED_AIRPORTS} AS at_@ ON @ = at_@.iata_code", ["origin", "dest"], " ")}),
+    FROM ({_NETWORK_FLIGHTS})
+    JOIN {PLACED_AIRPORTS} AS at_origin ON origin = at_origin.iata_code
+    JOIN {PLACED_AIRPORTS} AS at_dest ON dest = at_dest.iata_code),
 found (origin, dest, legs, distance_km) USING KEY (origin, dest) AS (
     SELECT origin, dest, 1, km FROM direct
     UNION ALL

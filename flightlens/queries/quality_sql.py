@@ -7,12 +7,11 @@ from flightlens.queries.inputs_sql import (
     KEY,
     LIVE_EVENT_FLIGHTS_SQL,
     LOG_FLIGHTS_SQL,
-    each,
     known,
     scanned,
 )
 from flightlens.queries.marts_sql import STG_FLIGHTS_SQL, carrier_days_over, congestion_over, routes_over
-from flightlens.schemas import CAUSES, FLIGHT_KEY, FLIGHTS
+from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 
 _STAGED_CHECKS = ["flight_number", "carrier_code", "origin_airport", "dest_airport"]
 
@@ -38,15 +37,14 @@ def checks_over(flights: str) -> str:
 
 QUALITY_REPORT_SQL = checks_over("flight_history")
 
-NOT_NULL_FAILURES_SQL = each(
+NOT_NULL_FAILURES_SQL = "UNION ALL".join(
     f"""
-    SELECT '@' AS column_name, flight_date, carrier_code, flight_number, origin_airport, dest_airport,
+    SELECT '{column}' AS column_name, flight_date, carrier_code, flight_number, origin_airport, dest_airport,
            scheduled_dep_time, dep_delay_mins, arr_delay_mins
     FROM ({STG_FLIGHTS_SQL})
-    WHERE @ IS NULL
-    """,
-    _STAGED_CHECKS,
-    "UNION ALL",
+    WHERE {column} IS NULL
+    """
+    for column in _STAGED_CHECKS
 )
 
 DUPLICATE_FLIGHT_AUDIT_SQL = f"""
@@ -82,7 +80,8 @@ SELECT carrier, count(*) FILTER (late) AS late_flights,
        sum(if(late, arr_delay, 0))::BIGINT AS late_mins, sum(if(late, explained, 0))::BIGINT AS explained_mins,
        count(*) FILTER (NOT late AND NOT no_cause) AS stray_flights
 FROM (SELECT *, ifnull(arr_delay > 15, false) AS late, {CAUSE_SUM} AS explained,
-             {each("ifnull(@, 0) = 0", CAUSES, " AND ")} AS no_cause
+             ifnull(carrier_delay, 0) = 0 AND ifnull(weather_delay, 0) = 0 AND ifnull(nas_delay, 0) = 0
+             AND ifnull(security_delay, 0) = 0 AND ifnull(late_aircraft_delay, 0) = 0 AS no_cause
       FROM flight_history)
 GROUP BY carrier
 """
@@ -94,8 +93,10 @@ SELECT fetched_at::DATE AS fetch_date, count(*) AS records, count(*) FILTER (NOT
        count(*) FILTER (is_valid AND concat(flight_number) = '') AS default_flight_num,
        count(*) FILTER (is_valid AND concat(dep_iata) = '') AS default_origin,
        count(*) FILTER (is_valid AND concat(arr_iata) = '') AS default_dest,
-       {each("count(*) FILTER (is_valid AND concat(@_scheduled) NOT LIKE '%T%') AS default_@_time", ["dep", "arr"])},
-       {each("count(*) FILTER (is_valid AND @_delay IS NULL) AS default_@_delay", ["dep", "arr"])}
+       count(*) FILTER (is_valid AND concat(dep_scheduled) NOT LIKE '%T%') AS default_dep_time,
+       count(*) FILTER (is_valid AND concat(arr_scheduled) NOT LIKE '%T%') AS default_arr_time,
+       count(*) FILTER (is_valid AND dep_delay IS NULL) AS default_dep_delay,
+       count(*) FILTER (is_valid AND arr_delay IS NULL) AS default_arr_delay
 FROM ({scanned("feed_records")})
 GROUP BY ALL
 """
@@ -111,7 +112,8 @@ def latest_of(reports: str, order: str) -> str:
 
 
 FEED_LOG_RECONCILIATION_SQL = f"""
-SELECT {KEY}, {each("@.arr_delay AS @_arr_delay, @.cancelled AS @_cancelled", ["feed", "log"])},
+SELECT {KEY}, feed.arr_delay AS feed_arr_delay, feed.cancelled AS feed_cancelled,
+       log.arr_delay AS log_arr_delay, log.cancelled AS log_cancelled,
        CASE WHEN file_id IS NULL THEN 'feed_only'
             WHEN record_id IS NULL THEN 'log_only'
             WHEN (feed.cancelled = 1) <> ifnull(log.cancelled = 1, false) THEN 'status_differs'
@@ -122,6 +124,7 @@ FULL JOIN ({latest_of(LOG_FLIGHTS_SQL, "file_id, line_no")}) AS log USING ({KEY}
 """
 
 _LATER_OR_GREATER = ["file_id", "line_no", "received_at", "event_id", "fetched_at", "record_id", "arr_delay", *FLIGHTS]
+_LATEST_FIRST = ", ".join(f"{column} DESC NULLS LAST" for column in _LATER_OR_GREATER)
 
 _STATED_FEED_FLIGHTS = f"""
 SELECT flat.* REPLACE (
@@ -141,5 +144,5 @@ FROM (
           UNION ALL BY NAME SELECT 3 AS choice, 'live' AS source, * FROM ({LIVE_EVENT_FLIGHTS_SQL})
           UNION ALL BY NAME SELECT 4 AS choice, 'feed' AS source, * FROM ({_STATED_FEED_FLIGHTS})))
 QUALIFY NOT has_key
-     OR row_number() OVER (PARTITION BY {KEY} ORDER BY choice, {each("@ DESC NULLS LAST", _LATER_OR_GREATER)}) = 1
+     OR row_number() OVER (PARTITION BY {KEY} ORDER BY choice, {_LATEST_FIRST}) = 1
 """

@@ -1,7 +1,7 @@
 """DuckDB SQL for the tables that the streams leave behind once every row has arrived."""
 
 from flightlens.queries.dashboard_sql import summary_of
-from flightlens.queries.inputs_sql import KEY, LIVE_FLIGHTS_SQL, NOT_CANCELLED, each, known, scanned, to_date
+from flightlens.queries.inputs_sql import KEY, LIVE_FLIGHTS_SQL, NOT_CANCELLED, known, scanned, to_date
 from flightlens.queries.marts_sql import carrier_days_over, congestion_over, routes_over
 from flightlens.queries.warehouse_sql import DASHBOARD_SNAPSHOT_SQL
 
@@ -62,7 +62,8 @@ GROUP BY received_hour
 _SIGHTINGS = f"""
 SELECT {to_date("scan.flight_date")} AS flight_date, airline_iata AS carrier, flight_number AS flight_num,
        dep_iata AS origin, arr_iata AS dest, record_id, flight_status,
-       {each("TRY_CAST(trunc(scan.@_delay) AS INT) AS @_delay", ["dep", "arr"])}, fetched_at
+       TRY_CAST(trunc(scan.dep_delay) AS INT) AS dep_delay,
+       TRY_CAST(trunc(scan.arr_delay) AS INT) AS arr_delay, fetched_at
 FROM ({scanned("feed_records")}) AS scan
 """
 
@@ -70,7 +71,7 @@ STREAM_FEED_STATUS_UPSERT_SQL = f"""
 SELECT * EXCLUDE (fetched_at), min(fetched_at) OVER flight AS first_seen_at, fetched_at AS last_seen_at,
        count(*) OVER flight AS sightings
 FROM ({_SIGHTINGS})
-WHERE flight_date IS NOT NULL AND {each("@ <> ''", ["carrier", "flight_num", "origin", "dest"], " AND ")}
+WHERE flight_date IS NOT NULL AND carrier <> '' AND flight_num <> '' AND origin <> '' AND dest <> ''
 WINDOW flight AS (PARTITION BY {KEY})
 QUALIFY row_number() OVER (flight ORDER BY fetched_at DESC, record_id DESC) = 1
 """
@@ -80,7 +81,8 @@ SELECT event_id, event_time, live.arr_delay AS live_arr_delay, record_id, fetche
        feed.arr_delay AS feed_arr_delay
 FROM live_flights AS live
 LEFT JOIN (FROM ({_SIGHTINGS}) WHERE flight_status = 'landed') AS feed
-  ON flight_date = event_time::DATE AND {each("feed.@ = live.@", ["carrier", "flight_num", "origin", "dest"], " AND ")}
+  ON flight_date = event_time::DATE AND feed.carrier = live.carrier AND feed.flight_num = live.flight_num
+ AND feed.origin = live.origin AND feed.dest = live.dest
  AND fetched_at BETWEEN event_time AND event_time + INTERVAL 24 HOUR
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY fetched_at, record_id) = 1
 """
