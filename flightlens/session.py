@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Half a year of day folders is listed sooner than a job to list them can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    # Generated code is kept for reuse. An isolated session, as each stream would get, compiles all of it anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
