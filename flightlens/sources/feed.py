@@ -19,6 +19,7 @@ LAYOUTS = ("lines", "array", "landed", "archived")
 # The columns around ``record_json`` in the layouts whose lines wrap each record's text.
 _ENVELOPES = {"landed": LANDED_RECORDS, "archived": FEED_RECORDS}
 
+_ANY_DECIMAL = r":\s*+-?\d++[.eE]"
 _TEXT_KEYS = "flight_date|flight_status|name|number|airport|iata|scheduled|estimated|actual"
 _DECIMAL_AS_TEXT = rf'("(?:{_TEXT_KEYS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
@@ -93,12 +94,14 @@ def parse_records(rows: DataFrame, leg_keys: Iterable[str] = LEG_KEYS, variants:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``: the parsed ``body``, or null unless that is one complete JSON object."""
-    return _with_json_object(pages, F.col("body"), "page", PAGE_FIELDS)
+    return _with_json_object(pages, _with_exact_digits("body"), "page", PAGE_FIELDS)
 
 
 def _with_exact_digits(column: str) -> Column:
     """JSON text with quotes around decimals that stand for text, which the parser would otherwise reformat."""
-    return F.regexp_replace(column, _DECIMAL_AS_TEXT, '$1"$2"')
+    text = F.col(column)
+    # Few texts hold any decimal, and looking for one is far cheaper than trying every key.
+    return F.when(text.rlike(_ANY_DECIMAL), F.regexp_replace(text, _DECIMAL_AS_TEXT, '$1"$2"')).otherwise(text)
 
 
 def _read_array_files(spark: SparkSession, path: str) -> DataFrame:

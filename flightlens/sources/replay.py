@@ -42,7 +42,7 @@ def replay_feed_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived feed records as files of one record per line, and return their folder."""
     folder = scratch_folder(spark, "feed")
     # JSON treats a tab like a line break: white space between values, and an error inside text.
-    one_line = F.regexp_replace("record_json", r"[\r\n]", "\t")
+    one_line = F.replace(F.replace("record_json", F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
     read_table(spark, data_dir, "feed_records").select(one_line).write.mode("append").text(folder)
     return folder
 

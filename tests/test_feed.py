@@ -144,6 +144,14 @@ def test_a_decimal_in_a_text_column_keeps_its_digits(spark, tmp_path, layout, fr
     assert rows(scanned, "flight_number", "flight_iata", "airline_name") == [("12345678.0", "12.50", '"iata": 1.0')]
 
 
+def test_a_record_cut_out_of_a_page_keeps_its_digits(spark, tmp_path):
+    body = '{"data": [{"flight": {"number" :\n12345678.0, "iata":-12.50}, "arrival": {"iata": 1e3, "delay": 12.70}}]}'
+    pages = write_parquet(tmp_path / "pages.parquet", "feed_pages", [page(1, 0, body)])
+    stated = stated_values(ingest_feed_pages(spark, pages, str(tmp_path / "landing")))
+    columns = ("flight_number", "flight_iata", "arr_iata", "arr_delay")
+    assert rows(stated, *columns) == [("12345678.0", "-12.50", "1e3", 12.7)]
+
+
 def test_the_text_of_unreadable_records_is_kept_aside(spark, tmp_path):
     scanned = scan_feed_records(feed(spark, record(), '{"cut": '), f"{tmp_path}/scan")
 
