@@ -112,12 +112,13 @@ class _BlockReader(HTMLParser):
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _INLINE:
+        shown = not self._open[-1].unseen
+        if tag in _INLINE and shown and not _is_hidden(dict(attrs)):
             self._in_link |= tag == "a"
         elif tag in ("br", "hr"):
-            self._pieces.append(" ")
+            self.handle_data(" ")
         elif tag not in _VOID:
-            if tag not in _UNSEEN and not self._open[-1].unseen:
+            if shown and tag not in _UNSEEN and tag not in _INLINE:
                 self._end_block()
                 while self._open[-1].tag == "p" or tag in _ENDED_BY.get(self._open[-1].tag, ()):
                     self._pop()
@@ -125,13 +126,11 @@ class _BlockReader(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open_tags[tag]:
-            if not self._open[-1].unseen:
-                self._end_block()
+        if self._open_tags[tag]:
             while self._pop().tag != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
         elif tag == "p":
             self._end_block()
 
@@ -145,6 +144,8 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _pop(self) -> Element:
+        if not self._open[-1].unseen:
+            self._end_block()
         element = self._open.pop()
         element.end_block = len(self.blocks)
         self._open_tags[element.tag] -= 1
@@ -174,12 +175,15 @@ class _BlockReader(HTMLParser):
         elif words & _CONTENT_WORDS:
             content = max(content, _NAMED)
 
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        unseen = parent.unseen or hidden or tag in _UNSEEN
+        unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attrs)
         container = None if tag in _CONTAINERS else parent.container or parent
         return Element(tag, path, furniture, content, unseen, container, len(self.blocks))
 
 
+def _is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or "display:none" in (attrs.get("style") or "").lower().replace(" ", "")
+
+
 def _name_words(attrs: dict[str, str | None]) -> set[str]:
     """The words of an element's class, id and role, except notes such as ``has-sidebar`` or ``tag-social``."""
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))

@@ -30,7 +30,6 @@ _TAG = slice(_PATH.stop, _PATH.stop + _TAG_BUCKETS)
 _WORDS = slice(_TAG.stop, _TAG.stop + _WORD_BUCKETS)
 
 _PAGES_PER_STEP = 32
-_BLOCKS_PER_TRAINING_PAGE = 64
 
 
 @dataclass(frozen=True)
@@ -63,18 +62,21 @@ def train_block_labeller(
     html_col: str = "html",
     max_pages: int = 1000,
     max_bytes: int = 64 * 2**20,
+    max_blocks: int = 64,
     units: int = 16,
     steps: int = 150,
     seed: int = 0,
 ) -> BlockLabeller:
     """Fit a labeller on a sample of at most ``max_pages`` and ``max_bytes``, which Spark draws and parses.
 
-    Training unrolls the first and last 32 blocks of a page. Repeated pages count once, and without any text to learn
-    from, the labeller keeps every block.
+    A sampled page gives ``max_blocks`` at most, half from either end; extraction has no such bound. Repeated pages
+    count once, and without any text to learn from, the labeller keeps every block.
     """
+    if max_blocks < 2:
+        raise ValueError("max_blocks must be at least 2")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = _BLOCKS_PER_TRAINING_PAGE // 2
+        half = max_blocks // 2
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["html"])):
             blocks = [leaf_blocks(html) for html in rows["html"].to_pylist()]
             vectors = np.split(_vectors(blocks), np.cumsum([len(page) for page in blocks]))[:-1]

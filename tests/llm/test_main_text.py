@@ -53,6 +53,19 @@ def test_blocks_end_at_block_tags_only_and_leave_out_what_is_not_shown():
     ]
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<p>a<span hidden>no<span>no</span><br>no</span>b</p>", ["ab"]),
+        ('<p>a <a style="DISPLAY: none">no</a><span>b</span></p>', ["a b"]),
+        ("<div>a<span hidden>no</div>b", ["a", "b"]),
+        ("<div>a<svg>no</div>b", ["a", "b"]),
+    ],
+)
+def test_text_hidden_within_a_line_is_left_out_even_if_its_tag_stays_open(page, expected):
+    assert [block.text for block in leaf_blocks(page)] == expected
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network = BiLstm.untrained(3, 2, rng, float)
