@@ -71,6 +71,24 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarr
     return values, (cuts - cuts[0]) // values.itemsize
 
 
+def as_compressed_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like ``as_blobs``, but compressed. Bytes of the same rank are put together, so leading zeros cost little."""
+    codec, blobs = pa.Codec("zstd", 1), []
+    for start, end in pairwise(offsets.tolist()):
+        planes = values[start:end].ravel().view(np.uint8).reshape(-1, values.itemsize).tobytes("F")
+        blobs.append(len(planes).to_bytes(4) + codec.compress(planes, asbytes=True))
+    return pa.array(blobs, pa.binary())
+
+
+def from_compressed_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The items of compressed blobs as one flat array, and the offsets that cut it."""
+    codec, parts = pa.Codec("zstd"), []
+    for blob in blobs.to_pylist():
+        planes = np.frombuffer(codec.decompress(blob[4:], int.from_bytes(blob[:4]), asbytes=True), np.uint8)
+        parts.append(planes.reshape(np.dtype(dtype).itemsize, -1).ravel("F").view(dtype))
+    return np.concatenate([np.empty(0, dtype), *parts]), offsets_of([len(part) for part in parts])
+
+
 def chunks(values: pa.Array, chunk_size: int = CHUNK_SIZE) -> Iterator[slice]:
     """Slices of about equal size that hold ``chunk_size`` bytes or list items at most, plus one value."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlens.llm.batches import as_blobs, chunks, from_blobs, prefer_small_batches
+from flightlens.llm.batches import (
+    as_blobs,
+    as_compressed_blobs,
+    chunks,
+    from_blobs,
+    from_compressed_blobs,
+    prefer_small_batches,
+)
 from flightlens.llm.words import scramble
 from flightlens.schemas import ddl
 from flightlens.session import session_settings
@@ -83,10 +90,13 @@ class TextBlocks:
         spark = rows.sparkSession
         prefer_small_batches(spark)
         numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
-        folder = scratch_folder(spark, "blocks")
-        numbered.mapInArrow(_pack, ddl(_BLOCKS)).write.options(**_FEW_LARGE_ROWS).parquet(folder, "append")
-        stored = read_parquet(spark, _BLOCKS, folder)
-        return cls(stored, numbered.schema, stored.agg(F.sum("text_bytes")).first()[0] or 0)
+        return cls._write(numbered.mapInArrow(_pack, ddl(_BLOCKS)), numbered.schema, scratch_folder(spark, "blocks"))
+
+    @classmethod
+    def _write(cls, packed: DataFrame, schema: StructType, folder: str) -> "TextBlocks":
+        packed.write.options(**_FEW_LARGE_ROWS).parquet(folder, "append")
+        stored = read_parquet(packed.sparkSession, _BLOCKS, folder)
+        return cls(stored, schema, stored.agg(F.sum("text_bytes")).first()[0] or 0)
 
     def map(self, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
         """What ``function`` makes of each block's rows."""
@@ -109,17 +119,20 @@ class TextBlocks:
         key_limit: int | None = None,
         keys_per_word: int = 1,
         subset: str | None = None,
+        compress: bool = False,
     ) -> DataFrame:
         """Count what ``find`` sees in all texts, and return what ``finish`` makes of each block with the counts.
 
         ``finish`` gets a row of counts for each occurrence: over all rows and, if ``subset`` names a boolean
         column, over the rows where it is true. Keys below a ``key_limit`` are counted exactly. Without a limit
         they are taken for hashes and shortened, which overstates about one count in 3,000 and understates none.
+        ``compress`` spends some time on making the exchange smaller, which pays where keys are wide.
         """
         shards = self.text_bytes * keys_per_word // TEXT_BYTES_PER_SHARD + 1
         sharding = _Sharding(shards, 2**32 if key_limit is None else key_limit // shards + 1)
         width = 2 if subset else 1
         total_type = np.min_scalar_type(self.text_bytes)
+        encode, decode = (as_compressed_blobs, from_compressed_blobs) if compress else (as_blobs, from_blobs)
 
         def ask(rows: pa.RecordBatch) -> pa.RecordBatch:
             found = find(rows["text"])
@@ -131,26 +144,45 @@ class TextBlocks:
             asked, starts = np.unique(shard_of.astype(np.int64), return_index=True)
             offsets = np.append(starts, len(keys))
             block = np.full(len(asked), rows["row_id"][0].as_py())
-            columns = [asked, block, as_blobs(keys, offsets), as_blobs(counts, offsets)]
+            columns = [asked, block, encode(keys, offsets), encode(counts, offsets)]
             return pa.record_batch(columns, ["shard", "block", "keys", "counts"])
 
         def answer(questions: pa.Table) -> pa.Table:
-            keys, offsets = from_blobs(questions["keys"], sharding.key_type)
-            counts = from_blobs(questions["counts"], np.uint32)[0].reshape(-1, width)
+            keys, offsets = decode(questions["keys"], sharding.key_type)
+            counts = decode(questions["counts"], np.uint32)[0].reshape(-1, width)
             positions = np.unique(keys, return_inverse=True)[1]
             totals = np.column_stack([np.bincount(positions, column) for column in counts.T]).astype(total_type)
-            return questions.select(["shard", "block"]).append_column("totals", as_blobs(totals[positions], offsets))
+            return questions.select(["shard", "block"]).append_column("totals", encode(totals[positions], offsets))
 
         def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
             rows = _unpack(block["payload"][0])
             found = find(rows["text"])
-            totals = from_blobs(answers.sort_by("shard")["totals"], total_type)[0].astype(np.int64).reshape(-1, width)
+            totals = decode(answers.sort_by("shard")["totals"], total_type)[0].astype(np.int64).reshape(-1, width)
             return finish(rows, found, totals[sharding.sort(found.keys)[2]])
 
         questions = self.map(ask, "shard long, block long, keys binary, counts binary")
         answers = questions.groupBy("shard").applyInArrow(answer, "shard long, block long, totals binary")
         return self.stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
 
+    def rewrite(
+        self,
+        find: Callable[[pa.Array], Occurrences],
+        change: Callable[[pa.RecordBatch, Occurrences, np.ndarray], pa.RecordBatch],
+        schema: str,
+        folder: str,
+        **counting,
+    ) -> "TextBlocks":
+        """Count as ``with_corpus_counts`` does, and store what ``change`` makes of each block in an empty folder.
+
+        The changed rows must have a ``text`` and keep their ``row_id``.
+        """
+
+        def finish(rows: pa.RecordBatch, found: Occurrences, totals: np.ndarray) -> pa.Table:
+            return pa.Table.from_batches(_pack([change(rows, found, totals)]))
+
+        packed = self.with_corpus_counts(find, finish, ddl(_BLOCKS), **counting)
+        return self._write(packed, StructType.fromDDL(schema), folder)
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)

@@ -3,9 +3,11 @@
 This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model Training
 Data" (2010). The two n-gram models are matched: they have the same vocabulary, order and smoothing, and the
 background's counts are scaled to the size of the target's, so a difference comes from the text alone.
+
+The corpus is counted twice: first its words, to replace those outside the vocabulary, and then the n-grams of
+what results. Both counts stay in their shards, so the vocabulary is never held in one place and needs no bound.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +16,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.batches import offsets_of, text_or_empty
+from flightlens.llm.batches import as_lists, offsets_of, text_or_empty
 from flightlens.llm.blocks import Occurrences, TextBlocks, intermediate_steps
-from flightlens.llm.words import fingerprints, positions_in, split_words
+from flightlens.llm.words import fingerprints, scramble, split_words
 from flightlens.schemas import ddl
-from flightlens.storage.scratch import materialize
-
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+from flightlens.storage.scratch import scratch_folder
+
+_MIN_COUNT = 2
+_BOUNDARY = 1
+# No lower-cased word is spelled like this.
+_UNKNOWN = "U"
+# Keys are hashes less one bit, which leaves the exchange room to number them by shard.
+_COUNTING = {"key_limit": 2**63, "subset": "in_target", "compress": True}
+_TOKENS = {
+    "row_id": "long",
+    "doc_id": "long",
+    "in_target": "boolean",
+    "text": "string",
+    "n_tokens": "long",
+    "vocabulary_part": "double",
+}
 _SCORES = {
     "doc_id": "long",
     "in_target": "boolean",
@@ -39,37 +54,32 @@ def cross_entropy_difference(
     text_col: str = "text",
     order: int = 2,
     prior: float = 200.0,
-    min_share: float = 1e-6,
 ) -> DataFrame:
     """Score every row: ``target_entropy - background_entropy`` in bits per token, lower being nearer the target.
 
     The target model counts the rows where ``in_target`` is true, the background model all rows. A row's own
     counts are taken out of both before it is scored, so being in the target earns it nothing. Tokens are the
     lower-cased words and an end mark. The shared vocabulary has the words that occur at least twice in the
-    target and make up ``min_share`` of it, hence ``1 / min_share`` at most; all others are one unknown token.
-    Every n-gram is counted, and each order backs off to the one below with ``prior`` pseudo-counts.
+    target, whatever its size; all others are one unknown token. Every n-gram is counted, under a 63-bit hash,
+    and each order backs off to the one below with ``prior`` pseudo-counts.
 
     A null or empty text is scored on its end mark. Null ids are returned as they are, a null ``in_target`` is
     false, and repeated rows are each counted and scored. With no target rows all scores are 0, and no rows
     give no rows. Other columns are ignored.
     """
-    if order < 1 or prior <= 0 or min_share <= 0 or (1 / min_share + _FIRST_WORD) ** order >= 2**63:
-        raise ValueError("order, prior and min_share must be positive, and (1 / min_share) ** order below 2 ** 63")
-    blocks = TextBlocks.store(
-        docs.select(
-            F.col(id_col).cast("long").alias("doc_id"),
-            text_or_empty(text_col).alias("text"),
-            F.coalesce(in_target, F.lit(False)).alias("in_target"),
-        )
+    if order < 1 or prior <= 0:
+        raise ValueError("order and prior must be positive")
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        text_or_empty(text_col).alias("text"),
+        F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
-    models = _matched_models(blocks, order, prior, min_share)
+    folder = scratch_folder(docs.sparkSession, "tokens")
+    with intermediate_steps(docs.sparkSession):
+        blocks = TextBlocks.store(texts).rewrite(_words, _tokens, ddl(_TOKENS), folder, **_COUNTING)
+    models = _matched_models(blocks, order, prior)
     return blocks.with_corpus_counts(
-        models.ngrams,
-        models.score,
-        ddl(_SCORES),
-        key_limit=models.base**order,
-        keys_per_word=max(order - 1, 1),
-        subset="in_target",
+        models.ngrams, models.score, ddl(_SCORES), keys_per_word=max(order - 1, 1), **_COUNTING
     )
 
 
@@ -77,30 +87,24 @@ def cross_entropy_difference(
 class _Models:
     """What the two models share. Totals are pairs of the background's and the target's."""
 
-    vocabulary: np.ndarray
+    vocabulary_size: int
     documents: np.ndarray
     tokens: np.ndarray
     order: int
     prior: float
 
-    @property
-    def base(self) -> int:
-        return len(self.vocabulary) + _FIRST_WORD
-
     def ngrams(self, texts: pa.Array) -> Occurrences:
-        """For each order in turn, the n-gram that ends at each token, as a number with a digit per token."""
-        words = split_words(pc.utf8_lower(texts))
-        known = positions_in(self.vocabulary, fingerprints(words.distinct))
-        tokens = np.where(known < 0, _UNKNOWN, known + _FIRST_WORD).astype(np.uint64)[words.codes]
-        tokens = np.insert(tokens, np.cumsum(words.lengths), _BOUNDARY)
+        """For each order in turn, the hash of the n-gram that ends at each token."""
+        words = split_words(texts)
+        tokens = np.insert(fingerprints(words.distinct)[words.codes], np.cumsum(words.lengths), _BOUNDARY)
         starts = offsets_of(words.lengths + 1)[:-1]
         keys = [tokens]
         for distance in range(1, self.order):
             tokens = np.roll(tokens, 1)
             tokens[starts] = _BOUNDARY
-            keys.append(keys[-1] + tokens * self.base**distance)
+            keys.append(scramble(keys[-1]) + tokens)
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.lengths + 1)
-        return Occurrences(np.concatenate(keys), np.tile(owners, self.order))
+        return Occurrences(np.concatenate(keys) >> 1, np.tile(owners, self.order))
 
     def score(self, rows: pa.RecordBatch, found: Occurrences, totals: np.ndarray) -> pa.Table:
         """The scores of a block's rows, given both models' counts of their n-grams."""
@@ -112,7 +116,7 @@ class _Models:
         def entropy(model: int, counted: np.ndarray) -> np.ndarray:
             scale = self.tokens[1] / max(self.tokens[model], 1)
             contexts = (self.tokens[model] - counted * lengths)[owners]
-            probability = 1 / (self.base - _BOUNDARY)
+            probability = 1 / (self.vocabulary_size + len((_BOUNDARY, _UNKNOWN)))
             for total, own in zip(np.split(totals[:, model], self.order), own_counts):
                 seen = total - counted[owners] * own
                 probability = (scale * seen + self.prior * probability) / (scale * contexts + self.prior)
@@ -133,24 +137,32 @@ def _repeats_in_row(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.bincount(pairs)[pairs]
 
 
-def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Both models' counts of each word in a block. The null word stands for the end mark."""
+def _words(texts: pa.Array) -> Occurrences:
+    """The hash of each lower-cased word."""
+    words = split_words(pc.utf8_lower(texts))
+    return Occurrences((fingerprints(words.distinct) >> 1)[words.codes], words.owners)
+
+
+def _tokens(rows: pa.RecordBatch, found: Occurrences, totals: np.ndarray) -> pa.RecordBatch:
+    """A block's rows with their tokens for a text, given both models' counts of their words.
+
+    Each of the target's n uses of a known word is 1 / n of that word, so the parts add up to the vocabulary's size.
+    """
     words = split_words(pc.utf8_lower(rows["text"]))
-    in_target = rows["in_target"].to_numpy(zero_copy_only=False)
-    hashed = pa.array(fingerprints(words.distinct).view(np.int64))
-    background = np.append(np.bincount(words.codes), len(rows))
-    target = np.append(np.bincount(words.codes[in_target[words.owners]], minlength=len(hashed)), in_target.sum())
-    columns = [pa.concat_arrays([hashed, pa.nulls(1, pa.int64())]), background, target]
-    return pa.record_batch(columns, ["word", "background", "target"])
-
-
-def _matched_models(blocks: TextBlocks, order: int, prior: float, min_share: float) -> _Models:
-    sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in ("background", "target")]
-    with intermediate_steps(blocks.stored.sparkSession):
-        partial = blocks.map(_word_counts, "word long, background long, target long")
-        counts = materialize(partial.groupBy("word").agg(*sums))
-        tokens = counts.agg(*sums).first()
-        documents = counts.where("word IS NULL").agg(*sums).first()
-        frequent = counts.where(F.col("target") >= max(2, math.ceil(min_share * tokens.target)))
-        vocabulary = frequent.select("word").dropna().toArrow()["word"].to_numpy().view(np.uint64)
-    return _Models(np.sort(vocabulary), np.array(documents), np.array(tokens), order, prior)
+    known = totals[:, 1] >= _MIN_COUNT
+    tokens = pc.if_else(known, words.distinct.take(words.codes), _UNKNOWN)
+    texts = pc.binary_join(as_lists(tokens, offsets_of(words.lengths)), " ")
+    uses = known & rows["in_target"].to_numpy(zero_copy_only=False)[found.owners]
+    parts = np.bincount(found.owners[uses], 1 / totals[uses, 1], len(rows)).astype(np.float64)
+    columns = [rows["row_id"], rows["doc_id"], rows["in_target"], texts, words.lengths + 1, parts]
+    return pa.record_batch(columns, list(_TOKENS))
+
+
+def _matched_models(blocks: TextBlocks, order: int, prior: float) -> _Models:
+    sizes = {name: _TOKENS[name] for name in ("in_target", "n_tokens", "vocabulary_part")}
+    counted, length = F.col("in_target").cast("long"), F.col("n_tokens")
+    terms = [F.col("vocabulary_part"), F.lit(1), counted, length, counted * length]
+    sums = blocks.map(lambda rows: rows.select(list(sizes)), ddl(sizes)).agg(*map(F.sum, terms)).first()
+    vocabulary_size, *totals = (value or 0 for value in sums)
+    documents, tokens = np.reshape(totals, (2, 2))
+    return _Models(round(vocabulary_size), documents, tokens, order, prior)

@@ -14,12 +14,12 @@ from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, table, with_extras
 
 
-def by_brute_force(docs, order, prior, min_share):
+def by_brute_force(docs, order, prior):
     words = [re.findall(r"[^ \t-\r]+", (text or "").lower()) for _, text, _ in docs]
     chosen = [number for number, (_, _, in_target) in enumerate(docs) if in_target]
     target_size = sum(len(words[number]) + 1 for number in chosen)
     frequency = Counter(word for number in chosen for word in words[number])
-    vocabulary = {word for word, count in frequency.items() if count >= max(2, min_share * target_size)}
+    vocabulary = {word for word, count in frequency.items() if count >= 2}
     tokens = [[(word,) if word in vocabulary else "unknown" for word in text] for text in words]
     padded = [["end"] * (order - 1) + text + ["end"] for text in tokens]
     grams = [[tuple(text[start : start + order]) for start in range(len(text) - order + 1)] for text in padded]
@@ -41,7 +41,7 @@ def by_brute_force(docs, order, prior, min_share):
         yield doc_id, bool(in_target), len(grams[own]), target, background, target - background
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_those_of_models_built_without_the_document(spark, monkeypatch, order):
     monkeypatch.setattr(blocks, "TEXT_BYTES_PER_SHARD", 4000)
     rng = random.Random(order)
@@ -50,9 +50,19 @@ def test_scores_equal_those_of_models_built_without_the_document(spark, monkeypa
     docs += [docs[10], (None, "W1 w2 W1", True), (11, "w2 w1", False)]
     given = with_extras(table(spark, "doc_id long, text string, good boolean", docs), "score", "row_id", "in_target")
 
-    scored = cross_entropy_difference(given, F.col("good"), order=order, prior=5, min_share=0.004)
+    scored = cross_entropy_difference(given, F.col("good"), order=order, prior=5)
 
-    assert_same_rows(rows(scored), by_brute_force(docs, order, 5, 0.004))
+    assert_same_rows(rows(scored), by_brute_force(docs, order, 5))
+
+
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    docs = documents(spark, ["a " * 2_100_000 + "twice twice once", "twice", "once"])
+
+    scored = cross_entropy_difference(docs, F.col("doc_id") == 0, order=1).where("NOT in_target")
+
+    # The prior of 200 is spread over four tokens: "a", "twice", the unknown one and the end mark.
+    once, twice = (-math.log2((count + 200 / 4) / (2_100_004 + 200)) for count in (1, 2))
+    assert_same_rows(rows(scored, "doc_id", "target_entropy"), [(1, (twice + once) / 2), (2, once)])
 
 
 def test_without_a_target_nothing_is_preferred(spark):
@@ -60,9 +70,15 @@ def test_without_a_target_nothing_is_preferred(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).count() == 0
 
 
-def test_n_grams_must_fit_into_a_key(spark):
+def test_texts_without_any_word_are_scored_on_their_end_mark(spark):
+    docs = [(0, "", True), (1, None, True), (2, " \n", False)]
+    scored = cross_entropy_difference(table(spark, "doc_id long, text string, good boolean", docs), F.col("good"))
+    assert_same_rows(rows(scored), by_brute_force(docs, 2, 200))
+
+
+def test_the_order_must_be_positive(spark):
     with pytest.raises(ValueError, match="order"):
-        cross_entropy_difference(documents(spark, []), F.lit(True), order=4)
+        cross_entropy_difference(documents(spark, []), F.lit(True), order=0)
 
 
 def test_documents_of_the_target_s_language_score_lower(spark, data_dir):
