@@ -15,12 +15,14 @@ from itertools import chain, compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightlens.llm.batches import as_blobs, chunks, from_blobs, offsets_of, text_or_empty, with_computed
 from flightlens.llm.bilstm import BiLstm
 from flightlens.llm.html_blocks import PATH_BITS, Block, leaf_blocks, markup_cues
 from flightlens.llm.samples import bounded_sample
 from flightlens.llm.words import fingerprints, split_words
+from flightlens.storage.scratch import materialize, scratch_scope
 
 # The columns of a block's vector.
 _FURNITURE, _INSIDE_CONTENT, _OUTSIDE_CONTENT, _DENSEST, _LINK_SHARE, _LOG_LENGTH = range(6)
@@ -30,6 +32,7 @@ _TAG = slice(_PATH.stop, _PATH.stop + _TAG_BUCKETS)
 _WORDS = slice(_TAG.stop, _TAG.stop + _WORD_BUCKETS)
 
 _PAGES_PER_STEP = 32
+_BLOCKS_PER_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -62,30 +65,30 @@ def train_block_labeller(
     html_col: str = "html",
     max_pages: int = 1000,
     max_bytes: int = 64 * 2**20,
-    max_blocks: int = 64,
+    max_total_blocks: int = 64_000,
     units: int = 16,
     steps: int = 150,
     seed: int = 0,
 ) -> BlockLabeller:
     """Fit a labeller on a sample of at most ``max_pages`` and ``max_bytes``, which Spark draws and parses.
 
-    A sampled page gives ``max_blocks`` at most, half from either end; extraction has no such bound. Repeated pages
-    count once, and without any text to learn from, the labeller keeps every block.
+    Pages are learned from whole. The sample holds ``max_total_blocks`` at most, and a page that no longer fits is
+    passed over; extraction has no such bound. Repeated pages count once, and without any text to learn from, the
+    labeller keeps every block.
     """
-    if max_blocks < 2:
-        raise ValueError("max_blocks must be at least 2")
+    if max_total_blocks < 1:
+        raise ValueError("max_total_blocks must be positive")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = max_blocks // 2
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["html"])):
             blocks = [leaf_blocks(html) for html in rows["html"].to_pylist()]
-            vectors = np.split(_vectors(blocks), np.cumsum([len(page) for page in blocks]))[:-1]
-            ends = [np.delete(page, slice(half, -half), axis=0) for page in vectors]
-            packed = as_blobs(np.concatenate(ends), offsets_of([len(page) for page in ends]))
+            packed = as_blobs(_vectors(blocks), offsets_of([len(page) for page in blocks]))
             yield pa.record_batch({"draw": rows["draw"], "vectors": packed})
 
     sample = bounded_sample(pages.select(text_or_empty(html_col).alias("html")), "html", max_pages, max_bytes)
-    parsed = sample.mapInArrow(examples, "draw long, vectors binary").toArrow().sort_by("draw")
+    with scratch_scope():
+        fitting = _within_blocks(materialize(sample), max_total_blocks)
+        parsed = fitting.mapInArrow(examples, "draw long, vectors binary").toArrow().sort_by("draw")
     flat = np.split(*from_blobs(parsed["vectors"], np.float32))
     sampled = [page.reshape(-1, _WORDS.stop) for page in flat if len(page)]
     random = np.random.default_rng(seed)
@@ -94,6 +97,22 @@ def train_block_labeller(
     return BlockLabeller(network)
 
 
+def _within_blocks(sample: DataFrame, room: int) -> DataFrame:
+    """The pages that fit into ``room`` blocks, taken in the order of their draw."""
+
+    def count(htmls: pa.Array) -> list[np.ndarray]:
+        return [np.array([len(leaf_blocks(html)) for html in htmls.to_pylist()], np.int64)]
+
+    sizes = with_computed(sample, F.col("html"), count, {"blocks": "long"}).select("draw", "blocks")
+    passed_over = []
+    for draw, blocks in sorted(sizes.collect()):
+        if blocks <= room:
+            room -= blocks
+        else:
+            passed_over.append(draw)
+    return sample.where(~F.col("draw").isin(passed_over))
+
+
 def _vectors(pages: list[list[Block]]) -> np.ndarray:
     """A row for each block of each page."""
     blocks = list(chain.from_iterable(pages))
@@ -116,7 +135,10 @@ def _vectors(pages: list[list[Block]]) -> np.ndarray:
 
 
 def _training_batch(pages: list[np.ndarray], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors, labels = zip(*(_lesson(pages[i], random) for i in random.integers(len(pages), size=_PAGES_PER_STEP)))
+    """Lessons from whole pages. To bound memory, a step takes no further page once it has ``_BLOCKS_PER_STEP``."""
+    drawn = [pages[i] for i in random.integers(len(pages), size=_PAGES_PER_STEP)]
+    has_room = offsets_of([len(page) for page in drawn]) < _BLOCKS_PER_STEP
+    vectors, labels = zip(*(_lesson(page, random) for page in compress(drawn, has_room)))
     return np.concatenate(vectors), np.array([len(page) for page in vectors]), np.concatenate(labels)
 
 

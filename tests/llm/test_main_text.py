@@ -3,11 +3,12 @@
 import html
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from flightlens.llm import queries
+from flightlens.llm import main_text, queries
 from flightlens.llm.bilstm import BiLstm
 from flightlens.llm.html_blocks import leaf_blocks
 from flightlens.llm.main_text import train_block_labeller
@@ -112,6 +113,30 @@ def test_layouts_that_were_not_in_the_training_sample_give_their_article(spark,
     assert sum(text == " ".join(parts[number][:4]) for number, text in extracted) >= 38
 
 
+def test_an_article_between_a_long_menu_and_a_long_footer_is_learned(spark):
+    rng = random.Random(0)
+    # A made-up layout with 40 blocks of furniture on either side of the article.
+    layout = f"<nav><ul>{MENU * 10}</ul></nav><article><p>{{}}</article><footer><ul>{MENU * 10}</ul></footer>"
+    articles = [[prose(rng, 30) for _ in range(5)] for _ in range(20)]
+    pages = table(spark, SCHEMA, enumerate(layout.format("<p>".join(article)) for article in articles))
+    extracted = rows(train_block_labeller(pages).with_main_text(pages), "page_id", "text")
+    assert extracted == list(enumerate(map(" ".join, articles)))
+
+
+@pytest.mark.parametrize("bound, taken", [({}, [85] * 5 + [380]), ({"max_total_blocks": 200}, [85] * 2)])
+def test_training_pages_are_taken_whole_or_not_at_all(spark, monkeypatch, bound, taken):
+    # Made-up pages with 40 blocks of furniture on either side of the article.
+    layout = f"<nav><ul>{MENU * 10}</ul></nav><article>{{}}</article><footer><ul>{MENU * 10}</ul></footer>"
+    pages = [(number, layout.format(f"<p>text {number}" * size)) for number, size in enumerate([5] * 5 + [300])]
+    monkeypatch.setattr(main_text, "_training_batch", batch := Mock(wraps=main_text._training_batch))
+
+    train_block_labeller(table(spark, SCHEMA, pages), steps=1, **bound)
+
+    sampled = sorted(batch.call_args.args[0], key=len)
+    expected = [[0] * 40 + [1] * (size - 80) + [0] * 40 for size in taken]
+    assert [main_text._labels_by_markup(page).tolist() for page in sampled] == expected
+
+
 def test_odd_rows_and_clashing_columns(spark, labeller):
     long = "<article>" + "<div>a few plain words" * 20_000
     pages = [(1, None), (2, ""), (3, "<script>x</script><p>"), *[(4, "just some text")] * 2, (None, long)]
