@@ -44,7 +44,6 @@ RECORDS = {
     "payload": "binary",
 }
 
-_SORTED_URL_CHARS = 128
 _HEADER_BYTES = 512
 _SAMPLED_KEYS_PER_SHARD = 8
 _RECORDS_PER_BATCH = 256
@@ -68,7 +67,7 @@ def write_warc(
     Of equal payloads of ``min_revisit_bytes`` or more, the one with the largest id is a response and the others
     revisit it. A shard holds about ``shard_bytes`` before compression. A file stays within ``file_bytes`` after
     compression, unless one record is larger. A folder that already has a whole archive is refused; after a crash,
-    running again completes it.
+    running again completes it. Records are sorted by their whole URL, as given, and then by a hash of the row.
 
     A null page is an empty payload. A null id is left out of the record and loses to every other, and a null URL is
     ``urn:unknown``. Ties between ids go by a hash of the row, and each repeat of a row has a record of its own. No
@@ -145,8 +144,10 @@ def _describe(pages: DataFrame) -> DataFrame:
     payload = F.col("html").cast("binary")
     hashed = pages.toDF("page_id", "url", "html").withColumn("content", F.sha2(payload, 256))
     identity = F.sha2(F.to_json(F.struct("page_id", "url", "content")), 256).substr(1, 32)
+    # With NUL escaped, two NULs sort below anything that could continue a URL.
+    url = F.replace(text_or_empty("url"), F.lit("\0"), F.lit("\0\1"))
     return hashed.withColumn("identity", identity).select(
-        F.concat_ws(" ", text_or_empty("url").substr(1, _SORTED_URL_CHARS), "identity").alias("key"),
+        F.concat_ws("\0\0", url, "identity").alias("key"),
         F.struct("page_id", "identity", F.make_valid_utf8("url").alias("url")).alias("page"),
         "content",
         F.length(payload).cast("long").alias("payload_bytes"),

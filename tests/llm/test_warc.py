@@ -67,6 +67,19 @@ def test_files_are_sorted_rolled_and_the_same_whatever_the_partitioning(spark, t
     assert urls == sorted(url for _, url, _ in pages)
 
 
+@pytest.mark.parametrize("stem", ["", "long/" * 60], ids=["short", "long"])
+def test_records_are_sorted_by_their_whole_url(spark, tmp_path, stem):
+    # The first endings are made up to sort around whatever might follow a URL in its sort key.
+    endings = ["", "\0", "\0\0", "\0\1", "\1", "\t", " ", " 0", " z", "é", *map(str, range(100))]
+    pages = [(n, f"http://example.com/{stem}{ending}", f"page {n}") for n, ending in enumerate(sorted(endings))]
+
+    manifest = write_warc(table(spark, SCHEMA, pages).repartition(3), str(tmp_path), shard_bytes=10_000).collect()
+
+    written = gzip.decompress(b"".join(archives_in(tmp_path).values())).decode()
+    assert len({entry.shard for entry in manifest}) > 1
+    assert list(map(int, re.findall(r"WARC-Page-ID: (\d+)", written))) == list(range(len(pages)))
+
+
 def test_an_archive_counts_only_once_its_manifest_is_there(spark, tmp_path, monkeypatch):
     def crash(manifest, *_):
         manifest.collect()
