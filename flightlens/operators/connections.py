@@ -9,9 +9,12 @@ The number of connections grows with the square of a hub's traffic, so they are
    before a probe split into blocks whose sizes are powers of two, as in a Fenwick tree, and within
    each block a running sum in order of actual time gives the answer.
 
-The work is O(n log² n) in the movements of one slice, and all slices run in parallel.
+The work is O(n log² n) in the movements of one slice, and all slices run in parallel. They are dealt to
+more tasks as the flights grow, so that what one task has to sort does not grow with the table.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +28,23 @@ _SLICE = ("hub", "carrier", "slice")
 
 
 def hub_connection_risk(
-    flights: DataFrame, min_layover_mins: int = 45, max_layover_mins: int = 180, transfer_mins: int = 30
+    flights: DataFrame,
+    min_layover_mins: int = 45,
+    max_layover_mins: int = 180,
+    transfer_mins: int = 30,
+    flights_per_task: int = 200_000,
 ) -> DataFrame:
     """Per hub and carrier, its connections and those that were missed.
 
     Two completed flights of a carrier connect if the second is scheduled to leave the first's
     destination within the layover limits, inclusive. The connection is missed if the second really
     leaves less than ``transfer_mins`` after the first really lands.
+
+    The flights are counted first, so that a task gets the slices of about ``flights_per_task`` at most.
     """
-    points = _departures_and_probes(_movements(flights), min_layover_mins, max_layover_mins, transfer_mins)
+    cores = flights.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(flights.count() / (cores * flights_per_task)))
+    points = _departures_and_probes(_movements(flights), min_layover_mins, max_layover_mins, transfer_mins, tasks)
     placed = _in_schedule_order(points, spare_mins=min_layover_mins - transfer_mins)
     totals = _count_missed(placed).groupBy("hub", "carrier").agg(
         F.sum("connections").alias("connections"), F.sum("missed").alias("missed_connections")
@@ -57,7 +68,9 @@ def _movements(flights: DataFrame) -> DataFrame:
     return movements.groupBy(*movements.columns).count().withColumn("time", epoch_micros(F.col("time")))
 
 
-def _departures_and_probes(movements: DataFrame, min_layover: int, max_layover: int, transfer: int) -> DataFrame:
+def _departures_and_probes(
+    movements: DataFrame, min_layover: int, max_layover: int, transfer: int, tasks: int
+) -> DataFrame:
     """Departures in every slice whose arrivals they may serve, and two signed probes per arrival."""
     time = F.col("time")
     count = F.col("count")
@@ -75,8 +88,9 @@ def _departures_and_probes(movements: DataFrame, min_layover: int, max_layover:
         _record(scheduled=time + opens - 1, actual=ready, departures=zero, arrivals=-count),
     )
     points = F.inline(F.when(F.col("leaves"), departure).otherwise(probes))
-    # The shuffle comes before the rows multiply, and serves all the windows that follow.
-    sliced = movements.withColumn("slice", F.explode(slices)).repartition(*_SLICE)
+    # The shuffle comes before the rows multiply, and serves all the windows that follow. Its width is
+    # stated, since adaptive execution would size the tasks by the few bytes shuffled, not by what they become.
+    sliced = movements.withColumn("slice", F.explode(slices)).repartition(tasks, *_SLICE)
     return sliced.select(*_SLICE, "leaves", "delay", points)
 
 

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from flightlens.operators.connections import hub_connection_risk
 from flightlens.queries import analysis, dashboard, estimates, ingestion, marts, network, quality
 from flightlens.queries.quality_sql import DUPLICATE_FLIGHT_AUDIT_SQL, UNIFIED_FLIGHTS_SQL
 from flightlens.storage import scratch, sizes
+from tests.builders import flight, flights
 from tests.compare import assert_matches_sql
 
 
@@ -82,6 +84,15 @@ def test_analyses_scan_once_pair_nothing_up_and_stay_in_the_jvm(plan, query):
     assert text.index(") HashAggregate") < text.index(") Exchange")
 
 
+@pytest.mark.parametrize("flights_per_core, tasks_per_core", [(0, 1), (200_000, 1), (1_000_000, 5)])
+def test_connections_are_sorted_by_more_tasks_as_flights_grow(spark, capsys, flights_per_core, tasks_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    flown = spark.range(cores * flights_per_core).crossJoin(flights(spark, flight()).hint("broadcast"))
+    hub_connection_risk(flown).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*slice#\w+, (\d+)\), (\w+)", capsys.readouterr().out)
+    assert shuffles == [(str(cores * tasks_per_core), "REPARTITION_BY_NUM")]
+
+
 def wide_exchanges(node):
     """Whether a plan's rows are still all of history, and how many of its shuffles of those carry a city."""
     below = [wide_exchanges(node.children().apply(n)) for n in range(node.children().size())]
