@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import or_zero
 from flightlens.operators.hot_keys import HotKeys
+from flightlens.operators.sifting import sift
 from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 from flightlens.storage.scratch import materialize
-from flightlens.storage.sizes import fits_broadcast
 
 # The columns that tell the later of two reports.
 LOG_ORDER = ("file_id", "line_no")
@@ -34,14 +34,11 @@ def latest_reports(reports: DataFrame, order: tuple[str, ...]) -> DataFrame:
 def split_repeated(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The reports that may share their full flight key with another, and the rest, which surely do not.
 
-    Only the key columns are shuffled to find out. If the repeated keys are too many to broadcast, sifting would
-    itself shuffle every report, so then all with a full key count as possibly repeated.
+    Only hashes of the keys are shuffled to find out, so a few of the former may be their flight's only report.
     """
-    has_key = all_known(*_KEY)
-    repeated = materialize(reports.where(has_key).groupBy(*_KEY).count().where("count > 1").drop("count"))
-    if not fits_broadcast(repeated):
-        return reports.where(has_key), reports.where(~has_key)
-    return reports.join(F.broadcast(repeated), _KEY, "semi"), reports.join(F.broadcast(repeated), _KEY, "anti")
+    key_hash = F.when(all_known(*_KEY), F.xxhash64(*_KEY))
+    counts = reports.where(all_known(*_KEY)).groupBy(key_hash.alias("hash")).count()
+    return sift(reports, key_hash, materialize(counts.where("count > 1").drop("count")))
 
 
 def best_reports(sources: Sequence[tuple[str, DataFrame, tuple[str, ...]]]) -> DataFrame:
