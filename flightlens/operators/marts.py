@@ -23,6 +23,7 @@ from flightlens.functions.punctuality import (
     outcome_totals,
 )
 from flightlens.operators.lookups import AIRPORT_DETAILS, ROUTE_ENDS, with_airline_name, with_route_airports
+from flightlens.operators.totals import Grouping, Tally
 from flightlens.schemas import CAUSES
 
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -33,10 +34,14 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals.columns if name not in keys))
 
 
-def carrier_day_totals(flights: DataFrame) -> DataFrame:
+def carrier_day_totals(flights: DataFrame | Tally) -> DataFrame:
     """Counts and minutes per date and carrier. Causes count only on late arrivals."""
+    return _by_carrier_day().totals(flights)
+
+
+def _by_carrier_day() -> Grouping:
     late = is_late("arr_delay")
-    return flights.groupBy("flight_date", F.col("carrier").alias("carrier_code")).agg(
+    measures = [
         *outcome_totals(),
         F.count_if(is_late("dep_delay")).alias("delayed_dep_flights_count"),
         F.count_if(late).alias("delayed_arr_flights_count"),
@@ -44,7 +49,8 @@ def carrier_day_totals(flights: DataFrame) -> DataFrame:
         *delay_totals("arr_delay"),
         *(F.sum(F.when(late, F.col(cause)).otherwise(0)).alias(f"total_{cause}_mins") for cause in CAUSES),
         *(F.count(F.when(late, F.col(cause))).alias(f"{cause}_count") for cause in CAUSES),
-    )
+    ]
+    return Grouping({"flight_date": F.col("flight_date"), "carrier_code": F.col("carrier")}, measures)
 
 
 def finish_carrier_days(totals: DataFrame, airlines: DataFrame | None = None) -> DataFrame:
@@ -55,10 +61,14 @@ def finish_carrier_days(totals: DataFrame, airlines: DataFrame | None = None) ->
     return days if airlines is None else with_airline_name(days, airlines)
 
 
-def route_totals(flights: DataFrame) -> DataFrame:
+def route_totals(flights: DataFrame | Tally) -> DataFrame:
     """Counts and minutes per directed route."""
-    route = [F.col(end).alias(f"{end}_airport") for end in ROUTE_ENDS]
-    return flights.groupBy(*route).agg(*outcome_totals(), *delay_totals("dep_delay"), *delay_totals("arr_delay"))
+    return _by_route().totals(flights)
+
+
+def _by_route() -> Grouping:
+    route = {f"{end}_airport": F.col(end) for end in ROUTE_ENDS}
+    return Grouping(route, [*outcome_totals(), *delay_totals("dep_delay"), *delay_totals("arr_delay")])
 
 
 def finish_routes(totals: DataFrame, airports: DataFrame | None = None) -> DataFrame:
@@ -74,16 +84,19 @@ def finish_routes(totals: DataFrame, airports: DataFrame | None = None) -> DataF
     return routes if airports is None else with_route_airports(routes, airports)
 
 
-def congestion_totals(flights: DataFrame) -> DataFrame:
+def congestion_totals(flights: DataFrame | Tally) -> DataFrame:
     """Counts and minutes per departure hour and weekday (Sunday is 0), without cancelled flights."""
-    hour = clock_hour(F.col("dep_time")).alias("dep_hour")
-    weekday = (F.dayofweek("flight_date") - 1).alias("day_of_week_num")
-    cells = flights.where(~is_cancelled()).groupBy(hour, weekday)
-    return cells.agg(
+    return _by_hour_and_weekday().totals(flights)
+
+
+def _by_hour_and_weekday() -> Grouping:
+    cell = {"dep_hour": clock_hour(F.col("dep_time")), "day_of_week_num": F.dayofweek("flight_date") - 1}
+    measures = [
         F.count("*").alias("total_scheduled_flights"),
         F.count_if(is_late("dep_delay")).alias("delayed_flights"),
         *delay_totals("dep_delay"),
-    )
+    ]
+    return Grouping(cell, measures, counted=~is_cancelled())
 
 
 def finish_congestion(totals: DataFrame) -> DataFrame:
@@ -99,28 +112,34 @@ def finish_congestion(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's table name, grain, published columns and two halves."""
+    """A mart's table name, grain, published columns and two halves, and the ``grouping`` behind its totals."""
 
     name: str
     keys: tuple[str, ...]
     columns: tuple[str, ...]
-    totals: Callable[[DataFrame], DataFrame]
+    grouping: Callable[[], Grouping]
+    totals: Callable[[DataFrame | Tally], DataFrame]
     finish: Callable[..., DataFrame]
     lookups: tuple[str, ...] = ()
     flight_count: str = "total_flights"
 
+    @property
+    def is_daily(self) -> bool:
+        """Whether each row covers a single day."""
+        return "flight_date" in self.keys
+
     def build(self, flights: DataFrame, *lookups: DataFrame) -> DataFrame:
         """The published mart of the flights: one scan, one shuffle, and joins only after aggregating."""
         return self.finish(self.totals(flights), *lookups).select(*self.columns)
 
-    def fold(self, stored: DataFrame, flights: DataFrame) -> DataFrame:
+    def fold(self, stored: DataFrame, flights: DataFrame | Tally) -> DataFrame:
         """The totals in ``stored`` with those of further flights added. Keys left without flights go."""
         added = self.totals(flights)
         return add_up(stored.select(*added.columns).unionByName(added), *self.keys).where(F.col(self.flight_count) > 0)
 
-    def without_days(self, stored: DataFrame, days: Collection[Day], flights: DataFrame) -> DataFrame:
+    def without_days(self, stored: DataFrame, days: Collection[Day], flights: DataFrame | Tally) -> DataFrame:
         """Rows that ``fold`` adds up to the totals in ``stored``, less the ``flights`` of some whole days."""
-        if "flight_date" in self.keys:
+        if self.is_daily:
             return stored.where(falls_outside("flight_date", days))
         removed = self.totals(flights)
         negated = removed.withColumns({name: -F.col(name) for name in removed.columns if name not in self.keys})
@@ -143,6 +162,7 @@ CARRIER_DAYS = Mart(
         *(f"{measure}_{cause}_mins" for measure in ("total", "avg") for cause in CAUSES),
         "airline_name",
     ),
+    grouping=_by_carrier_day,
     totals=carrier_day_totals,
     finish=finish_carrier_days,
     lookups=("airlines",),
@@ -161,6 +181,7 @@ ROUTES = Mart(
         "on_time_arrival_pct",
         "cancellation_rate_pct",
     ),
+    grouping=_by_route,
     totals=route_totals,
     finish=finish_routes,
     lookups=("airports",),
@@ -178,6 +199,7 @@ CONGESTION = Mart(
         "avg_dep_delay_mins",
         "dep_delay_rate_pct",
     ),
+    grouping=_by_hour_and_weekday,
     totals=congestion_totals,
     finish=finish_congestion,
     flight_count="total_scheduled_flights",

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.functions.days import Day
 from flightlens.operators.marts import MARTS, Mart
 from flightlens.operators.staging import STAGING_VIEW, stage_flights
+from flightlens.operators.totals import Tally, tally
 from flightlens.session import run_together
+from flightlens.storage.scratch import scratch_scope
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
 FACTS = "raw_flights"
@@ -34,9 +36,11 @@ def build_warehouse(spark: SparkSession, warehouse_path: str) -> None:
 
 
 def rebuild_marts(update: Update, marts: Iterable[Mart]) -> None:
-    """Compute the marts from the whole fact table. Each scans only the columns it needs."""
-    flights = update.table(FACTS)
-    run_together(update.spark, lambda mart: _store(update, mart, mart.totals(flights)), marts)
+    """Compute the marts from the whole fact table, in one scan of the columns that they need."""
+    marts = list(marts)
+    with scratch_scope():
+        flights = _read_once(update.table(FACTS), marts)
+        run_together(update.spark, lambda mart: _store(update, mart, mart.totals(flights)), marts)
 
 
 def add_flights(update: Update, flights: DataFrame, marts: Sequence[Mart]) -> DataFrame:
@@ -58,15 +62,29 @@ def add_flights(update: Update, flights: DataFrame, marts: Sequence[Mart]) -> Da
 
 
 def replace_fact_days(update: Update, days: Collection[Day], flights: DataFrame) -> DataFrame:
-    """Replace the flights of some days, restate the current marts from those days alone, and return the new rows."""
+    """Replace the flights of some days, restate the current marts, and return the new rows.
+
+    The replaced flights are subtracted from the marts whose rows span days. Where most days are replaced,
+    it takes less reading to total the remaining days anew.
+    """
     current = current_marts(update)
-    before = update.table_days(FACTS, days)
+    stored_days = set(update.stored_days(FACTS))
+    remaining = stored_days.difference(days)
+    # Which days adopted files hold is not known.
+    few_remain = not update.described(FACTS).adopted and 2 * len(remaining) < len(stored_days)
+    before = update.table_days(FACTS, remaining if few_remain else days)
     after = update.replace_days(FACTS, flights, FACT_DAY, days)
 
-    def restate(mart: Mart) -> None:
-        _store(update, mart, mart.fold(mart.without_days(update.table(mart.name), days, before), after))
+    with scratch_scope():
+        old = _read_once(before, [mart for mart in current if not mart.is_daily])
+        new = _read_once(after, current)
+
+        def other_days(mart: Mart) -> DataFrame:
+            if few_remain and not mart.is_daily:
+                return mart.totals(old)
+            return mart.without_days(update.table(mart.name), days, old)
 
-    run_together(update.spark, restate, current)
+        run_together(update.spark, lambda mart: _store(update, mart, mart.fold(other_days(mart), new)), current)
     return after
 
 
@@ -113,6 +131,11 @@ def register_views(snapshot: Snapshot) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def _read_once(flights: DataFrame, marts: Sequence[Mart]) -> DataFrame | Tally:
+    """What the marts take their totals from: a tally if several share the flights, else the flights themselves."""
+    return tally(flights, [mart.grouping() for mart in marts]) if len(marts) > 1 else flights
+
+
 def _revisions(snapshot: Snapshot, mart: Mart) -> list[str]:
     return [snapshot.described(name).revision for name in (FACTS, *mart.lookups)]
 

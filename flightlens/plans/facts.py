@@ -6,13 +6,14 @@ rewrite only the days that they hit, and restate the marts in that same step.
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.causes import cause_minutes
-from flightlens.functions.days import days_of, falls_outside
+from flightlens.functions.days import Day, days_of, falls_outside
 from flightlens.functions.nulls import all_known, same_keys
 from flightlens.functions.numbers import or_zero
 from flightlens.functions.punctuality import is_cancelled, is_late
@@ -24,7 +25,7 @@ from flightlens.plans.build import FACT_DAY, FACTS, add_flights, replace_fact_da
 from flightlens.schemas import FLIGHT_KEY, FLIGHTS
 from flightlens.session import run_together
 from flightlens.sources.archive import read_as
-from flightlens.storage.scratch import materialize
+from flightlens.storage.scratch import materialize, scratch_scope
 from flightlens.storage.warehouse import Snapshot, Update, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,16 @@ UNKEYED_CORRECTIONS = "unkeyed_corrections"
 CROWDED_ABOVE = 50_000
 
 
+@dataclass(frozen=True)
+class _Merge:
+    """A merge that is yet to be written to the fact table: the ``days`` it names, and all their ``flights``."""
+
+    days: list[Day]
+    flights: DataFrame
+    corrections: DataFrame
+    repeated: HotKeys
+
+
 def load_history(warehouse: Warehouse, history_path: str) -> None:
     """Replace the fact table by a copy of Parquet history, laid out by day."""
     with warehouse.update() as update:
@@ -106,24 +117,34 @@ def merge_corrections(warehouse: Warehouse, log: DataFrame, crowded_above: int =
     merged fact table with each row's ``change``: ``updated``, ``inserted`` or ``unchanged``.
     """
     with warehouse.update() as update:
-        return _merge(update, log, crowded_above)
+        merge = _merge(update, log, crowded_above)
+        merged = replace_fact_days(update, merge.days, merge.flights)
+        other_days = update.table(FACTS).where(falls_outside(FACT_DAY, merge.days))
+        labelled = merge.repeated.join(merged, merge.corrections.select(*FLIGHT_KEY, "change"), "left")
+        return other_days.unionByName(labelled, allowMissingColumns=True).fillna("unchanged", subset=["change"])
 
 
 def correct_and_repair(warehouse: Warehouse, log: DataFrame) -> None:
-    """Merge corrections and then repair, publishing the facts and the marts once. A second run changes no row."""
-    with warehouse.update() as update:
-        _merge(update, log, CROWDED_ABOVE)
-        _repair(update)
+    """Merge corrections and then repair, writing each day and each mart once. A second run changes no row."""
+    with warehouse.update() as update, scratch_scope():
+        merge = _merge(update, log, CROWDED_ABOVE)
+        _repair(update, merge.days, materialize(merge.flights))
 
 
-def _repair(update: Update) -> DataFrame:
-    changed = update.replace(LAST_REPAIRS, repaired_rows(update.table(FACTS)))
-    if days := days_of(changed, FACT_DAY):
-        replace_fact_days(update, days, repair_flights(update.table_days(FACTS, days)))
+def _repair(update: Update, merged_days: Sequence[Day] = (), merged: DataFrame | None = None) -> DataFrame:
+    """Repair the facts, with the ``merged`` flights in place of those stored for the ``merged_days``."""
+
+    def up_to_date(stored: DataFrame) -> DataFrame:
+        return stored.where(falls_outside(FACT_DAY, merged_days)).unionByName(merged) if merged_days else stored
+
+    changed = update.replace(LAST_REPAIRS, repaired_rows(up_to_date(update.table(FACTS))))
+    further_days = [day for day in days_of(changed, FACT_DAY) if day not in merged_days]
+    if days := [*merged_days, *further_days]:
+        replace_fact_days(update, days, repair_flights(up_to_date(update.table_days(FACTS, further_days))))
     return changed
 
 
-def _merge(update: Update, log: DataFrame, crowded_above: int) -> DataFrame:
+def _merge(update: Update, log: DataFrame, crowded_above: int) -> _Merge:
     reports = materialize(log.select(*LOG_ORDER, *FLIGHTS))
     has_key = all_known(*FLIGHT_KEY)
     days = days_of(reports.where(has_key), FACT_DAY)
@@ -133,11 +154,7 @@ def _merge(update: Update, log: DataFrame, crowded_above: int) -> DataFrame:
     stored_keys = materialize(stored.groupBy(*FLIGHT_KEY).count())
     repeated = HotKeys.among(stored_keys, list(FLIGHT_KEY), crowded_above)
     corrections = update.replace(LAST_CORRECTIONS, label_corrections(latest_reports(reports, LOG_ORDER), stored_keys))
-    merged = replace_fact_days(update, days, apply_corrections(stored, corrections, repeated))
-
-    other_days = update.table(FACTS).where(falls_outside(FACT_DAY, days))
-    labelled = repeated.join(merged, corrections.select(*FLIGHT_KEY, "change"), "left")
-    return other_days.unionByName(labelled, allowMissingColumns=True).fillna("unchanged", subset=["change"])
+    return _Merge(days, apply_corrections(stored, corrections, repeated), corrections, repeated)
 
 
 def _claim_delivery(update: Update, name: str, flights: DataFrame) -> bool:
