@@ -66,13 +66,17 @@ def stated_flights(records: DataFrame) -> DataFrame:
     )
 
 
-def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDefaults()) -> DataFrame:
-    """One fact row per readable record, after the columns named in ``keep``.
+def flatten_feed(
+    records: DataFrame, *keep: str | Column, defaults: FeedDefaults = FeedDefaults(), with_unreadable: bool = False
+) -> DataFrame:
+    """One fact row per readable record, after the columns in ``keep``.
 
     Missing identifiers, clocks and delays take the ``defaults``, and causes are estimated. The
-    timestamps are the scheduled local times.
+    timestamps are the scheduled local times. ``with_unreadable`` gives the other records a row too,
+    which is no flight; keep ``is_valid`` to tell them apart.
     """
-    readable = stated_values(records, ("iata", "delay", "scheduled"), variants=("airport",)).where("is_valid")
+    stated = stated_values(records, ("iata", "delay", "scheduled"), variants=("airport",))
+    wanted = stated if with_unreadable else stated.where("is_valid")
     status = F.col("flight_status")
     names = ("airline_iata", "airline_name") if defaults.carrier_from_name else ("airline_iata",)
     carrier = _first_given(*names, default=defaults.carrier)
@@ -93,7 +97,7 @@ def flatten_feed(records: DataFrame, *keep: str, defaults: FeedDefaults = FeedDe
         "origin_city": _city("dep_airport", "origin", defaults.origin_city_suffix),
         "dest_city": _city("arr_airport", "dest", defaults.dest_city_suffix),
     }
-    return readable.withColumns(columns).withColumns(cities | estimated_causes()).select(*keep, *FLIGHTS)
+    return wanted.withColumns(columns).withColumns(cities | estimated_causes()).select(*keep, *FLIGHTS)
 
 
 def feed_default_audit(records: DataFrame) -> DataFrame:

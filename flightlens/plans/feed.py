@@ -2,18 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators.feed_pages import accepted_records, audit_fetches, judge_pages
 from flightlens.operators.feed_records import flatten_feed, stated_values
 from flightlens.operators.repairs import repair_flights
 from flightlens.plans.build import FACT_DAY, FACTS
+from flightlens.schemas import FLIGHTS
 from flightlens.session import run_together
 from flightlens.sources.archive import read_as, read_for_parsing
 from flightlens.sources.feed import parse_records, read_feed_files, write_array_files
 from flightlens.storage import files
 from flightlens.storage.parquet import write_parquet
+from flightlens.storage.scratch import materialize, scratch_scope
 from flightlens.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -70,12 +72,19 @@ def load_feed(
     are kept aside in ``unreadable_feed_records``. Nothing is deduplicated.
     """
     records = read_feed_files(spark, feed_path, layout)
-    flights = flatten_feed(records)
-    if history_path:
-        flights = flights.unionByName(read_as(spark, history_path, "flight_history"))
-    tables = [(FACTS, repair_flights(flights), FACT_DAY), (UNREADABLE_RECORDS, _readable(records, False))]
-    with Warehouse(spark, warehouse_path).update() as update:
-        stored, aside = run_together(spark, lambda table: update.replace(*table).count(), tables)
+    history = read_as(spark, history_path, "flight_history") if history_path else None
+    with Warehouse(spark, warehouse_path).update() as update, scratch_scope():
+
+        def store(name: str, rows: DataFrame, day_column: str | None = None) -> int:
+            counter = Observation()
+            update.replace(name, rows, day_column, counter)
+            return counter.get["rows"]
+
+        flights, left_over = _flatten_once(records)
+        if history is not None:
+            flights = flights.unionByName(history)
+        tables = [(FACTS, repair_flights(flights), FACT_DAY), (UNREADABLE_RECORDS, _readable(left_over, False))]
+        stored, aside = run_together(spark, lambda table: store(*table), tables)
     logger.info("The fact table now holds %d flights; %d unreadable records were kept aside", stored, aside)
     return stored
 
@@ -100,5 +109,13 @@ def load_feed_arrays(spark: SparkSession, arrays_path: str, warehouse_path: str)
         return update.replace(DELIVERED_FLIGHTS, flights)
 
 
+def _flatten_once(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records' flights, and the records that give none, from one pass over the feed into scratch space."""
+    is_valid = F.col("is_valid")
+    left_over = [F.when(~is_valid, F.col(name)).alias(name) for name in records.columns]
+    flattened = materialize(flatten_feed(records, is_valid, *left_over, with_unreadable=True))
+    return flattened.where(is_valid).select(*FLIGHTS), flattened.where(~is_valid).select(*records.columns)
+
+
 def _readable(records: DataFrame, wanted: bool) -> DataFrame:
     return parse_records(records, leg_keys=("iata",)).where(F.isnotnull("record") == wanted).drop("record")

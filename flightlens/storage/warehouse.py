@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.days import Day, falls_on, falls_outside
@@ -107,26 +107,31 @@ class Update(Snapshot):
         files.require(self.spark, path, f"data for table '{name}'")
         self._tables[name] = Table(dict(columns), day_column, files.qualified(self.spark, path))
 
-    def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, day_column: str | None = None, counter: Observation | None = None
+    ) -> DataFrame:
         """Create the table, or replace all of its rows. With a ``day_column`` it gets a folder per day."""
         self._tables.pop(name, None)
-        return self.append(name, rows, day_column)
+        return self.append(name, rows, day_column, counter)
 
-    def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Add rows to the table, which is created if need be."""
+    def append(
+        self, name: str, rows: DataFrame, day_column: str | None = None, counter: Observation | None = None
+    ) -> DataFrame:
+        """Add rows to the table, which is created if need be. A ``counter`` learns their number as ``rows``."""
         table = self._changing(name, rows, day_column)
         own = files.OwnFolder(self.spark, f"{self.root}/{name}", f"after-v{self.version}")
         self._made.append(own)
         folder = own.path.removeprefix(f"{self.root}/")
         if not day_column:
-            rows.write.parquet(own.path, mode="append")
+            _counted(rows, counter).write.parquet(own.path, mode="append")
             table.folders.append(folder)
             return self._read(table, [folder])
 
         day = F.coalesce(F.col(day_column).cast("date").cast("string"), F.lit(_NO_DAY))
         # Rebalancing gives each day few files, and spreads a very large day over many tasks.
         by_day = rows.withColumn(_DAY_PARTITION, day).hint("rebalance", _DAY_PARTITION)
-        by_day.write.parquet(own.path, mode="append", partitionBy=_DAY_PARTITION)
+        # Counting comes after the shuffle, as tasks before it run twice when their executor is lost.
+        _counted(by_day, counter).write.parquet(own.path, mode="append", partitionBy=_DAY_PARTITION)
         written = [child for child in files.names_in(self.spark, own.path) if child.startswith(_DAY_PARTITION)]
         for child in written:
             table.days.setdefault(child.partition("=")[2], []).append(f"{folder}/{child}")
@@ -217,5 +222,9 @@ class Warehouse:
         return [folder for name in snapshot.table_names() for folder in unused_in(name)]
 
 
+def _counted(rows: DataFrame, counter: Observation | None) -> DataFrame:
+    return rows.observe(counter, F.count("*").alias("rows")) if counter else rows
+
+
 def _folders_of(table: Table, days: Collection[Day | str]) -> list[str]:
     return [folder for day in days for folder in table.days.get(str(day), [])]

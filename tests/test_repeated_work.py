@@ -5,13 +5,19 @@ from dataclasses import dataclass, field
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flightlens.operators.feed_records import flatten_feed
 from flightlens.operators.log_cleaning import clean_flight_log
 from flightlens.operators.marts import MARTS
+from flightlens.operators.repairs import repair_flights
 from flightlens.operators.totals import tally
 from flightlens.plans import facts
 from flightlens.plans.build import FACT_DAY, FACTS, build_warehouse, read_mart, rebuild_marts
+from flightlens.plans.feed import LANDED, UNREADABLE_RECORDS, load_feed
+from flightlens.plans.refresh import sync_from_feed
+from flightlens.sources.archive import table_path
 from flightlens.sources.flight_log import split_log_lines
-from tests.builders import MONDAY, SUNDAY, at, flight, flights, log_line, log_lines
+from flightlens.sources.replay import replay_dimension_files
+from tests.builders import MONDAY, SUNDAY, at, feed, flight, flights, log_line, log_lines, page, record, write_archive
 from tests.compare import rows
 
 ODD_FLIGHTS = [
@@ -26,7 +32,7 @@ ODD_FLIGHTS = [
 
 @dataclass
 class Passes:
-    """The files behind each frame that was computed, and the folders that were written."""
+    """The files behind each frame that was counted or written as Parquet, and the folders that were written."""
 
     sources: list = field(default_factory=list)
     targets: list = field(default_factory=list)
@@ -39,11 +45,16 @@ class Passes:
 
 
 @pytest.fixture
-def watch(monkeypatch):
+def watch(spark, monkeypatch):
     """Start noting the passes that jobs make."""
 
     def start():
-        passes, write = Passes(), DataFrameWriter.parquet
+        frame_type = type(spark.range(0))
+        passes, write, count = Passes(), DataFrameWriter.parquet, frame_type.count
+
+        def noted_count(frame):
+            passes.sources.append(frame.inputFiles())
+            return count(frame)
 
         def noted_write(writer, path, *args, **options):
             passes.sources.append(writer._df.inputFiles())
@@ -51,6 +62,7 @@ def watch(monkeypatch):
             write(writer, path, *args, **options)
 
         monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+        monkeypatch.setattr(frame_type, "count", noted_count)
         return passes
 
     return start
@@ -123,6 +135,41 @@ def test_adopted_days_stay_in_the_marts_when_every_appended_day_is_replaced(spar
     assert_marts_equal_a_full_build(warehouse.snapshot())
 
 
+def test_a_sync_reads_the_landed_feed_once_and_counts_while_it_writes(spark, warehouse, tmp_path, watch):
+    pages = [page(1, 0, [record(), record(), "{}", "null", "7"])] * 2
+    archive = write_archive(tmp_path / "archive", feed_pages=pages, flight_history=ODD_FLIGHTS)
+    lookups, passes = replay_dimension_files(spark, archive), watch()
+
+    outcomes = sync_from_feed(
+        spark,
+        pages_path=table_path(archive, "feed_pages"),
+        airlines_path=lookups["airlines"],
+        airports_path=lookups["airports"],
+        landing_path=str(tmp_path / "landing"),
+        warehouse_path=warehouse.path,
+        export_path=str(tmp_path / "export"),
+        history_path=table_path(archive, "flight_history"),
+    )
+
+    assert outcomes[1].note == f"{len(ODD_FLIGHTS) + 3} flights, 2 records kept aside"
+    assert rows(warehouse.table(UNREADABLE_RECORDS)) == [(1, 0, at("12:00"), 3, None), (1, 0, at("12:00"), 4, "7")]
+    assert passes.over(f"landing/{LANDED}") == 1
+    # Ahead of the export, one pass builds the marts and one runs the checks.
+    assert passes.over(FACTS) == 2
+
+
+# The broken records are made up for the test.
+@pytest.mark.parametrize("broken", [[], ["{", "{", "[]", ""]])
+@pytest.mark.parametrize("sound", [[], ["{}", record(flight_date=None), record(delay=40), record(delay=40)]])
+def test_every_feed_record_is_stored_or_kept_aside(spark, warehouse, tmp_path, sound, broken):
+    (tmp_path / "feed.json").write_text("".join(f"{text}\n" for text in sound + broken))
+
+    assert load_feed(spark, str(tmp_path / "feed.json"), warehouse.path, "lines") == len(sound)
+
+    assert rows(warehouse.table(FACTS)) == rows(repair_flights(flatten_feed(feed(spark, *sound))))
+    assert rows(warehouse.table(UNREADABLE_RECORDS)) == [(text,) for text in sorted(broken)]
+
+
 def assert_marts_equal_a_full_build(snapshot):
     for mart in MARTS:
         rebuilt = mart.build(snapshot.table(FACTS), *map(snapshot.table, mart.lookups))
