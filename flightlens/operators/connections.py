@@ -2,7 +2,7 @@
 
 The number of connections grows with the square of a hub's traffic, so they are counted, not listed:
 
-1. Flights collapse to distinct (hub, carrier, time, delay) movements, in slices of a few hours.
+1. Flights collapse to counted (hub, carrier, time, delay) movements, in slices of a few hours.
 2. An arrival's onward flights are those scheduled up to the end of its connection window, less those
    scheduled before its start. So it becomes two *probes*, with opposite signs, into a running sum.
 3. Missed connections also need "and really left before the passenger was ready". The departures
@@ -11,6 +11,9 @@ The number of connections grows with the square of a hub's traffic, so they are
 
 The work is O(n log² n) in the movements of one slice, and all slices run in parallel. They are dealt to
 more tasks as the flights grow, so that what one task has to sort does not grow with the table.
+
+Most departures serve two slices, so a hub's slices of one day are dealt together and share one shuffled row.
+Where a day would be too much of a task, the hub is *crowded* and its slices are dealt one by one.
 """
 
 import math
@@ -18,13 +21,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.clock import MICROS_PER_MINUTE, epoch_micros, scheduled_arrival
+from flightlens.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros, scheduled_arrival
 from flightlens.functions.nulls import all_known
-from flightlens.functions.numbers import percent
+from flightlens.functions.numbers import or_zero, percent
 from flightlens.functions.punctuality import is_completed
 
 _SLICE_MICROS = 3 * 60 * MICROS_PER_MINUTE
-_SLICE = ("hub", "carrier", "slice")
+_SLICES_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE // _SLICE_MICROS
+_DEALT_BY = ("hub", "carrier", "first_slice")
+_SLICE = (*_DEALT_BY, "slice")
+_FLIGHT = ("dep_timestamp", "arr_timestamp", "dep_delay", "arr_delay", "carrier", "origin", "dest")
+
+# A hub is crowded if one carrier's movements on one day exceed this share of those that a task gets.
+_CROWDED_SHARE = 0.02
 
 
 def hub_connection_risk(
@@ -43,8 +52,10 @@ def hub_connection_risk(
     The flights are counted first, so that a task gets the slices of about ``flights_per_task`` at most.
     """
     cores = flights.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * max(1, math.ceil(flights.count() / (cores * flights_per_task)))
-    points = _departures_and_probes(_movements(flights), min_layover_mins, max_layover_mins, transfer_mins, tasks)
+    flight_count, crowded = _traffic(flights, crowded_above=_CROWDED_SHARE * 2 * flights_per_task)
+    tasks = cores * max(1, math.ceil(flight_count / (cores * flights_per_task)))
+    movements = _movements(flights, crowded)
+    points = _departures_and_probes(movements, min_layover_mins, max_layover_mins, transfer_mins, tasks, crowded)
     placed = _in_schedule_order(points, spare_mins=min_layover_mins - transfer_mins)
     totals = _count_missed(placed).groupBy("hub", "carrier").agg(
         F.sum("connections").alias("connections"), F.sum("missed").alias("missed_connections")
@@ -57,19 +68,57 @@ def _record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _movements(flights: DataFrame) -> DataFrame:
-    """The ``count`` of flights that leave or reach a hub at one scheduled time with one delay."""
-    known = all_known("carrier", "origin", "dest", "dep_timestamp", "arr_timestamp", "dep_delay", "arr_delay")
+def _ends(flights: DataFrame, *keep: str) -> DataFrame:
+    """Each flight's departure and arrival, with the columns named in ``keep``."""
     ends = F.array(
-        _record(hub=F.col("origin"), leaves=F.lit(True), time=F.col("dep_timestamp"), delay=F.col("dep_delay")),
-        _record(hub=F.col("dest"), leaves=F.lit(False), time=scheduled_arrival(), delay=F.col("arr_delay")),
+        _record(hub=F.col("origin"), leaves=F.lit(True), delay=F.col("dep_delay"), time=F.col("dep_timestamp")),
+        _record(hub=F.col("dest"), leaves=F.lit(False), delay=F.col("arr_delay"), time=scheduled_arrival()),
+    )
+    return flights.select("carrier", *keep, F.inline(ends))
+
+
+def _traffic(flights: DataFrame, crowded_above: float) -> tuple[int, list[str]]:
+    """The number of flights, and the hubs at which a carrier has more than so many movements on some day."""
+    daily = _ends(flights).groupBy("hub", "carrier", F.col("time").cast("date")).count()
+    crowded = F.collect_set(F.when(F.col("count") > crowded_above, F.col("hub")))
+    ends, hubs = daily.agg(or_zero(F.sum("count")), crowded).first()
+    return ends // 2, hubs
+
+
+def _movements(flights: DataFrame, crowded: list[str]) -> DataFrame:
+    """Rows that each ``count`` flights that leave or reach a hub at one scheduled time with one delay.
+
+    Copies of a flight collapse while it is still one row. Flights at crowded hubs are split into their
+    ends first, which shuffles twice the rows but also merges flights that only have one end in common.
+    """
+    flown = flights.where(all_known(*_FLIGHT) & is_completed())
+    at_crowded_hub = F.col("origin").isin(crowded) | F.col("dest").isin(crowded)
+    movements = _ends(flown.where(~at_crowded_hub).groupBy(*_FLIGHT).count(), "count")
+    if crowded:
+        ends = _ends(flown.where(at_crowded_hub))
+        movements = movements.unionByName(ends.groupBy(*ends.columns).count())
+    return movements.withColumn("time", epoch_micros(F.col("time")))
+
+
+def _in_slices(movements: DataFrame, layovers: tuple[int, int], tasks: int, crowded: list[str]) -> DataFrame:
+    """Deal the movements to tasks: arrivals in their ``slice``, departures in each that is a layover earlier."""
+    time = F.col("time")
+    earliest, latest = (
+        F.floor(F.when(F.col("leaves"), time - micros).otherwise(time) / _SLICE_MICROS)
+        for micros in (max(layovers), min(layovers))
     )
-    movements = flights.where(known & is_completed()).select("carrier", F.inline(ends))
-    return movements.groupBy(*movements.columns).count().withColumn("time", epoch_micros(F.col("time")))
+    together = F.when(F.col("hub").isin(crowded), 1).otherwise(_SLICES_PER_DAY)
+    firsts = F.sequence(earliest - F.pmod(earliest, together), latest, together)
+    # The shuffle comes before the rows multiply, and serves all the windows that follow. Its width is
+    # stated, since adaptive execution would size the tasks by the few bytes shuffled, not by what they become.
+    dealt = movements.withColumn("first_slice", F.explode(firsts)).repartition(tasks, *_DEALT_BY)
+    first = F.col("first_slice")
+    slices = F.sequence(F.greatest(earliest, first), F.least(latest, first + together - 1))
+    return dealt.withColumn("slice", F.explode(slices))
 
 
 def _departures_and_probes(
-    movements: DataFrame, min_layover: int, max_layover: int, transfer: int, tasks: int
+    movements: DataFrame, min_layover: int, max_layover: int, transfer: int, tasks: int, crowded: list[str]
 ) -> DataFrame:
     """Departures in every slice whose arrivals they may serve, and two signed probes per arrival."""
     time = F.col("time")
@@ -80,41 +129,38 @@ def _departures_and_probes(
     actual = time + F.col("delay").cast("bigint") * MICROS_PER_MINUTE
     ready = actual + transfer * MICROS_PER_MINUTE
 
-    served = F.sequence(F.floor((time - closes) / _SLICE_MICROS), F.floor((time - opens) / _SLICE_MICROS))
-    slices = F.when(F.col("leaves"), served).otherwise(F.array(F.floor(time / _SLICE_MICROS)))
     departure = F.array(_record(scheduled=time, actual=actual, departures=count, arrivals=zero))
     probes = F.array(
         _record(scheduled=time + closes, actual=ready, departures=zero, arrivals=count),
         _record(scheduled=time + opens - 1, actual=ready, departures=zero, arrivals=-count),
     )
     points = F.inline(F.when(F.col("leaves"), departure).otherwise(probes))
-    # The shuffle comes before the rows multiply, and serves all the windows that follow. Its width is
-    # stated, since adaptive execution would size the tasks by the few bytes shuffled, not by what they become.
-    sliced = movements.withColumn("slice", F.explode(slices)).repartition(tasks, *_SLICE)
-    return sliced.select(*_SLICE, "leaves", "delay", points)
+    return _in_slices(movements, (opens, closes), tasks, crowded).select(*_SLICE, "leaves", "delay", points)
 
 
 def _in_schedule_order(points: DataFrame, spare_mins: int) -> DataFrame:
     """Count each probe's connections, and give all points a ``position``.
 
-    A departure is scheduled by a probe's time exactly if its position is the lower one. ``levels`` is
-    the number of bits in the slice's positions, or 0 for a point that can be part of no miss.
+    A departure is scheduled by a probe's time exactly if its position is the lower one. Departures of one
+    time share a position, which keeps the bits of a busy slice, and so the rows that its task sorts, few.
+    ``levels`` is the number of bits in the slice's positions, or 0 for a point that can be part of no miss.
     """
-    schedule = Window.partitionBy(*_SLICE).orderBy("scheduled")
-    so_far = schedule.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    schedule = Window.partitionBy(*_SLICE).orderBy("scheduled", F.desc("leaves"))
+    so_far = schedule.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = schedule.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaves = F.col("leaves")
     delay = F.col("delay").cast("bigint")
+    first_of_time = leaves & ~F.col("scheduled").eqNullSafe(F.lag("scheduled").over(schedule))
 
     # A miss needs an arrival that is later than the departure by more than the shortest layover spares.
     latest_arrival = F.max(F.when(~leaves, delay)).over(whole)
     earliest_departure = F.min(F.when(leaves, delay)).over(whole)
     at_risk = F.when(leaves, latest_arrival - delay).otherwise(delay - earliest_departure) > spare_mins
-    return points.withColumns(
+    return points.withColumn("step", first_of_time.cast("int")).withColumns(
         {
             "connections": F.col("arrivals") * F.sum("departures").over(so_far),
-            "position": F.sum(leaves.cast("int")).over(so_far) - leaves.cast("int"),
-            "levels": F.when(at_risk, F.length(F.bin(F.sum(leaves.cast("int")).over(whole)))).otherwise(0),
+            "position": F.sum("step").over(so_far) - leaves.cast("int"),
+            "levels": F.when(at_risk, F.length(F.bin(F.sum("step").over(whole)))).otherwise(0),
         }
     )
 
@@ -124,7 +170,7 @@ def _count_missed(placed: DataFrame) -> DataFrame:
 
     Of two positions, the lower has a 0 and the higher a 1 at the first bit in which they differ. So a
     departure meets each later probe in exactly one block: that of this bit's ``level`` and the bits
-    above it. Level -1 only carries each probe's connections along.
+    above it. Level -1 only carries each probe's connections along, as its ``weight``.
     """
     level = F.col("level")
     leaves = F.col("leaves")
@@ -134,13 +180,14 @@ def _count_missed(placed: DataFrame) -> DataFrame:
         placed.withColumn("level", F.explode(F.sequence(F.lit(-1), F.col("levels") - 1)))
         .where(takes_part)
         .withColumn("block", F.call_function("shiftright", F.col("position"), level + 1))
+        .withColumn("weight", F.when(level < 0, F.col("connections")).otherwise(F.col("arrivals")))
     )
     # Probes sort ahead of departures of the same instant: leaving just as the passenger is ready is no miss.
-    as_flown = Window.partitionBy(*_SLICE, "level", "block").orderBy("actual", "leaves")
+    as_flown = Window.partitionBy(*_SLICE, "level", "block").orderBy("actual", "departures")
     gone = as_flown.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocks.select(
+    return blocks.withColumn("gone", F.sum("departures").over(gone)).select(
         "hub",
         "carrier",
-        F.when(level < 0, F.col("connections")).otherwise(0).alias("connections"),
-        (F.col("arrivals") * F.sum("departures").over(gone)).alias("missed"),
+        F.when(level < 0, F.col("weight")).otherwise(0).alias("connections"),
+        (F.col("weight") * F.col("gone")).alias("missed"),
     )
