hub_connection_risk: shuffle fewer rows per flight

Symptom: hub_connection_risk shuffled 300 MB for 52 MB of flights, about 4.5 rows a flight.
Evidence: Both ends of each flight were shuffled to collapse copies (6.8 million rows, 115 MB). Three-hour slices then sent most departures to two tasks (9.3 million rows, 185 MB).
Fix: Copies collapse while a flight is still one row, and slices are a day long. Crowded hubs keep short slices and collapse by end, at the cost of one more scan. Probes now count the departures after them, so most skip the sort for misses and the longer slices take no more memory. This finishes the draft in the previous commit; the figures compare with the code before that draft.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1554 -> 928 s, shuffle 3.21 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.54 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 7584 -> 5057 s, shuffle 15.31 -> 13.31 GB, spill 4.02 -> 0.00 GB, read 1.67 -> 5.09 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 1131 -> 985 s, shuffle 3.21 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.54 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -2,18 +2,18 @@
 
 The number of connections grows with the square of a hub's traffic, so they are counted, not listed:
 
-1. Flights collapse to counted (hub, carrier, time, delay) movements, in slices of a few hours.
-2. An arrival's onward flights are those scheduled up to the end of its connection window, less those
-   scheduled before its start. So it becomes two *probes*, with opposite signs, into a running sum.
+1. Flights collapse to counted (hub, carrier, time, delay) movements, in slices of a day.
+2. An arrival's onward flights are those scheduled from the start of its connection window, less those
+   scheduled after its end. So it becomes two *probes*, with opposite signs, into a running sum.
 3. Missed connections also need "and really left before the passenger was ready". The departures
-   before a probe split into blocks whose sizes are powers of two, as in a Fenwick tree, and within
+   after a probe split into blocks whose sizes are powers of two, as in a Fenwick tree, and within
    each block a running sum in order of actual time gives the answer.
 
 The work is O(n log² n) in the movements of one slice, and all slices run in parallel. They are dealt to
 more tasks as the flights grow, so that what one task has to sort does not grow with the table.
 
-Most departures serve two slices, so a hub's slices of one day are dealt together and share one shuffled row.
-Where a day would be too much of a task, the hub is *crowded* and its slices are dealt one by one.
+A departure early in a slice also serves the one before and is shuffled twice, so slices are long. Only where
+a day would be too much of a task is the hub *crowded*, and cut into slices of a few hours.
 """
 
 import math
@@ -26,14 +26,13 @@ from flightlens.functions.nulls import all_known
 from flightlens.functions.numbers import or_zero, percent
 from flightlens.functions.punctuality import is_completed
 
-_SLICE_MICROS = 3 * 60 * MICROS_PER_MINUTE
-_SLICES_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE // _SLICE_MICROS
-_DEALT_BY = ("hub", "carrier", "first_slice")
-_SLICE = (*_DEALT_BY, "slice")
+_SLICE_MICROS = MINUTES_PER_DAY * MICROS_PER_MINUTE
+_CROWDED_SLICE_MICROS = 3 * 60 * MICROS_PER_MINUTE
+_SLICE = ("hub", "carrier", "slice")
 _FLIGHT = ("dep_timestamp", "arr_timestamp", "dep_delay", "arr_delay", "carrier", "origin", "dest")
 
 # A hub is crowded if one carrier's movements on one day exceed this share of those that a task gets.
-_CROWDED_SHARE = 0.02
+_CROWDED_SHARE = 0.1
 
 
 def hub_connection_risk(
@@ -56,8 +55,7 @@ def hub_connection_risk(
     tasks = cores * max(1, math.ceil(flight_count / (cores * flights_per_task)))
     movements = _movements(flights, crowded)
     points = _departures_and_probes(movements, min_layover_mins, max_layover_mins, transfer_mins, tasks, crowded)
-    placed = _in_schedule_order(points, spare_mins=min_layover_mins - transfer_mins)
-    totals = _count_missed(placed).groupBy("hub", "carrier").agg(
+    totals = _count_missed(_in_schedule_order(points)).groupBy("hub", "carrier").agg(
         F.sum("connections").alias("connections"), F.sum("missed").alias("missed_connections")
     )
     missed_pct = percent(F.col("missed_connections"), F.col("connections"))
@@ -79,9 +77,9 @@ def _ends(flights: DataFrame, *keep: str) -> DataFrame:
 
 def _traffic(flights: DataFrame, crowded_above: float) -> tuple[int, list[str]]:
     """The number of flights, and the hubs at which a carrier has more than so many movements on some day."""
-    daily = _ends(flights).groupBy("hub", "carrier", F.col("time").cast("date")).count()
-    crowded = F.collect_set(F.when(F.col("count") > crowded_above, F.col("hub")))
-    ends, hubs = daily.agg(or_zero(F.sum("count")), crowded).first()
+    daily = _ends(flights).groupBy("hub", "carrier", F.col("time").cast("date").alias("day")).count()
+    is_crowded = all_known("carrier", "day") & (F.col("count") > crowded_above)
+    ends, hubs = daily.agg(or_zero(F.sum("count")), F.collect_set(F.when(is_crowded, F.col("hub")))).first()
     return ends // 2, hubs
 
 
@@ -100,23 +98,6 @@ def _movements(flights: DataFrame, crowded: list[str]) -> DataFrame:
     return movements.withColumn("time", epoch_micros(F.col("time")))
 
 
-def _in_slices(movements: DataFrame, layovers: tuple[int, int], tasks: int, crowded: list[str]) -> DataFrame:
-    """Deal the movements to tasks: arrivals in their ``slice``, departures in each that is a layover earlier."""
-    time = F.col("time")
-    earliest, latest = (
-        F.floor(F.when(F.col("leaves"), time - micros).otherwise(time) / _SLICE_MICROS)
-        for micros in (max(layovers), min(layovers))
-    )
-    together = F.when(F.col("hub").isin(crowded), 1).otherwise(_SLICES_PER_DAY)
-    firsts = F.sequence(earliest - F.pmod(earliest, together), latest, together)
-    # The shuffle comes before the rows multiply, and serves all the windows that follow. Its width is
-    # stated, since adaptive execution would size the tasks by the few bytes shuffled, not by what they become.
-    dealt = movements.withColumn("first_slice", F.explode(firsts)).repartition(tasks, *_DEALT_BY)
-    first = F.col("first_slice")
-    slices = F.sequence(F.greatest(earliest, first), F.least(latest, first + together - 1))
-    return dealt.withColumn("slice", F.explode(slices))
-
-
 def _departures_and_probes(
     movements: DataFrame, min_layover: int, max_layover: int, transfer: int, tasks: int, crowded: list[str]
 ) -> DataFrame:
@@ -129,38 +110,43 @@ def _departures_and_probes(
     actual = time + F.col("delay").cast("bigint") * MICROS_PER_MINUTE
     ready = actual + transfer * MICROS_PER_MINUTE
 
+    length = F.when(F.col("hub").isin(crowded), _CROWDED_SLICE_MICROS).otherwise(_SLICE_MICROS)
+    served = F.sequence(F.floor((time - closes) / length), F.floor((time - opens) / length))
+    slices = F.when(F.col("leaves"), served).otherwise(F.array(F.floor(time / length)))
     departure = F.array(_record(scheduled=time, actual=actual, departures=count, arrivals=zero))
     probes = F.array(
-        _record(scheduled=time + closes, actual=ready, departures=zero, arrivals=count),
-        _record(scheduled=time + opens - 1, actual=ready, departures=zero, arrivals=-count),
+        _record(scheduled=time + opens, actual=ready, departures=zero, arrivals=count),
+        _record(scheduled=time + closes + 1, actual=ready, departures=zero, arrivals=-count),
     )
     points = F.inline(F.when(F.col("leaves"), departure).otherwise(probes))
-    return _in_slices(movements, (opens, closes), tasks, crowded).select(*_SLICE, "leaves", "delay", points)
+    # The shuffle comes before the rows multiply, and serves all the windows that follow. Its width is
+    # stated, since adaptive execution would size the tasks by the few bytes shuffled, not by what they become.
+    sliced = movements.withColumn("slice", F.explode(slices)).repartition(tasks, *_SLICE)
+    return sliced.select(*_SLICE, "leaves", points)
 
 
-def _in_schedule_order(points: DataFrame, spare_mins: int) -> DataFrame:
-    """Count each probe's connections, and give all points a ``position``.
+def _in_schedule_order(points: DataFrame) -> DataFrame:
+    """Count each departure's connections, and give all points a ``position``.
 
-    A departure is scheduled by a probe's time exactly if its position is the lower one. Departures of one
-    time share a position, which keeps the bits of a busy slice, and so the rows that its task sorts, few.
-    ``levels`` is the number of bits in the slice's positions, or 0 for a point that can be part of no miss.
+    A departure is scheduled at or after a probe's time exactly if its position is the higher one. ``levels``
+    is the number of bits in the slice's positions, or 0 for a point that can be part of no miss.
     """
-    schedule = Window.partitionBy(*_SLICE).orderBy("scheduled", F.desc("leaves"))
+    schedule = Window.partitionBy(*_SLICE).orderBy("scheduled", "leaves")
     so_far = schedule.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = schedule.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaves = F.col("leaves")
-    delay = F.col("delay").cast("bigint")
-    first_of_time = leaves & ~F.col("scheduled").eqNullSafe(F.lag("scheduled").over(schedule))
-
-    # A miss needs an arrival that is later than the departure by more than the shortest layover spares.
-    latest_arrival = F.max(F.when(~leaves, delay)).over(whole)
-    earliest_departure = F.min(F.when(leaves, delay)).over(whole)
-    at_risk = F.when(leaves, latest_arrival - delay).otherwise(delay - earliest_departure) > spare_mins
-    return points.withColumn("step", first_of_time.cast("int")).withColumns(
+    actual = F.col("actual")
+    delay = actual - F.col("scheduled")
+
+    # A miss needs a departure that overtakes a probe: it is scheduled no earlier, but really comes first.
+    latest_ready = F.max(F.when(~leaves, actual)).over(so_far)
+    least_delay = F.min(F.when(leaves, delay)).over(whole)
+    at_risk = F.when(leaves, actual < latest_ready).otherwise(delay > least_delay)
+    return points.withColumns(
         {
-            "connections": F.col("arrivals") * F.sum("departures").over(so_far),
-            "position": F.sum("step").over(so_far) - leaves.cast("int"),
-            "levels": F.when(at_risk, F.length(F.bin(F.sum("step").over(whole)))).otherwise(0),
+            "connections": F.col("departures") * F.sum("arrivals").over(so_far),
+            "position": F.sum(leaves.cast("int")).over(so_far),
+            "levels": F.when(at_risk, F.length(F.bin(F.sum(leaves.cast("int")).over(whole)))).otherwise(0),
         }
     )
 
@@ -169,13 +155,13 @@ def _count_missed(placed: DataFrame) -> DataFrame:
     """Rows whose ``connections`` and ``missed`` add up to a hub's totals.
 
     Of two positions, the lower has a 0 and the higher a 1 at the first bit in which they differ. So a
-    departure meets each later probe in exactly one block: that of this bit's ``level`` and the bits
-    above it. Level -1 only carries each probe's connections along, as its ``weight``.
+    departure meets each earlier probe in exactly one block: that of this bit's ``level`` and the bits
+    above it. Level -1 only carries each departure's connections along, as its ``weight``.
     """
     level = F.col("level")
     leaves = F.col("leaves")
     bit = F.getbit("position", level)
-    takes_part = F.when(level < 0, F.col("connections") != 0).when(leaves, bit == 0).otherwise(bit == 1)
+    takes_part = F.when(level < 0, F.col("connections") != 0).when(leaves, bit == 1).otherwise(bit == 0)
     blocks = (
         placed.withColumn("level", F.explode(F.sequence(F.lit(-1), F.col("levels") - 1)))
         .where(takes_part)
@@ -189,5 +175,5 @@ def _count_missed(placed: DataFrame) -> DataFrame:
         "hub",
         "carrier",
         F.when(level < 0, F.col("weight")).otherwise(0).alias("connections"),
-        (F.col("weight") * F.col("gone")).alias("missed"),
+        F.when(level < 0, 0).otherwise(F.col("weight") * F.col("gone")).alias("missed"),
     )

@@ -43,7 +43,17 @@ def test_equal_departures_from_a_crowded_hub_are_dealt_as_one(spark):
     assert dealt == len(flown) + 2
 
 
-@pytest.mark.parametrize("flights_per_task", [200_000, 2000, 20], ids=["none crowded", "one crowded", "all crowded"])
+@pytest.mark.parametrize("unknown", ["carrier", "dep_timestamp"])
+def test_flights_of_no_carrier_or_no_day_do_not_crowd_a_hub(spark, unknown):
+    flown = [leg("HUB-AAA", at("08:00", days=n)) for n in range(10)]
+    unusable = [flown[0] | {unknown: None, "arr_timestamp": None}] * 500
+    shuffles = shuffled_rows(hub_connection_risk(flights(spark, *flown, *unusable), flights_per_task=1000))
+    assert shuffles[:-1] == [len(flown), 2 * len(flown)]
+
+
+@pytest.mark.parametrize(
+    "flights_per_task", [200_000, 2000, 400, 20], ids=["none crowded", "one busy", "one crowded", "all crowded"]
+)
 def test_odd_flights_give_the_same_connections_whichever_hubs_are_crowded(spark, tmp_path, flights_per_task):
     rng = random.Random(4)
     flown = [{}]
